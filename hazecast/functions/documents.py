@@ -49,5 +49,5 @@ def as_text(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A finite JSON number; null for any other value."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(value.try_cast("double")))
+    """A finite JSON number; null for any other value, as no other one is spelled like a number in JSON."""
+    return finite(F.to_json(value).try_cast("double"))

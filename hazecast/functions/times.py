@@ -49,8 +49,7 @@ def parse_instant(text: Column) -> Column:
     """
     wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     offset = F.substring(text, 21, 2).try_cast("int") * 3_600 + F.substring(text, 24, 2).try_cast("int") * 60
-    sign = F.substring(text, 20, 1)
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
+    ahead_of_utc = F.when(F.octet_length(text) <= 20, 0).when(text.contains("+"), offset).otherwise(-offset)
     seconds = _since_epoch(wall_clock).cast("long") - ahead_of_utc
     return F.when(text.rlike(_INSTANT), F.timestamp_seconds(seconds))
 
@@ -89,7 +88,8 @@ def utc_date(ts: Column | str) -> Column:
 
 def year_month(ts: Column | str) -> Column:
     """The UTC month as ``YYYY-MM``."""
-    return F.substring(utc_date(ts).cast("string"), 1, 7)
+    date = utc_date(ts)
+    return F.concat_ws("-", F.lpad(F.year(date), 4, "0"), F.lpad(F.month(date), 2, "0"))
 
 
 def hour_of_day(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from hazecast.columns import KEY, MODEL_INPUTS, PREDICTION, TARGET
 from hazecast.errors import MissingInputs, NotEnoughData
 from hazecast.functions.values import all_finite
 from hazecast.operators.frames import absent, present
-from hazecast.session import materialize, shared_folder
+from hazecast.session import cached, materialize, partitions_for, shared_folder
 
 _VECTOR = "_inputs"
 
@@ -87,9 +87,12 @@ def stage_for_fitting(rows: DataFrame) -> DataFrame:
     """Checkpoint training rows in a fixed order, spread evenly whatever their station or age.
 
     Boosting reads them thousands of times. This way every fold keeps all partitions busy, and a task
-    that is repeated after the loss of an executor draws the same row sample again.
+    that is repeated after the loss of an executor draws the same row sample again. The layout follows
+    from the keys alone, so the values of held-out rows cannot sway a fit even through the sampling.
     """
-    return materialize(rows.repartition(*KEY).sortWithinPartitions(*KEY))
+    with cached(rows):
+        n_partitions = partitions_for(rows.sparkSession, rows.count())
+        return materialize(rows.repartition(n_partitions, *KEY).sortWithinPartitions(*KEY))
 
 
 def fit_forecaster(rows: DataFrame, learner: Learner = PRODUCTION) -> Forecaster:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,6 +79,11 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return complete.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer removes from unions and joins."""
+    return conform(spark.range(0), schema).limit(0)
+
+
 def sort_by_time(df: DataFrame) -> DataFrame:
     """Order rows by station and time. Use it on final output only; no operator needs sorted input."""
     return df.orderBy(*KEY)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hazecast.columns import STATION, TIMESTAMP
 from hazecast.functions.times import epoch_hour
+from hazecast.session import materialize, partitions_for
 
 # A station with more rows than this setting allows is split.
 MAX_SERIES_ROWS = "spark.hazecast.maxSeriesRows"
@@ -34,7 +35,9 @@ _NEGLIGIBLE_ROWS = 5_000
 
 # Up to this many long stations are picked out by a filter. Beyond that, every station is split.
 _MAX_LISTED_STATIONS = 1_000
-_BLOCKS_PER_LIMIT = 8
+
+# Blocks are small enough to balance across tasks, and large enough that their padding costs about 1%.
+_BLOCK_ROWS = 4_000
 
 _SLOT = "_slot"
 _BLOCK = "_block"
@@ -53,6 +56,10 @@ class Series(ABC):
         """The same layout, with series that restart for every value of ``column``."""
         return replace(self, keys=(*self.keys, column))
 
+    def computed_once(self, df: DataFrame) -> DataFrame:
+        """Mark ``df`` as costly. A layout that reads its input twice checkpoints it."""
+        return df
+
     @abstractmethod
     def in_blocks(self, df: DataFrame, transform: BlockTransform, before: int = 0, after: int = 0) -> DataFrame:
         """Apply ``transform``, whose result for a row depends on at most ``before`` and ``after`` others.
@@ -110,7 +117,11 @@ class SplitSeries(Series):
     ``block_rows`` consecutive rows, each padded with copies of the neighbours that it needs.
     """
 
-    block_rows: int = DEFAULT_MAX_SERIES_ROWS // _BLOCKS_PER_LIMIT
+    block_rows: int = _BLOCK_ROWS
+    n_partitions: int = 1
+
+    def computed_once(self, df: DataFrame) -> DataFrame:
+        return materialize(df)
 
     def in_blocks(self, df: DataFrame, transform: BlockTransform, before: int = 0, after: int = 0) -> DataFrame:
         def block_at(distance: int) -> Column:
@@ -118,7 +129,8 @@ class SplitSeries(Series):
 
         needed_in = F.sequence(block_at(-after), block_at(before))
         padded = self.numbered(df, _POSITION).withColumn(_BLOCK, F.explode(needed_in))
-        result = transform(padded, WholeSeries((*self.keys, _BLOCK)))
+        block = WholeSeries((*self.keys, _BLOCK))
+        result = transform(padded.repartition(self.n_partitions, *block.keys), block)
         return result.where(F.col(_BLOCK) == block_at(0)).drop(_BLOCK, _POSITION)
 
     def numbered(self, df: DataFrame, name: str) -> DataFrame:
@@ -157,7 +169,8 @@ class SplitSeries(Series):
         slot_keys = [*self.keys, _SLOT]
         slotted = df.withColumn(_SLOT, epoch_hour(TIMESTAMP))
         summary = slotted.groupBy(*slot_keys).agg(*per_slot).withColumns(across)
-        return slotted.join(summary.select(*slot_keys, *across), slot_keys, "left")
+        spread = slotted.repartition(self.n_partitions, *slot_keys)
+        return spread.join(summary.select(*slot_keys, *across), slot_keys, "left")
 
 
 def _next_value(column: str) -> Column:
@@ -176,14 +189,17 @@ def split_by_length(df: DataFrame) -> list[tuple[DataFrame, Series]]:
     allowed = int(df.sparkSession.conf.get(MAX_SERIES_ROWS, str(DEFAULT_MAX_SERIES_ROWS)))
     limit = min(allowed, max(_NEGLIGIBLE_ROWS, int(_DOMINANT_SHARE * sum(largest.values()))))
     long_stations = sorted(station for station, count in largest.items() if count > limit)
-    split = SplitSeries(block_rows=max(1, limit // _BLOCKS_PER_LIMIT))
+
+    def split(n_rows: int) -> SplitSeries:
+        return SplitSeries((STATION,), min(limit, _BLOCK_ROWS), partitions_for(df.sparkSession, n_rows))
 
     if not long_stations:
         return [(df, WholeSeries())]
     if len(long_stations) == len(largest):
-        return [(df, split)]
+        return [(df, split(df.count()))]
     is_long = F.col(STATION).isin(long_stations)
-    return [(df.where(~is_long), WholeSeries()), (df.where(is_long), split)]
+    n_long_rows = sum(largest[station] for station in long_stations)
+    return [(df.where(~is_long), WholeSeries()), (df.where(is_long), split(n_long_rows))]
 
 
 def per_series(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

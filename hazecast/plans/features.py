@@ -66,9 +66,11 @@ def derive_features(wide: DataFrame, weather: DataFrame | None = None, *, series
         rows = lag_features(rows, series=block)
         return rolling_stats(rows, series=block)
 
-    rows = with_calendar(series.in_blocks(wide, add_windows, before=FEATURE_REACH, after=FEATURE_REACH))
+    # Weather is joined first, while the rows are narrow, and so that they end up partitioned by series.
+    rows = series.computed_once(wide if weather is None else attach_weather(wide, weather))
+    rows = with_calendar(series.in_blocks(rows, add_windows, before=FEATURE_REACH, after=FEATURE_REACH))
     if weather is not None:
-        rows = with_interactions(attach_weather(rows, weather), null_as_zero=True)
+        rows = with_interactions(rows, null_as_zero=True)
     passed_on = (name for name in wide.columns if name not in FEATURE_COLUMNS)
     return rows.select(*present(rows, FEATURE_COLUMNS), *passed_on)
 

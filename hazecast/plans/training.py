@@ -46,9 +46,11 @@ def prepare_training_set(features: DataFrame, *, series: Series) -> DataFrame:
     return complete_cases(with_interactions(fill_all_gaps(rows, present(rows, imputed), series=series)))
 
 
-def training_set_from_readings(readings: DataFrame, weather: DataFrame | None) -> DataFrame:
+@per_series
+def training_set_from_readings(readings: DataFrame, weather: DataFrame | None, *, series: Series) -> DataFrame:
     """Training rows straight from long readings, without a stored feature table."""
-    return prepare_training_set(materialize(build_features(readings, weather)))
+    features = series.computed_once(build_features(readings, weather, series=series))
+    return prepare_training_set(features, series=series)
 
 
 @per_series

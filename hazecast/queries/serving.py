@@ -1,23 +1,19 @@
 """Queries behind a dashboard: conditions, forecasts, risk and chart data."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.columns import KEY, MEASURES, PM25, PREDICTION, TARGET
-from hazecast.errors import NotEnoughData
 from hazecast.models import forecaster
-from hazecast.models.forecaster import COMPACT, Boosting, Forecaster, stage_for_fitting
-from hazecast.plans import risk, serving, training
+from hazecast.plans import risk, serving
 from hazecast.queries import DEFAULT_AS_OF
+from hazecast.queries.common import publish_history_model
 from hazecast.sources.tables import read_raw, read_table
 from hazecast.storage.snapshots import read_live_features
 from hazecast.storage.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "station_history")
@@ -28,18 +24,6 @@ def _live_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     return read_live_features(spark, [workspace.snapshot_path], lambda: _history(spark, data_dir))
 
 
-def publish_history_model(workspace: Workspace, data_dir: str, boosting: Boosting = COMPACT) -> Forecaster | None:
-    """Fit a model on the repaired history and publish it, unless there is nothing to learn from."""
-    rows = stage_for_fitting(training.training_set_from_history(_history(workspace.spark, data_dir)))
-    try:
-        model = forecaster.fit_forecaster(rows, boosting)
-    except NotEnoughData as shortage:
-        log.warning("No model was fitted. %s", shortage)
-        return None
-    workspace.models.publish(workspace.models.save(model))
-    return model
-
-
 def _workspace_with_model(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace.fresh(spark)
     publish_history_model(workspace, data_dir)

@@ -9,21 +9,13 @@ from hazecast.operators import batches
 from hazecast.operators.periods import CHUNK, LIVE_DAYS, Period, filter_time_range
 from hazecast.plans import audits, ingestion
 from hazecast.queries import DEFAULT_AS_OF
+from hazecast.queries.common import stored_history
 from hazecast.sources.tables import read_table
 from hazecast.storage import snapshots
-from hazecast.storage.keyed_table import KeyedTable
 from hazecast.storage.workspace import Workspace
 from hazecast.streaming.ingest import HISTORY
 
 
-def stored_history(workspace: Workspace, data_dir: str) -> KeyedTable:
-    """The workspace's table ``history``, loaded with the data folder's ``station_history``."""
-    history = read_table(workspace.spark, data_dir, "station_history")
-    table = workspace.get_or_create_table(HISTORY, history.schema)
-    table.upsert(history)
-    return table
-
-
 def read_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, stored as version 1 of a named table and read back with each row's month."""
     workspace = Workspace.fresh(spark)

@@ -14,8 +14,8 @@ from hazecast.operators.periods import Chunks
 from hazecast.plans import baseline, ingestion, serving, training
 from hazecast.plans.features import FEATURE_SCHEMA
 from hazecast.queries import DEFAULT_AS_OF
-from hazecast.queries.features import build_features, readings_and_weather
-from hazecast.queries.tables import stored_history
+from hazecast.queries.common import readings_and_weather, stored_history
+from hazecast.queries.features import build_features
 from hazecast.sources.tables import read_raw, read_table
 from hazecast.storage.workspace import Workspace
 

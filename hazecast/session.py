@@ -17,10 +17,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,6 +57,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions suit work that costs by the row: one per core, within limits on rows per task.
+
+    Adaptive execution sizes partitions by compressed bytes, which gives such work too few of them.
+    """
+    per_core = min(n_rows // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return max(per_core, n_rows // _MAX_ROWS_PER_TASK + 1)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it on shared storage, where it outlives any executor."""
     shared_folder(df.sparkSession)

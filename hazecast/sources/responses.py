@@ -86,7 +86,7 @@ def label_sensors(entries: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def _with_hours(responses: DataFrame) -> DataFrame:
     """Add ``hours``: the parallel arrays zipped, or null if a time is bad or their lengths disagree."""
-    times = F.transform(as_array(_field(WEATHER_TIME_PATH)), lambda time: parse_utc_minute(as_text(time)))
+    times = F.transform(F.try_variant_get("document", WEATHER_TIME_PATH, "array<string>"), parse_utc_minute)
     arrays = _with_document(responses).withColumns(
         {TIMESTAMP: times} | {name: _field(path) for name, path in WEATHER_PATHS.items()}
     )

@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_table`` as a stream that picks up new files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # A stream would wait on a mistyped path for ever; resolving the table in batch fails at once.
+    reader = spark.readStream.schema(read_raw(spark, data_dir, name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder; as a glob, it may also be a single file.

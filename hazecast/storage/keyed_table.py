@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hazecast.columns import KEY, TIMESTAMP
 from hazecast.errors import TableNotFound
 from hazecast.functions.times import as_utc, year_month
-from hazecast.operators.frames import conform
+from hazecast.operators.frames import conform, empty_frame
 from hazecast.operators.periods import Period, filter_time_range
 from hazecast.session import cached
 from hazecast.storage.files import Location
@@ -71,7 +71,7 @@ class KeyedTable:
         """The stored rows of all or some partitions. The result is valid until the table next changes."""
         homes = self._homes()
         wanted = sorted(homes if partitions is None else homes.keys() & set(partitions))
-        rows = conform(self.spark.range(0), self._stored_schema)
+        rows = empty_frame(self.spark, self._stored_schema)
         for home in set(homes.values()):
             if values := [value for value in wanted if homes[value] is home]:
                 rows = rows.unionByName(self._scan(home, values))
@@ -151,7 +151,7 @@ class KeyedTable:
         # A dynamic overwrite passes over partitions for which it has no rows.
         emptied = set((staging / _STAGED_PARTITIONS).read_json()) - set(filled)
         for value in emptied & set(self.location.partition_values(self.partition_column)):
-            nothing = conform(self.spark.range(0), self.schema)
+            nothing = empty_frame(self.spark, self.schema)
             nothing.write.mode("overwrite").parquet(self._folder(self.location, value))
 
     def _unpublished(self) -> Location | None:

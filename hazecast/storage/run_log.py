@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.operators.frames import conform
+from hazecast.operators.frames import conform, empty_frame
 from hazecast.storage.files import Location
 
 RUN_SCHEMA = (
@@ -36,5 +36,5 @@ class RunLog:
     def read(self) -> DataFrame:
         """All records."""
         if not Location(self.spark, self.path).exists():
-            return conform(self.spark.range(0), self.schema)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
