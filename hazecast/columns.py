@@ -30,22 +30,9 @@ WIND_INTERACTION = "pm25_wind_interaction"
 CLIMATE_INTERACTION = "temp_humidity_interaction"
 PREDICTION = "prediction"
 
-# The columns of the feature table, in stored order.
-FEATURE_COLUMNS = (
-    *KEY,
-    PM25,
-    HUMIDITY,
-    TEMPERATURE,
-    ROLLING_MEAN,
-    ROLLING_VAR,
-    *LAGS,
-    TARGET,
-    HOUR,
-    DAY_OF_WEEK,
-    *WEATHER_MEASURES,
-    WIND_INTERACTION,
-    CLIMATE_INTERACTION,
-)
+# The columns of the feature table, in stored order. A run without weather has only the first group.
+SENSOR_FEATURES = (*KEY, PM25, HUMIDITY, TEMPERATURE, ROLLING_MEAN, ROLLING_VAR, *LAGS, TARGET, HOUR, DAY_OF_WEEK)
+FEATURE_COLUMNS = (*SENSOR_FEATURES, *WEATHER_MEASURES, WIND_INTERACTION, CLIMATE_INTERACTION)
 
 # The forecaster's inputs, in the order of its input vector.
 MODEL_INPUTS = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +18,9 @@ from hazecast.session import cached, materialize, partitions_for, shared_folder
 
 _VECTOR = "_inputs"
 
+# A sample of fewer rows than this may be empty, and MLlib would then start boosting from zero.
+_MIN_ROWS_TO_SAMPLE = 10
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -103,8 +106,11 @@ def fit_forecaster(rows: DataFrame, learner: Learner = PRODUCTION) -> Forecaster
     inputs = present(rows, MODEL_INPUTS)
     if not inputs:
         raise MissingInputs(MODEL_INPUTS)
-    if rows.isEmpty():
+    n_seen = rows.limit(_MIN_ROWS_TO_SAMPLE).count()
+    if n_seen == 0:
         raise NotEnoughData("There is no complete, labelled row to train on.")
+    if n_seen < _MIN_ROWS_TO_SAMPLE and isinstance(learner, Boosting):
+        learner = replace(learner, subsample=1.0)
     # With a checkpoint folder, MLlib cuts the lineage of its residuals every ten trees.
     shared_folder(rows.sparkSession)
     regressor = learner.regressor() if isinstance(learner, Boosting) else learner.copy()

@@ -16,16 +16,23 @@ def latest_row(df: DataFrame) -> DataFrame:
 
 
 def last_rows(df: DataFrame, count: int, values_of: Sequence[str] = ()) -> DataFrame:
-    """Each station's newest ``count`` rows.
+    """Each station's newest ``count`` rows, and for each of ``values_of`` the last earlier row with a value.
 
-    With ``values_of``, that many rows are kept for every combination of those columns being null or
-    not. The result then also holds the last ``count`` values of each of them, which is all that an
-    unlimited fill of the newest ``count`` rows can use. Its size per station stays bounded, and reducing
-    an earlier result together with new rows equals reducing all rows at once.
+    That is all that an unlimited fill of the newest rows can use. Reducing an earlier result together
+    with new rows equals reducing all rows at once, so it also serves as the state of a stream.
     """
-    gaps = [F.col(name).isNull() for name in values_of]
-    newest_first = Window.partitionBy(STATION, *gaps).orderBy(F.desc(TIMESTAMP))
-    return df.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count).drop("_age")
+    # A top-k per pattern of nulls holds all of those rows, and Spark applies it before the shuffle.
+    alike = Window.partitionBy(STATION, *map(F.isnull, values_of)).orderBy(F.desc(TIMESTAMP))
+    rows = df.withColumn("_keep", F.row_number().over(alike) <= count).where("_keep")
+    if values_of:
+        newest_first = Window.partitionBy(STATION).orderBy(F.desc(TIMESTAMP))
+        rows = rows.withColumn("_earlier", F.row_number().over(newest_first) > count)
+        keep = ~F.col("_earlier")
+        for name in values_of:
+            offers_value = F.col("_earlier") & F.col(name).isNotNull()
+            keep |= offers_value & (F.count_if(offers_value).over(newest_first) == 1)
+        rows = rows.withColumn("_keep", keep).where("_keep")
+    return rows.select(*df.columns)
 
 
 def latest_change(df: DataFrame, column: str = PM25) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ LIVE_DAYS = 14
 BACKFILL_CHUNKS = 36
 CHUNK_DAYS = 20
 
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class Period:
@@ -32,6 +34,11 @@ class Period:
         end = as_utc(as_of)
         return cls(end - timedelta(days=days), end)
 
+    @classmethod
+    def since(cls, start: datetime) -> Period:
+        """Everything from ``start`` on."""
+        return cls(as_utc(start), _END_OF_TIME)
+
     @classmethod
     def covering(cls, df: DataFrame, column: str = TIMESTAMP) -> Period | None:
         """From the earliest to the latest time in ``df``; ``None`` if it has no rows."""

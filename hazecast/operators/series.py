@@ -118,7 +118,7 @@ class SplitSeries(Series):
     """
 
     block_rows: int = _BLOCK_ROWS
-    n_partitions: int = 1
+    n_partitions: int = 2
 
     def computed_once(self, df: DataFrame) -> DataFrame:
         return materialize(df)
@@ -191,7 +191,8 @@ def split_by_length(df: DataFrame) -> list[tuple[DataFrame, Series]]:
     long_stations = sorted(station for station, count in largest.items() if count > limit)
 
     def split(n_rows: int) -> SplitSeries:
-        return SplitSeries((STATION,), min(limit, _BLOCK_ROWS), partitions_for(df.sparkSession, n_rows))
+        n_partitions = max(2, partitions_for(df.sparkSession, n_rows))
+        return SplitSeries(block_rows=min(limit, _BLOCK_ROWS), n_partitions=n_partitions)
 
     if not long_stations:
         return [(df, WholeSeries())]

@@ -13,6 +13,7 @@ from hazecast.columns import (
     HOUR,
     HUMIDITY,
     PM25,
+    SENSOR_FEATURES,
     STATION,
     TARGET,
     TEMPERATURE,
@@ -37,7 +38,12 @@ FEATURE_REACH = WINDOW_ROWS + FILL_LIMIT
 _USUAL_LOOK_BACK = timedelta(days=7)
 
 _TYPES = {STATION: LongType(), TIMESTAMP: TimestampType(), HOUR: IntegerType(), DAY_OF_WEEK: IntegerType()}
-FEATURE_SCHEMA = StructType([StructField(name, _TYPES.get(name, DoubleType())) for name in FEATURE_COLUMNS])
+
+
+def feature_schema(with_weather: bool = True) -> StructType:
+    """The schema of a new feature table. Without weather, it has no all-null columns to block training."""
+    columns = FEATURE_COLUMNS if with_weather else SENSOR_FEATURES
+    return StructType([StructField(name, _TYPES.get(name, DoubleType())) for name in columns])
 
 
 def is_feature_row(labelled: bool = False) -> Column:

@@ -10,14 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from hazecast.columns import STATION
 from hazecast.functions.times import as_utc
 from hazecast.operators.batches import NEWEST_CHUNK_FIRST, dedup_keep_first
 from hazecast.operators.periods import CHUNK, LIVE_DAYS, Chunks, Period
 from hazecast.operators.readings import RECEIVED_AT, normalize_readings, untimed_readings
-from hazecast.plans.features import FEATURE_SCHEMA, chunked_features, live_features, wins_its_key
+from hazecast.plans.features import chunked_features, feature_schema, live_features, wins_its_key
 from hazecast.session import cached, materialize
 from hazecast.sources.responses import (
     is_unusable,
@@ -34,7 +34,6 @@ log = logging.getLogger(__name__)
 
 # A feature table that is created with this column records which run last wrote each row.
 RUN_AS_OF = "run_as_of"
-AUDITED_FEATURE_SCHEMA = StructType([*FEATURE_SCHEMA, StructField(RUN_AS_OF, TimestampType())])
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ def _stamped(features: DataFrame, table: KeyedTable, as_of: datetime) -> DataFra
 
 def backfill(readings: DataFrame, weather: DataFrame | None, workspace: Workspace, chunks: Chunks) -> RunSummary:
     """Build the labelled rows of all ``chunks`` and upsert them at once. No snapshot is written."""
-    table = workspace.feature_table(create_with=FEATURE_SCHEMA)
+    table = workspace.feature_table(create_with=feature_schema(weather is not None))
     with cached(_stamped(chunked_features(readings, weather, chunks), table, chunks.as_of)) as features:
         kept = wins_its_key(chunks)
         counts = sorted(features.groupBy(CHUNK).agg(F.count("*"), F.count_if(kept)).collect())
@@ -74,7 +73,7 @@ def refresh(
     A stored row is last written when it is first in the period. Without ``context_rows``, that leaves it
     with a window of one value; see ``live_features``. A run without rows writes nothing.
     """
-    table = workspace.feature_table(create_with=FEATURE_SCHEMA)
+    table = workspace.feature_table(create_with=feature_schema(weather is not None))
     features = live_features(readings, weather, Period.ending(as_of, days), context_rows)
     with cached(_stamped(features, table, as_of)) as rows:
         n_rows = write_snapshot(rows, workspace.snapshot_path)
@@ -94,7 +93,7 @@ def replay_runs(
     def received_by(moment: datetime) -> DataFrame:
         return readings.where(F.col(RECEIVED_AT) <= as_utc(moment))
 
-    workspace.feature_table(create_with=AUDITED_FEATURE_SCHEMA)
+    workspace.feature_table(create_with=feature_schema(weather is not None).add(RUN_AS_OF, TimestampType()))
     first, *later = run_times
     summaries = [backfill(received_by(first), weather, workspace, Chunks(first))]
     return summaries + [refresh(received_by(as_of), weather, workspace, as_of) for as_of in later]

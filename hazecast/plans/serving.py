@@ -99,7 +99,12 @@ def missing_features(latest: DataFrame) -> DataFrame:
 
 def forecast_report(stored: DataFrame, forecaster: Forecaster | None) -> DataFrame:
     """Per station: the last 24 hours' level, the forecast for the next 24, and what that means for health."""
-    scored = predict(forecaster, latest_inputs(stored))
+    return report_on_inputs(latest_inputs(stored), forecaster)
+
+
+def report_on_inputs(latest: DataFrame, forecaster: Forecaster | None) -> DataFrame:
+    """The ``forecast_report`` for rows that are repaired already."""
+    scored = predict(forecaster, latest)
     baseline = F.col(ROLLING_MEAN) if ROLLING_MEAN in scored.columns else F.lit(None).cast("double")
     return scored.select(
         *KEY,

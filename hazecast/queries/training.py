@@ -12,7 +12,7 @@ from hazecast.models.forecaster import COMPACT, PRODUCTION, Boosting, stage_for_
 from hazecast.operators import folds
 from hazecast.operators.periods import Chunks
 from hazecast.plans import baseline, ingestion, serving, training
-from hazecast.plans.features import FEATURE_SCHEMA
+from hazecast.plans.features import feature_schema
 from hazecast.queries import DEFAULT_AS_OF
 from hazecast.queries.common import readings_and_weather, stored_history
 from hazecast.queries.features import build_features
@@ -99,7 +99,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, boosting: Boosting = PROD
 def train_model(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
     """The record of the whole training job, run on a feature table of all readings."""
     workspace = Workspace.fresh(spark)
-    workspace.feature_table(create_with=FEATURE_SCHEMA).upsert(build_features(spark, data_dir))
+    workspace.feature_table(create_with=feature_schema()).upsert(build_features(spark, data_dir))
     record = training.train_from_table(workspace, boosting)
     return record.select(*(setting.name for setting in fields(Boosting)), "n_features", "n_train_rows", *_CV_MEANS)
 

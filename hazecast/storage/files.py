@@ -30,6 +30,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def children(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder does not exist."""
         file_system, path = (self / pattern)._resolve()

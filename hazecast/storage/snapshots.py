@@ -8,14 +8,14 @@ from hazecast.operators.frames import tidy
 from hazecast.session import cached
 from hazecast.storage.files import Location
 
-_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".")
+_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 
 
 def replace_output(df: DataFrame, path: str) -> None:
-    """Write ``df`` over an earlier output. A folder that holds anything else is refused."""
-    foreign = [name for name in Location(df.sparkSession, path).children() if not name.startswith(_SPARK_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which no Spark job wrote; it is not replaced.")
+    """Write ``df`` over an earlier output. A path that holds anything else is refused."""
+    target = Location(df.sparkSession, path)
+    if target.is_file() or not all(name.startswith(_SPARK_OUTPUT_PREFIXES) for name in target.children()):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it is not replaced.")
     df.write.mode("overwrite").parquet(path)
 
 

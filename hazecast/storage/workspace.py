@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hazecast.columns import KEY
+from hazecast.columns import KEY, STATION
 from hazecast.errors import TableNotFound
 from hazecast.session import scratch_folder
 from hazecast.storage.files import Location
@@ -60,6 +60,10 @@ class Workspace:
         """A table, created without rows if it is absent."""
         return KeyedTable.get_or_create(self.spark, self._table_path(name, version), schema, keys, by_month)
 
+    def get_or_create_station_table(self, name: str, schema: StructType) -> KeyedTable:
+        """A table with one row per station."""
+        return self.get_or_create_table(name, schema, keys=[STATION], by_month=False)
+
     def feature_table(self, create_with: StructType | None = None) -> KeyedTable:
         """The feature table that this workspace was opened for, created if a schema is given."""
         if create_with is None:

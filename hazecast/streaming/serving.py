@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.columns import KEY, PM25, ROLLING_MEAN, SENSOR_MEASURES, STATION, WINDOW_ROWS
+from hazecast.columns import KEY, PM25, ROLLING_MEAN, SENSOR_MEASURES, WINDOW_ROWS
 from hazecast.operators.latest import last_rows
 from hazecast.operators.series import WholeSeries
 from hazecast.plans.risk import band_history, changes_band
@@ -25,15 +25,15 @@ _ALERT_COLUMNS = (*KEY, ROLLING_MEAN, "previous_band", "risk_band")
 def maintain_conditions(readings: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep the table ``conditions``: each station's latest measurements and last change in PM2.5.
 
-    The state is the totals of each measure's last two instants, so it does not grow with time. An instant
-    that has dropped out of it can never matter again, however late more readings come for it.
+    The state is the totals of a station's last two instants and of each measure's last one before them, so
+    it does not grow with time. A value that has dropped out of it can never matter again.
     """
     state = workspace.get_or_create_table(f"{CONDITIONS}_state", totals_schema(readings), by_month=False)
 
     def conditions() -> DataFrame:
         return current_conditions(state.read(), SENSOR_MEASURES)
 
-    table = workspace.get_or_create_table(CONDITIONS, conditions().schema, keys=[STATION], by_month=False)
+    table = workspace.get_or_create_station_table(CONDITIONS, conditions().schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ def maintain_forecasts(rows: DataFrame, workspace: Workspace, every: str | None
     The state is each station's ``scoring_context``, so it does not grow with time.
     """
     state = workspace.get_or_create_table(f"{FORECASTS}_state", rows.schema, by_month=False)
-    schema = forecast_report(state.read(), None).schema
-    table = workspace.get_or_create_table(FORECASTS, schema, keys=[STATION], by_month=False)
+    table = workspace.get_or_create_station_table(FORECASTS, forecast_report(state.read(), None).schema)
 
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return scoring_context(stored.unionByName(incoming).dropDuplicates(list(KEY)))
