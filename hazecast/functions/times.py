@@ -12,6 +12,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+START_OF_TIME = datetime.min.replace(tzinfo=UTC)
+END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
 _TO_THE_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d"
 _INSTANT = _TO_THE_MINUTE + r":[0-5]\d(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
@@ -23,6 +25,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def shifted(moment: datetime, span: timedelta) -> datetime:
+    """``moment + span``, held within the years 1 to 9999. Sensors do send placeholder dates that extreme."""
+    return moment + min(max(span, START_OF_TIME - moment), END_OF_TIME - moment)
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
     return span // timedelta(microseconds=1)
@@ -30,7 +37,7 @@ def micros(span: timedelta) -> int:
 
 def from_epoch_micros(value: int) -> datetime:
     """The instant that lies ``value`` microseconds after the epoch."""
-    return EPOCH + timedelta(microseconds=value)
+    return shifted(EPOCH, timedelta(microseconds=value))
 
 
 def _since_epoch(wall_clock: Column) -> Column:

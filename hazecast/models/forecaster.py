@@ -78,6 +78,10 @@ class Forecaster:
         assembler, trees = self.pipeline.stages
         return list(trees.evaluateEachIteration(assembler.transform(rows), "squared"))
 
+    def importances(self) -> dict[str, float]:
+        """Each input's share in the error that the trees' splits remove."""
+        return dict(zip(self.inputs, self.pipeline.stages[-1].featureImportances.toArray().tolist()))
+
     def save(self, path: str) -> None:
         self.pipeline.save(path)
 

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from hazecast.columns import TIMESTAMP
 from hazecast.errors import NotEnoughData
-from hazecast.functions.times import epoch_day, from_epoch_micros
+from hazecast.functions.times import from_epoch_micros
 
 N_FOLDS = 5
 
+# A day, a minute and 50 ms in microseconds. The last cannot hold more timestamps than a task should rank.
+_BUCKET_WIDTHS = (86_400_000_000, 60_000_000, 50_000)
+_MAX_RANKED_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -45,37 +49,57 @@ def _require_timestamps(found: int, n_folds: int) -> None:
         raise NotEnoughData(f"{n_folds} folds need at least {n_folds + 1} distinct timestamps; found {found}.")
 
 
+def _distinct_micros(df: DataFrame) -> DataFrame:
+    return df.select(F.unix_micros(TIMESTAMP).alias("micros")).distinct()
+
+
+def _bucket(width: int) -> Column:
+    return (F.col("micros") - F.pmod("micros", width)).alias("bucket")
+
+
+def _histogram(moments: DataFrame, width: int) -> dict[int, int]:
+    return dict(sorted(moments.groupBy(_bucket(width)).count().collect()))
+
+
+def _values_at(
+    moments: DataFrame, positions: Sequence[int], histogram: dict[int, int], widths: Sequence[int]
+) -> list[int]:
+    """The moments at ``positions`` of their sorted order, given their histogram at the first of ``widths``."""
+    width, *finer = widths
+    buckets, offsets = list(histogram), list(accumulate(histogram.values(), initial=0))
+    indexes = [bisect_right(offsets, position) - 1 for position in positions]
+    places = [(buckets[index], position - offsets[index]) for index, position in zip(indexes, positions)]
+    sizes = {bucket: histogram[bucket] for bucket, _ in sorted(places)}
+    candidates = moments.where(_bucket(width).isin(list(sizes)))
+
+    if finer and max(sizes.values()) > _MAX_RANKED_PER_TASK:
+        starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+        among_candidates = [starts[bucket] + rank for bucket, rank in places]
+        return _values_at(candidates, among_candidates, _histogram(candidates, finer[0]), finer)
+
+    in_bucket = Window.partitionBy("bucket").orderBy("micros")
+    ranked = candidates.select(_bucket(width), "micros").withColumn("rank", F.row_number().over(in_bucket) - 1)
+    wanted = ((F.col("bucket") == bucket) & (F.col("rank") == rank) for bucket, rank in places)
+    found = {(row.bucket, row.rank): row.micros for row in ranked.where(reduce(operator.or_, wanted)).collect()}
+    return [found[place] for place in places]
+
+
 def find_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = timedelta(0)) -> list[Fold]:
-    """The exact folds of ``df``, which is read twice.
+    """The exact folds of ``df``, which is read two to four times.
 
     Nothing is sorted globally. A count per calendar day shows on which days the cut-offs fall, and only
-    the timestamps of those days are ranked.
+    the timestamps of those days are ranked. If a day has too many, finer counts narrow it down first.
     """
-    moments = df.select(TIMESTAMP).distinct().withColumn("day", epoch_day(TIMESTAMP))
-    calendar = sorted(moments.groupBy("day").count().collect())
-    *day_offsets, total = accumulate((count for _, count in calendar), initial=0)
+    moments = _distinct_micros(df)
+    per_day = _histogram(moments, _BUCKET_WIDTHS[0])
+    total = sum(per_day.values())
     _require_timestamps(total, n_folds)
 
-    def locate(position: int) -> tuple[int, int]:
-        index = bisect_right(day_offsets, position) - 1
-        return calendar[index].day, position - day_offsets[index] + 1
-
     size = total // (n_folds + 1)
-    blocks = [(locate(start), locate(start + size - 1)) for start in range(total - n_folds * size, total, size)]
-    found = _timestamps_at(moments, {place for block in blocks for place in block})
-    return [Fold(number, found[first], found[last], gap) for number, (first, last) in enumerate(blocks, 1)]
-
-
-def _timestamps_at(moments: DataFrame, places: set[tuple[int, int]]) -> dict[tuple[int, int], datetime]:
-    """Look up timestamps by their day and their rank within it."""
-    wanted = reduce(operator.or_, ((F.col("day") == day) & (F.col("rank") == rank) for day, rank in places))
-    rows = (
-        moments.where(F.col("day").isin([day for day, _ in places]))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(TIMESTAMP)))
-        .where(wanted)
-        .select("day", "rank", F.unix_micros(TIMESTAMP))
-    )
-    return {(day, rank): from_epoch_micros(value) for day, rank, value in rows.collect()}
+    starts = range(total - n_folds * size, total, size)
+    positions = [*starts, *(start + size - 1 for start in starts)]
+    bounds = [from_epoch_micros(value) for value in _values_at(moments, positions, per_day, _BUCKET_WIDTHS)]
+    return [Fold(index + 1, bounds[index], bounds[n_folds + index], gap) for index in range(n_folds)]
 
 
 def time_series_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = timedelta(0)) -> DataFrame:
@@ -96,8 +120,7 @@ def approx_fold_bounds(df: DataFrame, n_folds: int = N_FOLDS, accuracy: int = 10
     The rank of a cut-off is off by about ``1 / accuracy`` of the distinct timestamps at most.
     """
     shares = [number / (n_folds + 1) for number in range(1, n_folds + 1)]
-    moments = df.select(F.unix_micros(TIMESTAMP).alias("micros")).distinct()
-    total, estimates = moments.agg(F.count("*"), F.percentile_approx("micros", shares, accuracy)).first()
+    total, estimates = _distinct_micros(df).agg(F.count("*"), F.percentile_approx("micros", shares, accuracy)).first()
     _require_timestamps(total, n_folds)
     bounds = [
         F.struct(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.columns import TIMESTAMP
-from hazecast.functions.times import EPOCH, as_utc, from_epoch_micros, iso_text, micros
+from hazecast.functions.times import END_OF_TIME, EPOCH, as_utc, from_epoch_micros, iso_text, micros, shifted
 
 CHUNK = "chunk_no"
 
@@ -18,8 +18,6 @@ LIVE_DAYS = 14
 BACKFILL_CHUNKS = 36
 CHUNK_DAYS = 20
 
-_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class Period:
@@ -37,7 +35,7 @@ class Period:
     @classmethod
     def since(cls, start: datetime) -> Period:
         """Everything from ``start`` on."""
-        return cls(as_utc(start), _END_OF_TIME)
+        return cls(as_utc(start), END_OF_TIME)
 
     @classmethod
     def covering(cls, df: DataFrame, column: str = TIMESTAMP) -> Period | None:
@@ -45,6 +43,10 @@ class Period:
         first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
         return None if first is None else cls(from_epoch_micros(first), from_epoch_micros(last))
 
+    def widened(self, margin: timedelta) -> Period:
+        """This period with ``margin`` added at both ends."""
+        return Period(shifted(self.start, -margin), shifted(self.end, margin))
+
 
 def filter_time_range(df: DataFrame, period: Period) -> DataFrame:
     """The rows whose timestamp lies in ``period``."""

@@ -45,8 +45,7 @@ def cast_weather(weather: DataFrame) -> DataFrame:
 
 def weather_near(weather: DataFrame, period: Period) -> DataFrame:
     """The weather rows that can share a clock hour with an instant of ``period``."""
-    hour = timedelta(hours=1)
-    return filter_time_range(weather, Period(period.start - hour, period.end + hour))
+    return filter_time_range(weather, period.widened(timedelta(hours=1)))
 
 
 def _precedence(weather: DataFrame) -> Sequence[Column | str]:

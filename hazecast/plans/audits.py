@@ -19,7 +19,7 @@ from hazecast.columns import (
 from hazecast.functions.times import epoch_hour, hours_between, utc_date, year_month
 from hazecast.functions.values import finite
 from hazecast.operators.batches import dedup_keep_first
-from hazecast.operators.periods import CHUNK, Chunks, filter_time_range
+from hazecast.operators.periods import CHUNK, Chunks, Period, filter_time_range
 from hazecast.operators.readings import (
     MAX_DELAY_HOURS,
     delay_hours,
@@ -34,10 +34,12 @@ from hazecast.operators.readings import (
 from hazecast.operators.runs import find_runs
 from hazecast.operators.series import Series, per_series
 from hazecast.plans.features import (
+    FEATURE_REACH,
     build_features,
     chunked_features,
     derive_features,
     is_feature_row,
+    live_features,
     wins_its_key,
 )
 
@@ -160,26 +162,35 @@ def window_span_audit(rows: DataFrame, *, series: Series) -> DataFrame:
     )
 
 
-def chunk_edge_drift(readings: DataFrame, chunks: Chunks) -> DataFrame:
-    """Per station, what restarting the windows in every chunk costs: lost rows, changed means and labels.
-
-    Weather affects none of these, so it is not joined.
-    """
-    continuous = filter_time_range(build_features(readings, labelled=True), chunks.period)
-    chunked = chunked_features(readings, None, chunks).where(wins_its_key(chunks))
-    chunked = chunked.select(*KEY, F.col(ROLLING_MEAN).alias("chunk_mean"), F.col(TARGET).alias("chunk_target"))
-    mean_diff = F.abs(F.col(ROLLING_MEAN) - F.col("chunk_mean"))
-    target_diff = F.abs(F.col(TARGET) - F.col("chunk_target"))
-    compared = continuous.join(chunked, list(KEY), "left")
+def _drift(ideal: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per station, the ``ideal`` feature rows that ``actual`` lacks, or has with another mean or label."""
+    found = actual.select(*KEY, F.col(ROLLING_MEAN).alias("found_mean"), F.col(TARGET).alias("found_target"))
+    mean_diff = F.abs(F.col(ROLLING_MEAN) - F.col("found_mean"))
+    target_diff = F.abs(F.col(TARGET) - F.col("found_target"))
+    compared = ideal.join(found, list(KEY), "left")
     return compared.groupBy(STATION).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("chunk_target").isNull()).alias("n_lost"),
+        F.count_if(F.col("found_mean").isNull()).alias("n_lost"),
         F.count_if(mean_diff > _NOISE).alias("n_mean_differs"),
         F.count_if(target_diff > _NOISE).alias("n_target_differs"),
         F.max(F.when(target_diff > _NOISE, target_diff).otherwise(0.0)).alias("max_target_diff"),
     )
 
 
+def chunk_edge_drift(readings: DataFrame, chunks: Chunks) -> DataFrame:
+    """Per station, what restarting the windows in every chunk costs: lost rows, changed means and labels.
+
+    Weather affects none of these, so it is not joined.
+    """
+    continuous = filter_time_range(build_features(readings, labelled=True), chunks.period)
+    return _drift(continuous, chunked_features(readings, None, chunks).where(wins_its_key(chunks)))
+
+
+def cold_start_drift(readings: DataFrame, period: Period) -> DataFrame:
+    """Per station, what a refresh of ``period`` without context costs: lost rows, changed means and labels."""
+    return _drift(live_features(readings, None, period, FEATURE_REACH), live_features(readings, None, period))
+
+
 def weather_coverage(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Per station, how many rows find no weather, several weather rows, or weather without wind.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from hazecast.columns import STATION
+from hazecast.columns import STATION, TIMESTAMP
 from hazecast.functions.times import as_utc
 from hazecast.operators.batches import NEWEST_CHUNK_FIRST, dedup_keep_first
 from hazecast.operators.periods import CHUNK, LIVE_DAYS, Chunks, Period
@@ -104,17 +104,22 @@ def apply_batches(table: KeyedTable, batches: DataFrame) -> None:
     table.upsert(dedup_keep_first(batches).drop(*NEWEST_CHUNK_FIRST))
 
 
+def sensor_row_counts(readings: DataFrame) -> DataFrame:
+    """Per sensor, how many readings it has delivered, how many of them have a value, and up to when."""
+    return readings.groupBy("sensor_id", STATION, "parameter").agg(
+        F.count("*").alias("n_readings"), F.count("value").alias("n_values"), F.max(TIMESTAMP).alias("last_timestamp")
+    )
+
+
 def unpack_responses(
     measurements: DataFrame, weather: DataFrame, sensors: DataFrame, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame]:
     """Readings and weather for ``backfill`` and ``refresh`` from stored responses.
 
-    Both are checkpointed, so no payload is parsed twice. The report ``sensor_rows`` gets the number of
-    readings per sensor.
+    Both are checkpointed, so no payload is parsed twice. The report ``sensor_rows`` gets ``sensor_row_counts``.
     """
     readings = materialize(label_sensors(parse_measurements(measurements), sensors).drop("response_id", "entry_no"))
-    per_sensor = readings.groupBy("sensor_id", STATION, "parameter").agg(F.count("*").alias("n_readings"))
-    workspace.write_report("sensor_rows", per_sensor)
+    workspace.write_report("sensor_rows", sensor_row_counts(readings))
     return readings, materialize(parse_weather(weather))
 
 

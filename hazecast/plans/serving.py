@@ -1,8 +1,8 @@
 """The serving job: current conditions, the 24-hour forecast and the data behind the charts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import (
@@ -41,7 +41,7 @@ from hazecast.storage.workspace import Workspace
 PM25_UNIT = "µg/m³"
 SHOWN_MEASURES = (PM25, TEMPERATURE, HUMIDITY, WIND_SPEED, PRESSURE)
 
-# How each current measurement is shown: its column, its decimals and its unit.
+# How each number is shown: its column, its decimals and its unit.
 MEASUREMENT_FORMATS = {
     "pm25_text": (PM25, 2, PM25_UNIT),
     "change_text": ("pm25_change", 2, ""),
@@ -50,6 +50,10 @@ MEASUREMENT_FORMATS = {
     "wind_text": (WIND_SPEED, 1, "km/h"),
     "pressure_text": (PRESSURE, 0, "hPa"),
 }
+FORECAST_FORMATS = {
+    "baseline_text": ("baseline", 2, PM25_UNIT),
+    "prediction_text": (PREDICTION, 2, PM25_UNIT),
+}
 
 
 @per_series
@@ -59,8 +63,8 @@ def repair_features(stored: DataFrame, *, series: Series) -> DataFrame:
     Absent weather columns get their defaults, and gaps in the measures are imputed without limit.
     Rolling and lag columns are derived only if absent; interactions and calendar fields always are.
     """
-    rows = add_default_weather(tidy(stored))
-    rows = fill_all_gaps(rows, present(tidy(stored), MEASURES), series=series)
+    rows = tidy(stored)
+    rows = add_default_weather(fill_all_gaps(rows, present(rows, MEASURES), series=series))
     statistics = {name: ROLLING_FEATURES[name] for name in absent(rows, ROLLING_FEATURES)}
     lags = {name: LAGS[name] for name in absent(rows, LAGS)}
 
@@ -115,14 +119,15 @@ def report_on_inputs(latest: DataFrame, forecaster: Forecaster | None) -> DataFr
     )
 
 
+def _texts(formats: Mapping[str, tuple[str, int, str]]) -> dict[str, Column]:
+    return {name: fixed_point(F.col(column), decimals, unit) for name, (column, decimals, unit) in formats.items()}
+
+
 def describe_forecasts(report: DataFrame) -> DataFrame:
-    """A forecast report with the signed change as text and the advice for its band."""
-    return report.select(
-        *(name for name in report.columns if name != "risk_band"),
-        fixed_point(F.col("forecast_delta"), 2, signed=True).alias("delta_text"),
-        "risk_band",
-        advice(F.col("risk_band")).alias("advice"),
-    )
+    """Add a forecast report's numbers as display text, and the advice for its band."""
+    delta_text = fixed_point(F.col("forecast_delta"), 2, signed=True)
+    described = report.withColumns(_texts(FORECAST_FORMATS))
+    return described.withColumns({"delta_text": delta_text, "advice": advice(F.col("risk_band"))})
 
 
 def current_conditions(stored: DataFrame, measures: Sequence[str] = SHOWN_MEASURES) -> DataFrame:
@@ -136,12 +141,8 @@ def current_conditions(stored: DataFrame, measures: Sequence[str] = SHOWN_MEASUR
 
 
 def format_measurements(conditions: DataFrame) -> DataFrame:
-    """Current conditions as display text."""
-    texts = [
-        fixed_point(F.col(column), decimals, unit).alias(name)
-        for name, (column, decimals, unit) in MEASUREMENT_FORMATS.items()
-    ]
-    return conditions.select(STATION, *texts)
+    """Add the current conditions as display text."""
+    return conditions.withColumns(_texts(MEASUREMENT_FORMATS))
 
 
 def recent_trend(stored: DataFrame, days: int = LIVE_DAYS) -> DataFrame:
@@ -151,7 +152,8 @@ def recent_trend(stored: DataFrame, days: int = LIVE_DAYS) -> DataFrame:
     """
     rows = tidy(stored).select(*KEY, PM25)
     ends = materialize(rows.groupBy(STATION).agg(F.max(TIMESTAMP).alias("_end")))
-    dated = join_per_station(rows, ends).select(*KEY, PM25, (hours_between(TIMESTAMP, "_end") <= 24 * days).alias("_shown"))
+    shown = hours_between(TIMESTAMP, "_end") <= 24 * days
+    dated = join_per_station(rows, ends).select(*KEY, PM25, shown.alias("_shown"))
     carried_in = latest_row(dated.where(~F.col("_shown") & F.col(PM25).isNotNull()))
     recent = materialize(dated.where("_shown").unionByName(carried_in))
     return sort_by_time(fill_all_gaps(recent, [PM25]).where("_shown").drop("_shown"))
@@ -182,7 +184,7 @@ def serve(workspace: Workspace) -> dict[str, DataFrame]:
     live = workspace.live_features()
     reports = {
         "forecasts": describe_forecasts(forecast_report(live, workspace.models.load())),
-        "conditions": current_conditions(live),
+        "conditions": format_measurements(current_conditions(live)),
         "trend": recent_trend(live),
         "history": history_series(workspace.feature_table().read()),
     }

@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.operators.periods import Chunks
-from hazecast.plans import audits
+from hazecast.operators.periods import Chunks, Period
+from hazecast.plans import audits, monitoring
+from hazecast.plans.training import training_set_from_readings
 from hazecast.queries import DEFAULT_AS_OF
+from hazecast.queries.common import readings_and_weather
 from hazecast.sources.tables import read_raw, read_table
 
 
@@ -49,3 +51,24 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how many sensor rows find no weather, or more than one row of it."""
     rows = read_raw(spark, data_dir, "pm25_series")
     return audits.weather_coverage(rows, read_raw(spark, data_dir, "weather_hours"))
+
+
+def cold_start_drift(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per station, the rows that a refresh without context rows loses or gets wrong."""
+    return audits.cold_start_drift(read_raw(spark, data_dir, "readings"), Period.ending(as_of))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a station repeats one PM2.5 value, which working sensors do not."""
+    return monitoring.stuck_stretches(read_table(spark, data_dir, "station_history"))
+
+
+def reporting_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences of more than six hours that a station's row windows reach across."""
+    return monitoring.outages(read_raw(spark, data_dir, "readings"))
+
+
+def input_drift(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per model input, how far its mean in the live period is from that of the earlier training rows."""
+    rows = training_set_from_readings(*readings_and_weather(spark, data_dir))
+    return monitoring.input_drift(rows, Period.ending(as_of))

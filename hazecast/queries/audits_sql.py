@@ -1,8 +1,16 @@
 """The exact results among ``hazecast.queries.audits`` in DuckDB SQL."""
 
-from hazecast.queries.common_sql import AS_OF, BY_TIME, SERIES, TIMED_READINGS, USABLE_READINGS
-from hazecast.queries.features_sql import BACKFILL, BUILD_FEATURES_WITHOUT_WEATHER, BUILD_LABELLED_FEATURES
+from hazecast.columns import MODEL_INPUTS
+from hazecast.queries.common_sql import AS_OF, BY_TIME, HISTORY, SERIES, TIMED_READINGS, USABLE_READINGS
+from hazecast.queries.features_sql import (
+    BACKFILL,
+    BUILD_FEATURES_WITHOUT_WEATHER,
+    BUILD_LABELLED_FEATURES,
+    REFRESH,
+    REFRESH_WITH_CONTEXT,
+)
 from hazecast.queries.series_sql import JOIN_WEATHER
+from hazecast.queries.training_sql import PREPARE_TRAINING_SET
 
 ROW_COUNTS = f"""
 SELECT station_id, n_raw, coalesce(n_timed, 0) AS n_timed, coalesce(n_used, 0) AS n_used,
@@ -41,17 +49,23 @@ FROM (SELECT station_id, (epoch(timestamp) - epoch(lag(timestamp, 23) OVER ({BY_
 GROUP BY ALL
 """
 
-CHUNK_EDGE_DRIFT = f"""
-SELECT station_id, count(*) AS n_rows, count(*) FILTER (target_diff IS NULL) AS n_lost,
-       count(*) FILTER (mean_diff > 1e-6) AS n_mean_differs,
-       count(*) FILTER (target_diff > 1e-6) AS n_target_differs,
-       coalesce(max(target_diff) FILTER (target_diff > 1e-6), 0) AS max_target_diff
-FROM (SELECT station_id, abs(whole.pm25_rolling_24h_mean - chunked.pm25_rolling_24h_mean) AS mean_diff,
-             abs(whole.target_24h_mean - chunked.target_24h_mean) AS target_diff
-      FROM ({BUILD_LABELLED_FEATURES}) whole LEFT JOIN ({BACKFILL}) chunked USING (station_id, timestamp)
-      WHERE timestamp BETWEEN {AS_OF} - INTERVAL 720 DAYS AND {AS_OF})
-GROUP BY ALL
-"""
+
+def _drift(ideal: str, actual: str) -> str:
+    return f"""
+    SELECT station_id, count(*) AS n_rows, count(*) FILTER (mean_diff IS NULL) AS n_lost,
+           count(*) FILTER (mean_diff > 1e-6) AS n_mean_differs,
+           count(*) FILTER (target_diff > 1e-6) AS n_target_differs,
+           coalesce(max(target_diff) FILTER (target_diff > 1e-6), 0) AS max_target_diff
+    FROM (SELECT station_id, abs(ideal.pm25_rolling_24h_mean - actual.pm25_rolling_24h_mean) AS mean_diff,
+                 abs(ideal.target_24h_mean - actual.target_24h_mean) AS target_diff
+          FROM ({ideal}) ideal LEFT JOIN ({actual}) actual USING (station_id, timestamp)
+          WHERE timestamp BETWEEN {AS_OF} - INTERVAL 720 DAYS AND {AS_OF})
+    GROUP BY ALL"""
+
+
+CHUNK_EDGE_DRIFT = _drift(BUILD_LABELLED_FEATURES, BACKFILL)
+
+COLD_START_DRIFT = _drift(REFRESH_WITH_CONTEXT, REFRESH)
 
 WEATHER_COVERAGE = f"""
 SELECT station_id, count(*) AS n_rows, count(*) FILTER (n_matches = 0) AS n_unmatched,
@@ -62,3 +76,29 @@ FROM (SELECT station_id, timestamp, count(*) AS n, count(weather_id) AS n_matche
       FROM ({JOIN_WEATHER}) GROUP BY ALL)
 GROUP BY ALL
 """
+
+STUCK_SENSORS = f"""
+SELECT station_id, min(timestamp) AS stuck_start, max(timestamp) AS stuck_end, count(*) AS n_rows, pm25,
+       bool_or(is_last) AS ongoing
+FROM (SELECT *, timestamp = max(timestamp) OVER (PARTITION BY station_id) AS is_last,
+             row_number() OVER ({BY_TIME})
+             - row_number() OVER (PARTITION BY station_id, pm25 ORDER BY timestamp) AS stretch
+      FROM ({HISTORY}))
+WHERE pm25 IS NOT NULL GROUP BY station_id, pm25, stretch HAVING n_rows >= 6
+"""
+
+REPORTING_OUTAGES = f"""
+SELECT station_id, timestamp AS last_seen, lead(timestamp) OVER ({BY_TIME}) AS resumed_at,
+       (epoch(resumed_at) - epoch(last_seen)) / 3600 AS silent_hours
+FROM (SELECT DISTINCT station_id, timestamp FROM ({USABLE_READINGS})) QUALIFY silent_hours > 6
+"""
+
+INPUT_DRIFT = f"""
+SELECT input, count(*) FILTER (NOT live) AS n_past, count(*) FILTER (live) AS n_live,
+       avg(value) FILTER (NOT live) AS past_mean, stddev_pop(value) FILTER (NOT live) AS past_sd,
+       avg(value) FILTER (live) AS live_mean, (live_mean - past_mean) / nullif(past_sd, 0) AS shift
+FROM (SELECT timestamp >= {AS_OF} - INTERVAL 14 DAYS AS live, unnest({list(MODEL_INPUTS)}) AS input,
+             unnest([{", ".join(MODEL_INPUTS)}]) AS value
+      FROM ({PREPARE_TRAINING_SET}) WHERE timestamp <= {AS_OF})
+GROUP BY input
+"""

@@ -28,6 +28,11 @@ def label_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.label_sensors(parse_measurements(spark, data_dir), read_raw(spark, data_dir, "sensors"))
 
 
+def sensor_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the readings in its stored responses, as every run on responses reports them."""
+    return ingestion.sensor_row_counts(label_sensors(spark, data_dir))
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and requested period, whether a call succeeded and whether its page was full."""
     return responses.request_outcomes(read_raw(spark, data_dir, "measurement_payloads"))

@@ -59,6 +59,12 @@ SELECT response_id, entry_no, sensor_id, station_id, timestamp, lower(parameter)
 FROM ({timed(PARSE_MEASUREMENTS)}) JOIN sensors USING (sensor_id)
 """
 
+SENSOR_ROW_COUNTS = f"""
+SELECT sensor_id, station_id, parameter, count(*) AS n_readings, count(value) AS n_values,
+       max(timestamp) AS last_timestamp
+FROM ({LABEL_SENSORS}) GROUP BY ALL
+"""
+
 REQUEST_OUTCOMES = f"""
 WITH calls AS (
     SELECT *, document IS NOT NULL AND coalesce(json_type(document, '$.results'), 'ARRAY') = 'ARRAY' AS good,

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.columns import KEY, MEASURES, PM25, PREDICTION, TARGET
+from hazecast.columns import KEY, MEASURES, PM25, PREDICTION, STATION, TARGET
 from hazecast.models import forecaster
 from hazecast.plans import risk, serving
 from hazecast.queries import DEFAULT_AS_OF
@@ -66,7 +66,9 @@ def forecast_report(spark: SparkSession, data_dir: str, workspace: Workspace | N
     """Each station's baseline, 24-hour forecast, risk band and advice, from a workspace's model."""
     workspace = workspace or _workspace_with_model(spark, data_dir)
     report = serving.forecast_report(_live_rows(workspace, data_dir), workspace.models.load())
-    return serving.describe_forecasts(report)
+    return serving.describe_forecasts(report).select(
+        *KEY, "baseline", PREDICTION, "forecast_delta", "delta_text", "risk_band", "advice"
+    )
 
 
 def forecast_bare_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ def current_conditions(spark: SparkSession, data_dir: str, workspace: Workspace
 
 def format_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's current conditions as text with units."""
-    return serving.format_measurements(current_conditions(spark, data_dir))
+    texts = serving.format_measurements(current_conditions(spark, data_dir))
+    return texts.select(STATION, *serving.MEASUREMENT_FORMATS)
 
 
 def latest_row(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries that prepare training rows, and that fit and judge forecasters."""
 
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def _baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.baseline_forecasts(read_table(spark, data_dir, "station_history"))
 
 
+def _forecasts_after_gap(spark: SparkSession, data_dir: str, boosting: Boosting) -> DataFrame:
+    rows = stage_for_fitting(prepare_training_set(spark, data_dir))
+    return validation.out_of_fold_forecasts(rows, folds.find_folds(rows, gap=validation.LABEL_GAP), boosting)
+
+
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete training rows of all readings: 14 inputs and the label."""
     return training.training_set_from_readings(*readings_and_weather(spark, data_dir))
@@ -86,11 +91,21 @@ def cross_validate(spark: SparkSession, data_dir: str, boosting: Boosting = PROD
 
 def cross_validate_with_gap(spark: SparkSession, data_dir: str, boosting: Boosting = COMPACT) -> DataFrame:
     """Out-of-fold forecasts beside the baseline. A day's gap keeps training labels out of each test block."""
-    rows = stage_for_fitting(prepare_training_set(spark, data_dir))
-    forecasts = validation.out_of_fold_forecasts(rows, folds.find_folds(rows, gap=timedelta(hours=24)), boosting)
+    forecasts = _forecasts_after_gap(spark, data_dir, boosting)
     return forecasts.select(*KEY, "fold", "n_train", TARGET, F.col(ROLLING_MEAN).alias("baseline"), PREDICTION)
 
 
+def forecast_skill(spark: SparkSession, data_dir: str, boosting: Boosting = COMPACT) -> DataFrame:
+    """Per actual risk band, whether out-of-fold forecasts beat the baseline. A mean can hide missed smog."""
+    return validation.skill_by_band(_forecasts_after_gap(spark, data_dir, boosting))
+
+
+def input_importance(spark: SparkSession, data_dir: str, boosting: Boosting = COMPACT) -> DataFrame:
+    """How much a model of all training rows relies on each input, and so which sensors are worth having."""
+    model = forecaster.fit_forecaster(stage_for_fitting(prepare_training_set(spark, data_dir)), boosting)
+    return spark.createDataFrame(model.importances().items(), "input STRING, importance DOUBLE")
+
+
 def boosting_curve(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
     """Training and held-out error for every number of trees, to show whether more or fewer would help."""
     return validation.boosting_curve(stage_for_fitting(prepare_training_set(spark, data_dir)), boosting)

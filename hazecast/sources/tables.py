@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators.frames import null_non_finite
 
+_BYTES_PER_BATCH = 256 * 1024**3
+
 _HISTORY = (
     "station_id BIGINT, timestamp TIMESTAMP, pm25 DOUBLE, temperature DOUBLE, relativehumidity DOUBLE, "
     "wind_speed DOUBLE, wind_direction DOUBLE, surface_pressure DOUBLE, target_24h_mean DOUBLE"
@@ -42,10 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``read_table`` as a stream that picks up new files."""
+    """The rows of ``read_table`` as a stream that picks up new files. A backlog is read in several batches."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     # A stream would wait on a mistyped path for ever; resolving the table in batch fails at once.
-    reader = spark.readStream.schema(read_raw(spark, data_dir, name).schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(read_raw(spark, data_dir, name).schema).options(**limit)
     # The file source takes a plain path only if it is a folder; as a glob, it may also be a single file.
     return null_non_finite(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))

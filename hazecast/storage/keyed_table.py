@@ -98,6 +98,10 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` touch with ``combine(stored, rows)``."""
+        if not self.partitions() and not self._unpublished():
+            # A first load need not know its partitions beforehand, so its rows are read just once.
+            self._overwrite(self._laid_out(combine(self.read(), rows)), self.location)
+            return
         with cached(rows) as incoming:
             self.rewrite(self.partitions_of(incoming), lambda stored: combine(stored, incoming))
 

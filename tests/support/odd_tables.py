@@ -67,7 +67,7 @@ def _instants(station: int) -> list[datetime]:
 
 
 def _values(rng: random.Random, count: int, level: float) -> list[float | None]:
-    """A slow wave with error codes, and with gaps of every length that matters to a fill or a window."""
+    """A slow wave with error codes, stuck stretches, and gaps of every length that matters to a window."""
     phase, values = rng.uniform(0, 6), []
     while len(values) < count:
         if rng.random() < 0.1:
@@ -75,6 +75,8 @@ def _values(rng: random.Random, count: int, level: float) -> list[float | None]:
             values += rng.choices((None, None, math.nan, math.inf, -math.inf), k=gap)
         wave = level * (1 + 0.8 * math.sin(phase + len(values) / 20)) + rng.uniform(-2, 2)
         values.append(rng.choice((0.0, -1.0, -999.0)) if rng.random() < 0.015 else round(wave, 2))
+        if rng.random() < 0.03:
+            values += values[-1:] * rng.choice((4, 5, 9))
     return values[:count]
 
 
@@ -169,7 +171,7 @@ def _weather_payloads(rng: random.Random) -> list[tuple]:
             }
             calls.append((station, status, json.dumps({"hourly": {"time": times, **arrays, **flaw}})))
     today = DEFAULT_AS_OF.date()
-    return [(response, station, DEFAULT_AS_OF, today, today, *answer) for response, (station, *answer) in enumerate(calls)]
+    return [(i, station, DEFAULT_AS_OF, today, today, *answer) for i, (station, *answer) in enumerate(calls)]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:

@@ -8,7 +8,7 @@ from hazecast.operators.periods import Chunks
 from hazecast.plans import ingestion
 from hazecast.plans.features import FEATURE_REACH, build_features
 from hazecast.queries.common import unpacked_responses
-from hazecast.queries.inputs_sql import LABEL_SENSORS
+from hazecast.queries.inputs_sql import SENSOR_ROW_COUNTS
 from hazecast.storage.keyed_table import KeyedTable
 from tests.support.failures import Stopped, stop_at
 from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows, records, run_sql
@@ -84,5 +84,4 @@ def test_untimed_readings_are_quarantined_unchanged(spark, workspace):
 
 def test_readings_are_counted_per_sensor(odd_data, workspace):
     unpacked_responses(workspace, odd_data)
-    counts = f"SELECT sensor_id, station_id, parameter, count(*) AS n_readings FROM ({LABEL_SENSORS}) GROUP BY ALL"
-    assert_same_rows(workspace.report("sensor_rows"), run_sql(odd_data, counts))
+    assert_same_rows(workspace.report("sensor_rows"), run_sql(odd_data, SENSOR_ROW_COUNTS))

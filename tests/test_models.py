@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.columns import KEY, MODEL_INPUTS, TARGET
 from hazecast.errors import MissingInputs, ModelNotFound, NotEnoughData
+from hazecast.functions.times import from_epoch_micros
 from hazecast.models import per_station, small_trees, validation
 from hazecast.models.forecaster import PRODUCTION, Boosting, fit_forecaster, stage_for_fitting
 from hazecast.operators.folds import approx_fold_bounds, find_folds, time_series_folds
@@ -56,7 +57,7 @@ def model(rows):
 
 def test_the_remainder_goes_to_the_first_training_set(spark):
     sizes = time_series_folds(series_frame(spark, {1: range(20)})).groupBy("fold").pivot("role").count()
-    assert [(row["train"], row["test"]) for row in records(sizes, "fold")] == [(5, 3), (8, 3), (11, 3), (14, 3), (17, 3)]
+    assert [(row["train"], row["test"]) for row in records(sizes, "fold")] == [(n, 3) for n in (5, 8, 11, 14, 17)]
 
 
 def test_cut_offs_count_distinct_timestamps_across_days(spark):
@@ -64,6 +65,13 @@ def test_cut_offs_count_distinct_timestamps_across_days(spark):
     assert [(fold.test_start, fold.test_end) for fold in folds] == [(hour(h), hour(h + 23)) for h in range(26, 146, 24)]
 
 
+def test_cut_offs_are_exact_when_a_single_second_holds_most_timestamps(spark):
+    burst = spark.range(-1_000, 239_000).select(F.timestamp_micros("id").alias("timestamp"))
+    assert [(fold.test_start, fold.test_end) for fold in find_folds(burst)] == [
+        (from_epoch_micros(first), from_epoch_micros(first + 39_999)) for first in range(39_000, 239_000, 40_000)
+    ]
+
+
 @pytest.mark.parametrize("split", [find_folds, approx_fold_bounds])
 @pytest.mark.parametrize("length", [0, 5])
 def test_fewer_than_six_timestamps_are_an_error(spark, split, length):
@@ -121,7 +129,8 @@ def test_one_row_is_enough_to_fit_and_none_is_not(spark):
 def test_fold_scores_are_those_of_the_out_of_fold_forecasts(rows):
     forecasts = validation.out_of_fold_forecasts(rows, find_folds(rows), SMALL)
     scored, scores = records(forecasts), records(validation.fold_scores(forecasts), "fold")
-    assert [(fold["n_train"], fold["n_test"]) for fold in scores] == [(90, 90), (180, 90), (270, 70), (340, 60), (400, 60)]
+    assert [fold["n_train"] for fold in scores] == [90, 180, 270, 340, 400]
+    assert [fold["n_test"] for fold in scores] == [90, 90, 70, 60, 60]
     for fold in scores:
         tested = [row for row in scored if row["fold"] == fold["fold"]]
         assert fold["mae"] <= fold["rmse"] == pytest.approx(rmse(tested))

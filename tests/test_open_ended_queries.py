@@ -1,6 +1,7 @@
 """Queries that estimate or learn: their exact parts against SQL, and the rest against error bounds."""
 
 import math
+from bisect import bisect_right
 from statistics import fmean, pstdev
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from hazecast.columns import KEY, MEASURES, MODEL_INPUTS, TARGET
 from hazecast.models.forecaster import Boosting
 from hazecast.queries import audits, serving, training
-from hazecast.queries.common_sql import HISTORY, USABLE_READINGS, imputed, newest
+from hazecast.queries.common_sql import HISTORY, USABLE_READINGS, band, imputed, newest
 from hazecast.queries.features_sql import BACKFILL, REFRESH
 from hazecast.queries.serving_sql import REPAIR_BARE_SERIES, REPAIR_FEATURES, repaired
 from hazecast.queries.tables_sql import UPSERT_FEATURES
@@ -40,7 +41,7 @@ def assert_sound_forecasts(report, data_dir: str, repaired_rows: str) -> None:
             assert row["forecast_delta"] is None and row["risk_band"] is None
         else:
             assert row["forecast_delta"] == row["prediction"] - row["baseline"]
-            assert row["risk_band"] == ["Safe", "Moderate", "High Risk"][(row["prediction"] >= 10) + (row["prediction"] >= 25)]
+            assert row["risk_band"] == ["Safe", "Moderate", "High Risk"][bisect_right([10, 25], row["prediction"])]
 
 
 def test_daily_coverage_estimates(spark, odd_data):
@@ -108,8 +109,28 @@ def test_cross_validation_with_a_gap(spark, odd_data):
     assert all((row["prediction"] is None) == (row["n_train"] == 0) for row in records(forecasts))
 
 
+def test_forecast_skill_per_risk_band(spark, small_data):
+    expected = f"""
+    SELECT {band(TARGET)} AS actual_band, count(*) AS n_rows,
+           sqrt(avg(({TARGET} - pm25_rolling_24h_mean) ^ 2)) AS baseline_rmse,
+           avg(({band("pm25_rolling_24h_mean")} = {band(TARGET)})::INT) AS baseline_hit_rate
+    FROM ({in_folds(PREPARE_TRAINING_SET)}) WHERE role = 'test' GROUP BY ALL"""
+    skill = training.forecast_skill(spark, small_data, FEW_TREES)
+    assert_same_rows(skill.drop("model_rmse", "model_hit_rate", "skill"), run_sql(small_data, expected))
+    for row in records(skill):
+        assert row["skill"] == pytest.approx(1 - (row["model_rmse"] / row["baseline_rmse"]) ** 2)
+
+
+def test_recent_pollution_is_the_most_important_input(spark, small_data):
+    ranking = records(training.input_importance(spark, small_data), "importance")
+    assert sorted(row["input"] for row in ranking) == sorted(MODEL_INPUTS)
+    assert sum(row["importance"] for row in ranking) == pytest.approx(1)
+    assert ranking[-1]["input"].startswith("pm25")
+
+
 def test_boosting_curve(spark, small_data):
-    errors = [point["train_rmse"] for point in records(training.boosting_curve(spark, small_data, FEW_TREES), "n_trees")]
+    curve = training.boosting_curve(spark, small_data, FEW_TREES)
+    errors = [point["train_rmse"] for point in records(curve, "n_trees")]
     assert len(errors) == 4 and errors == sorted(errors, reverse=True) and errors[-1] < 0.8 * errors[0]
 
 

@@ -116,7 +116,7 @@ def test_all_stations_are_split_when_the_long_ones_are_too_many_to_list(spark, l
 
 @pytest.mark.parametrize("n_wanted", [0, 3, 1_500])
 def test_only_stations(spark, either_layout, n_wanted):
-    rows = spark.range(4_000).select((F.col("id") % 2_000).alias("station_id"), F.timestamp_seconds("id").alias("timestamp"))
+    rows = spark.range(4_000).selectExpr("id % 2000 AS station_id", "timestamp_seconds(id) AS timestamp")
     kept = only_stations(rows, spark.range(n_wanted).toDF("station_id"))
     assert kept.columns == rows.columns
     assert column(kept, "station_id") == sorted([*range(n_wanted)] * 2)

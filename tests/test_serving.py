@@ -78,7 +78,8 @@ def test_absent_columns_are_reported_and_block_scoring(spark, odd_data, workspac
 
 def test_without_a_model_there_is_a_baseline_but_no_forecast(spark):
     (report,) = records(serving.describe_forecasts(serving.forecast_report(series_frame(spark, {1: [2, 4]}), None)))
-    assert list(report.values()) == [1, hour(1), 3.0, None, None, None, None, None]
+    given = {name: value for name, value in report.items() if value is not None}
+    assert given == {"station_id": 1, "timestamp": hour(1), "baseline": 3.0, "baseline_text": "3.00 µg/m³"}
 
 
 def test_the_trend_is_filled_from_before_its_first_day(spark, either_layout):
@@ -94,6 +95,7 @@ def test_chart_rows_come_sorted(spark, odd_data, either_layout, chart):
 
 def test_training_imputes_the_first_lag_only_for_the_wind_interaction(spark):
     schema = f"station_id BIGINT, timestamp TIMESTAMP, PM25_LAG_1H DOUBLE, wind_speed DOUBLE, {TARGET} DOUBLE"
-    features = frame(spark, schema, [(1, hour(0), None, 1.0, 5.0), (1, hour(1), 8.0, None, 5.0), (1, hour(2), 8.0, 3.0, None)])
+    rows = [(1, hour(0), None, 1.0, 5.0), (1, hour(1), 8.0, None, 5.0), (1, hour(2), 8.0, 3.0, None)]
+    features = frame(spark, schema, rows)
     assert column(prepare_training_set(features), "pm25_wind_interaction") == [4.0, 4.0]
     assert column(prepare_training_set(features.drop("wind_speed")), "timestamp") == [hour(1)]

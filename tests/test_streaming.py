@@ -121,6 +121,12 @@ def test_a_batch_without_usable_readings_changes_nothing(spark, inbox, workspace
     assert workspace.feature_table().read().isEmpty()
 
 
+def test_a_placeholder_date_does_not_stop_the_stream(spark, inbox, workspace):
+    inbox.deliver("readings", [*reading_rows(1, pm25=[2]), (1, "9999-12-31T23:59:59Z", "pm25", 4.0, hour(0))])
+    maintain_features(inbox.stream(spark, "readings"), frame(spark, "weather_hours", []), workspace).awaitTermination()
+    assert column(workspace.feature_table().read(), "pm25_rolling_24h_mean") == [2, 3]
+
+
 def test_a_late_row_revises_an_alert_beyond_a_long_gap(spark, inbox, workspace):
     def alerts_after(rows: list[tuple]) -> list[tuple]:
         inbox.deliver("pm25_series", rows)
