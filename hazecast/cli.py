@@ -6,13 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.errors import HazecastError
 from hazecast.models.forecaster import Boosting
 from hazecast.operators.folds import N_FOLDS
-from hazecast.operators.periods import BACKFILL_CHUNKS, CHUNK_DAYS, LIVE_DAYS, Chunks
+from hazecast.operators.periods import BACKFILL_CHUNKS, CHUNK_DAYS, LIVE_DAYS, Chunks, Period
 from hazecast.plans.features import FEATURE_REACH
 from hazecast.plans.ingestion import backfill, refresh
 from hazecast.plans.serving import serve
@@ -30,7 +31,7 @@ from hazecast.streaming.unattended import run_unattended
 
 log = logging.getLogger(__name__)
 
-# Each streaming job, the tables that it reads as streams, and those that it reads as they are.
+# Each streaming job, the tables that it reads as streams, and those that it looks things up in.
 STREAMS = {
     "responses": (ingest_responses, ["measurement_payloads"], ["sensors"]),
     "batches": (upsert_batches, ["history_batches"], []),
@@ -62,14 +63,15 @@ def _boosting(args: argparse.Namespace) -> Boosting:
 
 
 def _run_features(spark: SparkSession, args: argparse.Namespace) -> None:
-    workspace = _workspace(spark, args)
+    workspace, chunks = _workspace(spark, args), Chunks(args.as_of, args.chunks, args.chunk_days)
     if args.source == "responses":
-        readings, weather = unpacked_responses(workspace, args.data)
+        live = Period.until(args.as_of) if args.context_rows else Period.ending(args.as_of, args.days)
+        readings, weather = unpacked_responses(workspace, args.data, chunks.period if args.backfill else live)
     else:
         readings, weather = readings_and_weather(spark, args.data)
     weather = None if args.no_weather else weather
     if args.backfill:
-        backfill(readings, weather, workspace, Chunks(args.as_of, args.chunks, args.chunk_days))
+        backfill(readings, weather, workspace, chunks)
     else:
         refresh(readings, weather, workspace, args.as_of, args.days, args.context_rows)
 
@@ -87,16 +89,16 @@ def _run_models(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job, streamed, static = STREAMS[args.job]
+    job, streamed, looked_up = STREAMS[args.job]
     sources = [stream_table(spark, args.data, name, args.files_per_batch) for name in streamed]
-    sources += [read_raw(spark, args.data, name) for name in static]
+    sources += [partial(read_raw, spark, args.data, name) for name in looked_up]
     job(*sources, _workspace(spark, args), every=args.every).awaitTermination()
 
 
 def _run_unattended(spark: SparkSession, args: argparse.Namespace) -> None:
     run_unattended(
         stream_table(spark, args.data, "readings", args.files_per_batch),
-        read_raw(spark, args.data, "weather_hours"),
+        partial(read_raw, spark, args.data, "weather_hours"),
         _workspace(spark, args),
         retrain_after=timedelta(hours=args.retrain_hours),
         boosting=_boosting(args),

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.columns import TIMESTAMP
-from hazecast.functions.times import END_OF_TIME, EPOCH, as_utc, from_epoch_micros, iso_text, micros, shifted
+from hazecast.functions.times import (
+    END_OF_TIME,
+    EPOCH,
+    START_OF_TIME,
+    as_utc,
+    from_epoch_micros,
+    iso_text,
+    micros,
+    shifted,
+)
 
 CHUNK = "chunk_no"
 
@@ -18,6 +27,9 @@ LIVE_DAYS = 14
 BACKFILL_CHUNKS = 36
 CHUNK_DAYS = 20
 
+# Context rows are first looked for this far away, which is enough for any station without an outage.
+USUAL_CONTEXT = timedelta(days=7)
+
 
 @dataclass(frozen=True)
 class Period:
@@ -32,25 +44,38 @@ class Period:
         end = as_utc(as_of)
         return cls(end - timedelta(days=days), end)
 
+    @classmethod
+    def until(cls, end: datetime) -> Period:
+        """Everything up to ``end``."""
+        return cls(START_OF_TIME, as_utc(end))
+
     @classmethod
     def since(cls, start: datetime) -> Period:
         """Everything from ``start`` on."""
         return cls(as_utc(start), END_OF_TIME)
 
     @classmethod
-    def covering(cls, df: DataFrame, column: str = TIMESTAMP) -> Period | None:
-        """From the earliest to the latest time in ``df``; ``None`` if it has no rows."""
-        first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    def covering(cls, df: DataFrame, column: str = TIMESTAMP, end_column: str | None = None) -> Period | None:
+        """From the earliest time in ``column`` to the latest in it or in ``end_column``; ``None`` without rows."""
+        first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(end_column or column))).first()
         return None if first is None else cls(from_epoch_micros(first), from_epoch_micros(last))
 
+    def contains(self, ts: Column) -> Column:
+        """True where ``ts`` lies in this period."""
+        start, end = (F.timestamp_micros(F.lit(micros(bound - EPOCH))) for bound in (self.start, self.end))
+        return ts.between(start, end)
+
     def widened(self, margin: timedelta) -> Period:
         """This period with ``margin`` added at both ends."""
         return Period(shifted(self.start, -margin), shifted(self.end, margin))
 
 
+ALL_TIME = Period(START_OF_TIME, END_OF_TIME)
+
+
 def filter_time_range(df: DataFrame, period: Period) -> DataFrame:
     """The rows whose timestamp lies in ``period``."""
-    return df.where(F.col(TIMESTAMP).between(period.start, period.end))
+    return df.where(period.contains(F.col(TIMESTAMP)))
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,9 @@ DEFAULT_WEATHER = {
     PRESSURE: 1013.25,
 }
 
+_HOUR = "_hour"
+_STATION_HOUR = [STATION, _HOUR]
+
 
 def cast_weather(weather: DataFrame) -> DataFrame:
     """Make the weather measures finite doubles."""
@@ -66,20 +69,25 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
     return dedup_keep_first(hours, KEY, _precedence(weather)).drop("_reported")
 
 
-def _join_hours(df: DataFrame, weather: DataFrame, weather_hour: Column) -> DataFrame:
-    by_hour = cast_weather(weather).withColumn("_hour", weather_hour).drop(TIMESTAMP)
-    return df.withColumn("_hour", floor_hour(TIMESTAMP)).join(by_hour, [STATION, "_hour"], "left").drop("_hour")
+def _with_hour(df: DataFrame) -> DataFrame:
+    return df.withColumn(_HOUR, floor_hour(TIMESTAMP))
 
 
 def join_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
-    """Pair each row with every weather row of its station and clock hour. Rows without any stay."""
-    return _join_hours(df, weather, floor_hour(TIMESTAMP))
+    """Pair each row with every weather row of its station and clock hour. Rows without any stay.
+
+    This is a left join written as an inner and an anti join. Adaptive execution cannot split the right
+    side of a left join, which would leave an hour that was loaded over and over to a single task.
+    """
+    rows, reports = _with_hour(df), _with_hour(cast_weather(weather)).drop(TIMESTAMP)
+    unmatched = rows.join(reports.select(*_STATION_HOUR).distinct(), _STATION_HOUR, "left_anti")
+    return rows.join(reports, _STATION_HOUR).unionByName(unmatched, allowMissingColumns=True).drop(_HOUR)
 
 
 def attach_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
     """Give each row the ``hourly_weather`` of its clock hour. No row is lost or multiplied."""
-    # Joining on the column that the hours were grouped by saves their second shuffle.
-    return _join_hours(df, hourly_weather(weather), F.col(TIMESTAMP))
+    hours = cast_weather(hourly_weather(weather)).withColumnRenamed(TIMESTAMP, _HOUR)
+    return _with_hour(df).join(hours, _STATION_HOUR, "left").drop(_HOUR)
 
 
 def add_default_weather(df: DataFrame, defaults: Mapping[str, float] = DEFAULT_WEATHER) -> DataFrame:

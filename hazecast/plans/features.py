@@ -1,7 +1,5 @@
 """From long readings and weather to the rows of the feature table."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
@@ -23,7 +21,7 @@ from hazecast.columns import (
 from hazecast.operators.fills import fill_short_gaps, forward_fill
 from hazecast.operators.frames import present, with_calendar, with_interactions
 from hazecast.operators.latest import last_rows
-from hazecast.operators.periods import CHUNK, Chunks, Period, filter_time_range
+from hazecast.operators.periods import CHUNK, USUAL_CONTEXT, Chunks, Period, filter_time_range
 from hazecast.operators.readings import pivot_readings, readings_near
 from hazecast.operators.series import Series, WholeSeries, per_series
 from hazecast.operators.stations import only_stations
@@ -34,9 +32,6 @@ from hazecast.session import materialize
 # A feature row depends on this many rows to either side: a full window, and the fill of its last value.
 FEATURE_REACH = WINDOW_ROWS + FILL_LIMIT
 
-# Context rows are first looked for this far back, which is enough for any station without an outage.
-_USUAL_LOOK_BACK = timedelta(days=7)
-
 _TYPES = {STATION: LongType(), TIMESTAMP: TimestampType(), HOUR: IntegerType(), DAY_OF_WEEK: IntegerType()}
 
 
@@ -138,7 +133,7 @@ def _pivot_with_context(readings: DataFrame, period: Period, context_rows: int)
     Old readings are parsed only for the stations that have too few recent ones.
     """
     before = F.col(TIMESTAMP) < period.start
-    lately = Period(period.start - _USUAL_LOOK_BACK, period.end)
+    lately = Period(period.start - USUAL_CONTEXT, period.end)
     recent = materialize(filter_time_range(pivot_readings(readings_near(readings, lately)), lately))
     coverage = recent.groupBy(STATION).agg(F.count_if(before).alias("n_before"), F.bool_or(~before).alias("live"))
     lacking = coverage.where(F.col("live") & (F.col("n_before") < context_rows))

@@ -15,8 +15,9 @@ from pyspark.sql.types import TimestampType
 from hazecast.columns import STATION, TIMESTAMP
 from hazecast.functions.times import as_utc
 from hazecast.operators.batches import NEWEST_CHUNK_FIRST, dedup_keep_first
-from hazecast.operators.periods import CHUNK, LIVE_DAYS, Chunks, Period
+from hazecast.operators.periods import ALL_TIME, CHUNK, LIVE_DAYS, Chunks, Period, filter_time_range
 from hazecast.operators.readings import RECEIVED_AT, normalize_readings, untimed_readings
+from hazecast.operators.weather import weather_near
 from hazecast.plans.features import chunked_features, feature_schema, live_features, wins_its_key
 from hazecast.session import cached, materialize
 from hazecast.sources.responses import (
@@ -112,15 +113,16 @@ def sensor_row_counts(readings: DataFrame) -> DataFrame:
 
 
 def unpack_responses(
-    measurements: DataFrame, weather: DataFrame, sensors: DataFrame, workspace: Workspace
+    measurements: DataFrame, weather: DataFrame, sensors: DataFrame, workspace: Workspace, period: Period = ALL_TIME
 ) -> tuple[DataFrame, DataFrame]:
-    """Readings and weather for ``backfill`` and ``refresh`` from stored responses.
+    """The readings and weather of ``period`` in stored responses, for ``backfill`` and ``refresh``.
 
     Both are checkpointed, so no payload is parsed twice. The report ``sensor_rows`` gets ``sensor_row_counts``.
     """
-    readings = materialize(label_sensors(parse_measurements(measurements), sensors).drop("response_id", "entry_no"))
+    labelled = label_sensors(parse_measurements(measurements), sensors)
+    readings = materialize(filter_time_range(labelled, period).drop("response_id", "entry_no"))
     workspace.write_report("sensor_rows", sensor_row_counts(readings))
-    return readings, materialize(parse_weather(weather))
+    return readings, materialize(weather_near(parse_weather(weather), period))
 
 
 def screen_readings(readings: DataFrame, workspace: Workspace) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.errors import NotEnoughData
 from hazecast.models.forecaster import COMPACT, Boosting, Forecaster, fit_forecaster, stage_for_fitting
+from hazecast.operators.periods import ALL_TIME, Period
 from hazecast.plans.ingestion import unpack_responses
 from hazecast.plans.training import training_set_from_history
 from hazecast.sources.tables import read_raw, read_table
@@ -23,10 +24,10 @@ def readings_and_weather(spark: SparkSession, data_dir: str) -> ReadingsAndWeath
     return read_raw(spark, data_dir, "readings"), read_raw(spark, data_dir, "weather_hours")
 
 
-def unpacked_responses(workspace: Workspace, data_dir: str) -> ReadingsAndWeather:
-    """The readings and the weather in the stored responses of a data folder."""
+def unpacked_responses(workspace: Workspace, data_dir: str, period: Period = ALL_TIME) -> ReadingsAndWeather:
+    """The readings and the weather of ``period`` in the stored responses of a data folder."""
     tables = ("measurement_payloads", "weather_payloads", "sensors")
-    return unpack_responses(*(read_raw(workspace.spark, data_dir, name) for name in tables), workspace)
+    return unpack_responses(*(read_raw(workspace.spark, data_dir, name) for name in tables), workspace, period)
 
 
 def stored_history(workspace: Workspace, data_dir: str) -> KeyedTable:

@@ -46,6 +46,8 @@ SOUND_VERDICTS = ("ok", "empty")
 
 def _with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``: the JSON object of a successful call, else null."""
+    # A repeated key is valid JSON, and its last value counts. By default, Spark would reject the whole payload.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope = F.when(F.col("status_code") == HTTP_OK, parse_envelope(F.col("payload")))
     return responses.withColumn("document", envelope).withColumn("document", whole_object(F.col("document")))
 

@@ -76,6 +76,8 @@ def maintain_risk_alerts(rows: DataFrame, workspace: Workspace, every: str | Non
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.dropDuplicates(list(KEY))) as arrivals:
+            if not arrivals.count():
+                return
             state.upsert(arrivals)
             with rows_around(state, arrivals, (*KEY, PM25), WINDOW_ROWS, anchor=PM25) as around:
                 affected = band_history(around).where(F.col(DISTANCE) >= 0)

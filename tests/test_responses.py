@@ -46,6 +46,11 @@ def test_a_number_too_large_for_a_double_is_null(spark):
     assert [row["value"] for row in records(parsed, "entry_no")] == [None, 150]
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    parsed = responses.parse_measurements(measurements(spark, '{"results": [{"value": 1, "value": 2}, {"value": 3}]}'))
+    assert [row["value"] for row in records(parsed, "entry_no")] == [2, 3]
+
+
 def test_a_payload_must_be_one_json_object_as_a_whole(spark):
     good = body(entry(1))
     bad = [None, "", good[:-1], f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}]", f"[{good}]"]

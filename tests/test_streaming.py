@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from hazecast.sources.tables import read_raw, stream_table
 from hazecast.storage.keyed_table import KeyedTable
 from hazecast.storage.workspace import Workspace
 from hazecast.streaming.context import rows_around
-from hazecast.streaming.features import maintain_features, maintain_pivot
+from hazecast.streaming.features import maintain_features
 from hazecast.streaming.serving import maintain_risk_alerts
 from hazecast.streaming.unattended import run_unattended
 from tests.support.failures import stop_at
@@ -48,10 +49,11 @@ class Inbox:
         table = self.folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         content = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(content, table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(content, table / "_incomplete")
+        (table / "_incomplete").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
-    def stream(self, spark, name: str, files_per_batch: int | None = None):
-        return stream_table(spark, str(self.folder), name, files_per_batch)
+    def stream(self, spark, name: str):
+        return stream_table(spark, str(self.folder), name, files_per_batch=1)
 
 
 @pytest.fixture
@@ -75,7 +77,7 @@ def run_in_disorder(job: str, data_dir: str, inbox: Inbox, workspace: Workspace)
 
     def drain() -> None:
         sources = [inbox.stream(spark, name) for name in streamed]
-        start(*sources, *(read_raw(spark, data_dir, name) for name in static), workspace).awaitTermination()
+        start(*sources, *(partial(read_raw, spark, data_dir, name) for name in static), workspace).awaitTermination()
 
     for number, deliveries in enumerate(zip(*(in_disorder(data_dir, name) for name in streamed))):
         for name, delivery in zip(streamed, deliveries):
@@ -123,7 +125,8 @@ def test_a_batch_without_usable_readings_changes_nothing(spark, inbox, workspace
 
 def test_a_placeholder_date_does_not_stop_the_stream(spark, inbox, workspace):
     inbox.deliver("readings", [*reading_rows(1, pm25=[2]), (1, "9999-12-31T23:59:59Z", "pm25", 4.0, hour(0))])
-    maintain_features(inbox.stream(spark, "readings"), frame(spark, "weather_hours", []), workspace).awaitTermination()
+    weather = partial(frame, spark, "weather_hours", [])
+    maintain_features(inbox.stream(spark, "readings"), weather, workspace).awaitTermination()
     assert column(workspace.feature_table().read(), "pm25_rolling_24h_mean") == [2, 3]
 
 
@@ -149,16 +152,20 @@ def test_only_the_rows_around_an_arrival_are_read_back(spark, workspace):
         assert column(around, "distance") == [*range(-6, 0), 0, 0, 0, *range(1, 7)]
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, inbox, workspace):
+def test_a_stream_with_an_interval_keeps_running_and_sees_new_weather(spark, inbox, workspace):
+    inbox.deliver("weather_hours", [(1, 1, hour(0), 3.0, 90, 1000.0)])
     inbox.deliver("readings", reading_rows(1, pm25=[10]))
-    query = maintain_pivot(inbox.stream(spark, "readings"), workspace, every="200 milliseconds")
+    weather = partial(read_raw, spark, str(inbox.folder), "weather_hours")
+    query = maintain_features(inbox.stream(spark, "readings"), weather, workspace, every="200 milliseconds")
     try:
         query.processAllAvailable()
-        inbox.deliver("readings", reading_rows(1, pm25=[20]))
+        inbox.deliver("weather_hours", [(2, 1, hour(1), 4.0, 90, 1000.0)])
+        inbox.deliver("readings", reading_rows(1, pm25=[20, 7]))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert column(workspace.table("wide_readings").read(), "pm25") == [15]
+    assert column(workspace.feature_table().read(), "pm25") == [15, 7]
+    assert column(workspace.feature_table().read(), "wind_speed") == [3, 4]
 
 
 def test_a_missing_input_table_fails_at_once(spark, inbox):
@@ -167,7 +174,7 @@ def test_a_missing_input_table_fails_at_once(spark, inbox):
 
 
 def test_the_unattended_stream_retrains_on_schedule(spark, inbox, workspace):
-    weather = frame(spark, "weather_hours", [(1, 1, hour(0), 3.0, 90, 1000.0)])
+    weather = partial(frame, spark, "weather_hours", [(1, 1, hour(0), 3.0, 90, 1000.0)])
 
     def run() -> dict:
         readings = inbox.stream(spark, "readings")
