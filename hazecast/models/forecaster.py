@@ -18,6 +18,9 @@ from hazecast.session import cached, materialize, partitions_for, shared_folder
 
 _VECTOR = "_inputs"
 
+# Below this, starting the tasks of a tree level takes longer than running them.
+_MIN_ROWS_PER_TASK = 60_000
+
 # A sample of fewer rows than this may be empty, and MLlib would then start boosting from zero.
 _MIN_ROWS_TO_SAMPLE = 10
 
@@ -98,7 +101,7 @@ def stage_for_fitting(rows: DataFrame) -> DataFrame:
     from the keys alone, so the values of held-out rows cannot sway a fit even through the sampling.
     """
     with cached(rows):
-        n_partitions = partitions_for(rows.sparkSession, rows.count())
+        n_partitions = partitions_for(rows.sparkSession, rows.count(), _MIN_ROWS_PER_TASK)
         return materialize(rows.repartition(n_partitions, *KEY).sortWithinPartitions(*KEY))
 
 

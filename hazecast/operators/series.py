@@ -191,7 +191,7 @@ def split_by_length(df: DataFrame) -> list[tuple[DataFrame, Series]]:
     long_stations = sorted(station for station, count in largest.items() if count > limit)
 
     def split(n_rows: int) -> SplitSeries:
-        n_partitions = max(2, partitions_for(df.sparkSession, n_rows))
+        n_partitions = partitions_for(df.sparkSession, n_rows, _BLOCK_ROWS)
         return SplitSeries(block_rows=min(limit, _BLOCK_ROWS), n_partitions=n_partitions)
 
     if not long_stations:

@@ -1,7 +1,7 @@
 """Stored answers of the measurement and weather services.
 
 A failed or malformed response yields no rows and never stops a job. Every function parses a payload once,
-inside the scan's own stage, and the parsers work on streams too.
+and the parsers work on streams too.
 """
 
 import operator
@@ -44,12 +44,20 @@ WEATHER_PATHS = {
 SOUND_VERDICTS = ("ok", "empty")
 
 
+def _spread(responses: DataFrame) -> DataFrame:
+    """Use all cores for an input of few splits. JSON compresses so well that even one split is much work."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.isStreaming or 2 * responses.rdd.getNumPartitions() > cores:
+        return responses
+    return responses.repartition(cores, "response_id")
+
+
 def _with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``: the JSON object of a successful call, else null."""
     # A repeated key is valid JSON, and its last value counts. By default, Spark would reject the whole payload.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope = F.when(F.col("status_code") == HTTP_OK, parse_envelope(F.col("payload")))
-    return responses.withColumn("document", envelope).withColumn("document", whole_object(F.col("document")))
+    return _spread(responses).withColumn("document", envelope).withColumn("document", whole_object(F.col("document")))
 
 
 def _successful(responses: DataFrame) -> DataFrame:

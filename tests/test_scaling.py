@@ -19,6 +19,8 @@ from hazecast.operators.windows import lag_features, rolling_stats
 from hazecast.plans.features import live_features
 from hazecast.queries import DEFAULT_AS_OF, features, inputs, series, serving, training
 from hazecast.queries.common import readings_and_weather
+from hazecast.sources.responses import parse_measurements
+from hazecast.sources.tables import read_raw
 from tests.support.frames import series_frame, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -37,7 +39,6 @@ def operators(df: DataFrame) -> list[str]:
 @pytest.mark.parametrize(
     ("query", "shuffles", "sorts"),
     [
-        (inputs.parse_measurements, 0, 0),
         (inputs.pivot_readings, 1, 0),
         (series.add_default_weather, 0, 0),
         (serving.repair_features, 1, 1),
@@ -64,6 +65,16 @@ def test_a_payload_is_parsed_once(spark, small_data, query):
     assert plan(query(spark, small_data)).count("parseJson") == 1
 
 
+def test_payloads_are_shuffled_only_if_cores_would_stay_idle(spark, small_data, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = read_raw(spark, small_data, "measurement_payloads")
+    assert parse_measurements(one_file).rdd.getNumPartitions() == cores
+
+    copies = one_file.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(cores)))).drop("copy")
+    copies.repartition(cores).write.parquet(str(tmp_path / "measurement_payloads.parquet"))
+    assert "Exchange" not in operators(inputs.parse_measurements(spark, str(tmp_path)))
+
+
 def test_the_live_period_reaches_both_scans_and_timestamps_are_parsed_once(spark, small_data):
     text = plan(live_features(*readings_and_weather(spark, small_data), Period.ending(DEFAULT_AS_OF)))
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,2026-02-14", text)) == 2
