@@ -4,8 +4,6 @@ Ordinary stations are fitted in parallel, each inside one task, and their models
 scored with a join. A station with too many rows for a task gets a distributed MLlib fit of its own.
 """
 
-from functools import reduce
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -17,6 +15,7 @@ from hazecast.functions.values import all_finite
 from hazecast.models import small_trees
 from hazecast.models.forecaster import Boosting, Forecaster, fit_forecaster, stage_for_fitting
 from hazecast.operators.folds import N_FOLDS
+from hazecast.operators.frames import union_all
 from hazecast.operators.series import number_rows
 from hazecast.operators.stations import join_per_station
 from hazecast.session import materialize, side_by_side
@@ -37,16 +36,21 @@ _MODEL_SCHEMA = (
 def fit_station_models(
     rows: DataFrame, path: str, boosting: Boosting = STATION_BOOSTING, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> None:
-    """Fit one model per station on its complete, labelled ``rows`` and save them all in a new folder."""
+    """Fit one model per station on its complete, labelled ``rows`` and save them all in a new folder.
+
+    ``ordinary`` there is a table keyed by station, and ``large`` has a folder per station. Fits inside a
+    task use all rows and inputs for every tree, whatever sampling ``boosting`` asks for.
+    """
     spark, inputs = rows.sparkSession, list(MODEL_INPUTS)
-    settings = (boosting.n_estimators, boosting.learning_rate, boosting.max_depth)
+    n_trees, learning_rate, depth = boosting.n_estimators, boosting.learning_rate, boosting.max_depth
     oversized = rows.groupBy(STATION).count().where(F.col("count") > max_rows_per_task)
     large = [row[STATION] for row in oversized.collect()]
 
     def fit_in_task(station: pd.DataFrame) -> pd.DataFrame:
-        station = station.sort_values("_time")
-        base, trees = small_trees.fit_trees(station[inputs].to_numpy(float), station[TARGET].to_numpy(), *settings)
-        return pd.DataFrame({STATION: [station[STATION].iat[0]], "depth": settings[2], "base": base, "trees": [trees]})
+        ordered = station.sort_values("_time")
+        values, labels = ordered[inputs].to_numpy(float), ordered[TARGET].to_numpy()
+        base, trees = small_trees.fit_trees(values, labels, n_trees, learning_rate, depth)
+        return pd.DataFrame({STATION: [station[STATION].iat[0]], "depth": depth, "base": base, "trees": [trees]})
 
     def fit_on_cluster(station: int) -> None:
         own_rows = stage_for_fitting(rows.where(F.col(STATION) == station))
@@ -85,7 +89,7 @@ def predict_per_station(rows: DataFrame, path: str) -> DataFrame:
         Forecaster.load(f"{path}/large/{STATION}={station}").predict(rows.where(F.col(STATION) == station))
         for station in large
     )
-    return reduce(lambda left, right: left.unionByName(right), scored, ordinary)
+    return union_all([ordinary, *scored])
 
 
 def hold_out_newest(rows: DataFrame, parts: int = N_FOLDS + 1) -> DataFrame:

@@ -1,13 +1,12 @@
 """Combining batches of rows that overlap."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import KEY
-from hazecast.operators.frames import normalize_columns
+from hazecast.operators.frames import normalize_columns, union_all
 from hazecast.operators.periods import CHUNK
 
 # Chunk 0 is the newest, and within a chunk the row that was loaded first wins.
@@ -22,8 +21,7 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     if not batches:
         raise ValueError("There are no batches to combine.")
     filled = [batch for batch in batches if not batch.isEmpty()] or batches[:1]
-    named = (normalize_columns(batch) for batch in filled)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return union_all(map(normalize_columns, filled))
 
 
 def dedup_keep_first(

@@ -1,6 +1,7 @@
 """Row-by-row steps: tidying a table, deriving model inputs and choosing complete rows."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0), schema).limit(0)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more ``parts``, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def sort_by_time(df: DataFrame) -> DataFrame:
     """Order rows by station and time. Use it on final output only; no operator needs sorted input."""
     return df.orderBy(*KEY)

@@ -16,13 +16,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce, wraps
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.columns import STATION, TIMESTAMP
 from hazecast.functions.times import epoch_hour
+from hazecast.operators.frames import union_all
 from hazecast.session import materialize, partitions_for
 
 # A station with more rows than this setting allows is split.
@@ -213,8 +214,7 @@ def per_series(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(operator)
     def run(df: DataFrame, *args, series: Series | None = None, **kwargs) -> DataFrame:
         parts = split_by_length(df) if series is None else [(df, series)]
-        results = (operator(rows, *args, series=layout, **kwargs) for rows, layout in parts)
-        return reduce(lambda left, right: left.unionByName(right), results)
+        return union_all(operator(rows, *args, series=layout, **kwargs) for rows, layout in parts)
 
     return run
 
