@@ -77,11 +77,12 @@ def _run_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_train(spark: SparkSession, args: argparse.Namespace) -> None:
-    train_from_table(_workspace(spark, args), _boosting(args), args.folds).show(vertical=True)
+    gap = timedelta(hours=args.gap_hours)
+    train_from_table(_workspace(spark, args), _boosting(args), args.folds, gap).show(vertical=True)
 
 
 def _run_serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    serve(_workspace(spark, args))["forecasts"].show()
+    serve(_workspace(spark, args), args.assume_weather)["forecasts"].show()
 
 
 def _run_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,14 +158,18 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--chunks", type=int, default=BACKFILL_CHUNKS, help="number of backfill chunks")
     run.add_argument("--chunk-days", type=int, default=CHUNK_DAYS, help="length of a backfill chunk")
 
-    command("train", _run_train, "validate, fit and publish the next model version", workspace, fitting)
-    command("serve", _run_serve, "write forecasts, current conditions and chart data", workspace)
+    train = command("train", _run_train, "validate, fit and publish the next model version", workspace, fitting)
+    train.add_argument("--gap-hours", type=float, default=0, help="hours left out before each test block")
+    reports = command("serve", _run_serve, "write forecasts, current conditions and chart data", workspace)
+    reports.add_argument("--assume-weather", action="store_true", help="use defaults for measures a station lacks")
     command("models", _run_models, "list the model versions with their scores", workspace)
+
     stream = command("stream", _run_stream, "keep one table current from a stream", data, workspace, streaming)
     stream.add_argument("job", choices=STREAMS)
     summary = "refresh, retrain and forecast as readings arrive"
     unattended = command("unattended", _run_unattended, summary, data, workspace, fitting, streaming)
     unattended.add_argument("--retrain-hours", type=float, default=24, help="age at which a model is replaced")
+
     query = command("query", _run_query, "run a ready-made query", data)
     query.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new Parquet folder for the result; default: show the first rows")

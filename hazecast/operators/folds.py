@@ -20,6 +20,7 @@ from hazecast.errors import NotEnoughData
 from hazecast.functions.times import from_epoch_micros
 
 N_FOLDS = 5
+NO_GAP = timedelta(0)
 
 # A day, a minute and 50 ms in microseconds. The last cannot hold more timestamps than a task should rank.
 _BUCKET_WIDTHS = (86_400_000_000, 60_000_000, 50_000)
@@ -33,7 +34,7 @@ class Fold:
     number: int
     test_start: datetime
     test_end: datetime
-    gap: timedelta = timedelta(0)
+    gap: timedelta = NO_GAP
 
     @property
     def trains(self) -> Column:
@@ -84,7 +85,7 @@ def _values_at(
     return [found[place] for place in places]
 
 
-def find_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = timedelta(0)) -> list[Fold]:
+def find_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = NO_GAP) -> list[Fold]:
     """The exact folds of ``df``, which is read two to four times.
 
     Nothing is sorted globally. A count per calendar day shows on which days the cut-offs fall, and only
@@ -102,7 +103,7 @@ def find_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = timedelta
     return [Fold(index + 1, bounds[index], bounds[n_folds + index], gap) for index in range(n_folds)]
 
 
-def time_series_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = timedelta(0)) -> DataFrame:
+def time_series_folds(df: DataFrame, n_folds: int = N_FOLDS, gap: timedelta = NO_GAP) -> DataFrame:
     """Each row once for every ``fold`` that uses it, with its ``role`` there: ``train`` or ``test``."""
     roles = [
         F.struct(

@@ -83,13 +83,17 @@ def value_of(parameter: str) -> Column:
     return F.when(F.col("parameter") == parameter, F.col("value"))
 
 
+def parameter_means(parameters: Sequence[str] = SENSOR_MEASURES) -> list[Column]:
+    """One aggregate per parameter: the mean of its values among parsed readings."""
+    return [F.avg(value_of(name)).alias(name) for name in parameters]
+
+
 def pivot_readings(readings: DataFrame, parameters: Sequence[str] = SENSOR_MEASURES) -> DataFrame:
     """One row per station and instant, with the mean of each parameter's values there.
 
     Conditional averages need one shuffle where ``pivot`` needs two, and copies are combined before it.
     """
-    means = [F.avg(value_of(name)).alias(name) for name in parameters]
-    return usable_readings(readings, parameters).groupBy(*KEY).agg(*means)
+    return usable_readings(readings, parameters).groupBy(*KEY).agg(*parameter_means(parameters))
 
 
 def time_bounds(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from hazecast.columns import (
     WIND_SPEED,
     WINDOW_ROWS,
 )
-from hazecast.functions.times import epoch_hour, hours_between, utc_date, year_month
+from hazecast.functions.times import EPOCH, epoch_hour, hours_between, utc_date, year_month
 from hazecast.functions.values import finite
 from hazecast.operators.batches import dedup_keep_first
 from hazecast.operators.periods import CHUNK, Chunks, Period, filter_time_range
@@ -25,8 +25,8 @@ from hazecast.operators.readings import (
     delay_hours,
     is_usable,
     normalize_readings,
+    parameter_means,
     parse_readings,
-    pivot_readings,
     readings_near,
     time_bounds,
     usable_readings,
@@ -68,23 +68,28 @@ def backfill_plan(readings: DataFrame, chunks: Chunks) -> DataFrame:
     return chunks.bounds(readings.sparkSession).join(load, CHUNK, "left").fillna(0)
 
 
-def row_counts(readings: DataFrame) -> DataFrame:
-    """Per station, the rows that survive each stage from raw readings to labelled features."""
-
-    @per_series
-    def feature_counts(rows: DataFrame, *, series: Series) -> DataFrame:
-        derived = derive_features(pivot_readings(rows), series=series)
-        return derived.groupBy(STATION).agg(
-            F.count("*").alias("n_instants"),
-            F.count_if(is_feature_row()).alias("n_live"),
-            F.count_if(is_feature_row(labelled=True)).alias("n_labelled"),
-        )
+@per_series
+def row_counts(readings: DataFrame, *, series: Series) -> DataFrame:
+    """Per station, the rows that survive each stage from raw readings to labelled features.
 
-    parsed = parse_readings(readings)
-    reading_counts = parsed.groupBy(STATION).agg(
-        F.count("*").alias("n_raw"), F.count(TIMESTAMP).alias("n_timed"), F.count_if(is_usable()).alias("n_used")
+    The readings are parsed once: a station's unusable ones ride along as a one-row series of their own.
+    """
+    used = F.col("used")
+    instants = (
+        parse_readings(readings)
+        .withColumn("used", is_usable())
+        .groupBy(STATION, used, F.when(used, F.col(TIMESTAMP)).otherwise(EPOCH).alias(TIMESTAMP))
+        .agg(F.count("*").alias("n_raw"), F.count(TIMESTAMP).alias("n_timed"), *parameter_means())
+    )
+    derived = derive_features(instants, series=series.within("used"))
+    return derived.groupBy(STATION).agg(
+        F.sum("n_raw").alias("n_raw"),
+        F.sum("n_timed").alias("n_timed"),
+        F.sum(F.when(used, F.col("n_raw")).otherwise(0)).alias("n_used"),
+        F.count_if(used).alias("n_instants"),
+        F.count_if(used & is_feature_row()).alias("n_live"),
+        F.count_if(used & is_feature_row(labelled=True)).alias("n_labelled"),
     )
-    return reading_counts.join(feature_counts(readings), STATION, "left").fillna(0)
 
 
 def late_readings(readings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The serving job: current conditions, the 24-hour forecast and the data behind the charts."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from hazecast.columns import (
     WIND_SPEED,
     WINDOW_ROWS,
 )
+from hazecast.errors import TableNotFound
 from hazecast.functions.display import fixed_point
 from hazecast.functions.risk import advice, risk_band
 from hazecast.functions.times import hours_between, utc_date
@@ -33,11 +35,13 @@ from hazecast.operators.latest import last_rows, latest_change, latest_row
 from hazecast.operators.periods import LIVE_DAYS
 from hazecast.operators.series import Series, WholeSeries, number_rows, per_series
 from hazecast.operators.stations import join_per_station
-from hazecast.operators.weather import add_default_weather
+from hazecast.operators.weather import DEFAULT_WEATHER, add_default_weather
 from hazecast.operators.windows import ROLLING_FEATURES, lag_features, rolling_stats
 from hazecast.session import materialize, side_by_side
 from hazecast.storage.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 PM25_UNIT = "µg/m³"
 SHOWN_MEASURES = (PM25, TEMPERATURE, HUMIDITY, WIND_SPEED, PRESSURE)
 
@@ -57,14 +61,17 @@ FORECAST_FORMATS = {
 
 
 @per_series
-def repair_features(stored: DataFrame, *, series: Series) -> DataFrame:
+def repair_features(stored: DataFrame, assume_weather: bool = False, *, series: Series) -> DataFrame:
     """Make stored rows fit for scoring.
 
     Absent weather columns get their defaults, and gaps in the measures are imputed without limit.
     Rolling and lag columns are derived only if absent; interactions and calendar fields always are.
+    With ``assume_weather``, the defaults also go to a station that has no value in an existing column.
     """
     rows = tidy(stored)
     rows = add_default_weather(fill_all_gaps(rows, present(rows, MEASURES), series=series))
+    if assume_weather:
+        rows = rows.fillna(DEFAULT_WEATHER)
     statistics = {name: ROLLING_FEATURES[name] for name in absent(rows, ROLLING_FEATURES)}
     lags = {name: LAGS[name] for name in absent(rows, LAGS)}
 
@@ -83,9 +90,9 @@ def scoring_context(stored: DataFrame) -> DataFrame:
     return last_rows(rows, WINDOW_ROWS + 1, values_of=present(rows, MEASURES))
 
 
-def latest_inputs(stored: DataFrame) -> DataFrame:
+def latest_inputs(stored: DataFrame, assume_weather: bool = False) -> DataFrame:
     """Each station's newest row of ``repair_features``, without repairing or shuffling its history."""
-    return latest_row(repair_features(scoring_context(stored), series=WholeSeries()))
+    return latest_row(repair_features(scoring_context(stored), assume_weather, series=WholeSeries()))
 
 
 def missing_features(latest: DataFrame) -> DataFrame:
@@ -101,9 +108,9 @@ def missing_features(latest: DataFrame) -> DataFrame:
     )
 
 
-def forecast_report(stored: DataFrame, forecaster: Forecaster | None) -> DataFrame:
+def forecast_report(stored: DataFrame, forecaster: Forecaster | None, assume_weather: bool = False) -> DataFrame:
     """Per station: the last 24 hours' level, the forecast for the next 24, and what that means for health."""
-    return report_on_inputs(latest_inputs(stored), forecaster)
+    return report_on_inputs(latest_inputs(stored, assume_weather), forecaster)
 
 
 def report_on_inputs(latest: DataFrame, forecaster: Forecaster | None) -> DataFrame:
@@ -179,14 +186,20 @@ def daily_history(stored: DataFrame) -> DataFrame:
     )
 
 
-def serve(workspace: Workspace) -> dict[str, DataFrame]:
-    """Write the reports ``forecasts``, ``conditions``, ``trend`` and ``history``, and return them as stored."""
+def serve(workspace: Workspace, assume_weather: bool = False) -> dict[str, DataFrame]:
+    """Write the reports ``forecasts``, ``conditions``, ``trend`` and ``history``, and return them as stored.
+
+    A missing model or feature table gives a warning, and the rest is served from the snapshot.
+    """
     live = workspace.live_features()
     reports = {
-        "forecasts": describe_forecasts(forecast_report(live, workspace.models.load())),
+        "forecasts": describe_forecasts(forecast_report(live, workspace.models.load(), assume_weather)),
         "conditions": format_measurements(current_conditions(live)),
         "trend": recent_trend(live),
-        "history": history_series(workspace.feature_table().read()),
     }
+    try:
+        reports["history"] = history_series(workspace.feature_table().read())
+    except TableNotFound as missing:
+        log.warning("There will be no history. %s", missing)
     stored = side_by_side(workspace.spark, lambda name: workspace.write_report(name, reports[name]), reports)
     return dict(zip(reports, stored))

@@ -1,7 +1,9 @@
 """The training job: prepare, validate, record, refit and publish."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from hazecast.functions.metrics import rmse
 from hazecast.models.forecaster import PRODUCTION, Boosting, Forecaster, fit_forecaster, stage_for_fitting
 from hazecast.models.validation import cv_summary, fold_scores, out_of_fold_forecasts
 from hazecast.operators.fills import fill_all_gaps
-from hazecast.operators.folds import N_FOLDS, find_folds
+from hazecast.operators.folds import N_FOLDS, NO_GAP, Fold, find_folds
 from hazecast.operators.frames import complete_cases, present, tidy, with_interactions
 from hazecast.operators.series import Series, per_series
 from hazecast.plans.features import build_features
@@ -80,9 +82,8 @@ def run_record(rows: DataFrame, forecaster: Forecaster, boosting: Boosting) -> D
     return measured.withColumns({name: F.lit(value) for name, value in facts.items()})
 
 
-def _validate_and_fit(rows: DataFrame, boosting: Boosting, n_folds: int) -> tuple[DataFrame, Forecaster]:
+def _validate_and_fit(rows: DataFrame, boosting: Boosting, folds: Sequence[Fold]) -> tuple[DataFrame, Forecaster]:
     """The fold scores and the final model. No fit depends on another, so all of them run together."""
-    folds = find_folds(rows, n_folds)
     steps = (
         lambda: materialize(fold_scores(out_of_fold_forecasts(rows, folds, boosting))),
         lambda: fit_forecaster(rows, boosting),
@@ -94,16 +95,21 @@ def _validate_and_fit(rows: DataFrame, boosting: Boosting, n_folds: int) -> tupl
 
 
 def train(
-    rows: DataFrame, workspace: Workspace, boosting: Boosting = PRODUCTION, n_folds: int = N_FOLDS, **notes: str
+    rows: DataFrame,
+    workspace: Workspace,
+    boosting: Boosting = PRODUCTION,
+    n_folds: int = N_FOLDS,
+    gap: timedelta = NO_GAP,
+    **notes: str,
 ) -> DataFrame:
     """Fit the next model version on complete ``rows``, publish it and return the run record as stored.
 
-    ``n_folds=0`` skips validation. The model is published whatever its score, and as the last step.
+    ``n_folds=0`` skips validation. The model is published with ``notes`` as the last step, whatever its score.
     """
     rows = stage_for_fitting(rows)
     attachments, means = {"input_example": input_example(rows)}, {}
     if n_folds:
-        attachments["fold_scores"], forecaster = _validate_and_fit(rows, boosting, n_folds)
+        attachments["fold_scores"], forecaster = _validate_and_fit(rows, boosting, find_folds(rows, n_folds, gap))
         means = cv_summary(attachments["fold_scores"]).first().asDict()
     else:
         forecaster = fit_forecaster(rows, boosting)
@@ -116,10 +122,10 @@ def train(
 
 
 def train_from_table(
-    workspace: Workspace, boosting: Boosting = PRODUCTION, n_folds: int = N_FOLDS, **notes: str
+    workspace: Workspace, boosting: Boosting = PRODUCTION, n_folds: int = N_FOLDS, gap: timedelta = NO_GAP, **notes: str
 ) -> DataFrame:
     """The whole training job, on the workspace's feature table."""
-    return train(prepare_training_set(workspace.feature_table().read()), workspace, boosting, n_folds, **notes)
+    return train(prepare_training_set(workspace.feature_table().read()), workspace, boosting, n_folds, gap, **notes)
 
 
 def model_history(workspace: Workspace) -> DataFrame:

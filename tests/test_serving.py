@@ -13,6 +13,7 @@ from hazecast.plans import serving
 from hazecast.plans.training import prepare_training_set
 from hazecast.queries.common import publish_history_model
 from hazecast.sources.tables import read_raw
+from hazecast.storage.snapshots import write_snapshot
 from tests.support.frames import assert_same_rows, column, frame, hour, records, series_frame
 
 
@@ -33,9 +34,19 @@ def test_stored_windows_are_kept_while_interactions_and_calendar_are_recomputed(
     assert (newest["pm25_wind_interaction"], newest["hour"]) == (2, 1)
 
 
-def test_a_default_never_fills_a_column_that_exists(spark):
-    stored = series_frame(spark, {1: [1]}).withColumn("temperature", F.lit(None).cast("double"))
-    assert column(serving.repair_features(stored), "temperature") == [None]
+def test_a_default_fills_an_existing_column_only_on_request_and_never_an_ordinary_gap(spark):
+    stored = series_frame(spark, {1: [None], 2: [None, 4]}).withColumn("temperature", F.col("pm25"))
+    assert column(serving.repair_features(stored), "temperature") == [None, 4, 4]
+    assert column(serving.repair_features(stored, assume_weather=True), "temperature") == [15, 4, 4]
+
+
+def test_a_snapshot_alone_is_enough_to_serve(spark, workspace):
+    write_snapshot(series_frame(spark, {1: [2, 4.5]}), workspace.snapshot_path)
+    reports = serving.serve(workspace)
+    (conditions,) = records(reports["conditions"])
+    assert list(reports) == ["forecasts", "conditions", "trend"]
+    expected = ["4.50 µg/m³", "2.50", "15.0 °C", "70.0 %", "5.0 km/h", "1013 hPa"]
+    assert [conditions[name] for name in serving.MEASUREMENT_FORMATS] == expected
 
 
 @pytest.mark.parametrize(
