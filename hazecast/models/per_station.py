@@ -17,7 +17,7 @@ from hazecast.models.forecaster import Boosting, Forecaster, fit_forecaster, sta
 from hazecast.operators.folds import N_FOLDS
 from hazecast.operators.frames import union_all
 from hazecast.operators.series import number_rows
-from hazecast.operators.stations import join_per_station
+from hazecast.operators.stations import divide_by_ids, join_per_station
 from hazecast.session import materialize, side_by_side
 from hazecast.storage.files import Location
 
@@ -56,7 +56,7 @@ def fit_station_models(
         own_rows = stage_for_fitting(rows.where(F.col(STATION) == station))
         fit_forecaster(own_rows, boosting).save(f"{path}/large/{STATION}={station}")
 
-    ordinary = rows.where(~F.col(STATION).isin(large))
+    _, ordinary = divide_by_ids(rows, large)
     ordinary = ordinary.select(STATION, F.unix_micros(TIMESTAMP).alias("_time"), *inputs, TARGET)
     ordinary.groupBy(STATION).applyInPandas(fit_in_task, _MODEL_SCHEMA).write.parquet(f"{path}/ordinary")
     side_by_side(spark, fit_on_cluster, large)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hazecast.columns import STATION, TIMESTAMP
 from hazecast.functions.times import epoch_hour
 from hazecast.operators.frames import union_all
+from hazecast.operators.stations import MAX_LISTED_STATIONS, divide_by_ids, divide_by_station
 from hazecast.session import materialize, partitions_for
 
 # A station with more rows than this setting allows is split.
@@ -34,9 +35,6 @@ DEFAULT_MAX_SERIES_ROWS = 250_000
 _DOMINANT_SHARE = 0.25
 _NEGLIGIBLE_ROWS = 5_000
 
-# Up to this many long stations are picked out by a filter. Beyond that, every station is split.
-_MAX_LISTED_STATIONS = 1_000
-
 # Blocks are small enough to balance across tasks, and large enough that their padding costs about 1%.
 _BLOCK_ROWS = 4_000
 
@@ -186,22 +184,23 @@ def split_by_length(df: DataFrame) -> list[tuple[DataFrame, Series]]:
     the rows derived from them is fine: too high a count costs some speed and changes no result.
     """
     counts = df.groupBy(STATION).count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_LISTED_STATIONS + 1).collect())
+    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_LISTED_STATIONS + 1).collect())
     allowed = int(df.sparkSession.conf.get(MAX_SERIES_ROWS, str(DEFAULT_MAX_SERIES_ROWS)))
     limit = min(allowed, max(_NEGLIGIBLE_ROWS, int(_DOMINANT_SHARE * sum(largest.values()))))
-    long_stations = sorted(station for station, count in largest.items() if count > limit)
-
-    def split(n_rows: int) -> SplitSeries:
-        n_partitions = partitions_for(df.sparkSession, n_rows, _BLOCK_ROWS)
-        return SplitSeries(block_rows=min(limit, _BLOCK_ROWS), n_partitions=n_partitions)
-
-    if not long_stations:
+    too_long = {station: count for station, count in largest.items() if count > limit}
+    if not too_long:
         return [(df, WholeSeries())]
-    if len(long_stations) == len(largest):
-        return [(df, split(df.count()))]
-    is_long = F.col(STATION).isin(long_stations)
-    n_long_rows = sum(largest[station] for station in long_stations)
-    return [(df.where(~is_long), WholeSeries()), (df.where(is_long), split(n_long_rows))]
+
+    if len(too_long) <= MAX_LISTED_STATIONS:
+        long_rows, ordinary_rows = divide_by_ids(df, sorted(too_long))
+        n_long_rows = sum(too_long.values())
+    else:
+        long_stations = materialize(counts.where(F.col("count") > limit))
+        long_rows, ordinary_rows = divide_by_station(df, long_stations)
+        n_long_rows = long_stations.agg(F.sum("count")).first()[0]
+    n_partitions = partitions_for(df.sparkSession, n_long_rows, _BLOCK_ROWS)
+    split = SplitSeries(block_rows=min(limit, _BLOCK_ROWS), n_partitions=n_partitions)
+    return [(ordinary_rows, WholeSeries()), (long_rows, split)]
 
 
 def per_series(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

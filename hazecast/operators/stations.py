@@ -1,5 +1,7 @@
 """Joining series rows to a table with one row per station, without sending a busy station to one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from hazecast.functions.times import epoch_day
 MAX_BROADCAST_STATIONS = "spark.hazecast.maxBroadcastStations"
 DEFAULT_MAX_BROADCAST_STATIONS = 1_000_000
 
-_MAX_FILTER_STATIONS = 1_000
+# The most station ids that are collected and written into a filter.
+MAX_LISTED_STATIONS = 1_000
+
 _SALTS = 64
 
 
@@ -32,18 +36,31 @@ def join_per_station(rows: DataFrame, per_station: DataFrame, how: str = "inner"
     return dated.join(per_day, [STATION, "_day"], how).drop("_day")
 
 
-def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ``rows`` of the given distinct stations.
+def divide_by_station(rows: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` of the given distinct stations, and all others.
 
-    A few stations become a filter that reaches the file scan, and none means no scan at all. More are
-    broadcast if they fit, and joined on a salted key if not.
+    A few stations become a filter that reaches the file scan. More are broadcast if they fit, and joined
+    on a salted key if not.
     """
     wanted = stations.select(STATION)
-    listed = [row[STATION] for row in wanted.limit(_MAX_FILTER_STATIONS + 1).collect()]
-    if len(listed) <= _MAX_FILTER_STATIONS:
-        return rows.where(F.col(STATION).isin(listed))
+    listed = [row[STATION] for row in wanted.limit(MAX_LISTED_STATIONS + 1).collect()]
+    if len(listed) <= MAX_LISTED_STATIONS:
+        return divide_by_ids(rows, listed)
     if _fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), STATION, "left_semi")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(TIMESTAMP), _SALTS))
-    every_salt = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(every_salt, [STATION, "_salt"], "left_semi").drop("_salt")
+        keyed, lookup = rows, F.broadcast(wanted)
+    else:
+        keyed = rows.withColumn("_salt", F.pmod(F.hash(TIMESTAMP), _SALTS))
+        lookup = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    chosen, others = (keyed.join(lookup, lookup.columns, how) for how in ("left_semi", "left_anti"))
+    return chosen.select(*rows.columns), others.select(*rows.columns)
+
+
+def divide_by_ids(rows: DataFrame, station_ids: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` of a few listed stations, and all others."""
+    is_listed = F.col(STATION).isin(*station_ids)
+    return rows.where(is_listed), rows.where(~is_listed)
+
+
+def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ``rows`` of the given distinct stations. If there are none, ``rows`` is not even scanned."""
+    return divide_by_station(rows, stations)[0]

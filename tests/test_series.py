@@ -109,9 +109,10 @@ def test_a_dominant_station_is_split_below_the_row_limit(spark):
     assert stations_and_layouts(rows) == [({0, 1, 2, 3}, WholeSeries), ({9}, SplitSeries)]
 
 
-def test_all_stations_are_split_when_the_long_ones_are_too_many_to_list(spark, large_data_plans):
-    rows = spark.range(1_200 * 21 + 1).select(F.floor(F.col("id") / 21).alias("station_id"))
-    assert stations_and_layouts(rows) == [(set(range(1_201)), SplitSeries)]
+def test_long_stations_are_found_even_if_they_are_too_many_to_list(spark, large_data_plans):
+    rows = spark.range(1_200 * 21 + 1).selectExpr("id DIV 21 AS station_id", "timestamp_seconds(id) AS timestamp")
+    assert stations_and_layouts(rows) == [({1_200}, WholeSeries), (set(range(1_200)), SplitSeries)]
+    assert column(number_rows(rows), "row_no") == [*range(1, 22)] * 1_200 + [1]
 
 
 @pytest.mark.parametrize("n_wanted", [0, 3, 1_500])
