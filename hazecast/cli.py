@@ -55,7 +55,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    return Workspace(spark, args.workspace, args.table, args.table_version)
+    return Workspace(spark, args.workspace, args.table, args.table_version, args.partition_by)
 
 
 def _boosting(args: argparse.Namespace) -> Boosting:
@@ -123,6 +123,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     workspace.add_argument("--workspace", required=True, help="folder for tables, models and reports")
     workspace.add_argument("--table", default=FEATURE_TABLE, help="name of the feature table")
     workspace.add_argument("--table-version", type=int, default=1, help="version of the feature table")
+    workspace.add_argument("--partition-by", choices=("month", "day"), default="month", help="for new tables")
 
     fitting.add_argument("--folds", type=int, default=N_FOLDS, help="validation folds; 0 skips validation")
     for setting in fields(Boosting):

@@ -18,12 +18,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hazecast.columns import KEY, TIMESTAMP
 from hazecast.errors import TableNotFound
-from hazecast.functions.times import as_utc, year_month
+from hazecast.functions.times import as_utc, utc_date, year_month
 from hazecast.operators.frames import conform, empty_frame
 from hazecast.operators.periods import Period, filter_time_range
 from hazecast.session import cached
 from hazecast.storage.files import Location
 
+# Each way to partition a table: the name of the partition column, and its value for a row.
+PARTITIONINGS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "month": ("year_month", lambda: year_month(TIMESTAMP)),
+    "day": ("utc_date", lambda: utc_date(TIMESTAMP).cast("string")),
+    "none": ("scope", lambda: F.lit("all")),
+}
+
 _DEFINITION = "_table.json"
 _STAGED = "_staged"
 _STAGED_PARTITIONS = "_partitions.json"
@@ -33,8 +40,9 @@ _RECOVERED = "_recovered.json"
 class KeyedTable:
     """A stored table with one row per key.
 
-    History is partitioned ``by_month``, the UTC month of ``timestamp``, which must be part of its key.
-    Tables that hold only the current state of each station have a single partition.
+    History is partitioned by the UTC ``month`` or ``day`` of ``timestamp``, which must be part of its key.
+    Days make upserts cheaper once they are large enough to fill files. Tables that hold only the current
+    state of each station are partitioned by ``none``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -45,18 +53,21 @@ class KeyedTable:
         definition = (self.location / _DEFINITION).read_json()
         self.schema = StructType.fromJson(definition["schema"])
         self.keys: list[str] = definition["keys"]
-        self.by_month: bool = definition["by_month"]
-        self.partition_column = "year_month" if self.by_month else "scope"
+        self.partition_column, partition_value = PARTITIONINGS[definition["partition_by"]]
+        self._partition = partition_value()
+        self._by_time = definition["partition_by"] != "none"
 
     @classmethod
     def get_or_create(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = KEY, by_month: bool = True
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = KEY, partition_by: str = "month"
     ) -> KeyedTable:
-        """Open a table, creating it without rows if it is absent. An existing table keeps its schema."""
+        """Open a table, creating it without rows if it is absent. An existing table keeps its definition."""
+        if partition_by not in PARTITIONINGS:
+            raise ValueError(f"A table is partitioned by one of {list(PARTITIONINGS)}, not by {partition_by!r}.")
         definition = Location(spark, path) / _DEFINITION
         if not definition.exists():
             plain = StructType([StructField(field.name, field.dataType) for field in schema])
-            definition.create_json({"schema": plain.jsonValue(), "keys": list(keys), "by_month": by_month})
+            definition.create_json({"schema": plain.jsonValue(), "keys": list(keys), "partition_by": partition_by})
         return cls(spark, path)
 
     def partitions(self) -> list[str]:
@@ -78,10 +89,10 @@ class KeyedTable:
         return rows if show_partition else rows.drop(self.partition_column)
 
     def read_period(self, period: Period) -> DataFrame:
-        """The stored rows of ``period``, without listing the files of other months."""
-        first, last = (as_utc(bound).isoformat()[:7] for bound in (period.start, period.end))
-        months = [month for month in self.partitions() if first <= month <= last]
-        return filter_time_range(self.read(months if self.by_month else None), period)
+        """The stored rows of ``period``, without listing the files of other partitions."""
+        first, last = (as_utc(bound).isoformat() for bound in (period.start, period.end))
+        overlapping = [value for value in self.partitions() if first[: len(value)] <= value <= last]
+        return filter_time_range(self.read(overlapping if self._by_time else None), period)
 
     def upsert(self, rows: DataFrame, keep: Column | None = None) -> None:
         """Insert ``rows``, each replacing the stored row with its key in whole. Their keys must be unique.
@@ -121,10 +132,6 @@ class KeyedTable:
         self._publish(staging)
         staging.discard(_STAGED_PARTITIONS)
 
-    @property
-    def _partition(self) -> Column:
-        return year_month(TIMESTAMP) if self.by_month else F.lit("all")
-
     @property
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(self.partition_column, StringType())])
@@ -137,12 +144,12 @@ class KeyedTable:
         return reader.parquet(*(self._folder(home, value) for value in values))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's schema, spread so that files are of even size however large a month is."""
+        """Rows in the table's schema, spread so that files are of even size however large a partition is."""
         unknown = [name for name in rows.columns if name not in self.schema.names]
         if unknown:
             raise ValueError(f"The table at {self.location} has no columns {unknown}; use a new version.")
         partitioned = conform(rows, self.schema).withColumn(self.partition_column, self._partition)
-        return partitioned.hint("rebalance", *([self.partition_column] if self.by_month else self.keys))
+        return partitioned.hint("rebalance", *([self.partition_column] if self._by_time else self.keys))
 
     def _overwrite(self, rows: DataFrame, home: Location) -> None:
         writer = rows.sortWithinPartitions(self.partition_column, *self.keys).write.mode("overwrite")

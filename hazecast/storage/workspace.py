@@ -29,15 +29,23 @@ class Workspace:
         reports/<name>/             forecasts, chart data and row counts
         quarantine/<name>/          input that could not be used
         streams/<name>/             how far each stream has read
+
+    ``table_name`` and ``table_version`` choose the feature table. New tables are partitioned by month or day.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, table_name: str = FEATURE_TABLE, table_version: int = 1
+        self,
+        spark: SparkSession,
+        root: str,
+        table_name: str = FEATURE_TABLE,
+        table_version: int = 1,
+        partition_by: str = "month",
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self.table_name = table_name
         self.table_version = table_version
+        self.partition_by = partition_by
         self.snapshot_path = str(self.root / "snapshot")
         self.models = ModelRegistry(spark, str(self.root / "models"))
         self.runs = RunLog(spark, str(self.root / "runs"))
@@ -55,14 +63,15 @@ class Workspace:
             raise TableNotFound(f"{self.root} has no table {name!r} in version {version}.") from None
 
     def get_or_create_table(
-        self, name: str, schema: StructType, keys: Sequence[str] = KEY, version: int = 1, by_month: bool = True
+        self, name: str, schema: StructType, keys: Sequence[str] = KEY, version: int = 1, by_time: bool = True
     ) -> KeyedTable:
-        """A table, created without rows if it is absent."""
-        return KeyedTable.get_or_create(self.spark, self._table_path(name, version), schema, keys, by_month)
+        """A table, created without rows if it is absent. State that does not grow is not partitioned ``by_time``."""
+        partition_by = self.partition_by if by_time else "none"
+        return KeyedTable.get_or_create(self.spark, self._table_path(name, version), schema, keys, partition_by)
 
     def get_or_create_station_table(self, name: str, schema: StructType) -> KeyedTable:
         """A table with one row per station."""
-        return self.get_or_create_table(name, schema, keys=[STATION], by_month=False)
+        return self.get_or_create_table(name, schema, keys=[STATION], by_time=False)
 
     def feature_table(self, create_with: StructType | None = None) -> KeyedTable:
         """The feature table that this workspace was opened for, created if a schema is given."""

@@ -28,7 +28,7 @@ def maintain_conditions(readings: DataFrame, workspace: Workspace, every: str |
     The state is the totals of a station's last two instants and of each measure's last one before them, so
     it does not grow with time. A value that has dropped out of it can never matter again.
     """
-    state = workspace.get_or_create_table(f"{CONDITIONS}_state", totals_schema(readings), by_month=False)
+    state = workspace.get_or_create_table(f"{CONDITIONS}_state", totals_schema(readings), by_time=False)
 
     def conditions() -> DataFrame:
         return current_conditions(state.read(), SENSOR_MEASURES)
@@ -50,7 +50,7 @@ def maintain_forecasts(rows: DataFrame, workspace: Workspace, every: str | None
 
     The state is each station's ``scoring_context``, so it does not grow with time.
     """
-    state = workspace.get_or_create_table(f"{FORECASTS}_state", rows.schema, by_month=False)
+    state = workspace.get_or_create_table(f"{FORECASTS}_state", rows.schema, by_time=False)
     table = workspace.get_or_create_station_table(FORECASTS, forecast_report(state.read(), None).schema)
 
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
