@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.columns import KEY, MEASURES, TARGET
 from hazecast.operators import batches
+from hazecast.operators.frames import empty_frame
 from hazecast.operators.periods import CHUNK, LIVE_DAYS, Period, filter_time_range
 from hazecast.plans import audits, ingestion
 from hazecast.queries import DEFAULT_AS_OF
@@ -49,4 +50,4 @@ def write_snapshot(
     history, path = read_table(spark, data_dir, "station_history"), Workspace.fresh(spark).snapshot_path
     for moment in (as_of - timedelta(days=1), as_of):
         snapshots.write_snapshot(filter_time_range(history, Period.ending(moment, days)), path)
-    return snapshots.read_live_features(spark, [path], lambda: history.limit(0))
+    return snapshots.read_live_features(spark, [path], lambda: empty_frame(spark, history.schema))

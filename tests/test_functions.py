@@ -24,6 +24,7 @@ def test_all_spellings_of_an_instant_are_equal(spark):
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_invalid_timestamps_become_null(spark, ansi):
+    # These broken spellings are made up for the test.
     invalid = [None, "", "n/a", "now", "2026-01-01", "2026-01-01 00:00:00", "2026-1-1T00:00:00", "2026-01-01T00:00"]
     invalid += ["2025-02-29T00:00:00", "2026-13-01T00:00:00", "0000-01-01T00:00:00", "2026-01-01T24:00:00"]
     invalid += ["2026-01-01T00:00:60", "2026-01-01T00:00:00.5Z", " 2026-01-01T00:00:00", "2026-01-01T00:00:00\n"]
