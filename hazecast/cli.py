@@ -15,7 +15,7 @@ from hazecast.models.forecaster import Boosting
 from hazecast.operators.folds import N_FOLDS
 from hazecast.operators.periods import BACKFILL_CHUNKS, CHUNK_DAYS, LIVE_DAYS, Chunks, Period
 from hazecast.plans.features import FEATURE_REACH
-from hazecast.plans.ingestion import backfill, refresh
+from hazecast.plans.ingestion import backfill, refresh, screen_readings, screen_responses
 from hazecast.plans.serving import serve
 from hazecast.plans.training import model_history, train_from_table
 from hazecast.queries import audits, features, inputs, series, serving, streams, tables, training
@@ -31,6 +31,8 @@ from hazecast.streaming.unattended import run_unattended
 
 log = logging.getLogger(__name__)
 
+SOURCES = ("responses", "readings")
+
 # Each streaming job, the tables that it reads as streams, and those that it looks things up in.
 STREAMS = {
     "responses": (ingest_responses, ["measurement_payloads"], ["sensors"]),
@@ -76,6 +78,16 @@ def _run_features(spark: SparkSession, args: argparse.Namespace) -> None:
         refresh(readings, weather, workspace, args.as_of, args.days, args.context_rows)
 
 
+def _run_screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace, table = _workspace(spark, args), partial(read_raw, spark, args.data)
+    if args.source == "responses":
+        screen_responses(table("measurement_payloads"), table("weather_payloads"), workspace)
+    else:
+        screen_readings(table("readings"), workspace)
+    path = workspace.quarantine_path(args.source)
+    log.info("Set %d %s aside in %s.", spark.read.parquet(path).count(), args.source, path)
+
+
 def _run_train(spark: SparkSession, args: argparse.Namespace) -> None:
     gap = timedelta(hours=args.gap_hours)
     train_from_table(_workspace(spark, args), _boosting(args), args.folds, gap).show(vertical=True)
@@ -152,13 +164,16 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("features", _run_features, "refresh the feature table, or backfill it", data, workspace)
     run.add_argument("--backfill", action="store_true", help="build the whole history instead of the live period")
     run.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-    run.add_argument("--source", choices=("responses", "readings"), default="responses", help="default: responses")
     run.add_argument("--no-weather", action="store_true", help="leave out weather and the interactions")
     run.add_argument("--days", type=int, default=LIVE_DAYS, help="length of the live period")
     run.add_argument("--context-rows", type=int, default=0, help=f"earlier rows; {FEATURE_REACH} fill every window")
     run.add_argument("--chunks", type=int, default=BACKFILL_CHUNKS, help="number of backfill chunks")
     run.add_argument("--chunk-days", type=int, default=CHUNK_DAYS, help="length of a backfill chunk")
 
+    screen = command("screen", _run_screen, "copy unusable input to the quarantine folder", data, workspace)
+    for reader in (run, screen):
+        reader.add_argument("--source", choices=SOURCES, default=SOURCES[0], help="default: %(default)s")
+
     train = command("train", _run_train, "validate, fit and publish the next model version", workspace, fitting)
     train.add_argument("--gap-hours", type=float, default=0, help="hours left out before each test block")
     reports = command("serve", _run_serve, "write forecasts, current conditions and chart data", workspace)

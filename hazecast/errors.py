@@ -11,6 +11,10 @@ class TableNotFound(HazecastError, LookupError):
     """No table has the requested name and version."""
 
 
+class UnfinishedSnapshot(HazecastError):
+    """A snapshot is still being written, or its run was stopped, so it may lack rows."""
+
+
 class ModelNotFound(HazecastError, LookupError):
     """The requested model version was never published."""
 

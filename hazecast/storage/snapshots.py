@@ -4,11 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.errors import UnfinishedSnapshot
 from hazecast.operators.frames import tidy
 from hazecast.session import cached
 from hazecast.storage.files import Location
 
-_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
+# Spark keeps this folder inside an output until all of its files are in place.
+_IN_PROGRESS = "_temporary"
+_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", _IN_PROGRESS)
 
 
 def replace_output(df: DataFrame, path: str) -> None:
@@ -39,6 +42,9 @@ def read_live_features(
     Only absence leads on to the next place. An empty snapshot gives no rows, and a broken one fails.
     """
     for path in snapshot_paths:
-        if Location(spark, path).exists():
+        snapshot = Location(spark, path)
+        if snapshot.children(_IN_PROGRESS):
+            raise UnfinishedSnapshot(f"The snapshot at {path} is unfinished; wait for its refresh or repeat it.")
+        if snapshot.exists():
             return tidy(spark.read.parquet(path))
     return tidy(stored_table())

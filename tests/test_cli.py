@@ -42,6 +42,12 @@ def test_training_without_a_table_fails_with_a_clear_message(run, caplog):
     assert "no table 'features' in version 2" in caplog.text
 
 
+@pytest.mark.parametrize("source", ["responses", "readings"])
+def test_screening_fills_the_quarantine(spark, run, odd_data, workspace, source):
+    assert run("screen", "--source", source, "--data", odd_data) == 0
+    assert not spark.read.parquet(workspace.quarantine_path(source)).isEmpty()
+
+
 def test_a_stream_can_run_once(run, odd_data, workspace):
     assert run("stream", "alerts", "--once", "--data", odd_data) == 0
     assert_same_rows(workspace.table("risk_alerts").read(), run_sql(odd_data, streams_sql.STREAM_RISK_CHANGES))

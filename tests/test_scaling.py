@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -76,8 +77,11 @@ def test_payloads_are_shuffled_only_if_cores_would_stay_idle(spark, small_data,
 
 
 def test_the_live_period_reaches_both_scans_and_timestamps_are_parsed_once(spark, small_data):
-    text = plan(live_features(*readings_and_weather(spark, small_data), Period.ending(DEFAULT_AS_OF)))
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,2026-02-14", text)) == 2
+    period = Period.ending(DEFAULT_AS_OF)
+    text = plan(live_features(*readings_and_weather(spark, small_data), period))
+    # A plan shows pushed instants in the machine's time zone.
+    first_weather = f"{(period.start - timedelta(hours=1)).astimezone():%Y-%m-%d %H:%M:%S}.0"
+    assert re.findall(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,(.*?)\)", text) == ["2026-02-14", first_weather]
     assert text.count("RLIKE") == 1
 
 
