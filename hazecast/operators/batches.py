@@ -32,11 +32,16 @@ def dedup_keep_first(
 ) -> DataFrame:
     """Per key, the whole row that comes first in ascending ``order``.
 
-    ``order`` must be non-null and tell different rows of a key apart. ``count_as`` names a column for
+    ``order`` must start with a non-null column and tell a key's rows apart. ``count_as`` names a column for
     the number of rows that had the key. This is an aggregation, not a window, so a key that is repeated
     millions of times shrinks before the shuffle.
     """
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    winners = [F.min_by(name, rank).alias(name) for name in df.columns if name not in keys]
+    values = [name for name in df.columns if name not in keys]
+    if len(order) == 1:
+        # With plain values only, Spark aggregates by hash. Any struct makes it sort, and then one is cheapest.
+        winners = [F.min_by(name, order[0]).alias(name) for name in values]
+    else:
+        winner = F.min_by(F.struct(*values), F.struct(*order))
+        winners = [winner[name].alias(name) for name in values]
     counted = df.groupBy(*keys).agg(F.count("*").alias("_n_versions"), *winners)
     return counted.select(*df.columns, *([F.col("_n_versions").alias(count_as)] if count_as else []))
