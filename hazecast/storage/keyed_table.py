@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hazecast.columns import KEY, TIMESTAMP
 from hazecast.errors import TableNotFound
-from hazecast.functions.times import as_utc, utc_date, year_month
+from hazecast.functions.times import as_utc, epoch_day, utc_date, year_month
 from hazecast.operators.frames import conform, empty_frame
 from hazecast.operators.periods import Period, filter_time_range
 from hazecast.session import cached
@@ -31,6 +31,10 @@ PARTITIONINGS: dict[str, tuple[str, Callable[[], Column]]] = {
     "none": ("scope", lambda: F.lit("all")),
 }
 
+# A writing task gets stretches of this many days: few files per task, and several tasks for a busy month.
+# Adaptive execution splits a stretch that is still too large.
+_DAYS_WRITTEN_TOGETHER = 4
+
 _DEFINITION = "_table.json"
 _STAGED = "_staged"
 _STAGED_PARTITIONS = "_partitions.json"
@@ -149,7 +153,8 @@ class KeyedTable:
         if unknown:
             raise ValueError(f"The table at {self.location} has no columns {unknown}; use a new version.")
         partitioned = conform(rows, self.schema).withColumn(self.partition_column, self._partition)
-        return partitioned.hint("rebalance", *([self.partition_column] if self._by_time else self.keys))
+        together = F.floor(epoch_day(TIMESTAMP) / _DAYS_WRITTEN_TOGETHER) if self._by_time else F.hash(*self.keys)
+        return partitioned.withColumn("_together", together).hint("rebalance", "_together").drop("_together")
 
     def _overwrite(self, rows: DataFrame, home: Location) -> None:
         writer = rows.sortWithinPartitions(self.partition_column, *self.keys).write.mode("overwrite")
