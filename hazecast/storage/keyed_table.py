@@ -33,7 +33,7 @@ PARTITIONINGS: dict[str, tuple[str, Callable[[], Column]]] = {
 
 # A writing task gets stretches of this many days: few files per task, and several tasks for a busy month.
 # Adaptive execution splits a stretch that is still too large.
-_DAYS_WRITTEN_TOGETHER = 4
+_DAYS_WRITTEN_TOGETHER = 2
 
 _DEFINITION = "_table.json"
 _STAGED = "_staged"
