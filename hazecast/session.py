@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A repeated key is valid JSON, and its last value counts. By default, Spark would reject the whole payload.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Results never depend on these settings; they only make the jobs cheaper and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,12 +33,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session the ``REQUIRED_SETTINGS``. No other function changes a session's settings."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 def get_spark(app_name: str = "hazecast", settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or else a new one with the recommended settings and ``settings``."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    """The running session, or else a new one with the recommended settings and ``settings``; configured."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +81,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_and_reread(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, until the planner spends its time on
+    huge numbers. A written table has its true size.
+    """
+    path = scratch_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Its lineage stays, so lost blocks are rebuilt."""

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from hazecast.operators.series import MAX_SERIES_ROWS
 from hazecast.operators.stations import MAX_BROADCAST_STATIONS
+from hazecast.session import configure
 from hazecast.storage.workspace import Workspace
 from tests.support.frames import settings
 from tests.support.odd_tables import write_odd_tables
@@ -21,13 +22,14 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return configure(session)
 
 
 @pytest.fixture(scope="session")
