@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from hazecast.session import materialize
+from hazecast.session import materialize, write_and_reread
 
 # The most bytes of values that a lookup table may hold and still be broadcast.
 MAX_BROADCAST_BYTES = "spark.hazecast.maxBroadcastBytes"
@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(neighbours.groupBy("node").agg(F.min_by("other", rank).alias("component")))
         renaming = broadcast_if_small(merged)
         merges.append(renaming if merges else merged)
-        edges = materialize(
+        edges = write_and_reread(
             edges.join(renaming.toDF("a", "new_a"), "a")
             .join(renaming.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
