@@ -38,6 +38,9 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
+# A term is a cue only if toxic texts have it this many times as often as clean ones.
+_MIN_LIFT = 2
+
 _STEM_LENGTHS = (4, 6)
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 
@@ -47,7 +50,8 @@ class ToxicityTraining:
     """The fit sees at most ``max_rows`` distinct labelled texts of ``max_bytes`` in all, and ``max_terms`` terms.
 
     ``pairing`` weighs the counterfactual penalty and ``sparsity`` the sum of the weights, both against the log
-    loss of one text.
+    loss of one text. Among many terms some look toxic by chance, and a long text has many of those. So a weight is
+    at most about what is left of its term's evidence after ``doubt``.
     """
 
     max_rows: int = 20_000
@@ -55,6 +59,7 @@ class ToxicityTraining:
     max_terms: int = 5_000
     pairing: float = 10.0
     sparsity: float = 0.1
+    doubt: float = 8.0
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -106,18 +111,19 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]] = IDENTIT
     return ["".join(swaps[piece][version] if piece in swaps else piece for piece in pieces) for version in range(3)]
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that lean most clearly to the toxic texts of the sample."""
+def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Table:
+    """Each ``term`` that is most clearly more common in toxic texts, with the ``evidence``: a log likelihood ratio."""
 
     def list_terms(texts: pa.Array) -> pa.Array:
         lexicon, terms, offsets, _ = _features(texts)
         return as_lists(lexicon.take(terms), offsets)
 
-    toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
+    n_toxic, n_clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    by_chance = (n_clean + 1) * sample.agg((n_toxic + 1) / (n_clean + 1)).first()[0]
+    evidence = F.when(n_toxic > _MIN_LIFT * by_chance, n_toxic * F.log(n_toxic / by_chance) - n_toxic + by_chance)
     occurrences = sample.select("label", F.explode(map_texts(list_terms, "array<string>")).alias("term"))
-    lean = F.sum(F.col("label") - F.lit(toxic_share).cast("decimal(7,6)")) / F.sqrt(F.count("*"))
-    leaning = occurrences.groupBy("term").agg(lean.alias("lean")).where(F.col("lean") > 0)
-    return leaning.orderBy(F.desc("lean"), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    terms = occurrences.groupBy("term").agg(evidence.alias("evidence")).dropna()
+    return terms.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
 
 
 def _examples(sample: DataFrame, lexicon: pa.Array, identity_terms: Sequence[Sequence[str]]) -> pa.Table:
@@ -140,7 +146,7 @@ def _examples(sample: DataFrame, lexicon: pa.Array, identity_terms: Sequence[Seq
     return examples.toArrow().sort_by([("fingerprint", "ascending"), ("label", "ascending")])
 
 
-def _fit(examples: pa.Table, lexicon: pa.Array, training: ToxicityTraining) -> ToxicityModel:
+def _fit(examples: pa.Table, lexicon: pa.Array, limits: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
     """Minimize log loss, pairing penalty and weight sum by projected Adam steps."""
     labels, log_length = examples["label"].to_numpy(), examples["log_length"].to_numpy()
     terms, pairs = examples["terms"].combine_chunks(), examples["changes"].combine_chunks().flatten()
@@ -163,7 +169,7 @@ def _fit(examples: pa.Table, lexicon: pa.Array, training: ToxicityTraining) -> T
         slope = gradient(values[0], values[1], values[2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         values = values - 0.3 * (1 - step / training.steps) * mean / (np.sqrt(square) + 1e-8)
-        values[1], values[2:] = min(values[1], 0), np.maximum(values[2:], 0)
+        values[1], values[2:] = min(values[1], 0), np.clip(values[2:], 0, limits)
     used = values[2:] > 0
     return ToxicityModel(lexicon.filter(used), values[2:][used], values[0] - values[1] * usual_length, values[1])
 
@@ -176,8 +182,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).distinct()
     listed = list_texts(docs, "doc_id").join(marks, "doc_id")
     sample = materialize(sample_labelled(docs, listed, training.max_rows, training.max_bytes))
-    lexicon = _candidate_terms(sample, training.max_terms)
-    return _fit(_examples(sample, lexicon, training.identity_terms), lexicon, training)
+    candidates = _candidate_terms(sample, training.max_terms)
+    lexicon = candidates["term"].combine_chunks()
+    limits = np.logaddexp(0, candidates["evidence"].to_numpy() - training.doubt)
+    return _fit(_examples(sample, lexicon, training.identity_terms), lexicon, limits, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
