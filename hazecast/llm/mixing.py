@@ -9,7 +9,7 @@ sources is diagonal, so Spark eliminates it source by source, and only the small
 Sources can therefore be as many as documents. The rates are then rounded into whole copies.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -143,7 +143,7 @@ def _choose_lots(lots: Column) -> Column:
 
 def mix_sources(
     docs: DataFrame,
-    targets: DataFrame,
+    targets: DataFrame | Callable[[DataFrame], DataFrame],
     size: Column,
     max_rate: int = 2,
     feature_means: Mapping[str, float] | None = None,
@@ -152,24 +152,28 @@ def mix_sources(
 ) -> DataFrame:
     """Each row as the struct ``document``, with its ``rate`` and its ``copies``: the rate rounded down or up.
 
-    ``targets`` has ``(source, target)`` in the tokens that ``size`` counts. A null source is a source like any
-    other, and a null size is 0. A source without a positive target or without tokens gets no copies, and a target
-    beyond ``max_rate`` times the source stops there. ``feature_means`` also fixes the token-weighted mean of
-    numeric columns in the mix, such as a quality score or the indicator of a language; null values count as
-    lying on that mean. Means that cannot be met raise ``ValueError``.
+    ``targets`` has ``(source, target)`` in the tokens that ``size`` counts, or makes them from the sources'
+    ``(source, tokens)``. A null source is a source like any other, and a null size is 0. A source without a positive
+    target or without tokens gets no copies, and a target beyond ``max_rate`` times the source stops there.
+
+    ``feature_means`` also fixes the token-weighted mean of numeric columns in the mix, such as a quality score or
+    the indicator of a language; null values count as lying on that mean. Means out of reach raise ``ValueError``.
 
     The draws follow from ``seed`` and the ``identity`` columns, so reruns agree and repeated rows share their fate.
     """
     centred = [F.zeroifnull(F.col(name).cast("double") - mean) for name, mean in (feature_means or {}).items()]
     keyed = docs.select(
         F.struct("*").alias("document"),
+        F.col("source").alias("name"),
         group_key("source").alias("source"),
         F.array(*centred).cast("array<double>").alias("features"),
         F.pmod(F.xxhash64(F.lit(seed), *identity), _BUCKETS).alias("bucket"),
-        size.alias("tokens"),
+        F.zeroifnull(size).alias("tokens"),
     )
-    cells = keyed.groupBy("source", "features", "bucket").agg(F.sum("tokens").cast("double").alias("tokens"))
-    cells = materialize(cells.where(F.col("tokens") > 0))
+    cells = materialize(keyed.groupBy("name", "source", "features", "bucket").agg(F.sum("tokens").alias("tokens")))
+    if not isinstance(targets, DataFrame):
+        targets = targets(cells.groupBy(F.col("name").alias("source")).agg(F.sum("tokens").alias("tokens")))
+    cells = cells.where(F.col("tokens") > 0).withColumn("tokens", F.col("tokens").cast("double"))
     wanted = targets.groupBy(group_key("source").alias("source")).agg(F.sum("target").alias("wanted"))
     reachable = cells.groupBy("source").agg((max_rate * F.sum("tokens")).alias("ceiling")).join(wanted, "source")
     goals = reachable.where(F.col("wanted") > 0).select("source", F.least("wanted", "ceiling").alias("target"))

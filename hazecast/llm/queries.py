@@ -63,10 +63,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
-def source_targets(docs: DataFrame, size: Column) -> DataFrame:
-    """Each ``source`` with its ``tokens`` and its ``target`` in the production mix. The null source comes last."""
-    sizes = materialize(docs.groupBy("source").agg(F.sum(size).alias("tokens")))
-    ranked, _ = number_rows(sizes, F.col("source").isNull(), F.col("source"))
+def source_targets(sizes: DataFrame) -> DataFrame:
+    """Add the ``target`` in the production mix to each ``source`` and its ``tokens``. The null source comes last."""
+    ranked, _ = number_rows(materialize(sizes), F.col("source").isNull(), F.col("source"))
     weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("number") % len(SOURCE_WEIGHTS)).cast("int")]
     return mixing.capped_targets(materialize(ranked.select("row.*", weight.alias("weight"))), MIX_BUDGET, MAX_REPEATS)
 
@@ -74,9 +73,10 @@ def source_targets(docs: DataFrame, size: Column) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, those of its source and the source's target, and how many of them the mix takes."""
     sized = materialize(read_corpus_table(spark, data_dir).select("doc_id", "source", word_count().alias("size")))
-    targets = source_targets(sized, F.col("size"))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("tokens")))
     mixed = mixing.mix_sources(sized, targets, F.col("size"), MAX_REPEATS, identity=("doc_id", "size"))
-    per_source = lookup(targets.select(group_key("source").alias("key"), F.col("tokens").alias("source_size"), "target"))
+    source_size = F.col("tokens").alias("source_size")
+    per_source = lookup(targets.select(group_key("source").alias("key"), source_size, "target"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     keyed = mixed.select("document.*", "rate", "copies", group_key("document.source").alias("key"))
     described = keyed.join(per_source, "key")
