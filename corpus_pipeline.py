@@ -33,9 +33,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop, keep or double each row so that every source, also the null one, meets its target in words."""
-    targets = source_targets(docs, word_count())
-    mixed = mix_sources(docs, targets, word_count(), MAX_REPEATS, identity=("doc_id", "text"))
-    return repeat_copies(mixed)
+    return repeat_copies(mix_sources(docs, source_targets, word_count(), MAX_REPEATS, identity=("doc_id", "text")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
