@@ -153,7 +153,8 @@ def _item_blocks(benchmark: DataFrame, matching: EditMatching) -> Iterator[list[
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: EditMatching, key: Column) -> DataFrame:
     blocks = _item_blocks(benchmark, matching)
     searches = [map_texts(PieceIndex(block, matching.error_rate).search, _LEAKS) for block in blocks]
-    return reduce(DataFrame.union, (docs.select(key, F.inline(found)) for found in searches or [F.array().cast(_LEAKS)]))
+    scans = (docs.select(key, F.inline(found)) for found in searches or [F.array().cast(_LEAKS)])
+    return reduce(DataFrame.union, scans)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()) -> DataFrame:

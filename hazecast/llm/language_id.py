@@ -38,7 +38,7 @@ class LanguageTraining:
     max_bytes: int = 6 * 1024**2
     hash_bits: int = 18
     dimensions: int = 16
-    epochs: int = 2
+    epochs: int = 1
     learning_rate: float = 1.0
     precision: float = 0.995
     false_alarms: float = 0.001
@@ -177,13 +177,14 @@ def fit_language_identifier(docs: DataFrame, training: LanguageTraining = Langua
     languages, firsts, labels = np.unique(sample["label"].to_numpy(), return_index=True, return_inverse=True)
     kept_back = (np.arange(len(labels)) - firsts[labels]) % 5 == 4
     texts, random = pc.utf8_lower(sample["text"]), np.random.default_rng(training.seed)
-    fitting, held = (_snippets(texts.filter(part).to_pylist(), labels[part], random) for part in (~kept_back, kept_back))
+    parts = (~kept_back, kept_back)
+    fitting, held = (_snippets(texts.filter(part).to_pylist(), labels[part], random) for part in parts)
     model = LanguageIdentifier(languages.tolist(), *_descend(*fitting, len(languages), training, random))
     return _calibrate(model, *held, training) if kept_back.any() else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
-    """Add the struct ``language``: the likeliest ``code``, its probability as ``score``, and whether it is ``rejected``.
+    """Add the struct ``language``: the likeliest ``code``, its probability as ``score``, and if it is ``rejected``.
 
     The result follows from the text alone, and a tie goes to the first code. A text that is null or has no letter
     is ``und`` with score 0, and rejected.

@@ -48,7 +48,7 @@ class ModelTraining:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each training ``token`` and its ``count``; those sum to ``n_tokens`` over ``n_distinct`` rows."""
+    """``vocabulary`` has each training ``token`` and its ``count``: ``n_tokens`` in all, in ``n_distinct`` rows."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -105,7 +105,8 @@ def fit_language_model(docs: DataFrame, training: ModelTraining = ModelTraining(
     """Learn from every token of every row. A null or empty text is just an end; no rows give a uniform model."""
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     counted = texts.select("text").mapInArrow(_count_tokens, "token long, ending int, count long")
-    vocabulary = materialize(counted.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
+    summed = counted.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+    vocabulary = materialize(summed)
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     model, n_cores = _untrained(vocabulary, training.hash_bits), docs.sparkSession.sparkContext.defaultParallelism

@@ -63,7 +63,8 @@ def _distinct_texts(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         F.octet_length(whole_text()).alias("n_bytes"),
         map_texts(sign, "array<long>", _SIGNING_BYTES).alias("buckets"),
     )
-    texts = signed.groupBy("digest", "n_bytes", "buckets").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    copies = signed.groupBy("digest", "n_bytes", "buckets")
+    texts = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
 

@@ -39,7 +39,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _CONTEXT_TOKEN = re.compile(r"\w+|\S")
 _CONTEXT_CHARS = 64
 
-_MENTIONS = "array<struct<start: int, end: int, seed_kind: string, form: string, value: string, patterns: array<string>>>"
+_MENTIONS = "array<struct<start int, end int, seed_kind string, form string, value string, patterns array<string>>>"
 _MENTION = pa.struct(
     {
         "start": pa.int32(),
@@ -165,7 +165,8 @@ def find_personal_data(
 
     def hashed(mention: Column) -> Column:
         patterns = F.transform(mention["patterns"], lambda pattern: F.xxhash64(pattern))
-        return mention.withField("instance", _instance(mention["value"])).withField("patterns", patterns).dropFields("value")
+        keyed = mention.withField("instance", _instance(mention["value"]))
+        return keyed.withField("patterns", patterns).dropFields("value")
 
     all_mentions = F.transform(map_texts(_scan, _MENTIONS), hashed).alias("mentions")
     scanned = materialize(docs.select("doc_id", all_mentions).withColumn("row", F.monotonically_increasing_id()))

@@ -110,7 +110,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return docs.withColumn("measures", let(all_words, lambda words: let(all_lines, lambda lines: count_all(words, lines))))
+    measures = let(all_words, lambda words: let(all_lines, lambda lines: count_all(words, lines)))
+    return docs.withColumn("measures", measures)
 
 
 def fails_fixed_rules() -> Column:
@@ -187,7 +188,8 @@ def fit_thresholds(
     tested = trials.withColumn("p_value", binomial_tail(F.col("good_rejected"), F.col("n_good"), max_false_rejection))
     evidence = F.struct("steps", "n_good", "good_rejected", "junk_kept", "p_value")
     fewest_errors = F.struct(F.col("good_rejected") + F.col("junk_kept"), -F.col("price"))
-    best = tested.where(F.col("p_value") <= level).groupBy("stratum").agg(F.min_by(evidence, fewest_errors).alias("set"))
+    certified = tested.where(F.col("p_value") <= level)
+    best = certified.groupBy("stratum").agg(F.min_by(evidence, fewest_errors).alias("set"))
     cutoffs = F.struct(*(rule.cutoff(F.col("set.steps")[i]).alias(rule.name) for i, rule in enumerate(RULES)))
     return best.select("stratum", cutoffs.alias("cutoffs"), "set.*")
 
