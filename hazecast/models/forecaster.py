@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.columns import KEY, MODEL_INPUTS, PREDICTION, TARGET
 from hazecast.errors import MissingInputs, NotEnoughData
 from hazecast.functions.values import all_finite
 from hazecast.operators.frames import absent, present
-from hazecast.session import cached, materialize, partitions_for, shared_folder
+from hazecast.session import cached, materialize, partitions_for, shared_folder, side_by_side
+from hazecast.storage.files import Location
+
+# How many fits share the cluster. Each caches its own training rows, so fewer need less memory and more time.
+PARALLEL_FITS = "spark.hazecast.parallelFits"
+DEFAULT_PARALLEL_FITS = 6
 
 _VECTOR = "_inputs"
+_BASE = "base.json"
 
 # Below this, starting the tasks of a tree level takes longer than running them.
 _MIN_ROWS_PER_TASK = 60_000
 
-# A sample of fewer rows than this may be empty, and MLlib would then start boosting from zero.
-_MIN_ROWS_TO_SAMPLE = 10
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -61,9 +65,10 @@ Learner = Boosting | Predictor
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted model together with the ordered list of its inputs."""
+    """A fitted model together with the ordered list of its inputs. The pipeline forecasts the step from ``base``."""
 
     pipeline: PipelineModel
+    base: float = 0.0
 
     @property
     def inputs(self) -> list[str]:
@@ -73,13 +78,13 @@ class Forecaster:
         """Add the forecast, which is null for rows with a missing input. Absent input columns are refused."""
         if missing := absent(df, self.inputs):
             raise MissingInputs(missing)
-        forecast = F.when(all_finite(self.inputs), F.col("_forecast"))
+        forecast = F.when(all_finite(self.inputs), self.base + F.col("_forecast"))
         return self.pipeline.transform(df).withColumn(output, forecast).drop(_VECTOR, "_forecast")
 
     def mse_per_tree(self, rows: DataFrame) -> list[float]:
         """The mean squared error on ``rows`` after one tree, two trees and so on, from a single pass."""
         assembler, trees = self.pipeline.stages
-        return list(trees.evaluateEachIteration(assembler.transform(rows), "squared"))
+        return list(trees.evaluateEachIteration(assembler.transform(_from_base(rows, self.base)), "squared"))
 
     def importances(self) -> dict[str, float]:
         """Each input's share in the error that the trees' splits remove."""
@@ -87,10 +92,16 @@ class Forecaster:
 
     def save(self, path: str) -> None:
         self.pipeline.save(path)
+        (Location(SparkSession.active(), path) / _BASE).create_json(self.base)
 
     @classmethod
     def load(cls, path: str) -> Forecaster:
-        return cls(PipelineModel.load(path))
+        base = Location(SparkSession.active(), path) / _BASE
+        return cls(PipelineModel.load(path), base.read_json() if base.exists() else 0.0)
+
+
+def _from_base(rows: DataFrame, base: float) -> DataFrame:
+    return rows.withColumn(TARGET, F.col(TARGET) - base)
 
 
 def stage_for_fitting(rows: DataFrame) -> DataFrame:
@@ -108,22 +119,27 @@ def stage_for_fitting(rows: DataFrame) -> DataFrame:
 def fit_forecaster(rows: DataFrame, learner: Learner = PRODUCTION) -> Forecaster:
     """Fit on complete, labelled ``rows``, using those of the model inputs that they have.
 
-    ``learner`` is a set of boosting settings or any MLlib regressor.
+    ``learner`` is a set of boosting settings or any MLlib regressor. Boosting starts from the mean label, so a tree
+    whose row sample happens to be empty does no harm.
     """
     inputs = present(rows, MODEL_INPUTS)
     if not inputs:
         raise MissingInputs(MODEL_INPUTS)
-    n_seen = rows.limit(_MIN_ROWS_TO_SAMPLE).count()
-    if n_seen == 0:
+    mean_label = rows.agg(F.round(F.avg(TARGET), 9)).first()[0]
+    if mean_label is None:
         raise NotEnoughData("There is no complete, labelled row to train on.")
-    if n_seen < _MIN_ROWS_TO_SAMPLE and isinstance(learner, Boosting):
-        learner = replace(learner, subsample=1.0)
     # With a checkpoint folder, MLlib cuts the lineage of its residuals every ten trees.
     shared_folder(rows.sparkSession)
-    regressor = learner.regressor() if isinstance(learner, Boosting) else learner.copy()
+    regressor, base = (learner.regressor(), mean_label) if isinstance(learner, Boosting) else (learner.copy(), 0.0)
     regressor.setFeaturesCol(_VECTOR).setLabelCol(TARGET).setPredictionCol("_forecast")
     assembler = VectorAssembler(inputCols=inputs, outputCol=_VECTOR, handleInvalid="keep")
-    return Forecaster(Pipeline(stages=[assembler, regressor]).fit(rows))
+    return Forecaster(Pipeline(stages=[assembler, regressor]).fit(_from_base(rows, base)), base)
+
+
+def run_fits(spark: SparkSession, fits: Sequence[Callable[[], object]]) -> list:
+    """The results of independent fits, of which ``PARALLEL_FITS`` run at a time."""
+    at_once = int(spark.conf.get(PARALLEL_FITS, str(DEFAULT_PARALLEL_FITS)))
+    return side_by_side(spark, lambda fit: fit(), fits, at_once)
 
 
 def predict(forecaster: Forecaster | None, df: DataFrame, output: str = PREDICTION) -> DataFrame:

@@ -1,95 +1,156 @@
-"""A separate forecaster for every station.
+"""A separate forecaster for every station. The models form one table, which is scored with a join.
 
-Ordinary stations are fitted in parallel, each inside one task, and their models form a table that is
-scored with a join. A station with too many rows for a task gets a distributed MLlib fit of its own.
+All stations have the same learner. One whose rows fit a task is fitted there. The rows of the larger ones are cut
+into blocks, and all of their models grow together, a level per job, from the summed histograms of their blocks.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.columns import MODEL_INPUTS, PREDICTION, ROLLING_MEAN, STATION, TARGET, TIMESTAMP
 from hazecast.functions.metrics import rmse
 from hazecast.functions.values import all_finite
 from hazecast.models import small_trees
-from hazecast.models.forecaster import Boosting, Forecaster, fit_forecaster, stage_for_fitting
+from hazecast.models.small_trees import BINS
 from hazecast.operators.folds import N_FOLDS
-from hazecast.operators.frames import union_all
 from hazecast.operators.series import number_rows
-from hazecast.operators.stations import divide_by_ids, join_per_station
-from hazecast.session import materialize, side_by_side
-from hazecast.storage.files import Location
+from hazecast.operators.stations import divide_by_station, join_per_station
+from hazecast.session import cached, materialize, write_and_reread
 
 # The helper travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(small_trees)
 
-STATION_BOOSTING = Boosting(n_estimators=20, learning_rate=0.15, max_depth=3, subsample=1.0, colsample_bytree=1.0)
 MAX_ROWS_PER_TASK = 100_000
 
+# The bins are quantiles of at most so many rows of a station, chosen by a hash of their time. All rows train.
+_ROWS_FOR_BINS = 1_024
+
+_BLOCK = (STATION, "_block")
 _MODEL_SCHEMA = (
-    "station_id BIGINT, depth INT, base DOUBLE, "
-    "trees ARRAY<STRUCT<input: ARRAY<INT>, threshold: ARRAY<DOUBLE>, leaf: ARRAY<DOUBLE>>>"
+    "station_id BIGINT, depth INT, base DOUBLE, edges ARRAY<DOUBLE>, splits ARRAY<INT>, leaves ARRAY<DOUBLE>"
 )
 
 
+@dataclass(frozen=True)
+class StationBoosting:
+    """Squared-error trees that start from the station's mean label and use all of its rows and inputs."""
+
+    n_estimators: int = 20
+    learning_rate: float = 0.15
+    max_depth: int = 3
+
+
+def _treeless_models(rows: DataFrame, depth: int) -> DataFrame:
+    """Each station's mean label and bin edges. The last edge sends every row left, so a node can decline to split."""
+
+    def edges(ordered: Column) -> Column:
+        ranks = F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: k * (F.size(ordered) - 1) / BINS)
+        return F.array_append(F.transform(ranks, lambda rank: ordered[rank.cast("int")]), float("inf"))
+
+    drawn = F.row_number().over(Window.partitionBy(STATION).orderBy(F.xxhash64(TIMESTAMP))) <= _ROWS_FOR_BINS
+    ordered = F.array(*(F.sort_array(F.collect_list(F.col(name).cast("double"))) for name in MODEL_INPUTS))
+    sample = rows.withColumn("_drawn", drawn).where("_drawn").groupBy(STATION)
+    bins = sample.agg(F.flatten(F.transform(ordered, edges)).alias("edges"))
+    bases = rows.groupBy(STATION).agg(F.lit(depth).alias("depth"), F.round(F.avg(TARGET), 9).alias("base"))
+    no_trees = {"splits": F.array().cast("array<int>"), "leaves": F.array().cast("array<double>")}
+    return bases.join(bins, STATION).withColumns(no_trees)
+
+
+def _in_blocks(rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the number of their station's block, and all stations' blocks."""
+    sizes = materialize(rows.groupBy(STATION).agg(F.ceil(F.count("*") / max_rows).alias("_n_blocks")))
+    blocked = join_per_station(rows, sizes).withColumn("_block", F.pmod(F.xxhash64(TIMESTAMP), "_n_blocks"))
+    blocks = sizes.select(STATION, F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)).alias("_block"))
+    return blocked.drop("_n_blocks"), blocks
+
+
 def fit_station_models(
-    rows: DataFrame, path: str, boosting: Boosting = STATION_BOOSTING, max_rows_per_task: int = MAX_ROWS_PER_TASK
+    rows: DataFrame,
+    path: str,
+    boosting: StationBoosting = StationBoosting(),
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> None:
-    """Fit one model per station on its complete, labelled ``rows`` and save them all in a new folder.
+    """Fit one model per station on its complete, labelled ``rows`` and save them as a new table, keyed by station.
 
-    ``ordinary`` there is a table keyed by station, and ``large`` has a folder per station. Fits inside a
-    task use all rows and inputs for every tree, whatever sampling ``boosting`` asks for.
+    ``max_rows_per_task`` decides where a fit runs, and has no effect on the model.
     """
-    spark, inputs = rows.sparkSession, list(MODEL_INPUTS)
+    inputs, label, station = list(MODEL_INPUTS), TARGET, STATION
     n_trees, learning_rate, depth = boosting.n_estimators, boosting.learning_rate, boosting.max_depth
-    oversized = rows.groupBy(STATION).count().where(F.col("count") > max_rows_per_task)
-    large = [row[STATION] for row in oversized.collect()]
-
-    def fit_in_task(station: pd.DataFrame) -> pd.DataFrame:
-        ordered = station.sort_values("_time")
-        values, labels = ordered[inputs].to_numpy(float), ordered[TARGET].to_numpy()
-        base, trees = small_trees.fit_trees(values, labels, n_trees, learning_rate, depth)
-        return pd.DataFrame({STATION: [station[STATION].iat[0]], "depth": depth, "base": base, "trees": [trees]})
 
-    def fit_on_cluster(station: int) -> None:
-        own_rows = stage_for_fitting(rows.where(F.col(STATION) == station))
-        fit_forecaster(own_rows, boosting).save(f"{path}/large/{STATION}={station}")
-
-    _, ordinary = divide_by_ids(rows, large)
-    ordinary = ordinary.select(STATION, F.unix_micros(TIMESTAMP).alias("_time"), *inputs, TARGET)
-    ordinary.groupBy(STATION).applyInPandas(fit_in_task, _MODEL_SCHEMA).write.parquet(f"{path}/ordinary")
-    side_by_side(spark, fit_on_cluster, large)
+    def unpack(block: pd.DataFrame, models: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, dict]:
+        model = models.drop(columns="_block").iloc[0].to_dict()
+        cells = small_trees.to_cells(block[inputs].to_numpy(float), model["edges"])
+        return cells, small_trees.residuals(cells, block[label].to_numpy() - model["base"], model), model
+
+    def fit_whole(block: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        cells, errors, model = unpack(block, models)
+        for tree in range(n_trees):
+            for _ in range(depth):
+                model = small_trees.grow(model, small_trees.histogram(cells, errors, model), learning_rate)
+            errors = small_trees.residuals(cells, errors, model, first_tree=tree)
+        return pd.DataFrame([model])
+
+    def count_block(block: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({station: models[station], "counted": [small_trees.histogram(*unpack(block, models))]})
+
+    def grow_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            models = batch.to_dict("records")
+            yield pd.DataFrame([small_trees.grow(model, model.pop("counted"), learning_rate) for model in models])
+
+    blocked, blocks = _in_blocks(rows.select(STATION, TIMESTAMP, *inputs, TARGET), max_rows_per_task)
+    large = blocks.where(F.col("_block") == 1)
+    large_rows, small_rows = divide_by_station(blocked, large)
+    treeless = materialize(_treeless_models(rows, depth))
+
+    def with_models(some_rows: DataFrame, models: DataFrame):
+        # Both sides descend from the same rows; naming their columns anew tells them apart.
+        left, right = (side.toDF(*side.columns) for side in (some_rows.drop(TIMESTAMP), models.join(blocks, STATION)))
+        return left.groupBy(*_BLOCK).cogroup(right.groupBy(*_BLOCK))
+
+    grown = materialize(treeless.join(large, STATION, "left_semi"))
+    with cached(large_rows.repartition(*_BLOCK)) as resident:
+        for _ in range(0 if grown.isEmpty() else n_trees * depth):
+            parts = with_models(resident, grown).applyInPandas(count_block, "station_id BIGINT, counted ARRAY<DOUBLE>")
+            sums = parts.select(STATION, F.posexplode("counted")).groupBy(STATION, "pos").agg(F.sum("col").alias("sum"))
+            counted = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("counted")
+            ready = grown.join(sums.groupBy(STATION).agg(counted), STATION)
+            grown = write_and_reread(ready.mapInPandas(grow_all, _MODEL_SCHEMA))
+
+    fitted = with_models(small_rows, treeless.join(large, STATION, "left_anti")).applyInPandas(fit_whole, _MODEL_SCHEMA)
+    fitted.unionByName(grown).write.parquet(path)
 
 
 def _walk_trees(inputs: Column) -> Column:
     """The value of a stored model for an array of inputs."""
+    n_leaves = F.pow(2, "depth").cast("int")
 
     def add_leaf(total: Column, tree: Column) -> Column:
         def descend(node: Column, _level: Column) -> Column:
-            return 2 * node + 1 + (inputs[tree["input"][node]] > tree["threshold"][node]).cast("int")
+            cell = F.col("splits")[tree * (n_leaves - 1) + node]
+            return 2 * node + 1 + (inputs[(cell / BINS).cast("int")] > F.col("edges")[cell]).cast("int")
 
         reached = F.aggregate(F.array_repeat(F.lit(0), "depth"), F.lit(0), descend)
-        return total + tree["leaf"][reached - F.array_size(tree["input"])]
+        return total + F.col("leaves")[tree * n_leaves + reached - (n_leaves - 1)]
 
-    return F.aggregate("trees", F.col("base"), add_leaf)
+    return F.aggregate(F.sequence(F.lit(0), (F.array_size("leaves") / n_leaves - 1).cast("int")), "base", add_leaf)
 
 
-def predict_per_station(rows: DataFrame, path: str) -> DataFrame:
+def predict_per_station(rows: DataFrame, path: str, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Score each row with its station's saved model; null without a model or with a missing input."""
-    spark = rows.sparkSession
-    large = [int(station) for station in Location(spark, f"{path}/large").partition_values(STATION)]
-    ordinary = (
-        rows.where(~F.col(STATION).isin(large))
-        .withColumn("_inputs", F.array(*MODEL_INPUTS))
-        .join(spark.read.schema(_MODEL_SCHEMA).parquet(f"{path}/ordinary"), STATION, "left")
+    blocked, blocks = _in_blocks(rows, max_rows_per_task)
+    models = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path).join(blocks, STATION)
+    return (
+        blocked.withColumn("_inputs", F.array(*MODEL_INPUTS))
+        .join(models, list(_BLOCK), "left")
         .select(*rows.columns, F.when(all_finite(MODEL_INPUTS), _walk_trees(F.col("_inputs"))).alias(PREDICTION))
     )
-    scored = (
-        Forecaster.load(f"{path}/large/{STATION}={station}").predict(rows.where(F.col(STATION) == station))
-        for station in large
-    )
-    return union_all([ordinary, *scored])
 
 
 def hold_out_newest(rows: DataFrame, parts: int = N_FOLDS + 1) -> DataFrame:
@@ -101,7 +162,10 @@ def hold_out_newest(rows: DataFrame, parts: int = N_FOLDS + 1) -> DataFrame:
 
 
 def evaluate_station_models(
-    rows: DataFrame, path: str, boosting: Boosting = STATION_BOOSTING, max_rows_per_task: int = MAX_ROWS_PER_TASK
+    rows: DataFrame,
+    path: str,
+    boosting: StationBoosting = StationBoosting(),
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Fit and save a model per station, and compare it with the rolling mean on the station's newest rows."""
     held_out = F.col("held_out")
@@ -110,7 +174,7 @@ def evaluate_station_models(
 
     train_label, test_label = F.when(~held_out, F.col(TARGET)), F.when(held_out, F.col(TARGET))
     return (
-        predict_per_station(marked, path)
+        predict_per_station(marked, path, max_rows_per_task)
         .groupBy(STATION)
         .agg(
             F.count(train_label).alias("n_train"),

@@ -1,51 +1,55 @@
-"""Boosted trees for the few thousand rows of one station, fitted inside a Spark task.
+"""The steps of growing one station's boosted trees, level by level, from histograms of its rows.
 
-A tree is complete and stored level by level: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and
-a row goes right if its value for the node's input exceeds the node's threshold.
+A row is a list of cells, one bin per input. Trees are complete, and ``splits`` lists their nodes tree by tree and
+level by level; a row goes right if its cell of that input lies beyond the node's. Residuals stay on a binary grid,
+so their sums are exact, and the trees are the same however the rows are divided among histograms.
 """
 
 import numpy as np
 
-_BINS = 32
-
-
-def fit_trees(
-    inputs: np.ndarray, labels: np.ndarray, n_trees: int, learning_rate: float, depth: int
-) -> tuple[float, list[dict[str, list]]]:
-    """The mean label, and squared-error trees whose leaves add to it."""
-    n_inputs = inputs.shape[1]
-    # The last edge sends every row left, which is how a node declines to split.
-    quantiles = np.quantile(inputs, np.arange(1, _BINS) / _BINS, axis=0, method="lower")
-    edges = np.vstack([quantiles, np.full(n_inputs, np.inf)]).T
-    cells = np.column_stack([np.searchsorted(edges[j], inputs[:, j]) + j * _BINS for j in range(n_inputs)])
-
-    residuals = labels - labels.mean()
-    trees = []
-    for _ in range(n_trees):
-        splits, leaf_of_row = _grow(cells, residuals, depth)
-        sizes = np.bincount(leaf_of_row, minlength=2**depth)
-        leaves = learning_rate * np.bincount(leaf_of_row, residuals, 2**depth) / np.maximum(sizes, 1)
-        residuals = residuals - leaves[leaf_of_row]
-        trees.append(
-            {"input": (splits // _BINS).tolist(), "threshold": edges.flat[splits].tolist(), "leaf": leaves.tolist()}
-        )
-    return float(labels.mean()), trees
-
-
-def _grow(cells: np.ndarray, residuals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell after which each node splits, and the leaf that each row reaches."""
-    n_rows, n_inputs = cells.shape
-    weights = np.repeat(residuals, n_inputs)
-    node = np.zeros(n_rows, dtype=np.int64)
-    splits = []
-    for level in range(depth):
-        shape = (2**level, n_inputs, _BINS)
-        slots = (cells + node[:, None] * (n_inputs * _BINS)).ravel()
-        left_n = np.bincount(slots, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
-        left_sum = np.bincount(slots, weights, np.prod(shape)).reshape(shape).cumsum(axis=2)
-        right_n, right_sum = left_n[..., -1:] - left_n, left_sum[..., -1:] - left_sum
-        gain = left_sum**2 / np.maximum(left_n, 1) + right_sum**2 / np.maximum(right_n, 1)
-        best = gain.reshape(2**level, -1).argmax(axis=1)
-        splits.append(best)
-        node = 2 * node + (cells[np.arange(n_rows), best[node] // _BINS] > best[node])
-    return np.concatenate(splits), node
+BINS = 32
+_GRID = 2.0**-20
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.round(values / _GRID) * _GRID
+
+
+def to_cells(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    per_input = edges.reshape(-1, BINS)
+    return np.column_stack([np.searchsorted(own, inputs[:, j]) + j * BINS for j, own in enumerate(per_input)])
+
+
+def _route(cells: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Each row's node in the level below the given ``splits`` of one tree."""
+    node = np.zeros(len(cells), np.int64)
+    for _ in range(len(splits).bit_length()):
+        node = 2 * node + 1 + (cells[np.arange(len(cells)), splits[node] // BINS] > splits[node])
+    return node - len(splits)
+
+
+def residuals(cells: np.ndarray, errors: np.ndarray, model: dict, first_tree: int = 0) -> np.ndarray:
+    """What the model's finished trees from ``first_tree`` on leave of ``errors``."""
+    n_nodes, left = 2 ** model["depth"] - 1, _on_grid(errors)
+    for tree, leaves in list(enumerate(model["leaves"].reshape(-1, n_nodes + 1)))[first_tree:]:
+        left = left - leaves[_route(cells, model["splits"][tree * n_nodes : (tree + 1) * n_nodes])]
+    return left
+
+
+def histogram(cells: np.ndarray, errors: np.ndarray, model: dict) -> np.ndarray:
+    """Row counts and error sums per cell, for each node of the level that is to be split next."""
+    open_tree = model["splits"][len(model["leaves"]) - len(model["leaves"]) // 2 ** model["depth"] :]
+    slots = (cells + _route(cells, open_tree)[:, None] * len(model["edges"])).ravel()
+    size = (len(open_tree) + 1) * len(model["edges"])
+    return np.concatenate([np.bincount(slots, None, size), np.bincount(slots, errors.repeat(cells.shape[1]), size)])
+
+
+def grow(model: dict, counted: np.ndarray, learning_rate: float) -> dict:
+    """The model with one more level of squared-error splits, and with leaves if that finishes a tree."""
+    left = counted.reshape(2, -1, len(model["edges"]) // BINS, BINS).cumsum(axis=3)
+    n_rows, total = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, -1, len(model["edges"]), 2)
+    means = total / np.maximum(n_rows, 1)
+    best = (total * means).sum(axis=2).argmax(axis=1)
+    leaves = means[np.arange(len(best)), best] if 2 * len(best) == 2 ** model["depth"] else np.empty(0)
+    grown = {"splits": best, "leaves": _on_grid(learning_rate * leaves)}
+    return model | {name: np.append(model[name], added) for name, added in grown.items()}

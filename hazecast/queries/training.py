@@ -95,14 +95,20 @@ def cross_validate_with_gap(spark: SparkSession, data_dir: str, boosting: Boosti
     return forecasts.select(*KEY, "fold", "n_train", TARGET, F.col(ROLLING_MEAN).alias("baseline"), PREDICTION)
 
 
-def forecast_skill(spark: SparkSession, data_dir: str, boosting: Boosting = COMPACT) -> DataFrame:
+def forecast_skill(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
     """Per actual risk band, whether out-of-fold forecasts beat the baseline. A mean can hide missed smog."""
     return validation.skill_by_band(_forecasts_after_gap(spark, data_dir, boosting))
 
 
-def input_importance(spark: SparkSession, data_dir: str, boosting: Boosting = COMPACT) -> DataFrame:
-    """How much a model of all training rows relies on each input, and so which sensors are worth having."""
-    model = forecaster.fit_forecaster(stage_for_fitting(prepare_training_set(spark, data_dir)), boosting)
+def input_importance(
+    spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION, workspace: Workspace | None = None
+) -> DataFrame:
+    """How much a model relies on each input, and so which sensors are worth having.
+
+    The model is the one that ``workspace`` has published, or else a new one of all training rows.
+    """
+    published = workspace.models.load() if workspace else None
+    model = published or forecaster.fit_forecaster(stage_for_fitting(prepare_training_set(spark, data_dir)), boosting)
     return spark.createDataFrame(model.importances().items(), "input STRING, importance DOUBLE")
 
 

@@ -3,8 +3,10 @@
 import logging
 import math
 import random
+from dataclasses import replace
 from datetime import timedelta
 from statistics import fmean, pstdev
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -93,6 +95,11 @@ def test_the_production_settings_reach_the_regressor(spark):
     assert (trees.getSubsamplingRate(), trees.getFeatureSubsetStrategy(), trees.getSeed()) == (0.8, "0.8", 42)
 
 
+def test_boosting_at_the_production_rate_and_depth_clearly_beats_its_first_tree(rows):
+    errors = fit_forecaster(rows, replace(PRODUCTION, n_estimators=40)).mse_per_tree(rows)
+    assert len(errors) == 40 and errors[-1] < 0.75 * errors[0]
+
+
 def test_a_model_beats_the_mean_on_rows_that_it_has_not_seen(spark, model):
     scored = records(model.predict(learnable(spark, {9: 200})))
     assert model.inputs == list(MODEL_INPUTS)
@@ -120,8 +127,11 @@ def test_any_regressor_can_be_fitted_on_the_inputs_that_are_present(rows, worksp
 
 def test_one_row_is_enough_to_fit_and_none_is_not(spark):
     single = learnable(spark, {1: 1})
-    (scored,) = records(fit_forecaster(single, SMALL).predict(single))
-    assert scored["prediction"] == pytest.approx(scored[TARGET])
+    for sampling in (SMALL, replace(SMALL, subsample=1e-6)):
+        fitted = fit_forecaster(single, sampling)
+        (scored,) = records(fitted.predict(single))
+        assert scored["prediction"] == pytest.approx(scored[TARGET])
+        assert fitted.pipeline.stages[-1].getSubsamplingRate() == sampling.subsample
     with pytest.raises(NotEnoughData):
         fit_forecaster(single.limit(0), SMALL)
 
@@ -200,16 +210,32 @@ def test_a_stopped_run_leaves_the_earlier_model_in_use(rows, workspace):
 
 
 def test_small_trees_learn_a_step_and_tolerate_constant_inputs():
-    inputs = np.column_stack([np.zeros(20), np.arange(20.0)])
-    base, (tree,) = small_trees.fit_trees(inputs, np.repeat([0.0, 10.0], 10), 1, learning_rate=1.0, depth=1)
-    assert (base, tree) == (5.0, {"input": [1], "threshold": [9.0], "leaf": [-5.0, 5.0]})
-    _, trees = small_trees.fit_trees(np.ones((5, 2)), np.arange(5.0), 2, learning_rate=0.5, depth=2)
-    assert not np.any([tree["leaf"] for tree in trees])
+    def stump(inputs: np.ndarray) -> tuple[list, list]:
+        edges = np.tile([*range(small_trees.BINS - 1), np.inf], 2)
+        model = {"depth": 1, "edges": edges, "splits": np.empty(0, int), "leaves": np.empty(0)}
+        counted = small_trees.histogram(small_trees.to_cells(inputs, edges), np.repeat([-5.0, 5.0], 10), model)
+        grown = small_trees.grow(model, counted, learning_rate=1.0)
+        return grown["splits"].tolist(), grown["leaves"].tolist()
+
+    assert stump(np.column_stack([np.zeros(20), np.arange(20.0)])) == ([small_trees.BINS + 9], [-5, 5])
+    assert stump(np.ones((20, 2)))[1] == [0, 0]
+
+
+def test_a_station_has_the_same_model_in_one_task_or_in_many(spark, tmp_path):
+    rows, boosting = learnable(spark, {1: 30, 2: 150, 3: 1_500, 4: 200}), per_station.StationBoosting(2, 0.3, 2)
+    n_levels = []
+    for limit in (1_500, 1_499, 100):
+        with mock.patch.object(per_station, "write_and_reread", wraps=per_station.write_and_reread) as level:
+            per_station.fit_station_models(rows, str(tmp_path / str(limit)), boosting, limit)
+        n_levels.append(level.call_count)
+    whole, *split = (records(spark.read.parquet(str(path)), "station_id") for path in tmp_path.iterdir())
+    assert split == [whole, whole] and [len(model["leaves"]) for model in whole] == [8] * 4
+    assert n_levels == [0, 4, 4]
 
 
 def test_every_station_gets_its_own_model(spark, tmp_path, either_layout):
     rows = learnable(spark, {1: 5, 2: 6, 3: 200, 4: 300})
-    boosting = Boosting(n_estimators=6, learning_rate=0.3, max_depth=2)
+    boosting = per_station.StationBoosting(n_estimators=6, learning_rate=0.3, max_depth=2)
     report = records(per_station.evaluate_station_models(rows, str(tmp_path / "all"), boosting, 200), "station_id")
 
     assert [(row["station_id"], row["n_train"], row["n_test"], row["test_start"]) for row in report] == [
@@ -219,7 +245,7 @@ def test_every_station_gets_its_own_model(spark, tmp_path, either_layout):
     ]
     assert all(row["train_rmse"] < 0.5 * row["label_sd"] for row in report)
     assert all(row["test_rmse"] < row["baseline_rmse"] for row in report[1:])
-    assert (tmp_path / "all" / "large" / "station_id=4").is_dir()
+    assert sorted(row.station_id for row in spark.read.parquet(str(tmp_path / "all")).collect()) == [2, 3, 4]
     first_rows = per_station.predict_per_station(rows.where(F.col("timestamp") == hour(0)), str(tmp_path / "all"))
     assert [value is None for value in column(first_rows, "prediction")] == [True, False, False, False]
 

@@ -7,8 +7,9 @@ from statistics import fmean, pstdev
 import pytest
 
 from hazecast.columns import KEY, MEASURES, MODEL_INPUTS, TARGET
-from hazecast.models.forecaster import Boosting
+from hazecast.models.forecaster import COMPACT, Boosting
 from hazecast.queries import audits, serving, training
+from hazecast.queries.common import publish_history_model
 from hazecast.queries.common_sql import HISTORY, USABLE_READINGS, band, imputed, newest
 from hazecast.queries.features_sql import BACKFILL, REFRESH
 from hazecast.queries.serving_sql import REPAIR_BARE_SERIES, REPAIR_FEATURES, repaired
@@ -122,12 +123,18 @@ def test_forecast_skill_per_risk_band(spark, small_data):
 
 
 def test_recent_pollution_is_the_most_important_input(spark, small_data):
-    ranking = records(training.input_importance(spark, small_data), "importance")
+    ranking = records(training.input_importance(spark, small_data, COMPACT), "importance")
     assert sorted(row["input"] for row in ranking) == sorted(MODEL_INPUTS)
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
     assert ranking[-1]["input"].startswith("pm25")
 
 
+def test_importances_can_be_those_of_the_published_model(spark, odd_data, workspace):
+    published = publish_history_model(workspace, odd_data, FEW_TREES)
+    importances = training.input_importance(spark, odd_data, workspace=workspace)
+    assert dict(importances.collect()) == pytest.approx(published.importances())
+
+
 def test_boosting_curve(spark, small_data):
     curve = training.boosting_curve(spark, small_data, FEW_TREES)
     errors = [point["train_rmse"] for point in records(curve, "n_trees")]
