@@ -16,18 +16,19 @@ from hazecast.operators.folds import N_FOLDS
 from hazecast.operators.periods import BACKFILL_CHUNKS, CHUNK_DAYS, LIVE_DAYS, Chunks, Period
 from hazecast.plans.features import FEATURE_REACH
 from hazecast.plans.ingestion import backfill, refresh, screen_readings, screen_responses
+from hazecast.plans.monitoring import forecast_accuracy
 from hazecast.plans.serving import serve
 from hazecast.plans.training import model_history, train_from_table
 from hazecast.queries import audits, features, inputs, series, serving, streams, tables, training
-from hazecast.queries.common import readings_and_weather, unpacked_responses
+from hazecast.queries.common import readings_and_weather, streamed_readings, streamed_responses, unpacked_responses
 from hazecast.session import get_spark
 from hazecast.sources.tables import read_raw, stream_table
 from hazecast.storage.workspace import FEATURE_TABLE, Workspace
-from hazecast.streaming.features import maintain_features, maintain_pivot
+from hazecast.streaming.features import maintain_features, maintain_features_from_responses, maintain_pivot
 from hazecast.streaming.ingest import enrich_with_weather, ingest_responses, upsert_batches
 from hazecast.streaming.runner import HOURLY
 from hazecast.streaming.serving import maintain_conditions, maintain_forecasts, maintain_risk_alerts
-from hazecast.streaming.unattended import run_unattended
+from hazecast.streaming.unattended import FORECAST_LOG, Unattended
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,7 @@ STREAMS = {
     "weather": (enrich_with_weather, ["pm25_series", "weather_hours"], []),
     "pivot": (maintain_pivot, ["readings"], []),
     "features": (maintain_features, ["readings"], ["weather_hours"]),
+    "response-features": (maintain_features_from_responses, ["measurement_payloads", "weather_payloads"], ["sensors"]),
     "conditions": (maintain_conditions, ["readings"], []),
     "alerts": (maintain_risk_alerts, ["pm25_series"], []),
     "forecasts": (maintain_forecasts, ["station_history"], []),
@@ -101,6 +103,12 @@ def _run_models(spark: SparkSession, args: argparse.Namespace) -> None:
     model_history(_workspace(spark, args)).orderBy("version", ascending=False).show()
 
 
+def _run_accuracy(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace = _workspace(spark, args)
+    scores = forecast_accuracy(workspace.table(FORECAST_LOG).read(), workspace.feature_table().read(), args.as_of)
+    workspace.write_report("accuracy", scores).orderBy("model_version", ascending=False).show()
+
+
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, streamed, looked_up = STREAMS[args.job]
     sources = [stream_table(spark, args.data, name, args.files_per_batch) for name in streamed]
@@ -109,15 +117,9 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_unattended(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_unattended(
-        stream_table(spark, args.data, "readings", args.files_per_batch),
-        partial(read_raw, spark, args.data, "weather_hours"),
-        _workspace(spark, args),
-        retrain_after=timedelta(hours=args.retrain_hours),
-        boosting=_boosting(args),
-        n_folds=args.folds,
-        every=args.every,
-    ).awaitTermination()
+    feed = streamed_responses if args.source == "responses" else streamed_readings
+    updater = feed(_workspace(spark, args), args.data, args.files_per_batch)
+    Unattended(updater, timedelta(hours=args.retrain_hours), _boosting(args), args.folds).run(args.every)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +137,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     workspace.add_argument("--workspace", required=True, help="folder for tables, models and reports")
     workspace.add_argument("--table", default=FEATURE_TABLE, help="name of the feature table")
     workspace.add_argument("--table-version", type=int, default=1, help="version of the feature table")
-    workspace.add_argument("--partition-by", choices=("month", "day"), default="month", help="for new tables")
+    workspace.add_argument("--partition-by", choices=("day", "month"), default="day", help="for new tables")
 
     fitting.add_argument("--folds", type=int, default=N_FOLDS, help="validation folds; 0 skips validation")
     for setting in fields(Boosting):
@@ -182,9 +184,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _run_stream, "keep one table current from a stream", data, workspace, streaming)
     stream.add_argument("job", choices=STREAMS)
-    summary = "refresh, retrain and forecast as readings arrive"
+    summary = "refresh, retrain and forecast as input arrives"
     unattended = command("unattended", _run_unattended, summary, data, workspace, fitting, streaming)
     unattended.add_argument("--retrain-hours", type=float, default=24, help="age at which a model is replaced")
+    unattended.add_argument("--source", choices=SOURCES, default="readings", help="default: %(default)s")
+    accuracy = command("accuracy", _run_accuracy, "score the logged forecasts of each model version", workspace)
+    accuracy.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
 
     query = command("query", _run_query, "run a ready-made query", data)
     query.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")

@@ -4,12 +4,15 @@ A variant keeps each value's JSON type, so one malformed entry cannot spoil its
 ``"7"`` is never mistaken for the number 7.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazecast.functions.values import finite
 
-_END_MARK = "end of payload"
+# Drawn anew by every run, so that no stored payload can close the envelope itself.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_envelope(text: Column) -> Column:

@@ -88,6 +88,11 @@ def floor_hour(ts: Column | str) -> Column:
     return F.timestamp_seconds(epoch_hour(ts) * SECONDS_PER_HOUR)
 
 
+def floor_day(ts: Column | str) -> Column:
+    """The start of the UTC day."""
+    return F.timestamp_seconds(epoch_day(ts).cast("long") * SECONDS_PER_DAY)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date."""
     return F.date_from_unix_date(epoch_day(ts))

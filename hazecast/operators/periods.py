@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -12,8 +13,10 @@ from hazecast.columns import TIMESTAMP
 from hazecast.functions.times import (
     END_OF_TIME,
     EPOCH,
+    SECONDS_PER_DAY,
     START_OF_TIME,
     as_utc,
+    epoch_day,
     from_epoch_micros,
     iso_text,
     micros,
@@ -50,20 +53,24 @@ class Period:
         return cls(START_OF_TIME, as_utc(end))
 
     @classmethod
-    def since(cls, start: datetime) -> Period:
-        """Everything from ``start`` on."""
-        return cls(as_utc(start), END_OF_TIME)
-
-    @classmethod
-    def covering(cls, df: DataFrame, column: str = TIMESTAMP, end_column: str | None = None) -> Period | None:
-        """From the earliest time in ``column`` to the latest in it or in ``end_column``; ``None`` without rows."""
-        first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(end_column or column))).first()
+    def covering(cls, df: DataFrame, column: str = TIMESTAMP) -> Period | None:
+        """From the earliest time in ``column`` to the latest; ``None`` without rows."""
+        first, last = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
         return None if first is None else cls(from_epoch_micros(first), from_epoch_micros(last))
 
+    @property
+    def bounds(self) -> list[Column]:
+        """The start and the end as literals."""
+        return [F.timestamp_micros(F.lit(micros(bound - EPOCH))) for bound in (self.start, self.end)]
+
     def contains(self, ts: Column) -> Column:
         """True where ``ts`` lies in this period."""
-        start, end = (F.timestamp_micros(F.lit(micros(bound - EPOCH))) for bound in (self.start, self.end))
-        return ts.between(start, end)
+        return ts.between(*self.bounds)
+
+    def among(self, names: Iterable[str]) -> list[str]:
+        """Those of some UTC months or days, written in ISO form, that overlap this period."""
+        first, last = (as_utc(bound).isoformat() for bound in (self.start, self.end))
+        return [name for name in names if first[: len(name)] <= name <= last]
 
     def widened(self, margin: timedelta) -> Period:
         """This period with ``margin`` added at both ends."""
@@ -78,6 +85,28 @@ def filter_time_range(df: DataFrame, period: Period) -> DataFrame:
     return df.where(period.contains(F.col(TIMESTAMP)))
 
 
+def days_of(df: DataFrame) -> list[int]:
+    """The UTC days on which ``df`` has rows, counted from the epoch."""
+    return sorted(day for (day,) in df.select(epoch_day(TIMESTAMP)).distinct().collect())
+
+
+def on_days(days: Collection[int]) -> Column:
+    """True for a row on one of ``days``. Each run of days is one time range, so the filter reaches the file scan."""
+    wanted = set(days)
+    starts = sorted(day * SECONDS_PER_DAY for day in wanted if day - 1 not in wanted)
+    stops = sorted((day + 1) * SECONDS_PER_DAY for day in wanted if day + 1 not in wanted)
+    ranges = (
+        f"{TIMESTAMP} >= timestamp_seconds({start}) AND {TIMESTAMP} < timestamp_seconds({stop})"
+        for start, stop in zip(starts, stops)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def filter_days(df: DataFrame, days: Collection[int]) -> DataFrame:
+    """The rows whose timestamp lies on one of ``days``."""
+    return df.where(on_days(days))
+
+
 @dataclass(frozen=True)
 class Chunks:
     """Equal stretches counted back from ``as_of``. Chunk 0 is the newest, and neighbours share a bound."""

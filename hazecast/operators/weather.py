@@ -73,6 +73,12 @@ def _with_hour(df: DataFrame) -> DataFrame:
     return df.withColumn(_HOUR, floor_hour(TIMESTAMP))
 
 
+def in_hours_of(df: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that share their station and clock hour with one of ``others``."""
+    hours = _with_hour(others).select(*_STATION_HOUR).distinct()
+    return _with_hour(df).join(hours, _STATION_HOUR, "left_semi").select(*df.columns)
+
+
 def join_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
     """Pair each row with every weather row of its station and clock hour. Rows without any stay.
 

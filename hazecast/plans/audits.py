@@ -2,16 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.columns import (
     FILL_LIMIT,
+    HUMIDITY,
     KEY,
+    LAGS,
     PM25,
     ROLLING_MEAN,
+    ROLLING_VAR,
     STATION,
     TARGET,
+    TEMPERATURE,
     TIMESTAMP,
     WIND_SPEED,
     WINDOW_ROWS,
@@ -49,6 +53,17 @@ LATE_AFTER_HOURS = 1
 # Smaller differences between two computed means are floating-point noise.
 _NOISE = 1e-6
 
+# The feature columns that depend on neighbouring rows, by the short names under which their drift is reported.
+_WINDOWED = {
+    "mean": ROLLING_MEAN,
+    "target": TARGET,
+    "var": ROLLING_VAR,
+    **{name.removeprefix("pm25_"): name for name in LAGS},
+    "pm25": PM25,
+    "temperature": TEMPERATURE,
+    "humidity": HUMIDITY,
+}
+
 # Distinct counts use 2^14 registers, for a standard error below 1%.
 _SKETCH_BITS = 14
 
@@ -167,19 +182,32 @@ def window_span_audit(rows: DataFrame, *, series: Series) -> DataFrame:
     )
 
 
-def _drift(ideal: DataFrame, actual: DataFrame) -> DataFrame:
-    """Per station, the ``ideal`` feature rows that ``actual`` lacks, or has with another mean or label."""
-    found = actual.select(*KEY, F.col(ROLLING_MEAN).alias("found_mean"), F.col(TARGET).alias("found_target"))
-    mean_diff = F.abs(F.col(ROLLING_MEAN) - F.col("found_mean"))
-    target_diff = F.abs(F.col(TARGET) - F.col("found_target"))
-    compared = ideal.join(found, list(KEY), "left")
-    return compared.groupBy(STATION).agg(
+def _compare(ideal: DataFrame, actual: DataFrame) -> GroupedData:
+    """The ``ideal`` feature rows by station, each with the ``actual`` row of its key as ``found``."""
+    found = actual.select(*KEY, F.struct(*_WINDOWED.values()).alias("found"))
+    return ideal.join(found, list(KEY), "left").groupBy(STATION)
+
+
+def _difference(name: str) -> Column:
+    return F.abs(F.col(name) - F.col("found")[name])
+
+
+def _n_differing(short_name: str) -> Column:
+    """Counts the rows that were found with another value. A null differs from every number."""
+    name = _WINDOWED[short_name]
+    one_is_null = F.col(name).isNull() != F.col("found")[name].isNull()
+    differs = F.col("found").isNotNull() & (one_is_null | (_difference(name) > _NOISE))
+    return F.count_if(differs).alias(f"n_{short_name}_differs")
+
+
+def _drift() -> list[Column]:
+    target_diff = _difference(TARGET)
+    return [
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("found_mean").isNull()).alias("n_lost"),
-        F.count_if(mean_diff > _NOISE).alias("n_mean_differs"),
-        F.count_if(target_diff > _NOISE).alias("n_target_differs"),
+        F.count_if(F.col("found").isNull()).alias("n_lost"),
+        *map(_n_differing, ("mean", "target")),
         F.max(F.when(target_diff > _NOISE, target_diff).otherwise(0.0)).alias("max_target_diff"),
-    )
+    ]
 
 
 def chunk_edge_drift(readings: DataFrame, chunks: Chunks) -> DataFrame:
@@ -188,12 +216,18 @@ def chunk_edge_drift(readings: DataFrame, chunks: Chunks) -> DataFrame:
     Weather affects none of these, so it is not joined.
     """
     continuous = filter_time_range(build_features(readings, labelled=True), chunks.period)
-    return _drift(continuous, chunked_features(readings, None, chunks).where(wins_its_key(chunks)))
+    return _compare(continuous, chunked_features(readings, None, chunks).where(wins_its_key(chunks))).agg(*_drift())
 
 
 def cold_start_drift(readings: DataFrame, period: Period) -> DataFrame:
-    """Per station, what a refresh of ``period`` without context costs: lost rows, changed means and labels."""
-    return _drift(live_features(readings, None, period, FEATURE_REACH), live_features(readings, None, period))
+    """Per station, what a refresh of ``period`` without context costs.
+
+    It counts the lost rows, the lost labels, and for every filled or windowed column the rows that get another value.
+    """
+    compared = _compare(live_features(readings, None, period, FEATURE_REACH), live_features(readings, None, period))
+    labels_lost = F.count_if(F.col(TARGET).isNotNull() & F.col("found")[TARGET].isNull()).alias("n_labels_lost")
+    others = (name for name in _WINDOWED if name not in ("mean", "target"))
+    return compared.agg(*_drift(), labels_lost, *map(_n_differing, others))
 
 
 def weather_coverage(rows: DataFrame, weather: DataFrame) -> DataFrame:

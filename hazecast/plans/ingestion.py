@@ -6,24 +6,27 @@ Both are upserts of rows that depend only on their input and ``as_of``, so any r
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from hazecast.columns import STATION, TIMESTAMP
+from hazecast.columns import TIMESTAMP
 from hazecast.functions.times import as_utc
 from hazecast.operators.batches import NEWEST_CHUNK_FIRST, dedup_keep_first
-from hazecast.operators.periods import ALL_TIME, CHUNK, LIVE_DAYS, Chunks, Period, filter_time_range
-from hazecast.operators.readings import RECEIVED_AT, normalize_readings, untimed_readings
-from hazecast.operators.weather import weather_near
+from hazecast.operators.periods import ALL_TIME, CHUNK, LIVE_DAYS, Chunks, Period
+from hazecast.operators.readings import RECEIVED_AT, drop_untimed, normalize_readings, untimed_readings
 from hazecast.plans.features import chunked_features, feature_schema, live_features, wins_its_key
-from hazecast.session import cached, materialize
+from hazecast.plans.polling import asks_for, count_deliveries
+from hazecast.session import cached, materialize, side_by_side
 from hazecast.sources.responses import (
+    CALL_COLUMNS,
     is_unusable,
     label_sensors,
-    parse_measurements,
+    opens_call,
+    parse_calls,
     parse_weather,
     validate_responses,
 )
@@ -105,11 +108,33 @@ def apply_batches(table: KeyedTable, batches: DataFrame) -> None:
     table.upsert(dedup_keep_first(batches).drop(*NEWEST_CHUNK_FIRST))
 
 
-def sensor_row_counts(readings: DataFrame) -> DataFrame:
-    """Per sensor, how many readings it has delivered, how many of them have a value, and up to when."""
-    return readings.groupBy("sensor_id", STATION, "parameter").agg(
-        F.count("*").alias("n_readings"), F.count("value").alias("n_values"), F.max(TIMESTAMP).alias("last_timestamp")
-    )
+def report_sensors(counts: DataFrame, workspace: Workspace) -> None:
+    """Store a run's ``sensor_row_counts`` as the report ``sensor_rows``, and warn if a sensor delivered nothing."""
+    if n_silent := workspace.write_report("sensor_rows", counts).where(F.col("n_values") == 0).count():
+        log.warning("%d polled sensors delivered no value; the report sensor_rows names them.", n_silent)
+
+
+def _stored_readings(responses: DataFrame, sensors: DataFrame, workspace: Workspace, period: Period) -> DataFrame:
+    def calls_and_entries(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        entries = drop_untimed(parsed).select("response_id", "entry_no", "sensor_id", TIMESTAMP, "value")
+        return parsed.where(opens_call()).select(*CALL_COLUMNS), entries
+
+    schemas = (part.schema for part in calls_and_entries(parse_calls(responses)))
+    store = workspace.parsed_responses("measurements", *schemas)
+    if (new := store.unparsed(responses)) is not None:
+        with cached(parse_calls(new)) as parsed:
+            store.add(*calls_and_entries(parsed))
+    calls, entries = store.ledger().withColumn("is_call", asks_for(period)), store.rows(period)
+    report_sensors(count_deliveries(calls.unionByName(entries, allowMissingColumns=True), sensors), workspace)
+    return label_sensors(entries, sensors).drop("response_id", "entry_no")
+
+
+def _stored_weather(responses: DataFrame, workspace: Workspace, period: Period) -> DataFrame:
+    ledger_schema = responses.select("response_id").schema
+    store = workspace.parsed_responses("weather", ledger_schema, parse_weather(responses).schema)
+    if (new := store.unparsed(responses)) is not None:
+        store.add(new, parse_weather(new))
+    return store.rows(period.widened(timedelta(hours=1)))
 
 
 def unpack_responses(
@@ -117,12 +142,15 @@ def unpack_responses(
 ) -> tuple[DataFrame, DataFrame]:
     """The readings and weather of ``period`` in stored responses, for ``backfill`` and ``refresh``.
 
-    Both are checkpointed, so no payload is parsed twice. The report ``sensor_rows`` gets ``sensor_row_counts``.
+    The workspace keeps what it has parsed, so a run parses only the responses that are new to it. The report
+    ``sensor_rows`` lists every polled sensor with its calls for ``period`` and its readings in it.
     """
-    labelled = label_sensors(parse_measurements(measurements), sensors)
-    readings = materialize(filter_time_range(labelled, period).drop("response_id", "entry_no"))
-    workspace.write_report("sensor_rows", sensor_row_counts(readings))
-    return readings, materialize(weather_near(parse_weather(weather), period))
+    steps = (
+        partial(_stored_readings, measurements, sensors, workspace, period),
+        partial(_stored_weather, weather, workspace, period),
+    )
+    readings, hours = side_by_side(workspace.spark, lambda step: step(), steps)
+    return readings, hours
 
 
 def screen_readings(readings: DataFrame, workspace: Workspace) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Signs that a forecast should not be trusted: stuck sensors, outages and drifting inputs."""
+"""Signs that a forecast should not be trusted: stuck sensors, outages, drifting inputs and past errors."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from hazecast.columns import KEY, MODEL_INPUTS, PM25, STATION, TIMESTAMP
-from hazecast.functions.times import hours_between
-from hazecast.operators.frames import present
+from hazecast.columns import KEY, MODEL_INPUTS, PM25, PREDICTION, STATION, TARGET, TIMESTAMP
+from hazecast.functions.metrics import error_metrics
+from hazecast.functions.times import as_utc, hours_between
+from hazecast.operators.batches import dedup_keep_first
+from hazecast.operators.frames import null_non_finite, present
 from hazecast.operators.periods import Period
 from hazecast.operators.readings import pivot_readings
 from hazecast.operators.runs import find_runs
@@ -13,6 +17,7 @@ from hazecast.operators.series import Series, per_series
 
 STUCK_FROM_ROWS = 6
 OUTAGE_AFTER_HOURS = 6
+LABEL_COMPLETE_AFTER = timedelta(hours=24)
 
 
 @per_series
@@ -80,3 +85,26 @@ def input_drift(rows: DataFrame, live: Period) -> DataFrame:
     summaries = F.array(*map(summary, present(rows, MODEL_INPUTS))).alias("summaries")
     inputs = rows.where(F.col(TIMESTAMP) <= live.end).agg(summaries).select(F.inline("summaries"))
     return inputs.withColumn("shift", F.try_divide(F.col("live_mean") - F.col("past_mean"), "past_sd"))
+
+
+def forecast_accuracy(log: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
+    """Per model version, the errors of its logged forecasts against the labels in ``history``.
+
+    Of the forecasts that a version issued for one row, the first with a value counts; revisions had hindsight. A
+    forecast is pending until its day is over at ``as_of``, and then scored or, without a label, unlabelled.
+    """
+    issued = null_non_finite(log.select(*KEY, "model_version", "forecast_id", PREDICTION)).dropna(subset=PREDICTION)
+    forecasts = dedup_keep_first(issued, (*KEY, "model_version"), ["forecast_id"])
+    is_over = F.col(TIMESTAMP) <= as_utc(as_of) - LABEL_COMPLETE_AFTER
+    labels = null_non_finite(history.select(*KEY, TARGET)).where(is_over)
+    return (
+        forecasts.join(labels, list(KEY), "left")
+        .groupBy("model_version")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            F.count_if(~is_over).alias("n_pending"),
+            F.count(TARGET).alias("n_scored"),
+            F.count_if(is_over & F.col(TARGET).isNull()).alias("n_unlabelled"),
+            *error_metrics(F.col(TARGET), F.col(PREDICTION)),
+        )
+    )

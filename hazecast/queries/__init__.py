@@ -2,7 +2,9 @@
 
 ``data_dir`` holds the input tables of ``hazecast.sources.tables``. A query that stores something does so in
 a fresh workspace under ``spark.checkpoint.dir``; use the command line or ``hazecast.plans`` to work on a
-lasting one. Each ``*_sql`` module states the results of its sibling in plain DuckDB SQL, for the tests.
+lasting one. A query that parses responses first passes its session through ``hazecast.session.configure``.
+
+Each ``*_sql`` module states the results of its sibling in plain DuckDB SQL, for the tests.
 """
 
 from datetime import UTC, datetime

@@ -72,3 +72,9 @@ def input_drift(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
     """Per model input, how far its mean in the live period is from that of the earlier training rows."""
     rows = training_set_from_readings(*readings_and_weather(spark, data_dir))
     return monitoring.input_drift(rows, Period.ending(as_of))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per published model version, how its logged forecasts compare with the labels that completed a day later."""
+    log, history = read_raw(spark, data_dir, "forecast_log"), read_raw(spark, data_dir, "station_history")
+    return monitoring.forecast_accuracy(log, history, as_of)

@@ -49,23 +49,38 @@ FROM (SELECT station_id, (epoch(timestamp) - epoch(lag(timestamp, 23) OVER ({BY_
 GROUP BY ALL
 """
 
+CHUNK_EDGE_DRIFT = f"""
+SELECT station_id, count(*) AS n_rows, count(*) FILTER (mean_diff IS NULL) AS n_lost,
+       count(*) FILTER (mean_diff > 1e-6) AS n_mean_differs,
+       count(*) FILTER (target_diff > 1e-6) AS n_target_differs,
+       coalesce(max(target_diff) FILTER (target_diff > 1e-6), 0) AS max_target_diff
+FROM (SELECT station_id, abs(ideal.pm25_rolling_24h_mean - actual.pm25_rolling_24h_mean) AS mean_diff,
+             abs(ideal.target_24h_mean - actual.target_24h_mean) AS target_diff
+      FROM ({BUILD_LABELLED_FEATURES}) ideal LEFT JOIN ({BACKFILL}) actual USING (station_id, timestamp)
+      WHERE timestamp BETWEEN {AS_OF} - INTERVAL 720 DAYS AND {AS_OF})
+GROUP BY ALL
+"""
 
-def _drift(ideal: str, actual: str) -> str:
-    return f"""
-    SELECT station_id, count(*) AS n_rows, count(*) FILTER (mean_diff IS NULL) AS n_lost,
-           count(*) FILTER (mean_diff > 1e-6) AS n_mean_differs,
-           count(*) FILTER (target_diff > 1e-6) AS n_target_differs,
-           coalesce(max(target_diff) FILTER (target_diff > 1e-6), 0) AS max_target_diff
-    FROM (SELECT station_id, abs(ideal.pm25_rolling_24h_mean - actual.pm25_rolling_24h_mean) AS mean_diff,
-                 abs(ideal.target_24h_mean - actual.target_24h_mean) AS target_diff
-          FROM ({ideal}) ideal LEFT JOIN ({actual}) actual USING (station_id, timestamp)
-          WHERE timestamp BETWEEN {AS_OF} - INTERVAL 720 DAYS AND {AS_OF})
-    GROUP BY ALL"""
 
+def _n_differing(**columns: str) -> str:
+    return ", ".join(
+        f"""count(cold.timestamp) FILTER (coalesce(abs(warm.{name} - cold.{name}) > 1e-6,
+                                                   warm.{name} IS DISTINCT FROM cold.{name})) AS n_{short}_differs"""
+        for short, name in columns.items()
+    )
 
-CHUNK_EDGE_DRIFT = _drift(BUILD_LABELLED_FEATURES, BACKFILL)
 
-COLD_START_DRIFT = _drift(REFRESH_WITH_CONTEXT, REFRESH)
+COLD_START_DRIFT = f"""
+SELECT warm.station_id, count(*) AS n_rows, count(*) - count(cold.timestamp) AS n_lost,
+       {_n_differing(mean="pm25_rolling_24h_mean", target="target_24h_mean")},
+       coalesce(max(round(abs(warm.target_24h_mean - cold.target_24h_mean), 9)), 0) AS max_target_diff,
+       count(warm.target_24h_mean) FILTER (cold.target_24h_mean IS NULL) AS n_labels_lost,
+       {_n_differing(var="pm25_rolling_24h_var", lag_1h="pm25_lag_1h", lag_6h="pm25_lag_6h", lag_24h="pm25_lag_24h")},
+       {_n_differing(pm25="pm25", temperature="temperature", humidity="relativehumidity")}
+FROM ({REFRESH_WITH_CONTEXT}) warm
+LEFT JOIN ({REFRESH}) cold ON warm.station_id = cold.station_id AND warm.timestamp = cold.timestamp
+GROUP BY ALL
+"""
 
 WEATHER_COVERAGE = f"""
 SELECT station_id, count(*) AS n_rows, count(*) FILTER (n_matches = 0) AS n_unmatched,
@@ -102,3 +117,17 @@ FROM (SELECT timestamp >= {AS_OF} - INTERVAL 14 DAYS AS live, unnest({list(MODEL
       FROM ({PREPARE_TRAINING_SET}) WHERE timestamp <= {AS_OF})
 GROUP BY input
 """
+
+FORECAST_ACCURACY = f"""
+SELECT model_version, count(*) AS n_forecasts, count(*) FILTER (pending) AS n_pending, count(actual) AS n_scored,
+       n_forecasts - n_pending - n_scored AS n_unlabelled, avg(abs(actual - prediction)) AS mae,
+       sqrt(avg((actual - prediction) ^ 2)) AS rmse,
+       CASE WHEN n_scored < 2 THEN NULL WHEN min(actual) = max(actual) THEN (rmse < 1e-9)::DOUBLE
+            ELSE 1 - rmse ^ 2 / var_pop(actual) END AS r2
+FROM (SELECT model_version, prediction, timestamp + INTERVAL 24 HOURS > {AS_OF} AS pending,
+             if(pending, NULL, target_24h_mean) AS actual
+      FROM (SELECT station_id, timestamp, model_version, arg_min(prediction, forecast_id) AS prediction
+            FROM forecast_log WHERE isfinite(prediction) GROUP BY ALL)
+      LEFT JOIN ({HISTORY}) USING (station_id, timestamp))
+GROUP BY model_version
+"""

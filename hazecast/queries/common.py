@@ -1,6 +1,7 @@
 """Steps that several queries start with."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +10,17 @@ from hazecast.models.forecaster import COMPACT, Boosting, Forecaster, fit_foreca
 from hazecast.operators.periods import ALL_TIME, Period
 from hazecast.plans.ingestion import unpack_responses
 from hazecast.plans.training import training_set_from_history
-from hazecast.sources.tables import read_raw, read_table
+from hazecast.session import configure
+from hazecast.sources.tables import read_raw, read_table, stream_table
 from hazecast.storage.keyed_table import KeyedTable
 from hazecast.storage.workspace import Workspace
+from hazecast.streaming.features import FeaturesFromReadings, FeaturesFromResponses
 from hazecast.streaming.ingest import HISTORY
 
 log = logging.getLogger(__name__)
 
+_RESPONSES = ("measurement_payloads", "weather_payloads")
+
 ReadingsAndWeather = tuple[DataFrame, DataFrame]
 
 
@@ -26,8 +31,23 @@ def readings_and_weather(spark: SparkSession, data_dir: str) -> ReadingsAndWeath
 
 def unpacked_responses(workspace: Workspace, data_dir: str, period: Period = ALL_TIME) -> ReadingsAndWeather:
     """The readings and the weather of ``period`` in the stored responses of a data folder."""
-    tables = ("measurement_payloads", "weather_payloads", "sensors")
-    return unpack_responses(*(read_raw(workspace.spark, data_dir, name) for name in tables), workspace, period)
+    spark = configure(workspace.spark)
+    return unpack_responses(*(read_raw(spark, data_dir, name) for name in (*_RESPONSES, "sensors")), workspace, period)
+
+
+def streamed_readings(workspace: Workspace, data_dir: str, files_per_batch: int | None = None) -> FeaturesFromReadings:
+    """Feeds the feature table from the long readings of a data folder."""
+    readings = stream_table(workspace.spark, data_dir, "readings", files_per_batch)
+    return FeaturesFromReadings(readings, partial(read_raw, workspace.spark, data_dir, "weather_hours"), workspace)
+
+
+def streamed_responses(
+    workspace: Workspace, data_dir: str, files_per_batch: int | None = None
+) -> FeaturesFromResponses:
+    """Feeds the feature table from the stored responses of a data folder."""
+    spark = configure(workspace.spark)
+    streams = (stream_table(spark, data_dir, name, files_per_batch) for name in _RESPONSES)
+    return FeaturesFromResponses(*streams, partial(read_raw, spark, data_dir, "sensors"), workspace)
 
 
 def stored_history(workspace: Workspace, data_dir: str) -> KeyedTable:

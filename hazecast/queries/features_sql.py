@@ -68,7 +68,7 @@ SELECT * FROM ({LABEL_SENSORS})
 WHERE value IS NOT NULL AND parameter IN ('pm25', 'temperature', 'relativehumidity')
 """
 
-_RESPONSE_WEATHER = f"""
+RESPONSE_WEATHER = f"""
 SELECT * REPLACE (date_trunc('hour', timestamp) AS timestamp) FROM ({PARSE_WEATHER})
 QUALIFY row_number() OVER (PARTITION BY station_id, date_trunc('hour', timestamp)
                            ORDER BY response_id DESC, entry_no) = 1
@@ -78,10 +78,10 @@ BUILD_FEATURES_WITHOUT_WEATHER = sensor_features(pivoted(USABLE_READINGS))
 BUILD_FEATURES = with_weather(BUILD_FEATURES_WITHOUT_WEATHER)
 BUILD_LABELLED_FEATURES = f"SELECT * FROM ({BUILD_FEATURES}) WHERE target_24h_mean IS NOT NULL"
 BACKFILL = _backfill(USABLE_READINGS)
-BACKFILL_FROM_RESPONSES = _backfill(_RESPONSE_READINGS, _RESPONSE_WEATHER)
+BACKFILL_FROM_RESPONSES = _backfill(_RESPONSE_READINGS, RESPONSE_WEATHER)
 REFRESH = _refresh(USABLE_READINGS)
 REFRESH_WITH_CONTEXT = _refresh(USABLE_READINGS, context_rows=27)
-REFRESH_FROM_RESPONSES = _refresh(_RESPONSE_READINGS, _RESPONSE_WEATHER)
+REFRESH_FROM_RESPONSES = _refresh(_RESPONSE_READINGS, RESPONSE_WEATHER)
 
 MAINTAIN_FEATURE_TABLE = f"""
 SELECT * FROM ({_run(_backfill, 3)} UNION ALL {_run(_refresh, 2)}

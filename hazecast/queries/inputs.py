@@ -5,22 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import readings
-from hazecast.operators.periods import Chunks
-from hazecast.plans import audits, ingestion
+from hazecast.operators.periods import Chunks, Period
+from hazecast.plans import audits, ingestion, polling
 from hazecast.queries import DEFAULT_AS_OF
+from hazecast.session import configure
 from hazecast.sources import responses
 from hazecast.sources.tables import read_raw, read_table
 from hazecast.storage.workspace import Workspace
 
 
+def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(configure(spark), data_dir, "measurement_payloads")
+
+
+def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(configure(spark), data_dir, "weather_payloads")
+
+
 def parse_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of every good measurement response, malformed entries included."""
-    return responses.parse_measurements(read_raw(spark, data_dir, "measurement_payloads"))
+    return responses.parse_measurements(_measurements(spark, data_dir))
 
 
 def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hour of every consistent weather response."""
-    return responses.parse_weather(read_raw(spark, data_dir, "weather_payloads"))
+    return responses.parse_weather(_weather(spark, data_dir))
 
 
 def label_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,20 +38,30 @@ def label_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, the readings in its stored responses, as every run on responses reports them."""
-    return ingestion.sensor_row_counts(label_sensors(spark, data_dir))
+    """Per polled sensor, its calls and the readings in them, as every run on responses reports them."""
+    parsed = responses.parse_calls(_measurements(spark, data_dir))
+    return polling.sensor_row_counts(parsed, read_raw(spark, data_dir, "sensors"))
+
+
+def silent_sensors(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The polled sensors that gave the live run no reading, with the reason and the time each last delivered."""
+    parsed = responses.parse_calls(_measurements(spark, data_dir))
+    return polling.silent_sensors(parsed, read_raw(spark, data_dir, "sensors"), Period.ending(as_of))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the periods to fetch again, because their calls failed or reached the page limit."""
+    return polling.refetch_plan(responses.judge_calls(_measurements(spark, data_dir)))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and requested period, whether a call succeeded and whether its page was full."""
-    return responses.request_outcomes(read_raw(spark, data_dir, "measurement_payloads"))
+    return responses.request_outcomes(_measurements(spark, data_dir))
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every stored response. The unusable ones are quarantined."""
-    measurements = read_raw(spark, data_dir, "measurement_payloads")
-    weather = read_raw(spark, data_dir, "weather_payloads")
-    return ingestion.screen_responses(measurements, weather, Workspace.fresh(spark))
+    return ingestion.screen_responses(_measurements(spark, data_dir), _weather(spark, data_dir), Workspace.fresh(spark))
 
 
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,18 +59,54 @@ SELECT response_id, entry_no, sensor_id, station_id, timestamp, lower(parameter)
 FROM ({timed(PARSE_MEASUREMENTS)}) JOIN sensors USING (sensor_id)
 """
 
+_CALLS = f"""
+SELECT *, document IS NOT NULL AND coalesce(json_type(document, '$.results'), 'ARRAY') = 'ARRAY' AS good,
+       coalesce(json_array_length(document, '$.results'), 0)::INT AS length
+FROM ({_with_document("measurement_payloads")})
+"""
+
 SENSOR_ROW_COUNTS = f"""
-SELECT sensor_id, station_id, parameter, count(*) AS n_readings, count(value) AS n_values,
-       max(timestamp) AS last_timestamp
-FROM ({LABEL_SENSORS}) GROUP BY ALL
+SELECT sensor_id, station_id, lower(parameter) AS parameter, n_calls, n_failed,
+       coalesce(n_readings, 0) AS n_readings, coalesce(n_values, 0) AS n_values, last_timestamp
+FROM sensors
+JOIN (SELECT sensor_id, count(*) AS n_calls, count(*) FILTER (NOT good) AS n_failed
+      FROM ({_CALLS}) GROUP BY ALL) USING (sensor_id)
+LEFT JOIN (SELECT sensor_id, count(*) AS n_readings, count(value) AS n_values, max(timestamp) AS last_timestamp
+           FROM ({LABEL_SENSORS}) GROUP BY ALL) USING (sensor_id)
+"""
+
+SILENT_SENSORS = f"""
+WITH delivered AS (SELECT sensor_id, timestamp FROM ({LABEL_SENSORS}) WHERE value IS NOT NULL),
+asking AS (SELECT sensor_id, good FROM ({_CALLS})
+           WHERE datetime_from < {AS_OF} AND datetime_to > {AS_OF} - INTERVAL 14 DAYS)
+SELECT sensor_id, station_id, lower(parameter) AS parameter,
+       (SELECT count(*) FROM asking WHERE sensor_id = s.sensor_id) AS n_calls,
+       CASE WHEN sensor_id NOT IN (SELECT sensor_id FROM asking) THEN 'not_asked'
+            WHEN sensor_id NOT IN (SELECT sensor_id FROM asking WHERE good) THEN 'failed' ELSE 'no_data' END AS reason,
+       (SELECT max(timestamp) FROM delivered WHERE sensor_id = s.sensor_id AND timestamp < {AS_OF}) AS last_reading
+FROM sensors s
+WHERE sensor_id IN (SELECT sensor_id FROM measurement_payloads)
+  AND sensor_id NOT IN (SELECT sensor_id FROM delivered WHERE timestamp BETWEEN {AS_OF} - INTERVAL 14 DAYS AND {AS_OF})
+"""
+
+REFETCH_PLAN = f"""
+WITH calls AS (SELECT sensor_id, datetime_from, datetime_to, good AND length < 1000 AS complete, good
+               FROM ({_CALLS}) WHERE datetime_from < datetime_to),
+steps AS (SELECT sensor_id, bound AS since, lead(bound) OVER (PARTITION BY sensor_id ORDER BY bound) AS until
+          FROM (SELECT DISTINCT sensor_id, unnest([datetime_from, datetime_to]) AS bound FROM calls)),
+open AS (SELECT sensor_id, since, until FROM steps JOIN calls USING (sensor_id)
+         WHERE datetime_from <= since AND until <= datetime_to GROUP BY ALL HAVING NOT bool_or(complete)),
+stretches AS (
+    SELECT sensor_id, min(since) AS refetch_from, max(until) AS refetch_to
+    FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY sensor_id ORDER BY since) AS stretch
+          FROM (SELECT *, since > lag(until) OVER (PARTITION BY sensor_id ORDER BY since) AS is_new FROM open))
+    GROUP BY sensor_id, stretch)
+SELECT sensor_id, refetch_from, refetch_to, count(*) AS n_calls, bool_or(good) AS at_limit
+FROM stretches JOIN calls USING (sensor_id) WHERE datetime_from < refetch_to AND datetime_to > refetch_from GROUP BY ALL
 """
 
 REQUEST_OUTCOMES = f"""
-WITH calls AS (
-    SELECT *, document IS NOT NULL AND coalesce(json_type(document, '$.results'), 'ARRAY') = 'ARRAY' AS good,
-           coalesce(json_array_length(document, '$.results'), 0)::INT AS length
-    FROM ({_with_document("measurement_payloads")})
-)
+WITH calls AS ({_CALLS})
 SELECT sensor_id, datetime_from, datetime_to, count(*) AS n_calls,
        count(*) FILTER (status_code = 429) AS n_rate_limited, bool_or(good) AS succeeded,
        arg_min(length, response_id) FILTER (good) AS n_entries, coalesce(n_entries >= 1000, false) AS at_limit

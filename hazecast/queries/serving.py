@@ -19,9 +19,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "station_history")
 
 
-def _live_rows(workspace: Workspace, data_dir: str) -> DataFrame:
-    spark = workspace.spark
-    return read_live_features(spark, [workspace.snapshot_path], lambda: _history(spark, data_dir))
+def _live_rows(spark: SparkSession, data_dir: str, workspace: Workspace | None) -> DataFrame:
+    snapshots = [workspace.snapshot_path] if workspace else []
+    return read_live_features(spark, snapshots, lambda: _history(spark, data_dir))
 
 
 def _workspace_with_model(spark: SparkSession, data_dir: str) -> Workspace:
@@ -65,7 +65,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Each station's baseline, 24-hour forecast, risk band and advice, from a workspace's model."""
     workspace = workspace or _workspace_with_model(spark, data_dir)
-    report = serving.forecast_report(_live_rows(workspace, data_dir), workspace.models.load())
+    report = serving.forecast_report(_live_rows(spark, data_dir, workspace), workspace.models.load())
     return serving.describe_forecasts(report).select(
         *KEY, "baseline", PREDICTION, "forecast_delta", "delta_text", "risk_band", "advice"
     )
@@ -79,7 +79,7 @@ def forecast_bare_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_conditions(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Each station's latest measurements and last PM2.5 change, from a workspace's snapshot or the history."""
-    return serving.current_conditions(_live_rows(workspace or Workspace.fresh(spark), data_dir))
+    return serving.current_conditions(_live_rows(spark, data_dir, workspace))
 
 
 def format_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The tables that the model-free ``hazecast.queries.streams`` leave behind, in DuckDB SQL."""
 
 from hazecast.queries.common_sql import BY_TIME, HOURLY_WEATHER, SERIES, USABLE_READINGS, band, pivoted, with_level
-from hazecast.queries.features_sql import sensor_features, with_weather
+from hazecast.queries.features_sql import RESPONSE_WEATHER, sensor_features, with_weather
 from hazecast.queries.inputs_sql import LABEL_SENSORS
 from hazecast.queries.tables_sql import MERGED_HISTORY
 
@@ -22,6 +22,13 @@ STREAM_PIVOT = pivoted(f"SELECT * FROM ({USABLE_READINGS}) WHERE received_at <=
 
 STREAM_REFRESH = with_weather(sensor_features(STREAM_PIVOT))
 
+_REVISED_READINGS = f"""
+SELECT * FROM ({STREAM_INGEST_RESPONSES})
+WHERE value IS NOT NULL AND parameter IN ('pm25', 'temperature', 'relativehumidity')
+"""
+
+STREAM_FEATURES_FROM_RESPONSES = with_weather(sensor_features(pivoted(_REVISED_READINGS)), RESPONSE_WEATHER)
+
 STREAM_CURRENT_CONDITIONS = f"""
 SELECT station_id, last_update, levels[1] AS pm25,
        levels[1] - if(pm25_time = last_update, coalesce(levels[2], levels[1]), levels[1]) AS pm25_change,

@@ -19,7 +19,7 @@ from hazecast.streaming.ingest import HISTORY
 
 def read_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, stored as version 1 of a named table and read back with each row's month."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace.fresh(spark, partition_by="month")
     stored_history(workspace, data_dir)
     return workspace.table(HISTORY, version=1).read(show_partition=True)
 

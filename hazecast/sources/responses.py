@@ -1,7 +1,8 @@
 """Stored answers of the measurement and weather services.
 
 A failed or malformed response yields no rows and never stops a job. Every function parses a payload once,
-and the parsers work on streams too.
+and the parsers work on streams too. A payload that repeats a key is read only in a session that went through
+``hazecast.session.configure``.
 """
 
 import operator
@@ -20,7 +21,7 @@ from hazecast.functions.documents import (
     parse_envelope,
     whole_object,
 )
-from hazecast.functions.times import parse_utc_minute
+from hazecast.functions.times import parse_instant, parse_utc_minute
 from hazecast.operators.readings import normalize_readings
 
 HTTP_OK = 200
@@ -40,6 +41,9 @@ WEATHER_PATHS = {
     PRESSURE: "$.hourly.surface_pressure",
 }
 
+# What is known of a call to the measurement service, apart from its entries.
+CALL_COLUMNS = ("response_id", "sensor_id", "datetime_from", "datetime_to", "status_code", "n_entries")
+
 # The verdicts of responses that are in order, with or without data.
 SOUND_VERDICTS = ("ok", "empty")
 
@@ -54,8 +58,6 @@ def _spread(responses: DataFrame) -> DataFrame:
 
 def _with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``: the JSON object of a successful call, else null."""
-    # A repeated key is valid JSON, and its last value counts. By default, Spark would reject the whole payload.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope = F.when(F.col("status_code") == HTTP_OK, parse_envelope(F.col("payload")))
     return _spread(responses).withColumn("document", envelope).withColumn("document", whole_object(F.col("document")))
 
@@ -68,18 +70,52 @@ def _field(path: str) -> Column:
     return member(F.col("document"), path)
 
 
+def _entry_fields() -> list[Column]:
+    return [
+        as_text(member(F.col("entry"), ENTRY_TIME_PATH)).alias(TIMESTAMP),
+        as_number(member(F.col("entry"), ENTRY_VALUE_PATH)).alias("value"),
+    ]
+
+
+def _with_results(responses: DataFrame) -> DataFrame:
+    results = F.col("results")
+    n_entries = F.when(results.isNull(), 0).otherwise(F.array_size(as_array(results)))
+    return (
+        _with_document(responses)
+        .withColumn("results", _field(RESULTS_PATH))
+        .withColumn("n_entries", F.when(F.col("document").isNotNull(), n_entries))
+    )
+
+
+def judge_calls(responses: DataFrame) -> DataFrame:
+    """Every call with its ``n_entries``: null unless it was good. One without ``results`` is good and empty."""
+    return _with_results(responses).select(*CALL_COLUMNS)
+
+
+def parse_calls(responses: DataFrame) -> DataFrame:
+    """``judge_calls`` with a row per entry, or a single row for a call without any. A bad ``timestamp`` is null."""
+    numbered = F.posexplode_outer(as_array(F.col("results"))).alias("entry_no", "entry")
+    listed = _with_results(responses).select(*CALL_COLUMNS, numbered)
+    entries = listed.select(*CALL_COLUMNS, "entry_no", *_entry_fields())
+    return entries.withColumn(TIMESTAMP, parse_instant(F.col(TIMESTAMP)))
+
+
+def opens_call() -> Column:
+    """True for exactly one row of each call in ``parse_calls``."""
+    return F.zeroifnull("entry_no") == 0
+
+
+def is_good() -> Column:
+    """True for a call that was answered with a well-formed list of entries, or with none."""
+    return F.col("n_entries").isNotNull()
+
+
 def parse_measurements(responses: DataFrame) -> DataFrame:
     """One row per entry of every good response. ``timestamp`` is the entry's text, not yet checked."""
     entries = _with_document(_successful(responses)).select(
         "response_id", "sensor_id", F.posexplode(as_array(_field(RESULTS_PATH))).alias("entry_no", "entry")
     )
-    return entries.select(
-        "response_id",
-        "entry_no",
-        "sensor_id",
-        as_text(member(F.col("entry"), ENTRY_TIME_PATH)).alias(TIMESTAMP),
-        as_number(member(F.col("entry"), ENTRY_VALUE_PATH)).alias("value"),
-    )
+    return entries.select("response_id", "entry_no", "sensor_id", *_entry_fields())
 
 
 def label_sensors(entries: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -128,18 +164,12 @@ def parse_weather(responses: DataFrame) -> DataFrame:
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """Per sensor and requested period: how the calls went, and how full the first good answer was.
 
-    An answer without ``results`` is good and empty. One that is ``at_limit`` has probably been cut short.
+    An answer that is ``at_limit`` has probably been cut short.
     """
-    results = F.col("results")
-    n_entries = F.when(results.isNull(), 0).otherwise(F.array_size(as_array(results)))
-    calls = (
-        _with_document(responses)
-        .withColumn("results", _field(RESULTS_PATH))
-        .withColumn("n_entries", F.when(F.col("document").isNotNull(), n_entries))
-    )
-    good = F.col("n_entries").isNotNull()
+    good = is_good()
     return (
-        calls.groupBy("sensor_id", "datetime_from", "datetime_to")
+        judge_calls(responses)
+        .groupBy("sensor_id", "datetime_from", "datetime_to")
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if(F.col("status_code") == HTTP_RATE_LIMITED).alias("n_rate_limited"),

@@ -30,6 +30,7 @@ SCHEMAS = {
     "station_history": _HISTORY,
     "history_batches": f"row_id BIGINT, chunk_no INT, {_HISTORY}",
     "pm25_series": "station_id BIGINT, timestamp TIMESTAMP, pm25 DOUBLE",
+    "forecast_log": "forecast_id BIGINT, station_id BIGINT, timestamp TIMESTAMP, model_version INT, prediction DOUBLE",
 }
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SETTLED = "_recovered.json"
+
 
 class Location:
     """A path, resolved through the session's Hadoop configuration."""
@@ -37,7 +40,13 @@ class Location:
     def children(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder does not exist."""
         file_system, path = (self / pattern)._resolve()
-        return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
+        entries, apache = file_system.globStatus(path), self.spark._jvm.org.apache
+        if not entries:
+            return []
+        # A table has too many partitions to fetch their names one by one. They come as "{folder/a,folder/b}".
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        folder = entries[0].getPath().getParent().toString().rstrip("/")
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders."""
@@ -67,12 +76,21 @@ class Location:
         """Make a folder with a fresh name in here."""
         return StagingFolder(self)
 
+    def staged(self, marker: str) -> list[Location]:
+        """The staging folders in here that ``marker`` shows to be complete, and that are not settled; oldest first."""
+        folders = (self / name for name in self.children())
+        return [folder for folder in folders if (folder / marker).exists() and not (folder / _SETTLED).exists()]
+
+    def settle(self) -> None:
+        """Mark a stopped run's staging folder as no longer needed."""
+        (self / _SETTLED).create_json(True)
+
 
 class StagingFolder(Location):
     """A folder that this run has made, and the only kind that the library ever removes."""
 
     def __init__(self, parent: Location) -> None:
-        super().__init__(parent.spark, f"{parent}/{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent}/{time.time_ns()}-{uuid.uuid4().hex}")
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 

@@ -10,7 +10,8 @@ there, and the next writer repeats the overwrite. A table must have one writer a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hazecast.columns import KEY, TIMESTAMP
 from hazecast.errors import TableNotFound
-from hazecast.functions.times import as_utc, epoch_day, utc_date, year_month
+from hazecast.functions.times import EPOCH, epoch_day, shifted, utc_date, year_month
 from hazecast.operators.frames import conform, empty_frame
-from hazecast.operators.periods import Period, filter_time_range
+from hazecast.operators.periods import Period, filter_days, filter_time_range
 from hazecast.session import cached
 from hazecast.storage.files import Location
 
+_WHOLE = "all"
+
 # Each way to partition a table: the name of the partition column, and its value for a row.
 PARTITIONINGS: dict[str, tuple[str, Callable[[], Column]]] = {
     "month": ("year_month", lambda: year_month(TIMESTAMP)),
     "day": ("utc_date", lambda: utc_date(TIMESTAMP).cast("string")),
-    "none": ("scope", lambda: F.lit("all")),
+    "none": ("scope", lambda: F.lit(_WHOLE)),
 }
 
 # A writing task gets stretches of this many days: few files per task, and several tasks for a busy month.
@@ -38,15 +41,14 @@ _DAYS_WRITTEN_TOGETHER = 2
 _DEFINITION = "_table.json"
 _STAGED = "_staged"
 _STAGED_PARTITIONS = "_partitions.json"
-_RECOVERED = "_recovered.json"
 
 
 class KeyedTable:
     """A stored table with one row per key.
 
-    History is partitioned by the UTC ``month`` or ``day`` of ``timestamp``, which must be part of its key.
-    Days make upserts cheaper once they are large enough to fill files. Tables that hold only the current
-    state of each station are partitioned by ``none``.
+    History is partitioned by the UTC ``day`` or ``month`` of ``timestamp``, which must be part of its key.
+    With days, an upsert costs what it touches; months suit a table too small to fill a file per day. Tables that
+    hold only the current state of each station are partitioned by ``none``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -63,7 +65,7 @@ class KeyedTable:
 
     @classmethod
     def get_or_create(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = KEY, partition_by: str = "month"
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = KEY, partition_by: str = "day"
     ) -> KeyedTable:
         """Open a table, creating it without rows if it is absent. An existing table keeps its definition."""
         if partition_by not in PARTITIONINGS:
@@ -94,9 +96,19 @@ class KeyedTable:
 
     def read_period(self, period: Period) -> DataFrame:
         """The stored rows of ``period``, without listing the files of other partitions."""
-        first, last = (as_utc(bound).isoformat() for bound in (period.start, period.end))
-        overlapping = [value for value in self.partitions() if first[: len(value)] <= value <= last]
-        return filter_time_range(self.read(overlapping if self._by_time else None), period)
+        return filter_time_range(self.read(period.among(self.partitions()) if self._by_time else None), period)
+
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """The stored rows of some UTC days, counted from the epoch, from their partitions alone."""
+        dates = {shifted(EPOCH, timedelta(days=day)).date().isoformat() for day in days}
+        months = {date.rpartition("-")[0] for date in dates}
+        return filter_days(self.read(dates | months if self._by_time else None), days)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table that is not partitioned by time."""
+        if self._by_time:
+            raise ValueError(f"The table at {self.location} holds history, which is only ever upserted.")
+        self.rewrite([_WHOLE], lambda _stored: rows)
 
     def upsert(self, rows: DataFrame, keep: Column | None = None) -> None:
         """Insert ``rows``, each replacing the stored row with its key in whole. Their keys must be unique.
@@ -172,16 +184,12 @@ class KeyedTable:
 
     def _unpublished(self) -> Location | None:
         """The staging folder that was filled completely but not yet copied into the table, if any."""
-        for name in (self.location / _STAGED).children():
-            staging = self.location / _STAGED / name
-            if (staging / _STAGED_PARTITIONS).exists() and not (staging / _RECOVERED).exists():
-                return staging
-        return None
+        return next(iter((self.location / _STAGED).staged(_STAGED_PARTITIONS)), None)
 
     def _finish_stopped_write(self) -> None:
         if staging := self._unpublished():
             self._publish(staging)
-            (staging / _RECOVERED).create_json(True)
+            staging.settle()
 
     def _homes(self) -> dict[str, Location]:
         """For each partition, the folder that holds its valid rows."""

@@ -6,32 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.errors import UnfinishedSnapshot
 from hazecast.operators.frames import tidy
-from hazecast.session import cached
 from hazecast.storage.files import Location
 
 # Spark keeps this folder inside an output until all of its files are in place.
 _IN_PROGRESS = "_temporary"
 _SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", _IN_PROGRESS)
+_COMPLETE = "_complete.json"
+
+
+def _refuse_other_files(target: Location) -> None:
+    if target.is_file() or not all(name.startswith(_SPARK_OUTPUT_PREFIXES) for name in target.children()):
+        raise FileExistsError(f"{target} is not the output of an earlier run, so it is not replaced.")
+
+
+def _beside(snapshot: Location) -> Location:
+    return Location(snapshot.spark, f"{snapshot}.staged")
 
 
 def replace_output(df: DataFrame, path: str) -> None:
     """Write ``df`` over an earlier output. A path that holds anything else is refused."""
-    target = Location(df.sparkSession, path)
-    if target.is_file() or not all(name.startswith(_SPARK_OUTPUT_PREFIXES) for name in target.children()):
-        raise FileExistsError(f"{path} is not the output of an earlier run, so it is not replaced.")
+    _refuse_other_files(Location(df.sparkSession, path))
     df.write.mode("overwrite").parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
-    """Replace the snapshot at ``path`` and return the number of rows written.
+    """Replace the snapshot at ``path`` and return the number of rows written. Without rows, it stays as it is.
 
-    The rows are computed before the old snapshot is touched, and without rows it stays as it is.
+    The new rows are first written beside it. Once they are complete, readers take them from there until they are in
+    place. So a run that stops at any point leaves a whole snapshot, either the old or the new one.
     """
-    with cached(df) as rows:
-        n_rows = rows.count()
-        if n_rows:
-            replace_output(rows, path)
-        return n_rows
+    snapshot = Location(df.sparkSession, path)
+    _refuse_other_files(snapshot)
+    left_by_stopped_runs, staging = _beside(snapshot).staged(_COMPLETE), _beside(snapshot).new_staging_folder()
+    df.write.mode("append").parquet(str(staging))
+    rows = df.sparkSession.read.schema(df.schema).parquet(str(staging))
+    if n_rows := rows.count():
+        (staging / _COMPLETE).create_json(n_rows)
+        for outdated in left_by_stopped_runs:
+            outdated.settle()
+        replace_output(rows, path)
+    staging.discard(_COMPLETE)
+    return n_rows
 
 
 def read_live_features(
@@ -42,9 +57,10 @@ def read_live_features(
     Only absence leads on to the next place. An empty snapshot gives no rows, and a broken one fails.
     """
     for path in snapshot_paths:
-        snapshot = Location(spark, path)
+        place = Location(spark, path)
+        snapshot = [place, *_beside(place).staged(_COMPLETE)][-1]
         if snapshot.children(_IN_PROGRESS):
             raise UnfinishedSnapshot(f"The snapshot at {path} is unfinished; wait for its refresh or repeat it.")
         if snapshot.exists():
-            return tidy(spark.read.parquet(path))
+            return tidy(spark.read.parquet(str(snapshot)))
     return tidy(stored_table())

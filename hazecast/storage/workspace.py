@@ -12,6 +12,7 @@ from hazecast.errors import TableNotFound
 from hazecast.session import scratch_folder
 from hazecast.storage.files import Location
 from hazecast.storage.keyed_table import KeyedTable
+from hazecast.storage.parsed import ParsedResponses
 from hazecast.storage.registry import ModelRegistry
 from hazecast.storage.run_log import RunLog
 from hazecast.storage.snapshots import read_live_features, replace_output
@@ -23,6 +24,7 @@ class Workspace:
     """The layout of everything that is stored::
 
         tables/<name>/v<version>/   keyed tables, among them the feature table
+        parsed/<name>/              what has been parsed out of stored responses
         snapshot/                   the rows of the latest live run
         models/version=<n>/         forecasters
         runs/                       one record per training run
@@ -30,7 +32,7 @@ class Workspace:
         quarantine/<name>/          input that could not be used
         streams/<name>/             how far each stream has read
 
-    ``table_name`` and ``table_version`` choose the feature table. New tables are partitioned by month or day.
+    ``table_name`` and ``table_version`` choose the feature table. New tables are partitioned by day or month.
     """
 
     def __init__(
@@ -39,7 +41,7 @@ class Workspace:
         root: str,
         table_name: str = FEATURE_TABLE,
         table_version: int = 1,
-        partition_by: str = "month",
+        partition_by: str = "day",
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
@@ -51,9 +53,9 @@ class Workspace:
         self.runs = RunLog(spark, str(self.root / "runs"))
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Workspace:
+    def fresh(cls, spark: SparkSession, partition_by: str = "day") -> Workspace:
         """An empty workspace in the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "workspace"))
+        return cls(spark, scratch_folder(spark, "workspace"), partition_by=partition_by)
 
     def table(self, name: str, version: int = 1) -> KeyedTable:
         """An existing table."""
@@ -63,15 +65,15 @@ class Workspace:
             raise TableNotFound(f"{self.root} has no table {name!r} in version {version}.") from None
 
     def get_or_create_table(
-        self, name: str, schema: StructType, keys: Sequence[str] = KEY, version: int = 1, by_time: bool = True
+        self, name: str, schema: StructType, keys: Sequence[str] = KEY, version: int = 1, by: str | None = None
     ) -> KeyedTable:
-        """A table, created without rows if it is absent. State that does not grow is not partitioned ``by_time``."""
-        partition_by = self.partition_by if by_time else "none"
-        return KeyedTable.get_or_create(self.spark, self._table_path(name, version), schema, keys, partition_by)
+        """A table, created without rows if it is absent. ``by`` overrides the workspace's way of partitioning."""
+        path = self._table_path(name, version)
+        return KeyedTable.get_or_create(self.spark, path, schema, keys, by or self.partition_by)
 
     def get_or_create_station_table(self, name: str, schema: StructType) -> KeyedTable:
         """A table with one row per station."""
-        return self.get_or_create_table(name, schema, keys=[STATION], by_time=False)
+        return self.get_or_create_table(name, schema, keys=[STATION], by="none")
 
     def feature_table(self, create_with: StructType | None = None) -> KeyedTable:
         """The feature table that this workspace was opened for, created if a schema is given."""
@@ -93,6 +95,10 @@ class Workspace:
         """A stored report."""
         return self.spark.read.parquet(str(self.root / "reports" / name))
 
+    def parsed_responses(self, name: str, ledger_schema: StructType, row_schema: StructType) -> ParsedResponses:
+        """What earlier runs have parsed out of one service's responses."""
+        return ParsedResponses(self.spark, str(self.root / "parsed" / name), ledger_schema, row_schema)
+
     def quarantine_path(self, name: str) -> str:
         """Where the unusable rows of an input go."""
         return str(self.root / "quarantine" / name)

@@ -1,7 +1,6 @@
 """Streams that keep conditions, forecasts and risk alerts current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.columns import KEY, PM25, ROLLING_MEAN, SENSOR_MEASURES, WINDOW_ROWS
@@ -11,7 +10,7 @@ from hazecast.plans.risk import band_history, changes_band
 from hazecast.plans.serving import current_conditions, forecast_report, scoring_context
 from hazecast.session import cached
 from hazecast.storage.workspace import Workspace
-from hazecast.streaming.context import DISTANCE, rows_around
+from hazecast.streaming.context import AFFECTED, IndexedSeries
 from hazecast.streaming.runner import start_stream
 from hazecast.streaming.totals import add_totals, batch_totals, totals_schema
 
@@ -28,7 +27,7 @@ def maintain_conditions(readings: DataFrame, workspace: Workspace, every: str |
     The state is the totals of a station's last two instants and of each measure's last one before them, so
     it does not grow with time. A value that has dropped out of it can never matter again.
     """
-    state = workspace.get_or_create_table(f"{CONDITIONS}_state", totals_schema(readings), by_time=False)
+    state = workspace.get_or_create_table(f"{CONDITIONS}_state", totals_schema(readings), by="none")
 
     def conditions() -> DataFrame:
         return current_conditions(state.read(), SENSOR_MEASURES)
@@ -50,7 +49,7 @@ def maintain_forecasts(rows: DataFrame, workspace: Workspace, every: str | None
 
     The state is each station's ``scoring_context``, so it does not grow with time.
     """
-    state = workspace.get_or_create_table(f"{FORECASTS}_state", rows.schema, by_time=False)
+    state = workspace.get_or_create_table(f"{FORECASTS}_state", rows.schema, by="none")
     table = workspace.get_or_create_station_table(FORECASTS, forecast_report(state.read(), None).schema)
 
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -70,17 +69,16 @@ def maintain_risk_alerts(rows: DataFrame, workspace: Workspace, every: str | Non
     that has a band. Those are recomputed, and alerts that no longer hold are withdrawn.
     """
     series = rows.select(*KEY, PM25)
-    state = workspace.get_or_create_table(f"{RISK_ALERTS}_state", series.schema)
-    schema = band_history(state.read([]), series=WholeSeries()).select(*_ALERT_COLUMNS).schema
+    state = IndexedSeries(workspace, f"{RISK_ALERTS}_state", series.schema, anchor=PM25)
+    schema = band_history(state.table.read([]), series=WholeSeries()).select(*_ALERT_COLUMNS).schema
     alerts = workspace.get_or_create_table(RISK_ALERTS, schema)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.dropDuplicates(list(KEY))) as arrivals:
             if not arrivals.count():
                 return
-            state.upsert(arrivals)
-            with rows_around(state, arrivals, (*KEY, PM25), WINDOW_ROWS, anchor=PM25) as around:
-                affected = band_history(around).where(F.col(DISTANCE) >= 0)
-                alerts.upsert(affected.select(*_ALERT_COLUMNS), keep=changes_band())
+            state.table.upsert(arrivals)
+            with cached(state.around(arrivals, WINDOW_ROWS).rows) as around:
+                alerts.upsert(band_history(around).where(AFFECTED).select(*_ALERT_COLUMNS), keep=changes_band())
 
     return start_stream(series, apply_batch, workspace.stream_checkpoint(RISK_ALERTS), every)

@@ -134,6 +134,12 @@ def _history_batches(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _forecast_log(rng: random.Random) -> list[tuple]:
+    keys = [(station + rng.choice((0, 0, 0, 50)), time) for station, time, *_ in rng.choices(_history(rng)[::3], k=900)]
+    predictions = _values(rng, len(keys), 18)
+    return [(i, *key, rng.randint(1, 3), value) for i, (key, value) in enumerate(zip(keys, predictions))]
+
+
 def _json_number(value: float | None) -> float | None:
     return value if value is not None and math.isfinite(value) else None
 
@@ -190,6 +196,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "station_history": _history(rng),
         "history_batches": _history_batches(rng),
         "pm25_series": [row[:3] for row in _history(rng)],
+        "forecast_log": _forecast_log(rng),
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rng.sample(rows, len(rows))), folder / f"{name}.parquet")

@@ -53,9 +53,11 @@ def test_a_stream_can_run_once(run, odd_data, workspace):
     assert_same_rows(workspace.table("risk_alerts").read(), run_sql(odd_data, streams_sql.STREAM_RISK_CHANGES))
 
 
-def test_the_unattended_stream_can_run_once(run, odd_data, workspace):
-    assert run("unattended", "--once", "--data", odd_data, *TINY_MODEL) == 0
-    assert any(column(workspace.table("live_forecasts").read(), "prediction"))
+@pytest.mark.parametrize("source", ["responses", "readings"])
+def test_the_unattended_stream_can_run_once(run, odd_data, workspace, source):
+    assert run("unattended", "--once", "--source", source, "--data", odd_data, *TINY_MODEL) == run("accuracy") == 0
+    predictions = column(workspace.table("live_forecasts").read().dropna(subset="prediction"), "prediction")
+    assert 0 < len(predictions) == workspace.report("accuracy").first().n_forecasts
 
 
 def test_streams_run_hourly_by_default():

@@ -1,15 +1,20 @@
 import math
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hazecast.columns import ROLLING_VAR, TARGET
-from hazecast.operators.periods import Chunks
+from hazecast.operators.periods import ALL_TIME, Chunks
 from hazecast.plans import ingestion
 from hazecast.plans.features import FEATURE_REACH, build_features
 from hazecast.queries.common import unpacked_responses
-from hazecast.queries.inputs_sql import SENSOR_ROW_COUNTS
+from hazecast.queries.inputs_sql import LABEL_SENSORS, PARSE_WEATHER, SENSOR_ROW_COUNTS
+from hazecast.sources.responses import parse_weather
+from hazecast.sources.tables import read_raw
 from hazecast.storage.keyed_table import KeyedTable
+from hazecast.storage.parsed import ParsedResponses
 from tests.support.failures import Stopped, stop_at
 from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows, records, run_sql
 
@@ -85,3 +90,32 @@ def test_untimed_readings_are_quarantined_unchanged(spark, workspace):
 def test_readings_are_counted_per_sensor(odd_data, workspace):
     unpacked_responses(workspace, odd_data)
     assert_same_rows(workspace.report("sensor_rows"), run_sql(odd_data, SENSOR_ROW_COUNTS))
+
+
+def test_each_response_is_parsed_by_one_run_only(spark, odd_data, workspace):
+    responses = [read_raw(spark, odd_data, name) for name in ("measurement_payloads", "weather_payloads")]
+    sensors = read_raw(spark, odd_data, "sensors")
+    ingestion.unpack_responses(*(table.where("response_id NOT IN (11, 20)") for table in responses), sensors, workspace)
+    added, add = [], ParsedResponses.add
+
+    def note_and_add(store, ledger, rows) -> None:
+        added.append({row.response_id for row in ledger.collect()})
+        add(store, ledger, rows)
+
+    for _ in range(2):
+        with mock.patch.object(ParsedResponses, "add", note_and_add):
+            readings, weather = ingestion.unpack_responses(*responses, sensors, workspace)
+        assert added == [{11, 20}] * 2
+        assert_same_rows(readings, run_sql(odd_data, LABEL_SENSORS).select(readings.columns))
+        assert_same_rows(weather, run_sql(odd_data, PARSE_WEATHER))
+
+
+def test_rows_that_a_stopped_run_has_parsed_do_not_count_twice(spark, odd_data, workspace):
+    responses = read_raw(spark, odd_data, "weather_payloads")
+    schemas = responses.select("response_id").schema, parse_weather(responses).schema
+    store = workspace.parsed_responses("weather", *schemas)
+    with stop_at(DataFrameWriter, "parquet", call=2), pytest.raises(Stopped):
+        store.add(responses, parse_weather(responses))
+    assert store.rows(ALL_TIME).isEmpty()
+    store.add(store.unparsed(responses), parse_weather(store.unparsed(responses)))
+    assert_same_rows(store.rows(ALL_TIME), run_sql(odd_data, PARSE_WEATHER))

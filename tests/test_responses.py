@@ -54,6 +54,7 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
 def test_a_payload_must_be_one_json_object_as_a_whole(spark):
     good = body(entry(1))
     bad = [None, "", good[:-1], f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}]", f"[{good}]"]
+    bad += [f'{good},"end of payload"] junk']
     bad += [good.replace('"', "'"), good.replace("1,", "NaN,"), good.replace("}]", "},]"), json.dumps(good)]
     parsed = responses.parse_measurements(measurements(spark, f"\n {good}\t\n", *bad))
     assert [row["response_id"] for row in records(parsed)] == [0]

@@ -25,6 +25,14 @@ from hazecast.sources.tables import read_raw
 from tests.support.frames import series_frame, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+PARSING_QUERIES = [
+    inputs.label_sensors,
+    inputs.parse_weather,
+    inputs.request_outcomes,
+    inputs.sensor_row_counts,
+    inputs.silent_sensors,
+    inputs.refetch_plan,
+]
 
 
 def plan(df: DataFrame) -> str:
@@ -61,7 +69,7 @@ def test_no_step_needs_python_all_pairs_or_a_single_task(spark, small_data, eith
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan(query(spark, small_data)))
 
 
-@pytest.mark.parametrize("query", [inputs.label_sensors, inputs.parse_weather, inputs.request_outcomes])
+@pytest.mark.parametrize("query", PARSING_QUERIES)
 def test_a_payload_is_parsed_once(spark, small_data, query):
     assert plan(query(spark, small_data)).count("parseJson") == 1
 
@@ -122,6 +130,18 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert session.scratch_folder(spark, "trial").startswith(configured)
 
 
+def test_a_report_that_stores_nothing_needs_no_shared_folder(spark, small_data):
+    with mock.patch("hazecast.storage.workspace.scratch_folder", side_effect=RuntimeError):
+        assert not serving.current_conditions(spark, small_data).isEmpty()
+
+
+def test_a_parser_leaves_the_session_as_it_is(spark, small_data):
+    (name,) = session.REQUIRED_SETTINGS
+    with settings(spark, {name: "false"}):
+        parse_measurements(read_raw(spark, small_data, "measurement_payloads"))
+        assert spark.conf.get(name) == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

@@ -1,10 +1,12 @@
 """Streams reach the batch result whatever the order of arrival, and however often they are stopped."""
 
+import json
 import random
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,14 +17,16 @@ from hazecast.cli import STREAMS
 from hazecast.models.forecaster import Boosting
 from hazecast.plans.serving import forecast_report
 from hazecast.queries import streams, streams_sql
-from hazecast.queries.common import publish_history_model, stored_history
+from hazecast.queries.common import publish_history_model, stored_history, streamed_readings, streamed_responses
+from hazecast.queries.training_sql import training_set
 from hazecast.sources.tables import read_raw, stream_table
 from hazecast.storage.keyed_table import KeyedTable
+from hazecast.storage.registry import ModelRegistry
 from hazecast.storage.workspace import Workspace
-from hazecast.streaming.context import rows_around
+from hazecast.streaming.context import IndexedSeries
 from hazecast.streaming.features import maintain_features
 from hazecast.streaming.serving import maintain_risk_alerts
-from hazecast.streaming.unattended import run_unattended
+from hazecast.streaming.unattended import Unattended, run_unattended
 from tests.support.failures import stop_at
 from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows, records, run_sql
 from tests.support.odd_tables import arrow_table
@@ -33,6 +37,7 @@ RESULTS = {
     "weather": ("rows_with_weather", streams_sql.STREAM_JOIN_WEATHER),
     "pivot": ("wide_readings", streams_sql.STREAM_PIVOT),
     "features": ("features", streams_sql.STREAM_REFRESH),
+    "response-features": ("features", streams_sql.STREAM_FEATURES_FROM_RESPONSES),
     "conditions": ("conditions", streams_sql.STREAM_CURRENT_CONDITIONS),
     "alerts": ("risk_alerts", streams_sql.STREAM_RISK_CHANGES),
 }
@@ -145,11 +150,40 @@ def test_a_late_row_revises_an_alert_beyond_a_long_gap(spark, inbox, workspace):
 
 def test_only_the_rows_around_an_arrival_are_read_back(spark, workspace):
     rows = frame(spark, "pm25_series", [(s, hour(500 * i), float(i)) for s in (1, 2) for i in range(30)])
-    table = workspace.get_or_create_table("levels", rows.schema)
-    table.upsert(rows)
-    with rows_around(table, rows.where("station_id = 1 AND pm25 IN (14, 16)"), rows.columns, reach=6) as around:
-        assert column(around, "pm25") == list(range(8, 23))
-        assert column(around, "distance") == [*range(-6, 0), 0, 0, 0, *range(1, 7)]
+    series = IndexedSeries(workspace, "levels", rows.schema)
+    series.table.upsert(rows)
+    around = series.around(rows.where("station_id = 1 AND pm25 IN (14, 16)"), reach=3).rows
+    assert column(around, "pm25") == list(range(8, 23))
+    assert column(around.where("affected"), "pm25") == list(range(11, 20))
+
+
+def test_a_fresh_row_an_old_row_and_a_new_station_read_only_nearby_partitions(spark, workspace):
+    days = [*range(-365, -358), *range(-200, -195), *range(7)]
+    rows = frame(spark, "pm25_series", [(1, hour(24 * day + h), 1.0) for day in days for h in range(24)])
+    series = IndexedSeries(workspace, "levels", rows.schema)
+    series.table.upsert(rows)
+    series.around(rows, reach=24)
+
+    keys = [(1, hour(7 * 24)), (1, hour(-365 * 24 + 0.5)), (2, hour(7 * 24))]
+    arrivals = frame(spark, "pm25_series", [(*key, 2.0) for key in keys])
+    with mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan) as scan:
+        series.table.upsert(arrivals)
+        series.around(arrivals, reach=24)
+    opened = {value for call in scan.call_args_list if call.args[0] is series.table for value in call.args[2]}
+    assert opened == {"2025-01-01", "2025-01-02", "2025-01-03", "2026-01-06", "2026-01-07", "2026-01-08"}
+
+
+def test_weather_that_comes_three_days_late_fills_its_rows(spark, inbox, workspace):
+    def stored_after(readings: list[tuple], weather: list[tuple]):
+        inbox.deliver("readings", readings)
+        inbox.deliver("weather_hours", weather)
+        streamed_readings(workspace, str(inbox.folder)).start().awaitTermination()
+        return workspace.feature_table().read()
+
+    assert column(stored_after(reading_rows(1, pm25=[8] * 120), []), "pm25_wind_interaction") == [8] * 120
+    late = stored_after(reading_rows(1, 120, pm25=[8]), [(i, 1, hour(i), 3.0, 90, 1000.0) for i in range(48)])
+    assert column(late, "wind_speed") == [3] * 48 + [None] * 73
+    assert column(late, "pm25_wind_interaction") == [2] * 48 + [8] * 73
 
 
 def test_a_stream_with_an_interval_keeps_running_and_sees_new_weather(spark, inbox, workspace):
@@ -202,6 +236,70 @@ def test_the_unattended_stream_retrains_on_schedule(spark, inbox, workspace):
     assert workspace.models.versions() == [1, 2]
 
 
+def test_a_long_dead_sensor_and_a_far_future_arrival_stop_neither_forecasts_nor_retraining(spark, inbox, workspace):
+    def run() -> dict:
+        updater = streamed_readings(workspace, str(inbox.folder))
+        Unattended(updater, boosting=TINY, n_folds=0, wall_clock=lambda: hour(2_000)).start().awaitTermination()
+        return records(workspace.table("live_forecasts").read())[0]
+
+    in_five_years = [(1, "n/a", "pm25", 1.0, hour(44_000)), (1, "2026-01-01T00:00:00Z", "pm25", 1.0, hour(44_000))]
+    inbox.deliver("weather_hours", [(1, 1, hour(0), 3.0, 90, 1000.0)])
+    in_time = reading_rows(1, pm25=range(60), temperature=[7], relativehumidity=[50])
+    inbox.deliver("readings", [*in_time, *in_five_years])
+    assert run()["as_of"] == hour(59)
+
+    inbox.deliver("readings", reading_rows(1, 1_000, pm25=range(30)))
+    forecast = run()
+    (expected,) = records(forecast_report(workspace.feature_table().read(), workspace.models.load()))
+    assert expected["prediction"] is not None and forecast == forecast | expected
+    assert (forecast["model_version"], column(workspace.live_features(), "timestamp")[-1]) == (2, hour(1_029))
+
+
+def test_responses_revise_and_withdraw_rows_and_a_failed_training_keeps_the_model(spark, inbox, workspace):
+    def poll(response_id: int, sensor: int, first_hour: int, values) -> tuple:
+        times = (hour(first_hour + i).isoformat() for i in range(len(values)))
+        entries = [{"value": value, "period": {"datetimeTo": {"utc": time}}} for time, value in zip(times, values)]
+        payload = json.dumps({"results": entries})
+        return response_id, sensor, hour(100 * response_id), hour(0), hour(999), 1, 200, payload
+
+    def job() -> Unattended:
+        return Unattended(streamed_responses(workspace, str(inbox.folder)), boosting=TINY, n_folds=0)
+
+    hourly = {"time": ["2026-01-01T00:00"], "wind_speed_10m": [3], "wind_direction_10m": [9], "surface_pressure": [999]}
+    inbox.deliver("sensors", [(1, 1, "pm25"), (2, 1, "temperature"), (3, 1, "relativehumidity"), (4, 2, "pm25")])
+    day = hour(0).date()
+    inbox.deliver("weather_payloads", [(1, 1, hour(0), day, day, 200, json.dumps({"hourly": hourly}))])
+    polls = [(1, 0, range(150)), (2, 0, [7]), (2, 149, [9]), (3, 0, [50]), (4, 149, [5])]
+    inbox.deliver("measurement_payloads", [poll(i, *answer) for i, answer in enumerate(polls)])
+    job().run()
+    assert column(job().forecasts.read(), "timestamp") == [hour(149)] * 2
+
+    # Station 1 loses its last row, and with it its only recent temperature. Station 2 loses its only row.
+    revisions = [poll(5, 1, 148, [0, None]), poll(6, 2, 149, [None]), poll(7, 4, 149, [None])]
+    inbox.deliver("measurement_payloads", revisions)
+    with stop_at(ModelRegistry, "publish"):
+        job().start().awaitTermination()
+    (forecast,) = records(job().forecasts.read())
+    assert (forecast["timestamp"], forecast["model_version"]) == (hour(148), 1) and forecast["prediction"] is not None
+    assert forecast["baseline"] == pytest.approx(sum(range(125, 148)) / 24)
+
+    job().run()
+    logged = records(job().log.read(), "forecast_id", "model_version")
+    issued = [(hour(149), 1), (hour(148), 1), (hour(148), 3)]
+    assert [(row["timestamp"], row["model_version"]) for row in logged] == issued
+
+
+def test_the_stream_from_responses_to_forecasts(spark, small_data):
+    features = streams_sql.STREAM_FEATURES_FROM_RESPONSES
+    expected = f"""
+    SELECT station_id, max(timestamp) AS timestamp, (SELECT count(*) FROM ({training_set(features)})) AS n_train_rows,
+           arg_max(pm25_rolling_24h_mean, timestamp) AS baseline
+    FROM ({features}) GROUP BY station_id"""
+    forecasts = streams.stream_responses_to_forecast(spark, small_data, TINY)
+    assert_same_rows(forecasts.drop("prediction", "forecast_delta", "risk_band"), run_sql(small_data, expected))
+    assert any(column(forecasts, "prediction"))
+
+
 def test_the_forecasting_stream_queries(spark, small_data):
     stations = run_sql(small_data, "SELECT DISTINCT station_id FROM station_history")
     assert_same_rows(streams.stream_forecast(spark, small_data).select("station_id"), stations)
