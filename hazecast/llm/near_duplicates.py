@@ -87,7 +87,9 @@ def _tiles(docs: DataFrame, candidates: DataFrame, join: JaccardJoin) -> DataFra
     large_cells = lookup(sizes.where(F.col("n_blocks") > 1))
 
     all_texts = docs.select(text_digest().alias("digest"), F.make_valid_utf8(whole_text()).alias("text"))
-    texts = all_texts.join(lookup(candidates.select("digest")), "digest", "left_semi").dropDuplicates(["digest"])
+    # Copies collapse before any shuffle. If the candidates can be broadcast, Catalyst filters by them first.
+    one_of_each = all_texts.groupBy("digest").agg(F.any_value("text").alias("text"))
+    texts = one_of_each.join(lookup(candidates.select("digest")), "digest", "left_semi")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     return (
         texts.join(candidates, "digest")
@@ -173,7 +175,7 @@ def _linked_texts(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     is_first = (F.col("digest") == F.col("first_digest")).alias("is_first")
     classified = linked.join(lookup(classes), "component")
-    return lookup(classified.select("digest", "text_id", "class_id", "class_size", "n_links", is_first))
+    return classified.select("digest", "text_id", "class_id", "class_size", "n_links", is_first)
 
 
 def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -184,7 +186,7 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     Either id is null only if all the ids that it is chosen from are.
     """
     rows = docs.select("doc_id", text_digest().alias("digest"))
-    return rows.join(_linked_texts(docs, join), "digest", "left").select(
+    return rows.join(lookup(_linked_texts(docs, join)), "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -195,8 +197,17 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one row of each class: that with the lowest ``doc_id``, nulls last, and ties broken by content."""
+    repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    linked = _linked_texts(docs, join)
+    firsts = linked.where("is_first").join(repeated_ids, F.col("class_id").eqNullSafe(F.col("doc_id")), "left")
+    firsts = materialize(firsts.select("digest", "class_id", F.col("count").isNull().alias("id_decides")))
+    verdicts = lookup(firsts.unionByName(linked.where("NOT is_first").select("digest"), allowMissingColumns=True))
+
     rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"), row_hash(docs).alias("tie"))
-    marked = rows.join(_linked_texts(docs, join), "digest", "left")
-    firsts = marked.where(F.col("is_first") & F.col("row.doc_id").eqNullSafe(F.col("class_id")))
-    keepers = firsts.groupBy("digest").agg(F.min_by("row", "tie").alias("row"))
-    return marked.where(F.col("is_first").isNull()).select("row.*").union(keepers.select("row.*"))
+    has_lowest_id = F.col("row.doc_id").eqNullSafe(F.col("class_id"))
+    marked = rows.join(verdicts.withColumn("linked", F.lit(True)), "digest", "left")
+    clear = marked.where(F.col("linked").isNull() | (F.col("id_decides") & has_lowest_id))
+    # Only where several rows carry the lowest id do whole rows have to meet.
+    rivals = rows.join(lookup(firsts.where("NOT id_decides")), "digest").where(has_lowest_id)
+    winners = rivals.groupBy("digest").agg(F.min_by("row", "tie").alias("row"))
+    return clear.select("row.*").union(winners.select("row.*"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.batches import map_texts
-from hazecast.llm.frames import broadcast_if_small
+from hazecast.llm.frames import broadcast_if_small, lookup
 from hazecast.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -136,16 +136,14 @@ def _discover(edges: DataFrame, known: DataFrame, min_confidence: float) -> Data
     """One pass over the graph: score the patterns by their instances, then unknown instances by their patterns."""
     scored = edges.join(broadcast_if_small(known), "instance", "left")
     votes = scored.groupBy("pattern", "kind", "form").agg(F.count("*").alias("n"), F.sum("confidence").alias("weight"))
+    vote = F.struct(F.col("form").alias("usual_form"), "weight", "kind")
     patterns = votes.groupBy("pattern").agg(
         _lower_bound(F.sum("weight"), F.sum("n")).alias("precision"),
-        F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("form", "weight", "kind"))).alias("votes"),
+        F.collect_list(F.when(F.col("kind").isNotNull(), vote)).alias("votes"),
     )
-    offers = scored.where(F.col("kind").isNull()).join(patterns.where(F.col("precision") >= min_confidence), "pattern")
-
-    def strength(vote: Column) -> Column:
-        return F.struct((vote["form"] == F.col("form")).alias("alike"), vote["weight"], vote["kind"].alias("kind"))
-
-    best_vote = F.max(F.array_max(F.transform("votes", strength)))
+    trusted = patterns.where(F.col("precision") >= min_confidence).select("pattern", "precision", F.inline("votes"))
+    offers = scored.where(F.col("kind").isNull()).select("instance", "form", "pattern").join(lookup(trusted), "pattern")
+    best_vote = F.max(F.struct(F.col("usual_form") == F.col("form"), "weight", "kind"))
     return offers.groupBy("instance").agg(best_vote["kind"].alias("kind"), F.max("precision").alias("confidence"))
 
 
