@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark,
 and works on all that the stage before it kept. All but the last return the columns of ``docs``.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.llm.columns import word_count
@@ -12,8 +16,8 @@ from hazecast.llm.mixing import mix_sources, repeat_copies
 from hazecast.llm.near_duplicates import drop_near_duplicates
 from hazecast.llm.quality import keep_good_documents
 from hazecast.llm.queries import MAX_REPEATS, N_SHARDS, read_corpus_table, source_targets
-from hazecast.llm.sharding import assign_shards
-from hazecast.session import scratch_folder
+from hazecast.llm.sharding import assign_shards, write_shards
+from hazecast.session import get_spark, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for each stage's result and for the shards")
+    args = parser.parse_args()
+    write_shards(run(get_spark("corpus-pipeline"), args.data, args.output), f"{args.output}/shards")
+
+
+if __name__ == "__main__":
+    main()
