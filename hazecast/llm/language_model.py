@@ -25,7 +25,9 @@ from hazecast.session import materialize
 # Added to every token's count, also to that of an unknown one.
 SMOOTHING = 0.5
 
-_SHARDS = 64
+# Counts are summed in so many shards, and in a tree in which no task adds up more than so many of them.
+_SHARDS, _FAN_IN = 64, 500
+
 _COUNTING_BYTES = 8 * 1024**2
 
 # A gradient task sends counts for all weights, so it should read many tokens, but not so many that losing it hurts.
@@ -79,22 +81,37 @@ def _untrained(vocabulary: DataFrame, hash_bits: int) -> MaxEnt:
     return MaxEnt(frequent["token"].to_numpy(), slot_counts, np.zeros((2**hash_bits, BRANCHES), np.float32))
 
 
-def _gradient_step(texts: DataFrame, model: MaxEnt, training: ModelTraining) -> MaxEnt:
+def _summed(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    parts = (np.frombuffer(part.as_buffer(), np.float32) for batch in batches for part in batch["counts"])
+    return sum(part.astype(float) for part in parts)
+
+
+def _gradient_step(texts: DataFrame, n_tasks: int, model: MaxEnt, training: ModelTraining) -> MaxEnt:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, *model.weights.shape), np.float32)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                model.add_counts(tokenize(part), *counts)
-        for shard, of_shard in enumerate(np.split(counts, _SHARDS, axis=1)):
+        # Each slice is counted from zero, as a large single-precision total would swallow small chances.
+        total, counts = np.zeros((2, 2, *model.weights.shape), np.float32)
+        for part in (part for batch in batches for part in slices(batch["text"])):
+            counts.fill(0)
+            model.add_counts(tokenize(part), *counts)
+            total += counts
+        for shard, of_shard in enumerate(np.split(total, _SHARDS, axis=1)):
             yield pa.record_batch({"shard": [shard], "counts": [of_shard.tobytes()]})
 
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, group = ([part.as_py()] for part in key)
+        yield pa.record_batch({"shard": shard, "group": group, "counts": [np.float32(_summed(batches)).tobytes()]})
+
     def update(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer(), np.float32) for batch in batches for part in batch["counts"])
-        observed, expected = sum(part.astype(float) for part in parts).reshape(2, -1) + training.damping
+        observed, expected = _summed(batches).reshape(2, -1) + training.damping
         change = training.learning_rate * np.log(observed / expected)
         yield pa.record_batch({"shard": [key[0].as_py()], "change": [change.astype(np.float32).tobytes()]})
 
-    counted = texts.mapInArrow(count, "shard long, counts binary")
+    counted = texts.coalesce(n_tasks).mapInArrow(count, "shard long, counts binary")
+    counted, n_groups = counted.withColumn("group", F.spark_partition_id()), n_tasks
+    while n_groups > _FAN_IN:
+        groups = counted.withColumn("group", F.floor(F.col("group") / _FAN_IN)).groupBy("shard", "group")
+        counted, n_groups = groups.applyInArrow(merge, "shard long, group long, counts binary"), n_groups / _FAN_IN
+
     weights = model.weights.copy()
     for shard, change in counted.groupBy("shard").applyInArrow(update, "shard long, change binary").collect():
         weights.reshape(_SHARDS, -1)[shard] += np.frombuffer(change, np.float32)
@@ -114,7 +131,7 @@ def fit_language_model(docs: DataFrame, training: ModelTraining = ModelTraining(
     for start, stop in pairwise([0.0, *(0.5**i for i in reversed(range(training.steps)))]):
         share = int(n_tokens * (stop - start))
         n_tasks = max(min(n_cores, share // _MIN_TOKENS_PER_TASK), share // _MAX_TOKENS_PER_TASK + 1)
-        model = _gradient_step(texts.where((turn >= start) & (turn < stop)).coalesce(n_tasks), model, training)
+        model = _gradient_step(texts.where((turn >= start) & (turn < stop)), n_tasks, model, training)
     return LanguageModel(vocabulary.select("token", "count"), n_tokens, n_distinct, model)
 
 

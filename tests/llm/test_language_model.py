@@ -1,9 +1,11 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hazecast.llm import language_model
 from hazecast.llm.language_model import ModelTraining, fit_language_model, score_texts
 from hazecast.llm.maxent import BRANCHES, N_SLOTS, MaxEnt, tokenize
 from tests.llm import plain
@@ -53,6 +55,14 @@ def test_skip_features_learn_a_distant_dependency_on_unseen_texts(spark):
     assert all(row.score - row.unigram_score > 0.3 * row.n_tokens for row in scored[:10])
 
 
+def test_many_tasks_and_a_tree_of_sums_give_the_model_of_one_task(spark):
+    docs, training = documents(spark, numbered(map(bracketed, range(50)))), ModelTraining(hash_bits=10, steps=1)
+    alone = fit_language_model(docs, training).maxent.weights
+    with mock.patch.multiple(language_model, _MAX_TOKENS_PER_TASK=1_000, _FAN_IN=2):
+        together = fit_language_model(docs.repartition(5), training).maxent.weights
+    assert alone.any() and np.allclose(together, alone, atol=1e-5)
+
+
 def test_counts_equal_brute_force_on_odd_rows_however_few_are_broadcast(spark, no_broadcasts):
     rows = [*ODD_ROWS, *numbered(["TA Ki É é unseen", "</s> <s>"])]
     model = fit_language_model(with_clashing_columns(documents(spark, rows[:-2])), SMALL)
