@@ -29,7 +29,8 @@ cloudpickle.register_pickle_by_value(small_trees)
 MAX_ROWS_PER_TASK = 100_000
 
 # The bins are quantiles of at most so many rows of a station, chosen by a hash of their time. All rows train.
-_ROWS_FOR_BINS = 1_024
+# Up to this number, Spark makes that choice before the shuffle.
+_ROWS_FOR_BINS = 1_000
 
 _BLOCK = (STATION, "_block")
 _MODEL_SCHEMA = (

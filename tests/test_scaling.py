@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast import session
-from hazecast.columns import PM25
+from hazecast.columns import KEY, MODEL_INPUTS, PM25, TARGET
+from hazecast.models import per_station
 from hazecast.operators.fills import fill_all_gaps
 from hazecast.operators.periods import Period
 from hazecast.operators.series import MAX_SERIES_ROWS, number_rows
@@ -99,6 +100,11 @@ def test_only_the_needed_columns_are_read(spark, small_data):
     ]
 
 
+def test_the_rows_for_a_station_models_bins_are_chosen_before_the_shuffle(spark):
+    rows = spark.range(9).select(*(F.col("id").alias(name) for name in (*KEY, *MODEL_INPUTS, TARGET)))
+    assert "WindowGroupLimit" in operators(per_station._treeless_models(rows, depth=1))
+
+
 def test_the_newest_rows_are_chosen_before_the_shuffle(spark, small_data):
     found = operators(serving.missing_features(spark, small_data))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
