@@ -64,10 +64,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.hashes, "ending": tokens.endings, "count": np.bincount(tokens.ids)})
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` of the most frequent tokens. A histogram finds the cut, so no task sees them all."""
+    size_class = F.floor(8 * F.log2("count"))
+    histogram = sorted(vocabulary.groupBy(size_class).agg(F.count("*")).collect(), reverse=True)
+    totals = np.cumsum([n for _, n in histogram])
+    too_rare = max((row[0] for row, total in zip(histogram, totals) if total > limit), default=-1)
+    return vocabulary.where(size_class > too_rare).toArrow()
+
+
 def _untrained(vocabulary: DataFrame, hash_bits: int) -> MaxEnt:
     """The unigram model: the most frequent words get their own slots, and all weights are 0."""
-    is_word = F.col("token") != END_TOKEN
-    frequent = vocabulary.where(is_word).orderBy(F.desc("count"), "token").limit(N_WORD_SLOTS - 1).toArrow()
+    shortlist = _most_frequent(vocabulary.where(F.col("token") != END_TOKEN), 16 * N_WORD_SLOTS)
+    frequent = shortlist.sort_by([("count", "descending"), ("token", "ascending")])[: N_WORD_SLOTS - 1]
     by_ending = vocabulary.groupBy("ending").agg(F.sum(F.col("count") + SMOOTHING).alias("count")).toArrow()
     own_counts = frequent["count"].to_numpy() + SMOOTHING
 
@@ -135,16 +144,6 @@ def fit_language_model(docs: DataFrame, training: ModelTraining = ModelTraining(
     return LanguageModel(vocabulary.select("token", "count"), n_tokens, n_distinct, model)
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes and the counts of at most ``limit`` tokens, cut off by a histogram of the counts."""
-    size_class = F.floor(8 * F.log2("count"))
-    histogram = sorted(vocabulary.groupBy(size_class).agg(F.count("*")).collect(), reverse=True)
-    totals = np.cumsum([n for _, n in histogram])
-    too_rare = max((row[0] for row, total in zip(histogram, totals) if total > limit), default=-1)
-    frequent = vocabulary.where(size_class > too_rare).toArrow().sort_by("token")
-    return frequent["token"].to_numpy(), frequent["count"].to_numpy()
-
-
 def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_tokens: int = 500_000) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known`` of them, and two log10 probabilities of the whole text.
 
@@ -153,8 +152,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_tokens: int
     so has no frequent word among its keys; ``max_broadcast_tokens`` does not change the result.
     """
     maxent = model.maxent
-    listed, listed_counts = _most_frequent(model.vocabulary, max_broadcast_tokens)
-    listed, listed_counts = np.append(listed, np.iinfo(np.int64).max), np.append(listed_counts, 0)
+    frequent = _most_frequent(model.vocabulary, max_broadcast_tokens).sort_by("token")
+    listed, listed_counts = np.append(frequent["token"], np.iinfo(np.int64).max), np.append(frequent["count"], 0)
 
     def read(texts: pa.Array) -> pa.Array:
         tokens = tokenize(texts)
