@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hazecast.llm.batches import hash_strings, owners, scramble, split_words
+from hazecast.llm.batches import hash_strings, scramble, split_words
 
-BRANCHES, LEVELS = 16, 3
+_BRANCH_BITS = 4
+BRANCHES, LEVELS = 2**_BRANCH_BITS, 3
 N_SLOTS = BRANCHES**LEVELS
 N_WORD_SLOTS = N_SLOTS // 2
 END_TOKEN = END_SLOT = 0
@@ -26,6 +27,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 _ENDING_CHARS = 2
 _TOKENS_AT_ONCE = 4096
 _ODD = np.uint32(0x9E3779B1)
+_ONES = np.ones(BRANCHES, np.float32)
 
 
 class Tokens(NamedTuple):
@@ -68,43 +70,49 @@ class MaxEnt:
         return np.where(rank >= 0, rank + 1, tokens.endings).astype(np.uint32)[tokens.ids]
 
     def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch of tokens and level: the batch, its weight rows, the branches taken, and all branches' chances."""
+        """Per batch of tokens and level: the batch, its weight rows, the branches taken, and all branches' odds."""
         contexts = _contexts(slots, offsets)
         shift = 33 - len(self.weights).bit_length()
         for level in range(LEVELS):
             counts = self.slot_counts.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) + 1e-9
             prior = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-            parent, branch = np.divmod(slots // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
             for start in range(0, len(slots), _TOKENS_AT_ONCE):
                 batch = slice(start, start + _TOKENS_AT_ONCE)
-                rows = ((contexts[:, batch] ^ (parent[batch] + BRANCHES**level) * _ODD) * _ODD >> shift).astype(np.intp)
-                odds = np.exp(prior.take(parent[batch], axis=0) + self.weights.take(rows, axis=0).sum(axis=0))
-                yield batch, rows, branch[batch], odds / (odds @ np.ones((BRANCHES, 1), np.float32))
+                node = slots[batch] >> _BRANCH_BITS * (LEVELS - 1 - level)
+                parent, branch = node >> _BRANCH_BITS, node & (BRANCHES - 1)
+                rows = ((contexts[:, batch] ^ (parent + BRANCHES**level) * _ODD) * _ODD >> shift).astype(np.intp)
+                logits = prior.take(parent, axis=0)
+                for of_feature in rows:
+                    logits += self.weights.take(of_feature, axis=0)
+                yield batch, rows, branch, np.exp(logits, out=logits)
 
     def log10_chances(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each token's log probability of falling into its slot, given the tokens before it."""
-        total = np.zeros(len(slots))
-        for batch, _, branch, chances in self._choices(slots, offsets):
-            total[batch] += np.log10(chances[np.arange(len(branch)), branch], dtype=float)
-        return total
+        chances = np.ones(len(slots))
+        for batch, _, branch, odds in self._choices(slots, offsets):
+            chances[batch] *= odds.take(np.arange(0, odds.size, BRANCHES) + branch) / (odds @ _ONES)
+        return np.log10(chances)
 
     def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Count how often each weight fires and should fire. The difference is the log likelihood's gradient."""
-        # Adding the floats in pairs, as complex numbers, halves the scattered writes.
-        pairs, lanes = expected.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for _, rows, branch, chances in self._choices(self.slots(tokens), tokens.offsets):
+        for _, rows, branch, odds in self._choices(self.slots(tokens), tokens.offsets):
             np.add.at(observed.ravel(), (rows * BRANCHES + branch).ravel(), np.float32(1))
+            odds /= (odds @ _ONES)[:, None]
+            # Adding the floats in pairs, as complex numbers, halves the scattered writes.
             for of_feature in rows:
-                np.add.at(pairs, (of_feature[:, None] * len(lanes) + lanes).ravel(), chances.view(np.complex64).ravel())
+                for totals, chances in zip(expected.view(np.complex64).T, odds.view(np.complex64).T):
+                    np.add.at(totals, of_feature, chances)
 
 
 def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A 32-bit hash per feature and token. Before its start, a text is taken to have ended."""
-    position = np.arange(len(slots)) - offsets[owners(offsets)]
-    hashes = np.empty((len(FEATURES), len(slots)), np.uint32)
+    earlier = [slots]
+    for _ in range(max(map(max, FEATURES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][offsets[:-1]] = END_SLOT
+    hashes = np.zeros((len(FEATURES), len(slots)), np.uint32)
     for feature, distances in enumerate(FEATURES):
-        key = np.full(len(slots), feature + 1, np.uint64)
         for distance in distances:
-            key = key * N_SLOTS + np.where(position >= distance, np.roll(slots, distance), END_SLOT)
-        hashes[feature] = scramble(key)
+            keys = np.arange(N_SLOTS, dtype=np.uint64) + (feature * len(earlier) + distance) * N_SLOTS
+            hashes[feature] ^= scramble(keys).astype(np.uint32).take(earlier[distance])
     return hashes
