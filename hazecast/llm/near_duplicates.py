@@ -24,6 +24,7 @@ from hazecast.llm.minhash import Banding, band_hashes, jaccard_matrix
 from hazecast.session import materialize
 
 _NO_LEADER = 2**63 - 1
+_TILE = ("leader", "low", "high")
 
 # The n-grams of so much text stay in a core's cache while all hash functions pass over them.
 _SIGNING_BYTES = 512 * 1024
@@ -128,7 +129,8 @@ def _lowest_connected(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.nda
 
 def _verify(docs: DataFrame, texts: DataFrame, join: JaccardJoin, report: Callable, schema: str) -> DataFrame:
     tiles = _tiles(docs, _candidates(texts, join.banding.bands), join)
-    return tiles.groupBy("leader", "low", "high").applyInArrow(report, schema)
+    # Ranges deal tiles out by their size, where a hash would give some tasks several full ones.
+    return tiles.repartitionByRange(*_TILE).groupBy(*_TILE).applyInArrow(report, schema)
 
 
 def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
