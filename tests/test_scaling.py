@@ -101,7 +101,7 @@ def test_only_the_needed_columns_are_read(spark, small_data):
 
 
 def test_the_rows_for_a_station_models_bins_are_chosen_before_the_shuffle(spark):
-    rows = spark.range(9).select(*(F.col("id").alias(name) for name in (*KEY, *MODEL_INPUTS, TARGET)))
+    rows = spark.range(9_000).select(*(F.col("id").alias(name) for name in (*KEY, *MODEL_INPUTS, TARGET)))
     assert "WindowGroupLimit" in operators(per_station._treeless_models(rows, depth=1))
 
 
