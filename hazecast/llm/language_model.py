@@ -62,6 +62,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for tokens in map(tokenize, slices(batch["text"], _COUNTING_BYTES)):
             yield pa.record_batch({"token": tokens.hashes, "ending": tokens.endings, "count": np.bincount(tokens.ids)})
+    # The worker goes on to gradient steps, which need this memory outside Arrow's pool.
+    pa.default_memory_pool().release_unused()
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
