@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from hazecast.session import materialize, write_and_reread
 
@@ -16,21 +16,26 @@ DEFAULT_MAX_BROADCAST_BYTES = 16 * 1024**2
 _ROW_BITS = 33
 
 
-def _width(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 8 + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, ArrayType):
-        return 8 + 8 * F.zeroifnull(F.array_size(field.name))
+def _width(value: Column, kind: DataType) -> Column:
+    """The bytes that ``value`` takes in a row: a word of 8, and whatever that word points to."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, F.lit(0).cast("long"), lambda so_far, item: so_far + _width(item, kind.elementType))
+        return 8 + F.zeroifnull(total)
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(8))
     return F.lit(8)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a checkpointed table of scalars and number arrays, and mark it for broadcast if it fits.
+    """Measure a checkpointed table of scalars, arrays and structs, and mark it for broadcast if it fits.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    n_bytes = stored.agg(F.sum(sum(map(_width, stored.schema.fields)))).first()[0] or 0
+    row_bytes = sum(_width(F.col(field.name), field.dataType) for field in stored.schema)
+    n_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if n_bytes <= limit else stored
 
 
