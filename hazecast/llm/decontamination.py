@@ -43,7 +43,8 @@ class EditMatching:
     """An item leaks into a text that has it with at most ``error_rate`` times its length in character edits.
 
     Items of fewer than ``min_chars`` characters, such as null ones or a bare "yes", prove no leak and are ignored.
-    Items travel to the executors in blocks of ``block_chars``, and the corpus is read once per block.
+    Items travel to the executors in blocks of ``block_chars``, and the corpus is read once per block. The last read
+    also delivers the result, so a benchmark of one block takes no join and no shuffle.
     """
 
     error_rate: float = 0.1
@@ -150,11 +151,26 @@ def _item_blocks(benchmark: DataFrame, matching: EditMatching) -> Iterator[list[
         yield block
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: EditMatching, key: Column) -> DataFrame:
+def _searches(benchmark: DataFrame, matching: EditMatching) -> list[Column]:
+    """For each block of items, a row's leaks. Without items, there is one search, which finds nothing."""
     blocks = _item_blocks(benchmark, matching)
     searches = [map_texts(PieceIndex(block, matching.error_rate).search, _LEAKS) for block in blocks]
-    scans = (docs.select(key, F.inline(found)) for found in searches or [F.array().cast(_LEAKS)])
-    return reduce(DataFrame.union, scans)
+    return searches or [F.array().cast(_LEAKS)]
+
+
+def _leaks(docs: DataFrame, searches: list[Column], key: Column) -> DataFrame:
+    return reduce(DataFrame.union, (docs.select(key, F.explode(found).alias("leak")) for found in searches))
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: EditMatching, carried: Column) -> DataFrame:
+    """Each row's ``carried`` column and all its ``leaks``. Those of earlier blocks are looked up by the text."""
+    *earlier, last = _searches(benchmark, matching)
+    if not earlier:
+        return docs.select(carried, last.alias("leaks"))
+    digest = text_digest().alias("digest")
+    found = lookup(_leaks(docs, earlier, digest).groupBy("digest").agg(F.collect_set("leak").alias("earlier")))
+    rows = docs.select(carried, last.alias("leaks"), digest).join(found, "digest", "left")
+    return rows.withColumn("leaks", F.concat("leaks", F.coalesce("earlier", F.array()))).drop("digest", "earlier")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()) -> DataFrame:
@@ -163,26 +179,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: EditMatching = E
     ``benchmark`` has an integer ``item_id`` and ``text``; its repeated rows count once. The span is the item's
     closest occurrence, the first among equals, in code points of the text as written. Nothing is shuffled.
     """
-    return _leaks(docs, benchmark, matching, F.col("doc_id"))
+    return _leaks(docs, _searches(benchmark, matching), F.col("doc_id")).select("doc_id", "leak.*")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items`` that leak into it, and the ``closest_item``'s ``distance``.
 
-    The last two are null for a clean text, and a null or empty text is clean. Ties go to the lowest ``item_id``.
+    The last two are null for a clean text, and a null or empty text is clean. Ties go to the lowest ``item_id``,
+    and items that share an id count once.
     """
-    digest = text_digest().alias("digest")
-    leaks = _leaks(docs, benchmark, matching, digest).groupBy("digest", "item_id").agg(F.min("distance").alias("edits"))
-    closest = F.min(F.struct("edits", "item_id"))
-    texts = leaks.groupBy("digest").agg(
-        F.count("*").alias("n_items"), closest["item_id"].alias("closest_item"), closest["edits"].alias("distance")
+    closest = F.array_min(F.transform("leaks", lambda leak: F.struct(leak["distance"], leak["item_id"])))
+    return _with_leaks(docs, benchmark, matching, F.col("doc_id")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        closest["item_id"].alias("closest_item"),
+        closest["distance"].alias("distance"),
     )
-    flagged = docs.select("doc_id", digest).join(lookup(texts), "digest", "left").fillna(0, "n_items")
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "closest_item", "distance")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()) -> DataFrame:
     """The rows of ``docs`` into which no item leaks; all of them if ``benchmark`` is empty."""
-    digest = text_digest().alias("digest")
-    contaminated = lookup(_leaks(docs, benchmark, matching, digest).select("digest").distinct())
-    return docs.select(F.struct("*").alias("row"), digest).join(contaminated, "digest", "left_anti").select("row.*")
+    searched = _with_leaks(docs, benchmark, matching, F.struct("*").alias("row"))
+    return searched.where(F.size("leaks") == 0).select("row.*")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,12 +71,22 @@ def test_spans_point_into_the_text_as_written_across_blocks_of_items(spark):
     ]
 
 
-def test_odd_rows_and_odd_items(spark, no_broadcasts):
+@pytest.mark.parametrize("block_chars", [20, 1_000_000])
+def test_odd_rows_and_odd_items(spark, no_broadcasts, block_chars):
+    matching = EditMatching(block_chars=block_chars)
     leaking = [(None, QUESTION, None, None), *[(9005, f"Quiz: {QUESTION[:-2]}", "aa", "web")] * 2]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *leaking]))
     items = frame(spark, BENCHMARK, [(4, QUESTION), (3, QUESTION), (5, None), (6, ""), (7, "ta"), (None, "z" * 40)])
 
     flags = [(None, True, 2, 3, 0), *[(9005, True, 2, 3, 2)] * 2, *((row[0], False, 0, None, None) for row in ODD_ROWS)]
-    assert tuples(flag_contaminated(docs, items)) == in_order(flags)
-    assert tuples(drop_contaminated(docs, items)) == tuples(with_clashing_columns(documents(spark, ODD_ROWS)))
-    assert tuples(drop_contaminated(docs, items.limit(0))) == tuples(docs)
+    assert tuples(flag_contaminated(docs, items, matching)) == in_order(flags)
+    assert tuples(drop_contaminated(docs, items, matching)) == tuples(with_clashing_columns(documents(spark, ODD_ROWS)))
+    assert tuples(drop_contaminated(docs, items.limit(0), matching)) == tuples(docs)
+
+
+@pytest.mark.parametrize("operator", [flag_contaminated, drop_contaminated])
+def test_one_block_takes_one_read_one_search_and_no_shuffle(spark, small_data, no_broadcasts, capsys, operator):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    operator(docs, frame(spark, BENCHMARK, [(1, QUESTION)])).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
