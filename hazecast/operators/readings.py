@@ -6,13 +6,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.columns import KEY, SENSOR_MEASURES, STATION, TIMESTAMP
 from hazecast.functions.times import hours_between, parse_instant, utc_date
 from hazecast.functions.values import finite
 from hazecast.operators.periods import LIVE_DAYS, Period, filter_time_range
+from hazecast.operators.stations import join_per_station
+from hazecast.session import materialize
 
 RECEIVED_AT = "received_at"
 
@@ -78,6 +80,19 @@ def readings_near(readings: DataFrame, period: Period) -> DataFrame:
     return readings.where((F.col(TIMESTAMP) >= first) & (F.col(TIMESTAMP) < beyond))
 
 
+def readings_around_last(readings: DataFrame, parameter: str, instants: int) -> DataFrame:
+    """Each station's usable readings at the ``instants`` up to its last value of ``parameter``, and as many after it.
+
+    A station without such a value has none. Both passes reduce every input partition before they shuffle it.
+    """
+    usable = usable_readings(readings)
+    last = usable_readings(readings, [parameter]).groupBy(STATION).agg(F.max(TIMESTAMP).alias("_last"))
+    offset = F.unix_micros(TIMESTAMP) - F.unix_micros("_last")
+    nearest_first = Window.partitionBy(STATION, offset > 0).orderBy(F.abs(offset))
+    ranked = join_per_station(usable, materialize(last)).withColumn("_rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("_rank") <= instants).select(*usable.columns)
+
+
 def value_of(parameter: str) -> Column:
     """A parsed reading's value if it measures ``parameter``, else null."""
     return F.when(F.col("parameter") == parameter, F.col("value"))

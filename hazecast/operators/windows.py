@@ -65,7 +65,7 @@ def lag_features(df: DataFrame, lags: Mapping[str, int] = LAGS, column: str = PM
     def shifted(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(column, distance).over(window) for name, distance in lags.items()}
 
-    lagged = series.with_windows(df, shifted, before=max(lags.values()))
+    lagged = series.computed_once(series.with_windows(df, shifted, before=max(lags.values())))
     return series.nearest(lagged, earlier={}, later={name: name for name in lags})
 
 

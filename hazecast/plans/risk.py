@@ -9,10 +9,11 @@ from hazecast.columns import KEY, PM25, ROLLING_MEAN, STATION, TIMESTAMP, WINDOW
 from hazecast.functions.risk import HIGH_RISK, advice, band_of_mean
 from hazecast.functions.times import as_utc, hours_between
 from hazecast.operators.latest import last_rows, latest_change, latest_row
+from hazecast.operators.readings import readings_around_last
 from hazecast.operators.runs import find_runs
 from hazecast.operators.series import Series, WholeSeries, per_series
 from hazecast.operators.windows import rolling_mean
-from hazecast.plans.features import build_features
+from hazecast.plans.features import FEATURE_REACH, build_features
 
 # A station counts as reporting for this long after its last row.
 REPORTING_HOURS = 24
@@ -25,8 +26,12 @@ def risk_levels(rows: DataFrame, *, series: Series | None = None) -> DataFrame:
 
 
 def current_risk(readings: DataFrame) -> DataFrame:
-    """From long readings, each station's latest level, its band and the last change in PM2.5."""
-    latest = latest_change(build_features(readings).select(*KEY, PM25, ROLLING_MEAN))
+    """From long readings, each station's latest level, its band and the last change in PM2.5.
+
+    They follow from the rows around a station's last PM2.5 value, so the rest of its history is never shuffled.
+    """
+    recent = readings_around_last(readings, PM25, FEATURE_REACH)
+    latest = latest_change(build_features(recent, series=WholeSeries()).select(*KEY, PM25, ROLLING_MEAN))
     return latest.withColumn("risk_band", band_of_mean(F.col(ROLLING_MEAN)))
 
 
@@ -40,7 +45,7 @@ def band_history(rows: DataFrame, *, series: Series) -> DataFrame:
     def add_bands(part: DataFrame, block: WholeSeries) -> DataFrame:
         return block.with_windows(risk_levels(part, series=block), band_before)
 
-    banded = series.in_blocks(rows, add_bands, before=WINDOW_ROWS)
+    banded = series.computed_once(series.in_blocks(rows, add_bands, before=WINDOW_ROWS))
     return series.nearest(banded, earlier={"previous_band": "previous_band"}, later={})
 
 
@@ -52,7 +57,7 @@ def changes_band() -> Column:
 @per_series
 def high_risk_episodes(rows: DataFrame, *, series: Series) -> DataFrame:
     """The unbroken stretches in the high-risk band. One that holds the station's last row is ``ongoing``."""
-    levels = risk_levels(rows.select(*KEY, PM25), series=series)
+    levels = series.computed_once(risk_levels(rows.select(*KEY, PM25), series=series).drop(PM25, "advice"))
     peak = F.max(ROLLING_MEAN).alias("peak_level")
     return find_runs(levels, F.col("risk_band") == HIGH_RISK, [peak], series=series).select(
         STATION,

@@ -110,6 +110,17 @@ def test_the_newest_rows_are_chosen_before_the_shuffle(spark, small_data):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
+def test_the_readings_for_the_current_risk_are_chosen_before_the_shuffle(spark, small_data):
+    found = operators(serving.current_risk(spark, small_data))
+    assert found.index("WindowGroupLimit") < found.index("Exchange")
+
+
+@pytest.mark.parametrize("query", [series.lag_features, serving.high_risk_episodes])
+def test_the_windows_of_long_stations_are_computed_once(spark, small_data, large_data_plans, query):
+    # The one file scan is that of the ordinary stations; the long ones come from their checkpoint.
+    assert plan(query(spark, small_data)).count("ReadSchema") == 1
+
+
 @pytest.mark.parametrize("operator", [number_rows, rolling_stats, lag_features, lambda df: fill_all_gaps(df, [PM25])])
 def test_a_station_with_a_third_of_all_rows_is_spread_over_tasks(spark, operator):
     rows = spark.range(120_000).select(
