@@ -13,6 +13,13 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, limit, broad
         assert ("BroadcastExchange" in operators(spark.range(9).join(lookup(table), "id"))) == broadcast
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(248, True), (247, False)])
+def test_nested_values_count_towards_a_lookups_size(spark, limit, broadcast):
+    table = frame(spark, "id BIGINT, parts ARRAY<STRUCT<name: STRING>>", [(1, [{"name": "x" * 100}] * 2)])
+    with settings(spark, NO_AUTOMATIC_BROADCAST | {MAX_BROADCAST_BYTES: limit}):
+        assert ("BroadcastExchange" in operators(spark.range(9).join(lookup(table), "id"))) == broadcast
+
+
 def test_rows_are_numbered_in_order_and_a_hot_key_is_spread(spark):
     rows = spark.range(3_000, numPartitions=12).select(F.greatest("id", F.lit(1_500)).alias("key"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
