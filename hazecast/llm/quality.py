@@ -59,31 +59,40 @@ RULES = (
 )
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; the words that they cover are then counted from left to right."""
+def _repeated_starts(starts: Column, windows: Column) -> Column:
+    """Those ``starts`` whose entry in ``windows`` is there twice or more, in order. Sorting brings equals together."""
 
-    def repeated_starts(ranked: Column) -> Column:
+    def keep_twins(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = F.get(ranked, place - 1)["window"], F.get(ranked, place + 1)["window"]
             return (entry["window"] == before) | (entry["window"] == after)
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
-        return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
+    return let(F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start"))), keep_twins)
 
-    entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    n_words = let(let(F.sort_array(entries), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), n_words).otherwise(0)
+
+def _words_covered(starts: Column) -> Column:
+    new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
+    return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
 
 
 def _repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + i] for i in range(WINDOW_WORDS)))
+    """Hashes rule out most windows cheaply. Only those that share a hash are spelled out and compared."""
+    all_starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + i] for i in range(WINDOW_WORDS)]
+
+    def confirmed(starts: Column) -> Column:
+        return _repeated_starts(starts, F.transform(starts, lambda start: F.concat_ws(" ", *window(start))))
+
+    def count(hashes: Column) -> Column:
+        n_words = let(let(_repeated_starts(all_starts, hashes), confirmed), _words_covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), n_words).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, _words_in_repeats)).otherwise(0)
+    all_hashes = F.transform(all_starts, lambda start: F.xxhash64(*window(start)))
+    return F.when(F.size(words) > WINDOW_WORDS, let(all_hashes, count)).otherwise(0)
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
