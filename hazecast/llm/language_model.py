@@ -1,7 +1,8 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-A token's probability is that of its slot after the earlier tokens, from the model in ``maxent``, times its share of
-that slot's training count. The vocabulary is open and stays a table. Tokens are known by their 64-bit hashes.
+A token's probability after the earlier tokens comes from the model in ``maxent``. Tokens are known by their 64-bit
+hashes. The vocabulary is open and stays a table: only its most frequent words are listed in every task. Occurrences
+of the others are shuffled, with their contexts, to the task that holds their bucket, in training as in scoring.
 
 Training is one epoch of synchronous gradient steps on growing parts of the corpus. In each step, tasks count how
 often every weight fires and should fire, a shuffle sums those counts by shard of the weights, and only the update
@@ -10,29 +11,58 @@ is collected.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from hazecast.llm.batches import as_lists, as_struct, map_texts, offsets_of, slices, sum_per_item
-from hazecast.llm.columns import uniform, whole_text
-from hazecast.llm.maxent import BRANCHES, END_SLOT, END_TOKEN, N_SLOTS, N_WORD_SLOTS, MaxEnt, tokenize
-from hazecast.session import materialize
-
-# Added to every token's count, also to that of an unknown one.
-SMOOTHING = 0.5
+from pyspark.sql.types import StructField, StructType
+
+from hazecast.llm.batches import offsets_of, owners, slices, sum_per_item
+from hazecast.llm.columns import let, uniform, whole_text
+from hazecast.llm.maxent import (
+    BRANCHES,
+    END_SLOT,
+    END_TOKEN,
+    FEATURES,
+    N_SLOTS,
+    N_WORD_SLOTS,
+    SLOT_FEATURES,
+    SMOOTHING,
+    MaxEnt,
+    Paths,
+    Tokens,
+    Trees,
+    buckets_of,
+    plant,
+    plant_buckets,
+    slots_of,
+    tokenize,
+)
+from hazecast.session import materialize, partitions_for
 
 # Counts are summed in so many shards, and in a tree in which no task adds up more than so many of them.
 _SHARDS, _FAN_IN = 64, 500
 
 _COUNTING_BYTES = 8 * 1024**2
+_TOKENS_PER_RUN = 400_000
 
 # A gradient task sends counts for all weights, so it should read many tokens, but not so many that losing it hurts.
 _MIN_TOKENS_PER_TASK, _MAX_TOKENS_PER_TASK = 2_000_000, 50_000_000
 
+# Buckets, and the sections of buckets that a task holds at once, become more with the vocabulary and not larger.
+_WORDS_PER_BUCKET, _WORDS_PER_SECTION = 200, 10_000
+
+# Unlisted words and their occurrences are shuffled as arrays of these records, one array per section and slice.
+_WORD = np.dtype([("bucket", "i4"), ("token", "i8"), ("count", "i8")])
+_OCCURRENCE = np.dtype(
+    [("bucket", "i4"), ("row", "i8"), ("token", "i8"), ("contexts", "u4", len(FEATURES + SLOT_FEATURES))]
+)
+
 
 @dataclass(frozen=True)
 class ModelTraining:
@@ -40,22 +70,30 @@ class ModelTraining:
 
     A weight moves by ``learning_rate`` times the log ratio of its observed and expected counts: its gradient, scaled
     by its curvature. Adding ``damping`` to both keeps rare features from following noise.
+
+    At most ``max_listed_words`` travel with the tasks. All others are learned alike, after a shuffle.
     """
 
     hash_bits: int = 18
     steps: int = 5
     learning_rate: float = 0.4
     damping: float = 8.0
+    max_listed_words: int = 500_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each training ``token`` and its ``count``: ``n_tokens`` in all, in ``n_distinct`` rows."""
+    """Training saw ``n_tokens``, of ``n_distinct`` kinds. ``unlisted`` packs the ``n_unlisted`` in buckets.
 
-    vocabulary: DataFrame
+    ``trees`` is ``maxent`` without its weights, as the executors hold it.
+    """
+
+    unlisted: DataFrame
     n_tokens: int
     n_distinct: int
+    n_unlisted: int
     maxent: MaxEnt
+    trees: Broadcast
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,127 +104,339 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     pa.default_memory_pool().release_unused()
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the most frequent tokens. A histogram finds the cut, so no task sees them all."""
-    size_class = F.floor(8 * F.log2("count"))
-    histogram = sorted(vocabulary.groupBy(size_class).agg(F.count("*")).collect(), reverse=True)
+def _divide(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+    """The end and at most ``limit`` of the most frequent words, and all others. A histogram finds the border."""
+    size_class, is_word = F.floor(8 * F.log2("count")), F.col("token") != END_TOKEN
+    histogram = sorted(vocabulary.where(is_word).groupBy(size_class).agg(F.count("*")).collect(), reverse=True)
     totals = np.cumsum([n for _, n in histogram])
     too_rare = max((row[0] for row, total in zip(histogram, totals) if total > limit), default=-1)
-    return vocabulary.where(size_class > too_rare).toArrow()
+    is_unlisted = is_word & (size_class <= too_rare)
+    return vocabulary.where(~is_unlisted).toArrow(), vocabulary.where(is_unlisted)
+
+
+def _in_buckets(unlisted: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The words with their ``bucket``, and the slots' ranges of buckets. Every slot has one for unknown words."""
+    sizes = np.zeros(N_SLOTS, np.int64)
+    for ending, size in unlisted.groupBy("ending").count().collect():
+        sizes[ending] = size
+    offsets = N_SLOTS + offsets_of(sizes // _WORDS_PER_BUCKET + 1)
+
+    def bucket(tokens: pa.Array, endings: pa.Array) -> pa.Array:
+        return pa.array(buckets_of(tokens.to_numpy(), endings.to_numpy(), offsets))
+
+    return unlisted.select(F.arrow_udf(bucket, "long")("token", "ending").alias("bucket"), "token", "count"), offsets
+
+
+def _untrained(listed: pa.Table, filled: pa.Table, bucket_offsets: np.ndarray, hash_bits: int) -> MaxEnt:
+    """The unigram model: the most frequent words get their own slots, and all weights are 0.
+
+    ``filled`` has the ``n_words`` and ``n_tokens`` of each ``bucket`` that holds any.
+    """
+    listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, endings, counts = (listed[name].to_numpy() for name in ("token", "ending", "count"))
+    words = tokens[tokens != END_TOKEN][: N_WORD_SLOTS - 1].copy()
+    # A text can end even if there was none to learn from.
+    if END_TOKEN not in tokens:
+        tokens, endings, counts = np.append(tokens, END_TOKEN), np.append(endings, END_SLOT), np.append(counts, 0)
+
+    buckets = np.arange(bucket_offsets[N_WORD_SLOTS], bucket_offsets[-1])
+    bucket, n_words, n_tokens = (filled[name].to_numpy() for name in ("bucket", "n_words", "n_tokens"))
+    bucket_counts = np.bincount(bucket - buckets[0], n_tokens + SMOOTHING * n_words, len(buckets))
+
+    slots = np.append(slots_of(tokens, endings, words), N_WORD_SLOTS + owners(bucket_offsets[N_WORD_SLOTS:]))
+    smoothed = np.append(counts, bucket_counts) + SMOOTHING
+    slot_tree = plant(np.zeros(N_SLOTS, int), np.arange(N_SLOTS), np.bincount(slots, smoothed, N_SLOTS))
+    class_trees = plant(slots, np.append(tokens, buckets), smoothed)
+    return MaxEnt(words, bucket_offsets, slot_tree, class_trees, np.zeros((2**hash_bits, BRANCHES), np.float32))
+
+
+def _pack(kind: np.dtype, n_unlisted: int, **fields: np.ndarray) -> dict[str, pa.Array]:
+    """The columns ``section`` and ``records``, with a row for each section that any of the records belongs to."""
+    sections = fields["bucket"] % (n_unlisted // _WORDS_PER_SECTION + 1)
+    order, records = np.argsort(sections, kind="stable"), np.empty(len(sections), kind)
+    for name, values in fields.items():
+        records[name] = values[order]
+    sections, sizes = np.unique(sections, return_counts=True)
+    packed = [records[start:stop].tobytes() for start, stop in pairwise(offsets_of(sizes))]
+    return {"section": pa.array(sections, pa.int64()), "records": pa.array(packed, pa.binary())}
+
+
+def _pack_unlisted(model: MaxEnt, tokens: Tokens, paths: Paths, rows: np.ndarray, n_unlisted: int) -> dict:
+    """The occurrences that have a choice left to make. In a bucket without words, the unknown one is certain."""
+    places = np.flatnonzero(paths.unlisted)
+    places = places[model.class_trees.counts[paths.leaves[places]] > SMOOTHING]
+    return _pack(
+        _OCCURRENCE,
+        n_unlisted,
+        bucket=model.class_trees.tokens[paths.leaves[places]],
+        row=rows[owners(tokens.offsets)[places]],
+        token=tokens.hashes[tokens.ids[places]],
+        contexts=paths.contexts[:, places].T,
+    )
+
+
+def _by_section(words: DataFrame, occurrences: DataFrame, n_unlisted: int) -> DataFrame:
+    """Each section's packed words, followed in the same partition by its packed occurrences."""
+    both = words.withColumnRenamed("records", "words").unionByName(occurrences, allowMissingColumns=True)
+    n_partitions = partitions_for(words.sparkSession, n_unlisted, _WORDS_PER_SECTION)
+    return both.repartition(n_partitions, "section").sortWithinPartitions("section", F.isnull("words"))
+
+
+def _plant_packed(packed: list[bytes]) -> Trees:
+    words = np.frombuffer(b"".join(packed), _WORD)
+    return plant_buckets(words["bucket"], words["token"], words["count"])
+
 
+def _unpack(packed: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(b"".join(part.to_pylist()), _OCCURRENCE) for part in slices(packed.drop_null()) if len(part))
 
-def _untrained(vocabulary: DataFrame, hash_bits: int) -> MaxEnt:
-    """The unigram model: the most frequent words get their own slots, and all weights are 0."""
-    shortlist = _most_frequent(vocabulary.where(F.col("token") != END_TOKEN), 16 * N_WORD_SLOTS)
-    frequent = shortlist.sort_by([("count", "descending"), ("token", "ascending")])[: N_WORD_SLOTS - 1]
-    by_ending = vocabulary.groupBy("ending").agg(F.sum(F.col("count") + SMOOTHING).alias("count")).toArrow()
-    own_counts = frequent["count"].to_numpy() + SMOOTHING
 
-    slot_counts = np.zeros(N_SLOTS)
-    slot_counts[by_ending["ending"].to_numpy()] = by_ending["count"].to_numpy()
-    np.subtract.at(slot_counts, frequent["ending"].to_numpy(), own_counts)
-    slot_counts[1 : 1 + len(frequent)] = own_counts
-    # Every ending has room for an unknown word, and a text can end even if there was none to learn from.
-    slot_counts[N_WORD_SLOTS:] += SMOOTHING
-    slot_counts[END_SLOT] = max(slot_counts[END_SLOT], SMOOTHING)
-    return MaxEnt(frequent["token"].to_numpy(), slot_counts, np.zeros((2**hash_bits, BRANCHES), np.float32))
+def _read_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Trees, np.ndarray]]:
+    """Slices of the occurrences from ``_by_section``, each with the trees of its section."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["section"].to_numpy(), prepend=-1))
+            yield from (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
+    for _, of_section in groupby(runs(), lambda run: run["section"][0].as_py()):
+        words, trees = [], None
+        for run in of_section:
+            words += run["words"].drop_null().to_pylist()
+            for occurrences in _unpack(run["records"]):
+                trees = trees or _plant_packed(words)
+                yield trees, occurrences
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """Single-precision values, without loss. Their bytes are grouped by significance, where they repeat most."""
+    planes = np.ascontiguousarray(values, np.float32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expand(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True), np.uint8)
+    return np.stack(planes.reshape(4, -1), axis=1).view(np.float32).ravel()
+
+
+class _Shared(NamedTuple):
+    """A model on its way to the tasks. Its ``trees`` never change, so they are sent only once."""
+
+    trees: Broadcast
+    packed_weights: Broadcast
+
+    def weights(self) -> np.ndarray:
+        return _expand(self.packed_weights.value).reshape(-1, BRANCHES)
+
+    def model(self) -> MaxEnt:
+        return replace(self.trees.value, weights=self.weights())
+
+
+class _Tally:
+    """A task's observed and expected counts, in runs: a large single-precision total swallows small chances."""
+
+    def __init__(self, shape: tuple[int, ...]):
+        self._total, self._run = np.zeros((2, 2, *shape), np.float32)
+        self._n_tokens = 0
+
+    def room_for(self, n_tokens: int) -> np.ndarray:
+        if self._n_tokens >= _TOKENS_PER_RUN:
+            self._total += self._run
+            self._run.fill(0)
+            self._n_tokens = 0
+        self._n_tokens += n_tokens
+        return self._run
+
+    def shards(self) -> Iterator[pa.RecordBatch]:
+        self._total += self._run
+        for shard, of_shard in enumerate(np.split(self._total, _SHARDS, axis=1)):
+            yield pa.record_batch({"shard": [shard], "counts": [_compress(of_shard)]})
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    parts = (np.frombuffer(part.as_buffer(), np.float32) for batch in batches for part in batch["counts"])
+    parts = (_expand(part.as_py()) for batch in batches for part in batch["counts"])
     return sum(part.astype(float) for part in parts)
 
 
-def _gradient_step(texts: DataFrame, n_tasks: int, model: MaxEnt, training: ModelTraining) -> MaxEnt:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each slice is counted from zero, as a large single-precision total would swallow small chances.
-        total, counts = np.zeros((2, 2, *model.weights.shape), np.float32)
-        for part in (part for batch in batches for part in slices(batch["text"])):
-            counts.fill(0)
-            model.add_counts(tokenize(part), *counts)
-            total += counts
-        for shard, of_shard in enumerate(np.split(total, _SHARDS, axis=1)):
-            yield pa.record_batch({"shard": [shard], "counts": [of_shard.tobytes()]})
+def _gradient_step(
+    texts: DataFrame,
+    n_text_tasks: int,
+    sections: DataFrame,
+    n_section_tasks: int,
+    shared: _Shared,
+    training: ModelTraining,
+) -> np.ndarray:
+    """The change of the weights for some ``texts`` and for their unlisted words' ``sections``."""
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.model()
+        tally = _Tally(model.weights.shape)
+        for tokens in (tokenize(part) for batch in batches for part in slices(batch["text"])):
+            model.add_counts(tokens, *tally.room_for(len(tokens.ids)))
+        yield from tally.shards()
+
+    def count_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = shared.weights()
+        tally = _Tally(weights.shape)
+        for trees, occurrences in _read_sections(batches):
+            leaves, _ = trees.leaves(occurrences["token"], occurrences["bucket"])
+            trees.add_counts(weights, leaves, occurrences["contexts"].T.copy(), *tally.room_for(len(leaves)))
+        yield from tally.shards()
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, group = ([part.as_py()] for part in key)
-        yield pa.record_batch({"shard": shard, "group": group, "counts": [np.float32(_summed(batches)).tobytes()]})
+        yield pa.record_batch({"shard": shard, "group": group, "counts": [_compress(_summed(batches))]})
 
     def update(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         observed, expected = _summed(batches).reshape(2, -1) + training.damping
         change = training.learning_rate * np.log(observed / expected)
         yield pa.record_batch({"shard": [key[0].as_py()], "change": [change.astype(np.float32).tobytes()]})
 
-    counted = texts.coalesce(n_tasks).mapInArrow(count, "shard long, counts binary")
-    counted, n_groups = counted.withColumn("group", F.spark_partition_id()), n_tasks
+    counted = texts.coalesce(n_text_tasks).mapInArrow(count_texts, "shard long, counts binary")
+    if n_section_tasks:
+        counted = counted.union(sections.coalesce(n_section_tasks).mapInArrow(count_sections, counted.schema))
+    counted, n_groups = counted.withColumn("group", F.spark_partition_id()), n_text_tasks + n_section_tasks
     while n_groups > _FAN_IN:
         groups = counted.withColumn("group", F.floor(F.col("group") / _FAN_IN)).groupBy("shard", "group")
         counted, n_groups = groups.applyInArrow(merge, "shard long, group long, counts binary"), n_groups / _FAN_IN
 
-    weights = model.weights.copy()
-    for shard, change in counted.groupBy("shard").applyInArrow(update, "shard long, change binary").collect():
-        weights.reshape(_SHARDS, -1)[shard] += np.frombuffer(change, np.float32)
-    return replace(model, weights=weights)
+    changes = sorted(counted.groupBy("shard").applyInArrow(update, "shard long, change binary").collect())
+    return np.frombuffer(b"".join(change for _, change in changes), np.float32).reshape(-1, BRANCHES)
 
 
 def fit_language_model(docs: DataFrame, training: ModelTraining = ModelTraining()) -> LanguageModel:
     """Learn from every token of every row. A null or empty text is just an end; no rows give a uniform model."""
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    ends = [0.5**i for i in reversed(range(training.steps))]
+    own_step = let(uniform("doc_id", whole_text()), lambda turn: sum((turn >= end).cast("int") for end in ends))
+    texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"), own_step.alias("step"))
     counted = texts.select("text").mapInArrow(_count_tokens, "token long, ending int, count long")
     summed = counted.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
     vocabulary = materialize(summed)
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-    model, n_cores = _untrained(vocabulary, training.hash_bits), docs.sparkSession.sparkContext.defaultParallelism
-    turn = uniform("doc_id", "text")
-    for start, stop in pairwise([0.0, *(0.5**i for i in reversed(range(training.steps)))]):
-        share = int(n_tokens * (stop - start))
-        n_tasks = max(min(n_cores, share // _MIN_TOKENS_PER_TASK), share // _MAX_TOKENS_PER_TASK + 1)
-        model = _gradient_step(texts.where((turn >= start) & (turn < stop)), n_tasks, model, training)
-    return LanguageModel(vocabulary.select("token", "count"), n_tokens, n_distinct, model)
+    listed, others = _divide(vocabulary, training.max_listed_words)
+    bucketed, bucket_offsets = _in_buckets(others)
+    filled = bucketed.groupBy("bucket").agg(F.count("*").alias("n_words"), F.sum("count").alias("n_tokens")).toArrow()
+    n_unlisted, n_unlisted_tokens = (int(filled[name].to_numpy().sum()) for name in ("n_words", "n_tokens"))
+    model, context = _untrained(listed, filled, bucket_offsets, training.hash_bits), docs.sparkSession.sparkContext
+    trees = context.broadcast(replace(model, weights=model.weights[:0]))
+
+    def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(_pack(_WORD, n_unlisted, **{name: batch[name].to_numpy() for name in _WORD.names}))
+
+    def pack_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in batch["step"].unique():
+                for part in slices(batch["text"].filter(pc.equal(batch["step"], step))):
+                    tokens, rows = tokenize(part), np.zeros(len(part), np.int64)
+                    packed = _pack_unlisted(trees.value, tokens, trees.value.paths(tokens), rows, n_unlisted)
+                    yield pa.record_batch(packed | {"step": pa.repeat(step, len(packed["section"]))})
+
+    unlisted = materialize(bucketed.mapInArrow(pack_words, "section long, records binary"))
+    occurrences = texts.mapInArrow(pack_occurrences, "section long, records binary, step int")
+    sections = _by_section(unlisted, occurrences, n_unlisted)
+    if n_unlisted:
+        sections = materialize(sections)
+
+    def tasks_for(share: float) -> int:
+        n_cores = context.defaultParallelism
+        return int(max(min(n_cores, share // _MIN_TOKENS_PER_TASK), share // _MAX_TOKENS_PER_TASK + 1))
+
+    for step, (start, stop) in enumerate(pairwise([0.0, *ends])):
+        in_step, shared = F.col("step") == step, _Shared(trees, context.broadcast(_compress(model.weights)))
+        change = _gradient_step(
+            texts.where(in_step).select("text"),
+            tasks_for(n_tokens * (stop - start)),
+            sections.where(in_step | F.isnotnull("words")),
+            tasks_for(n_unlisted_tokens * (stop - start)) if n_unlisted else 0,
+            shared,
+            training,
+        )
+        shared.packed_weights.destroy()
+        if len(change):
+            model = replace(model, weights=model.weights + change)
+    return LanguageModel(unlisted, n_tokens, n_distinct, n_unlisted, model, trees)
+
+
+def _corrections(occurrences: DataFrame, model: LanguageModel, shared: _Shared, max_broadcast_tokens: int) -> DataFrame:
+    """Per ``row``, what its unlisted tokens add to ``n_known``, ``log_counts`` and ``score``, in several parts."""
+    schema = "row long, n_known long, log_counts double, score double"
+
+    def correct(parts: Iterator[tuple[Trees, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        weights = shared.weights()
+        for trees, found in parts:
+            leaves, unknown = trees.leaves(found["token"], found["bucket"])
+            rows, owner = np.unique(found["row"], return_inverse=True)
+            sums = {
+                "n_known": np.bincount(owner[~unknown], minlength=len(rows)),
+                "log_counts": np.bincount(owner, np.log10(trees.counts[leaves] / SMOOTHING)),
+                "score": np.bincount(owner, trees.log10_chances(weights, leaves, found["contexts"].T.copy())),
+            }
+            yield pa.record_batch({"row": rows, **sums})
+
+    if model.n_unlisted > max_broadcast_tokens:
+        sections = _by_section(model.unlisted, occurrences, model.n_unlisted)
+        return sections.mapInArrow(lambda batches: correct(_read_sections(batches)), schema)
+
+    whole = _plant_packed([row.records for row in model.unlisted.collect()])
+    return occurrences.mapInArrow(
+        lambda batches: correct((whole, found) for batch in batches for found in _unpack(batch["records"])), schema
+    )
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_tokens: int = 500_000) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known`` of them, and two log10 probabilities of the whole text.
 
     ``score`` is the model's, and ``unigram_score`` that of the smoothed counts alone. A null or empty text has one
-    token, its end. The most frequent tokens' counts travel with the tasks. All others are looked up by a join, which
-    so has no frequent word among its keys; ``max_broadcast_tokens`` does not change the result.
+    token, its end. If the unlisted words are at most ``max_broadcast_tokens``, they too travel with the tasks, which
+    saves their shuffle and does not change the result.
     """
-    maxent = model.maxent
-    frequent = _most_frequent(model.vocabulary, max_broadcast_tokens).sort_by("token")
-    listed, listed_counts = np.append(frequent["token"], np.iinfo(np.int64).max), np.append(frequent["count"], 0)
+    shared = _Shared(model.trees, docs.sparkSession.sparkContext.broadcast(_compress(model.maxent.weights)))
+    n_unlisted = model.n_unlisted
 
-    def read(texts: pa.Array) -> pa.Array:
+    def read(maxent: MaxEnt, texts: pa.Array, keys: pa.RecordBatch) -> pa.Table:
+        """A row per text, in which the unlisted tokens are taken for unknown, and then those tokens' packed rows."""
         tokens = tokenize(texts)
-        slots = maxent.slots(tokens)
-        per_count = maxent.log10_chances(slots, tokens.offsets) - np.log10(maxent.slot_counts[slots])
-        place = np.searchsorted(listed, tokens.hashes)
-        counts = np.where(listed[place] == tokens.hashes, listed_counts[place], 0)
-        is_rare = (counts == 0)[tokens.ids]
-        return as_struct(
-            n_tokens=np.diff(tokens.offsets),
-            per_count=sum_per_item(per_count, tokens.offsets),
-            log_counts=sum_per_item(np.log10(counts + SMOOTHING)[tokens.ids], tokens.offsets),
-            rare=as_lists(tokens.hashes[tokens.ids[is_rare]], offsets_of(is_rare)[tokens.offsets]),
-        )
+        paths = maxent.paths(tokens)
+        counts = np.where(paths.unlisted, SMOOTHING, maxent.class_trees.counts[paths.leaves])
+        totals = {
+            "doc_id": keys["doc_id"],
+            "row": keys["row"],
+            "n_tokens": np.diff(tokens.offsets),
+            "n_known": np.diff(offsets_of(~paths.unlisted)[tokens.offsets]),
+            "log_counts": sum_per_item(np.log10(counts), tokens.offsets),
+            "score": sum_per_item(maxent.log10_chances(paths), tokens.offsets),
+        }
+        packed = _pack_unlisted(maxent, tokens, paths, keys["row"].to_numpy(), n_unlisted)
+        return pa.concat_tables([pa.table(totals), pa.table(packed)], promote_options="default")
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maxent = shared.model()
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                yield from read(maxent, texts, batch[: len(texts)]).to_batches()
+                batch = batch[len(texts) :]
+
+    row, text = F.monotonically_increasing_id().alias("row"), F.make_valid_utf8(whole_text()).alias("text")
+    texts = docs.select("doc_id", row, text)
+    added = "row long, n_tokens long, n_known long, log_counts double, score double, section long, records binary"
+    schema = StructType([StructField("doc_id", texts.schema[0].dataType), *StructType.fromDDL(added)])
+    scored = materialize(texts.mapInArrow(read_all, schema))
+
+    occurrences = scored.where(F.isnull("row")).select("section", "records")
+    sums = [F.sum(name).alias(f"more_{name}") for name in ("n_known", "log_counts", "score")]
+    corrections = _corrections(occurrences, model, shared, max_broadcast_tokens).groupBy("row").agg(*sums)
+
+    def corrected(name: str) -> Column:
+        return F.col(name) + F.zeroifnull(f"more_{name}")
 
-    reading = map_texts(read, "struct<n_tokens: long, per_count: double, log_counts: double, rare: array<long>>")
-    scored = docs.select("doc_id", reading.alias("reading"))
-    scored = materialize(scored.select("doc_id", F.monotonically_increasing_id().alias("row"), "reading.*"))
-
-    # The tasks took each rare token for unknown. Those that the vocabulary has make up the difference.
-    found = scored.select("row", F.explode("rare").alias("token")).join(model.vocabulary, "token")
-    corrections = found.groupBy("row").agg(
-        F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("correction")
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("correction")
     log_total = float(np.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1)))
-    narrow = scored.withColumn("rare", F.size("rare"))
-    return narrow.join(corrections, "row", "left").select(
+    per_text = scored.where(F.isnotnull("row"))
+    return per_text.join(corrections, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("rare") + F.zeroifnull("n_found")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-        (log_counts + F.col("per_count")).alias("score"),
+        corrected("n_known").alias("n_known"),
+        (corrected("log_counts") - F.col("n_tokens") * log_total).alias("unigram_score"),
+        corrected("score").alias("score"),
     )

@@ -1,8 +1,11 @@
 """The arithmetic of the hashed maximum-entropy language model, for one slice of texts.
 
 Every token falls into one of 4,096 slots: the end of a text, a frequent word, or the class of all other words with
-some ending. The softmax over slots is factored into three of 16: a class, a subclass and the slot in it. Each has as
-its logits the unigram prior plus one row of weights per feature, found by hashing the feature with the classes above.
+some ending. A class holds its listed words and buckets of its unlisted ones, and a bucket holds its words and the
+unknown word. So every word has a leaf of its own, and the earlier words bear on each choice on the way to it.
+
+Each of these softmaxes is factored into a tree of softmaxes of 16. Those have as their logits the unigram prior plus
+one row of weights per feature, found by hashing the feature with the node.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hazecast.llm.batches import hash_strings, scramble, split_words
+from hazecast.llm.batches import hash_strings, offsets_of, owners, scramble, split_words
 
 _BRANCH_BITS = 4
 BRANCHES, LEVELS = 2**_BRANCH_BITS, 3
@@ -24,6 +27,12 @@ END_TOKEN = END_SLOT = 0
 # The features, as the distances of the earlier tokens that each joins: a bigram, a trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+# Features on the earlier tokens' slots, which still tell something after a word that was seldom or never seen.
+SLOT_FEATURES = ((1,),)
+
+# Added to every token's count, also to that of an unknown one.
+SMOOTHING = 0.5
+
 _ENDING_CHARS = 2
 _TOKENS_AT_ONCE = 4096
 _ODD = np.uint32(0x9E3779B1)
@@ -58,44 +67,55 @@ def find(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class MaxEnt:
-    """``words`` are the tokens of the slots from 1 on, and ``slot_counts`` are all slots' smoothed training counts."""
-
-    words: np.ndarray
-    slot_counts: np.ndarray
-    weights: np.ndarray
-
-    def slots(self, tokens: Tokens) -> np.ndarray:
-        rank = find(tokens.hashes, self.words)
-        return np.where(rank >= 0, rank + 1, tokens.endings).astype(np.uint32)[tokens.ids]
-
-    def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch of tokens and level: the batch, its weight rows, the branches taken, and all branches' odds."""
-        contexts = _contexts(slots, offsets)
-        shift = 33 - len(self.weights).bit_length()
-        for level in range(LEVELS):
-            counts = self.slot_counts.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) + 1e-9
-            prior = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-            for start in range(0, len(slots), _TOKENS_AT_ONCE):
-                batch = slice(start, start + _TOKENS_AT_ONCE)
-                node = slots[batch] >> _BRANCH_BITS * (LEVELS - 1 - level)
-                parent, branch = node >> _BRANCH_BITS, node & (BRANCHES - 1)
-                rows = ((contexts[:, batch] ^ (parent + BRANCHES**level) * _ODD) * _ODD >> shift).astype(np.intp)
-                logits = prior.take(parent, axis=0)
+class Trees:
+    """A factored softmax per group of tokens. The leaves are the ascending ``tokens``, with their smoothed ``counts``.
+
+    A leaf or node hangs in a cell: its parent's number times 16 plus its branch, or -1 at the top of a tree.
+    """
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    leaf_cells: np.ndarray
+    node_cells: np.ndarray
+    node_keys: np.ndarray
+    prior: np.ndarray
+
+    def leaves(self, tokens: np.ndarray, stand_ins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's leaf, and whether it is missing, so that the leaf is that of its stand-in."""
+        order, leaves = np.argsort(tokens), np.empty(len(tokens), np.intp)
+        leaves[order] = np.searchsorted(self.tokens[:-1], tokens[order])
+        missing = self.tokens[leaves] != tokens
+        leaves[missing] = np.searchsorted(self.tokens, stand_ins[missing])
+        return leaves, missing
+
+    def _choices(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
+        """Per level and batch of tokens: the batch, its weight rows, the branches taken, and all branches' odds."""
+        shift = 33 - len(weights).bit_length()
+        places, cells = np.arange(len(leaves)), self.leaf_cells.take(leaves)
+        while len(below_top := np.flatnonzero(cells >= 0)):
+            places, cells = places.take(below_top), cells.take(below_top)
+            nodes, branches = (cells >> _BRANCH_BITS).astype(np.intp), cells & (BRANCHES - 1)
+            for start in range(0, len(places), _TOKENS_AT_ONCE):
+                batch, node, branch = (each[start : start + _TOKENS_AT_ONCE] for each in (places, nodes, branches))
+                rows = ((contexts.take(batch, axis=1) ^ self.node_keys.take(node)) * _ODD >> shift).astype(np.intp)
+                logits = self.prior.take(node, axis=0)
                 for of_feature in rows:
-                    logits += self.weights.take(of_feature, axis=0)
+                    logits += weights.take(of_feature, axis=0)
                 yield batch, rows, branch, np.exp(logits, out=logits)
+            cells = self.node_cells.take(nodes)
 
-    def log10_chances(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each token's log probability of falling into its slot, given the tokens before it."""
-        chances = np.ones(len(slots))
-        for batch, _, branch, odds in self._choices(slots, offsets):
+    def log10_chances(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Each leaf's log probability within its group, given its contexts."""
+        chances = np.ones(len(leaves))
+        for batch, _, branch, odds in self._choices(weights, leaves, contexts):
             chances[batch] *= odds.take(np.arange(0, odds.size, BRANCHES) + branch) / (odds @ _ONES)
         return np.log10(chances)
 
-    def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
+    def add_counts(
+        self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray, observed: np.ndarray, expected: np.ndarray
+    ) -> None:
         """Count how often each weight fires and should fire. The difference is the log likelihood's gradient."""
-        for _, rows, branch, odds in self._choices(self.slots(tokens), tokens.offsets):
+        for _, rows, branch, odds in self._choices(weights, leaves, contexts):
             np.add.at(observed.ravel(), (rows * BRANCHES + branch).ravel(), np.float32(1))
             odds /= (odds @ _ONES)[:, None]
             # Adding the floats in pairs, as complex numbers, halves the scattered writes.
@@ -104,15 +124,101 @@ class MaxEnt:
                     np.add.at(totals, of_feature, chances)
 
 
-def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def plant(groups: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> Trees:
+    """A tree per group, laid out as a heap with the most frequent tokens highest. No tree depends on the others."""
+    order = np.argsort(tokens)
+    groups, tokens, counts = groups[order], tokens[order], counts[order]
+    names, sizes = np.unique(groups, return_counts=True)
+    n_nodes = -(-(sizes - 1) // (BRANCHES - 1))
+    first_leaf, first_node = offsets_of(sizes), offsets_of(n_nodes)
+
+    def cells_at(tree: np.ndarray, position: np.ndarray) -> np.ndarray:
+        return np.where(position > 0, first_node[tree] * BRANCHES + position - 1, -1).astype(np.int32)
+
+    tree, leaf_cells = owners(first_leaf), np.empty(len(tokens), np.int32)
+    leaf_cells[np.lexsort((-counts, groups))] = cells_at(tree, n_nodes[tree] + np.arange(len(tree)) - first_leaf[tree])
+    tree = owners(first_node)
+    position = np.arange(len(tree)) - first_node[tree]
+    node_cells = cells_at(tree, position)
+    node_keys = scramble((names[tree].astype(np.int64) << 32 | position).view(np.uint64)).astype(np.uint32)
+
+    totals, cells, rising = np.full((len(tree), BRANCHES), 1e-9), leaf_cells, counts
+    while (below_top := cells >= 0).any():
+        cells, rising = cells[below_top], rising[below_top]
+        totals += np.bincount(cells, rising, totals.size).reshape(totals.shape)
+        cells = node_cells[cells >> _BRANCH_BITS]
+    prior = np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32)
+    return Trees(tokens, counts, leaf_cells, node_cells, node_keys, prior)
+
+
+def plant_buckets(buckets: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> Trees:
+    """The trees of whole buckets of unlisted words. In each, the bucket's own number stands for the unknown word."""
+    unknown = np.unique(buckets)
+    smoothed = np.append(counts, np.zeros(len(unknown))) + SMOOTHING
+    return plant(np.append(buckets, unknown), np.append(tokens, unknown), smoothed)
+
+
+class Paths(NamedTuple):
+    """Per token: its slot, its leaf in that slot's class, whether that leaf is a bucket, and its contexts."""
+
+    slots: np.ndarray
+    leaves: np.ndarray
+    unlisted: np.ndarray
+    contexts: np.ndarray
+
+
+@dataclass(frozen=True)
+class MaxEnt:
+    """The part of the model that every task holds: all ``weights``, and the trees down to listed words and buckets.
+
+    ``words`` are the tokens of the slots from 1 on. ``bucket_offsets`` give each slot's range of bucket numbers.
+    """
+
+    words: np.ndarray
+    bucket_offsets: np.ndarray
+    slot_tree: Trees
+    class_trees: Trees
+    weights: np.ndarray
+
+    def paths(self, tokens: Tokens) -> Paths:
+        slots = slots_of(tokens.hashes, tokens.endings, self.words)[tokens.ids]
+        buckets = buckets_of(tokens.hashes, tokens.endings, self.bucket_offsets)
+        leaves, unlisted = self.class_trees.leaves(tokens.hashes, buckets)
+        contexts = hash_contexts(tokens.hashes[tokens.ids], slots, tokens.offsets)
+        return Paths(slots, leaves[tokens.ids], unlisted[tokens.ids], contexts)
+
+    def log10_chances(self, paths: Paths) -> np.ndarray:
+        """The log probability of each listed token, and of each other one's bucket, given the tokens before it."""
+        of_slot = self.slot_tree.log10_chances(self.weights, paths.slots, paths.contexts)
+        return of_slot + self.class_trees.log10_chances(self.weights, paths.leaves, paths.contexts)
+
+    def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
+        paths = self.paths(tokens)
+        self.slot_tree.add_counts(self.weights, paths.slots, paths.contexts, observed, expected)
+        self.class_trees.add_counts(self.weights, paths.leaves, paths.contexts, observed, expected)
+
+
+def slots_of(hashes: np.ndarray, endings: np.ndarray, words: np.ndarray) -> np.ndarray:
+    rank = find(hashes, words)
+    return np.where(rank >= 0, rank + 1, endings)
+
+
+def buckets_of(hashes: np.ndarray, endings: np.ndarray, bucket_offsets: np.ndarray) -> np.ndarray:
+    return bucket_offsets[endings] + hashes % np.diff(bucket_offsets)[endings]
+
+
+def hash_contexts(hashes: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A 32-bit hash per feature and token. Before its start, a text is taken to have ended."""
-    earlier = [slots]
-    for _ in range(max(map(max, FEATURES))):
-        earlier.append(np.roll(earlier[-1], 1))
-        earlier[-1][offsets[:-1]] = END_SLOT
-    hashes = np.zeros((len(FEATURES), len(slots)), np.uint32)
-    for feature, distances in enumerate(FEATURES):
-        for distance in distances:
-            keys = np.arange(N_SLOTS, dtype=np.uint64) + (feature * len(earlier) + distance) * N_SLOTS
-            hashes[feature] ^= scramble(keys).astype(np.uint32).take(earlier[distance])
-    return hashes
+    slots = slots.astype(np.int64, copy=False)
+    features = [*((hashes, distances) for distances in FEATURES), *((slots, distances) for distances in SLOT_FEATURES)]
+    contexts = np.empty((len(features), len(hashes)), np.uint32)
+    mixed, term = np.empty((2, len(hashes)), np.uint64)
+    for feature, (values, distances) in enumerate(features):
+        key, *factors = scramble(np.arange(1, len(distances) + 2, dtype=np.uint64) + (feature << 32)) | 1
+        mixed.fill(key)
+        for distance, factor in zip(distances, factors):
+            np.multiply(values[:-distance].view(np.uint64), factor, out=term[distance:])
+            term.put(offsets[:-1, None] + np.arange(distance), END_TOKEN, mode="clip")
+            mixed += term
+        contexts[feature] = np.right_shift(mixed, 32, out=mixed)
+    return contexts

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from hazecast.llm import language_model
 from hazecast.llm.language_model import ModelTraining, fit_language_model, score_texts
-from hazecast.llm.maxent import BRANCHES, N_SLOTS, MaxEnt, tokenize
+from hazecast.llm.maxent import BRANCHES, N_SLOTS, MaxEnt, hash_contexts, plant, plant_buckets, slots_of, tokenize
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, numbered, with_clashing_columns
 
@@ -23,16 +24,32 @@ def bracketed(seed: int, matching: bool = True) -> str:
 
 def random_model() -> MaxEnt:
     rng = np.random.default_rng(0)
-    words = tokenize(pa.array(["a b"])).hashes[:2]
-    return MaxEnt(words, rng.uniform(1, 9, N_SLOTS), rng.normal(0, 0.3, (256, BRANCHES)).astype(np.float32))
+    listed, slots = tokenize(pa.array(["a b rare share"])), np.arange(N_SLOTS)
+    words = listed.hashes[:2]
+    groups = np.append(slots_of(listed.hashes, listed.endings, words), slots)
+    class_trees = plant(groups, np.append(listed.hashes, N_SLOTS + slots), rng.uniform(1, 9, len(groups)))
+    slot_tree = plant(0 * slots, slots, rng.uniform(1, 9, N_SLOTS))
+    weights = rng.normal(0, 0.3, (256, BRANCHES)).astype(np.float32)
+    return MaxEnt(words, N_SLOTS + np.arange(N_SLOTS + 1), slot_tree, class_trees, weights)
 
 
 def test_the_chances_of_all_slots_add_up_to_one():
-    slots = np.column_stack([np.full((N_SLOTS, 3), [7, 3000, 12]), np.arange(N_SLOTS)]).astype(np.uint32)
-    chances = 10 ** random_model().log10_chances(slots.ravel(), np.arange(N_SLOTS + 1) * 4)
+    slots = np.column_stack([np.full((N_SLOTS, 3), [7, 3000, 12]), np.arange(N_SLOTS)]).ravel()
+    model, contexts = random_model(), hash_contexts(slots, slots, np.arange(N_SLOTS + 1) * 4)
+    chances = 10 ** model.slot_tree.log10_chances(model.weights, slots, contexts)
     assert chances[3::4].sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_chances_in_each_bucket_add_up_to_one_and_start_from_the_counts():
+    buckets = np.repeat(np.arange(6), [1, 15, 16, 255, 256, 5_000])
+    trees = plant_buckets(buckets, 100 + np.arange(len(buckets)), 1 + np.arange(len(buckets)) % 7)
+    groups, weights = np.append(np.arange(6), buckets), random_model().weights
+    leaves, contexts = np.arange(len(groups)), np.full((4, len(groups)), 77, np.uint32)
+    assert np.bincount(groups, 10 ** trees.log10_chances(weights, leaves, contexts)) == pytest.approx(1, abs=1e-5)
+    shares = trees.counts / np.bincount(groups, trees.counts)[groups]
+    assert 10 ** trees.log10_chances(0 * weights, leaves, contexts) == pytest.approx(shares, rel=1e-4)
+
+
 def test_observed_less_expected_counts_are_the_gradient():
     model, tokens = random_model(), tokenize(pa.array(["a b c a b", "", "b b rare"]))
     observed, expected = np.zeros((2, *model.weights.shape), np.float32)
@@ -40,8 +57,8 @@ def test_observed_less_expected_counts_are_the_gradient():
     direction = np.random.default_rng(1).normal(size=model.weights.shape).astype(np.float32)
 
     def log_likelihood(step: float) -> float:
-        moved = MaxEnt(model.words, model.slot_counts, model.weights + step * direction)
-        return np.log(10) * moved.log10_chances(model.slots(tokens), tokens.offsets).sum()
+        moved = replace(model, weights=model.weights + step * direction)
+        return np.log(10) * moved.log10_chances(model.paths(tokens)).sum()
 
     slope = (log_likelihood(0.002) - log_likelihood(-0.002)) / 0.004
     assert slope == pytest.approx(((observed - expected) * direction).sum(), rel=0.01)
@@ -55,6 +72,21 @@ def test_skip_features_learn_a_distant_dependency_on_unseen_texts(spark):
     assert all(row.score - row.unigram_score > 0.3 * row.n_tokens for row in scored[:10])
 
 
+@pytest.mark.parametrize("max_listed_words", [500_000, 2_100, 0])
+def test_pairs_of_infrequent_words_with_one_ending_are_learned(spark, max_listed_words):
+    # The 2,100 fillers take all slots for words, and nothing but the whole word tells the others apart.
+    fillers = [" ".join(f"filler{i}" for i in range(2_100))] * 80
+    right, wrong = ([f"ask{k}ing tell{(k + shift) % 8}ing" for k in range(8)] for shift in (0, 1))
+    seen, asked = fillers + right * 60, [*right, *wrong, "ask0ing unknowing"]
+    with mock.patch.multiple(language_model, _WORDS_PER_SECTION=500):
+        model = fit_language_model(documents(spark, numbered(seen)), ModelTraining(max_listed_words=max_listed_words))
+        docs = documents(spark, numbered(asked))
+        shuffled, sent = (np.array(sorted(score_texts(docs, model, limit).collect())) for limit in (0, 10**6))
+    assert shuffled[:8, 4].min() > shuffled[8:16, 4].max() + 0.5
+    assert shuffled[:, 1:4] == pytest.approx(np.array(plain.unigram_scores(seen, asked)))
+    assert shuffled == pytest.approx(sent)
+
+
 def test_many_tasks_and_a_tree_of_sums_give_the_model_of_one_task(spark):
     docs, training = documents(spark, numbered(map(bracketed, range(50)))), ModelTraining(hash_bits=10, steps=1)
     alone = fit_language_model(docs, training).maxent.weights
