@@ -48,6 +48,7 @@ _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 @dataclass(frozen=True)
 class ToxicityTraining:
     """The fit sees at most ``max_rows`` distinct labelled texts of ``max_bytes`` in all, and ``max_terms`` terms.
+    Each sampled text counts for as many of its label as it stands for, so the bounds keep the share of toxic texts.
 
     ``pairing`` weighs the counterfactual penalty and ``sparsity`` the sum of the weights, both against the log
     loss of one text. Among many terms some look toxic by chance, and a long text has many of those. So a weight is
@@ -146,19 +147,27 @@ def _examples(sample: DataFrame, lexicon: pa.Array, identity_terms: Sequence[Seq
     return examples.toArrow().sort_by([("fingerprint", "ascending"), ("label", "ascending")])
 
 
-def _fit(examples: pa.Table, lexicon: pa.Array, limits: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    """Minimize log loss, pairing penalty and weight sum by projected Adam steps."""
+def _fit(
+    examples: pa.Table, n_labelled: np.ndarray, lexicon: pa.Array, limits: np.ndarray, training: ToxicityTraining
+) -> ToxicityModel:
+    """Minimize log loss, pairing penalty and weight sum by projected Adam steps.
+
+    The ``examples`` were drawn from ``n_labelled`` clean and toxic texts, and weigh the inverse of their label's rate.
+    """
     labels, log_length = examples["label"].to_numpy(), examples["log_length"].to_numpy()
     terms, pairs = examples["terms"].combine_chunks(), examples["changes"].combine_chunks().flatten()
     term, text = terms.flatten().to_numpy(), terms.value_parent_indices().to_numpy()
     change, pair = pairs.flatten().to_numpy(), pairs.value_parent_indices().to_numpy()
     changed, sign = np.abs(change) - 1, np.sign(change)
-    usual_length = log_length.mean() if len(labels) else 0.0
+    stands_for = n_labelled[labels] / np.bincount(labels)[labels]
+    pair_stands_for = stands_for[examples["changes"].combine_chunks().value_parent_indices().to_numpy()]
+    usual_length = np.average(log_length, weights=stands_for) if len(labels) else 0.0
     length = log_length - usual_length
 
     def gradient(bias: float, per_length: float, weights: np.ndarray) -> np.ndarray:
         error = _sigmoid(bias + per_length * length + np.bincount(text, weights[term], len(labels))) - labels
-        logit_gaps = np.bincount(pair, sign * weights[changed], len(pairs))
+        error *= stands_for
+        logit_gaps = pair_stands_for * np.bincount(pair, sign * weights[changed], len(pairs))
         pairing = training.pairing * np.bincount(changed, sign * logit_gaps[pair], len(lexicon))
         for_terms = np.bincount(term, error[text], len(lexicon)) + pairing + training.sparsity * (1 + weights / 4)
         # One imagined clean text keeps the bias finite, and below 0 if there are no labels.
@@ -180,12 +189,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     Null labels are ignored, and copies of a text count once per label. Without toxic examples, every score is low.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).distinct()
-    listed = list_texts(docs, "doc_id").join(marks, "doc_id")
+    listed = materialize(list_texts(docs, "doc_id").join(marks, "doc_id").drop("doc_id").distinct())
+    n_labelled = np.array(listed.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
     sample = materialize(sample_labelled(docs, listed, training.max_rows, training.max_bytes))
     candidates = _candidate_terms(sample, training.max_terms)
     lexicon = candidates["term"].combine_chunks()
     limits = np.logaddexp(0, candidates["evidence"].to_numpy() - training.doubt)
-    return _fit(_examples(sample, lexicon, training.identity_terms), lexicon, limits, training)
+    return _fit(_examples(sample, lexicon, training.identity_terms), n_labelled, lexicon, limits, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -48,6 +48,15 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     assert attack > 0.5 > long
 
 
+@pytest.mark.parametrize("bound", [{"max_rows": 200}, {"max_bytes": 2_000}])
+def test_a_bounded_sample_keeps_the_share_of_toxic_texts(spark, bound):
+    # No word tells the labels apart, so the right score is the toxic share of all labelled texts.
+    docs = documents(spark, numbered(f"text {i:05}" for i in range(1_000)))
+    labels = frame(spark, LABELS, [(i, 1, int(i % 10 == 0)) for i in range(1_000)])
+    model = fit_toxicity(docs, labels, ToxicityTraining(**bound))
+    assert scores(spark, model, ["text unseen"]) == pytest.approx([0.1], abs=0.01)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs, labels = labelled(spark, INSULTING)
     assert max(scores(spark, fit_toxicity(docs, labels.limit(0)), ["blorg", None])) < 0.1
