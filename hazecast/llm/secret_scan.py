@@ -3,7 +3,7 @@
 A working credential has up to three parts: who (an identifier), the proof (a secret) and where (an endpoint).
 Some parts give themselves away and are always reported. Weak ones, such as a user name, a host or a random-looking
 string, are everyday text on their own. They are reported only where an interval join finds a complementary part
-close by and in the same scope, which is a paragraph or a section of a configuration file.
+anywhere in the same scope, which is a paragraph or a section of a configuration file.
 
 Everything here is built from SQL functions, and only the candidates are shuffled, never the texts.
 """
@@ -136,29 +136,24 @@ def _candidates(scanned: DataFrame) -> DataFrame:
     return placed.where(~is_border & ~(F.col("weak") & F.col("covered")))
 
 
-def _link(candidates: DataFrame, reach: int) -> DataFrame:
-    """Add ``linked_to``, the complementary roles within ``reach`` characters in the same scope.
+def _link(candidates: DataFrame) -> DataFrame:
+    """Add ``linked_to``, the complementary roles that lie wholly before or after a candidate in its scope.
 
-    Spans are cut into stretches of ``reach`` characters, so each meets only the few candidates around it.
+    A scope is first reduced to each role's earliest end and latest start, so every candidate meets one row.
     """
+    role, start, end = F.col("role"), F.col("start"), F.col("end")
+    extents = candidates.groupBy("row", "scope", "role").agg(F.min(end).alias("first"), F.max(start).alias("last"))
+    scopes = extents.groupBy("row", "scope").agg(F.collect_list(F.struct("role", "first", "last")).alias("roles"))
 
-    def stretches(margin: int) -> Column:
-        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
-        return F.explode(F.sequence(first, last)).alias("stretch")
-
-    own = candidates.select("*", stretches(reach))
-    others = candidates.select("row", "scope", stretches(0), F.struct("role", "start", "end").alias("other"))
-    role, other_role = F.col("role"), F.col("other.role")
-    gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    completes = (role != other_role) & ((role == SECRET) | (other_role == SECRET)) & gap.between(0, reach)
-    return (
-        own.join(others, ["row", "scope", "stretch"])
-        .groupBy("row", "start", "part", "end", "kind", "role", "weak", "scope")
-        .agg(F.sort_array(F.collect_set(F.when(completes, other_role))).alias("linked_to"))
-    )
+    def completes(other: Column) -> Column:
+        is_beside = (other["first"] <= start) | (other["last"] >= end)
+        return (role != other.role) & ((role == SECRET) | (other.role == SECRET)) & is_beside
+
+    linked_to = F.sort_array(F.filter("roles", completes)["role"])
+    return candidates.join(scopes, ["row", "scope"]).withColumn("linked_to", linked_to).drop("roles")
 
 
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Per row, ``doc_id`` and its ``secrets``: structs of ``kind, start, end, role, weak, scope, linked_to``.
 
     Spans count code points from 0 and exclude their end. They are ordered by start, and then as in ``PARTS``.
@@ -167,7 +162,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """
     matches = F.array_compact(F.array(*map(_matches, PARTS)))
     scanned = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), matches.alias("matches")))
-    reported = _link(_candidates(scanned), reach).where(~F.col("weak") | (F.size("linked_to") > 0))
+    reported = _link(_candidates(scanned)).where(~F.col("weak") | (F.size("linked_to") > 0))
 
     finding = F.struct("kind", "start", "end", "role", "weak", "scope", "linked_to").alias("finding")
     in_order = F.sort_array(F.collect_list(F.struct("start", "part", finding)))["finding"]
