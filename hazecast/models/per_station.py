@@ -28,10 +28,6 @@ cloudpickle.register_pickle_by_value(small_trees)
 
 MAX_ROWS_PER_TASK = 100_000
 
-# The bins are quantiles of at most so many rows of a station, chosen by a hash of their time. All rows train.
-# Up to this number, Spark makes that choice before the shuffle.
-_ROWS_FOR_BINS = 1_000
-
 _BLOCK = (STATION, "_block")
 _MODEL_SCHEMA = (
     "station_id BIGINT, depth INT, base DOUBLE, edges ARRAY<DOUBLE>, splits ARRAY<INT>, leaves ARRAY<DOUBLE>"
@@ -47,17 +43,45 @@ class StationBoosting:
     max_depth: int = 3
 
 
-def _treeless_models(rows: DataFrame, depth: int) -> DataFrame:
-    """Each station's mean label and bin edges. The last edge sends every row left, so a node can decline to split."""
+def _edge_ranks(n_rows: Column) -> Column:
+    """The places of the bin edges, from 0, among so many ordered values."""
+    return F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: F.floor(k * (n_rows.cast("long") - 1) / BINS))
+
 
-    def edges(ordered: Column) -> Column:
-        ranks = F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: k * (F.size(ordered) - 1) / BINS)
-        return F.array_append(F.transform(ranks, lambda rank: ordered[rank.cast("int")]), float("inf"))
+def _quantiles_in_one_task(rows: DataFrame) -> DataFrame:
+    """Per station, the exact ``quantiles`` of each input."""
+
+    def pick(ordered: Column) -> Column:
+        return F.transform(_edge_ranks(F.size(ordered)), lambda rank: ordered[rank.cast("int")])
 
-    drawn = F.row_number().over(Window.partitionBy(STATION).orderBy(F.xxhash64(TIMESTAMP))) <= _ROWS_FOR_BINS
     ordered = F.array(*(F.sort_array(F.collect_list(F.col(name).cast("double"))) for name in MODEL_INPUTS))
-    sample = rows.withColumn("_drawn", drawn).where("_drawn").groupBy(STATION)
-    bins = sample.agg(F.flatten(F.transform(ordered, edges)).alias("edges"))
+    return rows.groupBy(STATION).agg(F.transform(ordered, pick).alias("quantiles"))
+
+
+def _quantiles_in_many_tasks(rows: DataFrame) -> DataFrame:
+    """The same for stations of any size: the values are sorted into ranges, whose sizes tell where each rank lies."""
+    inputs = F.array(*(F.col(name).cast("double") for name in MODEL_INPUTS))
+    values = rows.select(STATION, TIMESTAMP, F.posexplode(inputs).alias("input", "value"))
+    # The time spreads equal values over the ranges.
+    ordered = values.orderBy(STATION, "input", "value", TIMESTAMP).drop(TIMESTAMP)
+    stored = materialize(ordered.withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+
+    of_input, size = Window.partitionBy(STATION, "input"), F.col("size")
+    runs = stored.groupBy(STATION, "input", "range").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    placed = runs.withColumns(
+        {"before": F.sum(size).over(of_input.orderBy("range")) - size, "total": F.sum(size).over(of_input)}
+    )
+    ranked, within = placed.withColumn("rank", F.explode(_edge_ranks(F.col("total")))), F.col("rank") - F.col("before")
+    wanted = ranked.where(within.between(0, size - 1)).select((F.col("first") + within).alias("id"))
+
+    picked = stored.join(wanted, "id").groupBy(STATION, "input").agg(F.sort_array(F.collect_list("value")).alias("own"))
+    return picked.groupBy(STATION).agg(F.sort_array(F.collect_list(F.struct("input", "own")))["own"].alias("quantiles"))
+
+
+def _treeless_models(rows: DataFrame, quantiles: DataFrame, depth: int) -> DataFrame:
+    """Each station's mean label and bin edges. The last edge sends every row left, so a node can decline to split."""
+    edges = F.flatten(F.transform("quantiles", lambda own: F.array_append(own, float("inf"))))
+    bins = quantiles.select(STATION, edges.alias("edges"))
     bases = rows.groupBy(STATION).agg(F.lit(depth).alias("depth"), F.round(F.avg(TARGET), 9).alias("base"))
     no_trees = {"splits": F.array().cast("array<int>"), "leaves": F.array().cast("array<double>")}
     return bases.join(bins, STATION).withColumns(no_trees)
@@ -108,7 +132,8 @@ def fit_station_models(
     blocked, blocks = _in_blocks(rows.select(STATION, TIMESTAMP, *inputs, TARGET), max_rows_per_task)
     large = blocks.where(F.col("_block") == 1)
     large_rows, small_rows = divide_by_station(blocked, large)
-    treeless = materialize(_treeless_models(rows, depth))
+    quantiles = _quantiles_in_one_task(small_rows).unionByName(_quantiles_in_many_tasks(large_rows))
+    treeless = materialize(_treeless_models(rows, quantiles, depth))
 
     def with_models(some_rows: DataFrame, models: DataFrame):
         # Both sides descend from the same rows; naming their columns anew tells them apart.

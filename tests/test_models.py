@@ -22,7 +22,7 @@ from hazecast.operators.folds import approx_fold_bounds, find_folds, time_series
 from hazecast.plans import training
 from hazecast.storage.registry import ModelRegistry
 from tests.support.failures import Stopped, stop_at
-from tests.support.frames import assert_same_rows, column, frame, hour, records, series_frame
+from tests.support.frames import assert_same_rows, column, frame, hour, records, series_frame, settings
 
 SMALL = Boosting(n_estimators=3, learning_rate=0.2, max_depth=3)
 
@@ -233,6 +233,19 @@ def test_a_station_has_the_same_model_in_one_task_or_in_many(spark, tmp_path):
     assert n_levels == [0, 4, 4]
 
 
+def test_bin_edges_are_the_quantiles_of_all_rows_of_a_station(spark, tmp_path):
+    rows, path = learnable(spark, {1: 1, 2: 1_200, 3: 1_700}), str(tmp_path / "models")
+    rows = rows.withColumn(MODEL_INPUTS[1], F.round(MODEL_INPUTS[1], -1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_station.fit_station_models(rows, path, per_station.StationBoosting(1, 0.3, 1), 1_500)
+    given, bins, expected = rows.collect(), small_trees.BINS, {1: [], 2: [], 3: []}
+    for station, edges in expected.items():
+        for name in MODEL_INPUTS:
+            values = sorted(row[name] for row in given if row.station_id == station)
+            edges += [*(values[k * (len(values) - 1) // bins] for k in range(1, bins)), math.inf]
+    assert dict(spark.read.parquet(path).select("station_id", "edges").collect()) == expected
+
+
 def test_every_station_gets_its_own_model(spark, tmp_path, either_layout):
     rows = learnable(spark, {1: 5, 2: 6, 3: 200, 4: 300})
     boosting = per_station.StationBoosting(n_estimators=6, learning_rate=0.3, max_depth=2)
