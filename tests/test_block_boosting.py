@@ -10,8 +10,9 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hazecast.columns import MODEL_INPUTS, TARGET
-from hazecast.models import block_boosting, row_blocks
+from hazecast.models import block_boosting, row_blocks, validation
 from hazecast.models.forecaster import Boosting, StockBoosting, fit_forecaster, stage_for_fitting
+from hazecast.operators.folds import find_folds
 from tests.support.frames import assert_same_rows, column
 from tests.support.jobs import stages_run
 
@@ -65,3 +66,15 @@ def test_tallies_count_every_drawn_row_of_every_block():
         (tallies,) = row_blocks.tally(blocks, [level])
         for values, counted in zip(inputs[:, reached], tallies[0][0]):
             assert np.array_equal(counted, np.bincount(values, labels[reached] - 1, bins) + 1j * np.bincount(values))
+
+
+def levels_grown():
+    return mock.patch.object(block_boosting, "_grow_level", wraps=block_boosting._grow_level)
+
+
+def test_folds_share_their_passes_and_keep_their_own_models(rows):
+    boosting, folds = Boosting(n_estimators=3, learning_rate=0.2, max_depth=2), find_folds(rows)
+    with levels_grown() as levels:
+        together = validation.out_of_fold_forecasts(rows, folds, boosting)
+    assert levels.call_count == 3 * 2
+    assert_same_rows(together.where("fold = 4"), validation.fold_forecasts(rows, folds[3], boosting))
