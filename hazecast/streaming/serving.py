@@ -35,10 +35,12 @@ def maintain_conditions(readings: DataFrame, workspace: Workspace, every: str |
     table = workspace.get_or_create_station_table(CONDITIONS, conditions().schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        n_rows = batch.count()
+
         def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return last_rows(add_totals(stored, incoming, batch_id), 2, values_of=SENSOR_MEASURES)
+            return last_rows(add_totals(stored, incoming, batch_id, n_rows), 2, values_of=SENSOR_MEASURES)
 
-        state.merge(batch_totals(batch, batch_id, max_delay_hours=None), keep_newest)
+        state.merge(batch_totals(batch, batch_id, max_delay_hours=None, n_rows=n_rows), keep_newest)
         table.upsert(conditions())
 
     return start_stream(readings, apply_batch, workspace.stream_checkpoint(CONDITIONS), every)

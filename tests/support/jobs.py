@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 def stages_run(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the number of tasks of each stage that ran inside it."""
     context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    outer = context.getLocalProperty("spark.jobGroup.id")
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         yield sizes
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.jobGroup.id", outer)
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     sizes += [info.numTasks for info in map(tracker.getStageInfo, sorted(stages)) if info and info.numCompletedTasks]
