@@ -6,7 +6,7 @@ import pytest
 
 from hazecast.queries import streams
 from hazecast.storage.keyed_table import KeyedTable
-from tests.support.frames import frame, reading_rows
+from tests.support.frames import column, frame, reading_rows
 from tests.support.jobs import stages_run
 
 
@@ -34,3 +34,8 @@ def writing_stages(spark):
 def test_the_conditions_of_a_backlog_are_found_in_bounded_tasks(spark, backlog, writing_stages):
     assert streams.stream_current_conditions(spark, backlog).select("pm25", "pm25_change").collect() == [(47, 1)]
     assert 48 + 1 in writing_stages
+
+
+def test_a_backlog_is_pivoted_in_bounded_tasks(spark, backlog, writing_stages):
+    assert column(streams.stream_pivot(spark, backlog), "pm25") == list(range(48))
+    assert 48 + 1 in writing_stages
