@@ -6,7 +6,7 @@ import pytest
 
 from hazecast.queries import streams
 from hazecast.storage.keyed_table import KeyedTable
-from tests.support.frames import column, frame, reading_rows
+from tests.support.frames import column, frame, hour, reading_rows
 from tests.support.jobs import stages_run
 
 
@@ -39,3 +39,14 @@ def test_the_conditions_of_a_backlog_are_found_in_bounded_tasks(spark, backlog,
 def test_a_backlog_is_pivoted_in_bounded_tasks(spark, backlog, writing_stages):
     assert column(streams.stream_pivot(spark, backlog), "pm25") == list(range(48))
     assert 48 + 1 in writing_stages
+
+
+def test_batches_meet_the_stored_rows_in_bounded_tasks(spark, tmp_path, writing_stages):
+    tables = {
+        "station_history": [(1, hour(i / 2), *[1.0] * 7) for i in range(47)],
+        "history_batches": [(7, 0, 1, hour(0), *[2.0] * 7)],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert column(streams.stream_upsert(spark, str(tmp_path)), "pm25") == [2] + [1] * 46
+    assert 48 + 1 in writing_stages
