@@ -3,7 +3,9 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from hazecast.models.forecaster import stage_for_fitting
 from hazecast.queries import streams
 from hazecast.storage.keyed_table import KeyedTable
 from tests.support.frames import column, frame, hour, reading_rows
@@ -50,3 +52,12 @@ def test_batches_meet_the_stored_rows_in_bounded_tasks(spark, tmp_path, writing_
         frame(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert column(streams.stream_upsert(spark, str(tmp_path)), "pm25") == [2] + [1] * 46
     assert 48 + 1 in writing_stages
+
+
+@pytest.mark.parametrize("rows_per_core", [400, 2_400])
+def test_a_fitting_task_gets_a_bounded_number_of_rows(spark, rows_per_core):
+    ids = spark.range(rows_per_core * spark.sparkContext.defaultParallelism)
+    with mock.patch("hazecast.models.forecaster._MAX_ROWS_PER_TASK", 400):
+        staged = stage_for_fitting(ids.selectExpr("1 AS station_id", "timestamp_seconds(id) AS timestamp"))
+    sizes = [n_rows for _, n_rows in staged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ids.count() and max(sizes) < 1.25 * 400
