@@ -13,6 +13,7 @@ from hazecast.columns import MODEL_INPUTS, TARGET
 from hazecast.models import block_boosting, row_blocks, validation
 from hazecast.models.forecaster import Boosting, StockBoosting, fit_forecaster, stage_for_fitting
 from hazecast.operators.folds import find_folds
+from hazecast.queries import training
 from tests.support.frames import assert_same_rows, column
 from tests.support.jobs import stages_run
 
@@ -78,3 +79,9 @@ def test_folds_share_their_passes_and_keep_their_own_models(rows):
         together = validation.out_of_fold_forecasts(rows, folds, boosting)
     assert levels.call_count == 3 * 2
     assert_same_rows(together.where("fold = 4"), validation.fold_forecasts(rows, folds[3], boosting))
+
+
+def test_validation_with_a_gap_grows_all_its_trees_in_forty_passes(spark, rows):
+    with mock.patch.object(training, "prepare_training_set", return_value=rows), levels_grown() as levels:
+        forecasts = training.cross_validate_with_gap(spark, "unread")
+    assert levels.call_count == 10 * 4 and forecasts.dropna().count() == 2_500
