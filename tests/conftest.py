@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
+from hazecast.models import block_boosting
 from hazecast.operators.series import MAX_SERIES_ROWS
 from hazecast.operators.stations import MAX_BROADCAST_STATIONS
 from hazecast.session import configure
@@ -60,3 +62,10 @@ def large_data_plans(spark):
 def either_layout(request):
     if request.param == "split":
         request.getfixturevalue("large_data_plans")
+
+
+@pytest.fixture
+def fits_per_pass():
+    """Tells how many fits have shared each pass over packed rows so far."""
+    with mock.patch.object(block_boosting, "_grow_level", wraps=block_boosting._grow_level) as passes:
+        yield lambda: [len(call.args[1]) for call in passes.call_args_list]

@@ -77,8 +77,9 @@ def test_approximate_fold_bounds_count_their_training_rows_exactly(spark, odd_da
         assert bound["n_train"] == sum(time < bound["test_start"] for time in labelled["timestamp"].to_pylist())
 
 
-def test_fitted_values(spark, small_data):
+def test_fitted_values(spark, small_data, fits_per_pass):
     fitted = training.fit_forecaster(spark, small_data, FEW_TREES)
+    assert fits_per_pass() == [1] * 15
     labels = run_sql(small_data, f"SELECT station_id, timestamp, {TARGET} FROM ({PREPARE_TRAINING_SET})")
     assert_same_rows(fitted.drop("prediction"), labels)
     assert relative_error(records(fitted)) < 0.8
