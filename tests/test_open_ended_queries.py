@@ -111,13 +111,14 @@ def test_cross_validation_with_a_gap(spark, odd_data):
     assert all((row["prediction"] is None) == (row["n_train"] == 0) for row in records(forecasts))
 
 
-def test_forecast_skill_per_risk_band(spark, small_data):
+def test_forecast_skill_per_risk_band(spark, small_data, fits_per_pass):
     expected = f"""
     SELECT {band(TARGET)} AS actual_band, count(*) AS n_rows,
            sqrt(avg(({TARGET} - pm25_rolling_24h_mean) ^ 2)) AS baseline_rmse,
            avg(({band("pm25_rolling_24h_mean")} = {band(TARGET)})::INT) AS baseline_hit_rate
     FROM ({in_folds(PREPARE_TRAINING_SET)}) WHERE role = 'test' GROUP BY ALL"""
     skill = training.forecast_skill(spark, small_data, FEW_TREES)
+    assert fits_per_pass() == [5] * 15
     assert_same_rows(skill.drop("model_rmse", "model_hit_rate", "skill"), run_sql(small_data, expected))
     for row in records(skill):
         assert row["skill"] == pytest.approx(1 - (row["model_rmse"] / row["baseline_rmse"]) ** 2)
