@@ -131,6 +131,11 @@ def test_recent_pollution_is_the_most_important_input(spark, small_data):
     assert ranking[-1]["input"].startswith("pm25")
 
 
+def test_importances_take_one_pass_per_tree_level(spark, odd_data, fits_per_pass):
+    importances = dict(training.input_importance(spark, odd_data, Boosting(n_estimators=2, max_depth=1)).collect())
+    assert fits_per_pass() == [1, 1] and sum(importances.values()) == pytest.approx(1)
+
+
 def test_importances_can_be_those_of_the_published_model(spark, odd_data, workspace):
     published = publish_history_model(workspace, odd_data, FEW_TREES)
     importances = training.input_importance(spark, odd_data, workspace=workspace)
