@@ -215,8 +215,9 @@ def test_forecasts_for_bare_series(spark, odd_data):
     assert_sound_forecasts(serving.forecast_bare_series(spark, odd_data), odd_data, REPAIR_BARE_SERIES)
 
 
-def test_the_whole_system_from_empty_storage(spark, odd_data):
+def test_the_whole_system_from_empty_storage(spark, odd_data, fits_per_pass):
     report = training.setup_to_forecast(spark, odd_data, boosting=FEW_TREES)
+    assert fits_per_pass() == [6] * 15
     live = f"""SELECT * REPLACE (pm25_lag_1h / nullif(wind_speed + 1, 0) AS pm25_wind_interaction)
                FROM (SELECT * REPLACE ({imputed(MEASURES)}) FROM ({REFRESH}))"""
     assert_sound_forecasts(report, odd_data, live)
