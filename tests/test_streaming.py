@@ -300,8 +300,9 @@ def test_the_stream_from_responses_to_forecasts(spark, small_data):
     assert any(column(forecasts, "prediction"))
 
 
-def test_the_forecasting_stream_queries(spark, small_data):
+def test_the_forecasting_stream_queries(spark, small_data, fits_per_pass):
     stations = run_sql(small_data, "SELECT DISTINCT station_id FROM station_history")
     assert_same_rows(streams.stream_forecast(spark, small_data).select("station_id"), stations)
     unattended = streams.stream_retrain_and_forecast(spark, small_data, TINY)
+    assert fits_per_pass() == [6] * 4
     assert set(column(unattended, "model_version")) == {1} and any(column(unattended, "prediction"))
