@@ -155,8 +155,9 @@ def test_the_training_job_returns_its_record(spark, small_data):
     assert 0 <= record["cv_mae_mean"] <= record["cv_rmse_mean"] and record["cv_r2_mean"] <= 1
 
 
-def test_training_on_the_inputs_that_a_table_offers(spark, odd_data):
+def test_training_on_the_inputs_that_a_table_offers(spark, odd_data, fits_per_pass):
     (record,) = records(training.train_available_features(spark, odd_data, FEW_TREES))
+    assert fits_per_pass() == [1] * 15
     filled = f"SELECT {imputed(MEASURES[1:])}, {TARGET} FROM ({HISTORY})"
     labels = run_sql(odd_data, f"SELECT * FROM ({filled}) WHERE COLUMNS(*) IS NOT NULL")[TARGET].to_pylist()
     assert record["features"].split(",") == [*MODEL_INPUTS[7:12], "temp_humidity_interaction"]
