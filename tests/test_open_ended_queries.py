@@ -148,8 +148,9 @@ def test_boosting_curve(spark, small_data):
     assert len(errors) == 4 and errors == sorted(errors, reverse=True) and errors[-1] < 0.8 * errors[0]
 
 
-def test_the_training_job_returns_its_record(spark, small_data):
+def test_the_training_job_returns_its_record(spark, small_data, fits_per_pass):
     (record,) = records(training.train_model(spark, small_data, FEW_TREES))
+    assert fits_per_pass() == [6] * 15
     n_rows = run_sql(small_data, PREPARE_TRAINING_SET).num_rows
     assert list(record.values())[:8] == [3, 0.01, 5, 0.8, 0.8, 42, 14, n_rows]
     assert 0 <= record["cv_mae_mean"] <= record["cv_rmse_mean"] and record["cv_r2_mean"] <= 1
