@@ -289,13 +289,14 @@ def test_responses_revise_and_withdraw_rows_and_a_failed_training_keeps_the_mode
     assert [(row["timestamp"], row["model_version"]) for row in logged] == issued
 
 
-def test_the_stream_from_responses_to_forecasts(spark, small_data):
+def test_the_stream_from_responses_to_forecasts(spark, small_data, fits_per_pass):
     features = streams_sql.STREAM_FEATURES_FROM_RESPONSES
     expected = f"""
     SELECT station_id, max(timestamp) AS timestamp, (SELECT count(*) FROM ({training_set(features)})) AS n_train_rows,
            arg_max(pm25_rolling_24h_mean, timestamp) AS baseline
     FROM ({features}) GROUP BY station_id"""
     forecasts = streams.stream_responses_to_forecast(spark, small_data, TINY)
+    assert fits_per_pass() == [6] * 4
     assert_same_rows(forecasts.drop("prediction", "forecast_delta", "risk_band"), run_sql(small_data, expected))
     assert any(column(forecasts, "prediction"))
 
