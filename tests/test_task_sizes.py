@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.models.forecaster import stage_for_fitting
-from hazecast.queries import streams
+from hazecast.queries import common, streams
 from hazecast.storage.keyed_table import KeyedTable
+from tests.support.failures import Stopped
 from tests.support.frames import column, frame, hour, reading_rows
 from tests.support.jobs import stages_run
 
@@ -61,3 +62,21 @@ def test_a_fitting_task_gets_a_bounded_number_of_rows(spark, rows_per_core):
         staged = stage_for_fitting(ids.selectExpr("1 AS station_id", "timestamp_seconds(id) AS timestamp"))
     sizes = [n_rows for _, n_rows in staged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ids.count() and max(sizes) < 1.25 * 400
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_forecast,
+    ],
+)
+def test_a_serving_model_is_fitted_in_bounded_tasks(spark, odd_data, query):
+    rows = spark.range(120).selectExpr("1 AS station_id", "timestamp_seconds(id) AS timestamp")
+    with (
+        mock.patch("hazecast.models.forecaster._MAX_ROWS_PER_TASK", 10),
+        mock.patch.object(common, "training_set_from_history", return_value=rows),
+        mock.patch.object(common, "fit_forecaster", side_effect=Stopped) as fit,
+        pytest.raises(Stopped),
+    ):
+        query(spark, odd_data)
+    assert fit.call_args.args[0].rdd.getNumPartitions() == 13
