@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.models.forecaster import stage_for_fitting
-from hazecast.queries import common, streams
+from hazecast.queries import common, serving, streams
 from hazecast.storage.keyed_table import KeyedTable
 from tests.support.failures import Stopped
 from tests.support.frames import column, frame, hour, reading_rows
@@ -68,6 +68,7 @@ def test_a_fitting_task_gets_a_bounded_number_of_rows(spark, rows_per_core):
     "query",
     [
         streams.stream_forecast,
+        serving.model_roundtrip,
     ],
 )
 def test_a_serving_model_is_fitted_in_bounded_tasks(spark, odd_data, query):
