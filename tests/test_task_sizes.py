@@ -70,6 +70,7 @@ def test_a_fitting_task_gets_a_bounded_number_of_rows(spark, rows_per_core):
         streams.stream_forecast,
         serving.model_roundtrip,
         serving.predict,
+        serving.forecast_bare_series,
     ],
 )
 def test_a_serving_model_is_fitted_in_bounded_tasks(spark, odd_data, query):
