@@ -71,6 +71,7 @@ def test_a_fitting_task_gets_a_bounded_number_of_rows(spark, rows_per_core):
         serving.model_roundtrip,
         serving.predict,
         serving.forecast_bare_series,
+        serving.forecast_report,
     ],
 )
 def test_a_serving_model_is_fitted_in_bounded_tasks(spark, odd_data, query):
