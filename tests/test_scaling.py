@@ -102,7 +102,9 @@ def test_only_the_needed_columns_are_read(spark, small_data):
 
 def test_the_rows_for_a_station_models_bins_are_chosen_before_the_shuffle(spark):
     rows = spark.range(9_000).select(*(F.col("id").alias(name) for name in (*KEY, *MODEL_INPUTS, TARGET)))
-    assert "WindowGroupLimit" in operators(per_station._treeless_models(rows, depth=1))
+    models = per_station._treeless_models(rows, per_station._quantiles_in_one_task(rows), depth=1)
+    # Every row is chosen: their values are gathered before the shuffle, and no limit drops any.
+    assert "partial_collect_list" in plan(models) and "WindowGroupLimit" not in operators(models)
 
 
 def test_the_newest_rows_are_chosen_before_the_shuffle(spark, small_data):
