@@ -1,6 +1,6 @@
 """Boosting over blocks of rows, against MLlib's own trainer and against counting by hand."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from unittest import mock
 
 import numpy as np
@@ -85,3 +85,16 @@ def test_validation_with_a_gap_grows_all_its_trees_in_forty_passes(spark, rows):
     with mock.patch.object(training, "prepare_training_set", return_value=rows), levels_grown() as levels:
         forecasts = training.cross_validate_with_gap(spark, "unread")
     assert levels.call_count == 10 * 4 and forecasts.dropna().count() == 2_500
+
+
+def scoring_steps(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+
+
+def test_rows_are_scored_in_blocks_just_as_mllib_scores_them(spark, rows):
+    model = fit_forecaster(rows, Boosting(n_estimators=3, learning_rate=0.2, max_depth=4))
+    inputs = {name: F.floor(F.rand(seed) * 20) / 2 - 1 for seed, name in enumerate(model.inputs)}
+    unseen = spark.range(70_000, numPartitions=1).withColumns(inputs).replace(8.5, None, model.inputs[0])
+    assert scoring_steps(model.predict(unseen)) == 1
+    both = replace(model, binned=None).predict(model.predict(unseen), "expected")
+    assert both.where("abs(prediction - expected) > 1e-9 OR isnull(prediction) != isnull(expected)").isEmpty()
