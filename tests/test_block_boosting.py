@@ -98,3 +98,11 @@ def test_rows_are_scored_in_blocks_just_as_mllib_scores_them(spark, rows):
     assert scoring_steps(model.predict(unseen)) == 1
     both = replace(model, binned=None).predict(model.predict(unseen), "expected")
     assert both.where("abs(prediction - expected) > 1e-9 OR isnull(prediction) != isnull(expected)").isEmpty()
+
+
+def test_skill_scores_each_row_once_and_leaves_out_those_without_a_forecast(rows):
+    model, name = fit_forecaster(rows, Boosting(n_estimators=1, max_depth=2)), MODEL_INPUTS[1]
+    forecasts = model.predict(rows.withColumn(name, F.when(F.col(TARGET) > 15, F.col(name))))
+    skill = validation.skill_by_band(forecasts)
+    assert scoring_steps(skill) == 1
+    assert_same_rows(skill, validation.skill_by_band(model.predict(rows.where(F.col(TARGET) > 15))))
