@@ -1,5 +1,6 @@
 """Boosting over blocks of rows, against MLlib's own trainer and against counting by hand."""
 
+import pickle
 from dataclasses import asdict, replace
 from unittest import mock
 
@@ -106,3 +107,13 @@ def test_skill_scores_each_row_once_and_leaves_out_those_without_a_forecast(rows
     skill = validation.skill_by_band(forecasts)
     assert scoring_steps(skill) == 1
     assert_same_rows(skill, validation.skill_by_band(model.predict(rows.where(F.col(TARGET) > 15))))
+
+
+@pytest.mark.parametrize(("n_cells", "outlier", "row_bytes"), [(7, -2047, 14), (7, 2048, 18), (3, 0, 8), (1, -1e9, 10)])
+def test_blocks_are_cached_in_few_bytes_and_without_loss(n_cells, outlier, row_bytes):
+    random = np.random.default_rng(2)
+    cells = random.integers(row_blocks.BINS**2, size=(n_cells, 5_000), dtype=np.uint16)
+    residuals = np.append(random.integers(-(10**8), 10**8, 4_999) / 2**20, outlier)
+    cached = row_blocks.shrink(((0, 0, 0), cells, residuals, None))
+    assert len(pickle.dumps(cached)) // 5_000 == row_bytes
+    np.testing.assert_equal(row_blocks.expand(cached), ((0, 0, 0), cells, residuals, None))
