@@ -90,14 +90,17 @@ def expand(cached: tuple) -> Block:
 
 
 def _route(cells: np.ndarray, splits: Splits) -> np.ndarray:
-    """The node that each row reaches."""
-    nodes = np.zeros(cells.shape[1], np.min_scalar_type(2 * len(splits)))
-    for number, (node, column, last_left) in enumerate(splits):
-        pair = cells[column // 2]
+    """The node that each row reaches. From the last split up, each chooses between the results of its children."""
+    node_id, reached = np.min_scalar_type(2 * len(splits)).type, {}
+    for number, (node, column, last_left) in reversed(list(enumerate(splits))):
+        pair, children = cells[column // 2], (2 * number + 1, 2 * number + 2)
         goes_right = (pair & (BINS - 1)) > last_left if column % 2 else pair >= (last_left + 1) * BINS
-        to_child = goes_right.view(np.uint8) + nodes.dtype.type(2 * number + 1 - node)
-        nodes += (nodes == node).view(np.uint8) * to_child
-    return nodes
+        if children[0] in reached or children[1] in reached:
+            left, right = (reached.pop(child, node_id(child)) for child in children)
+            reached[node] = (left ^ right) * goes_right.view(np.uint8) ^ left
+        else:
+            reached[node] = goes_right.view(np.uint8) + node_id(children[0])
+    return reached[0] if splits else np.zeros(cells.shape[1], node_id)
 
 
 def score(

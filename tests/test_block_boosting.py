@@ -117,3 +117,16 @@ def test_blocks_are_cached_in_few_bytes_and_without_loss(n_cells, outlier, row_b
     cached = row_blocks.shrink(((0, 0, 0), cells, residuals, None))
     assert len(pickle.dumps(cached)) // 5_000 == row_bytes
     np.testing.assert_equal(row_blocks.expand(cached), ((0, 0, 0), cells, residuals, None))
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 31, 200])
+def test_rows_reach_the_leaves_of_a_walk_from_the_root(n_splits):
+    random = np.random.default_rng(n_splits)
+    bins = random.integers(row_blocks.BINS, size=(4, 2_000), dtype=np.uint16)
+    splits, leaves, expected = [], [0], np.zeros(2_000, int)
+    for number in range(n_splits):
+        node, split_input, last_left = leaves.pop(random.integers(len(leaves))), number % 4, int(random.integers(31))
+        splits.append((node, split_input, last_left))
+        leaves += [2 * number + 1, 2 * number + 2]
+        expected = np.where(expected == node, 2 * number + 1 + (bins[split_input] > last_left), expected)
+    assert np.array_equal(row_blocks._route(bins[::2] * row_blocks.BINS + bins[1::2], splits), expected)
