@@ -15,6 +15,7 @@ from hazecast.models import block_boosting, row_blocks, validation
 from hazecast.models.forecaster import Boosting, StockBoosting, fit_forecaster, stage_for_fitting
 from hazecast.operators.folds import find_folds
 from hazecast.queries import training
+from tests.support.failures import Stopped
 from tests.support.frames import assert_same_rows, column
 from tests.support.jobs import stages_run
 
@@ -130,3 +131,11 @@ def test_rows_reach_the_leaves_of_a_walk_from_the_root(n_splits):
         leaves += [2 * number + 1, 2 * number + 2]
         expected = np.where(expected == node, 2 * number + 1 + (bins[split_input] > last_left), expected)
     assert np.array_equal(row_blocks._route(bins[::2] * row_blocks.BINS + bins[1::2], splits), expected)
+
+
+def test_all_folds_are_described_in_one_pass(spark, rows):
+    folds = find_folds(rows)
+    with mock.patch.object(validation, "fit_forecasters", side_effect=Stopped), stages_run(spark) as stages:
+        with pytest.raises(Stopped):
+            validation.fit_folds(rows, folds)
+    assert len(stages) <= 2
