@@ -1,4 +1,4 @@
-"""A separate forecaster for every station. The models form one table, which is scored with a join.
+"""A separate forecaster for every station. The models form one table, which is scored block by block.
 
 All stations have the same learner. One whose rows fit a task is fitted there. The rows of the larger ones are cut
 into blocks, and all of their models grow together, a level per job, from the summed histograms of their blocks.
@@ -9,9 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazecast.columns import MODEL_INPUTS, PREDICTION, ROLLING_MEAN, STATION, TARGET, TIMESTAMP
 from hazecast.functions.metrics import rmse
@@ -32,6 +35,8 @@ _BLOCK = (STATION, "_block")
 _MODEL_SCHEMA = (
     "station_id BIGINT, depth INT, base DOUBLE, edges ARRAY<DOUBLE>, splits ARRAY<INT>, leaves ARRAY<DOUBLE>"
 )
+_PACKED_SCHEMA = "station_id BIGINT, _block BIGINT, cells BINARY, errors BINARY"
+_COUNTED_SCHEMA = "station_id BIGINT, counted ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,13 @@ def _in_blocks(rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
     return blocked.drop("_n_blocks"), blocks
 
 
+def _with_models(blocked: DataFrame, blocks: DataFrame, models: DataFrame):
+    """The rows of each block, grouped with their station's model."""
+    # Both sides descend from the same rows; naming their columns anew tells them apart.
+    left, right = (side.toDF(*side.columns) for side in (blocked, models.join(blocks, STATION)))
+    return left.groupBy(*_BLOCK).cogroup(right.groupBy(*_BLOCK))
+
+
 def fit_station_models(
     rows: DataFrame,
     path: str,
@@ -107,76 +119,75 @@ def fit_station_models(
     """
     inputs, label, station = list(MODEL_INPUTS), TARGET, STATION
     n_trees, learning_rate, depth = boosting.n_estimators, boosting.learning_rate, boosting.max_depth
+    stored = to_arrow_schema(StructType.fromDDL(_MODEL_SCHEMA))
 
-    def unpack(block: pd.DataFrame, models: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, dict]:
-        model = models.drop(columns="_block").iloc[0].to_dict()
-        cells = small_trees.to_cells(block[inputs].to_numpy(float), model["edges"])
-        return cells, small_trees.residuals(cells, block[label].to_numpy() - model["base"], model), model
+    def binned(block: pa.Table, model: dict) -> tuple[np.ndarray, np.ndarray]:
+        cells = small_trees.to_cells(small_trees.matrix(block.select(inputs)), model["edges"])
+        return cells, small_trees.residuals(cells, block[label].to_numpy().astype(float) - model["base"], model)
 
-    def fit_whole(block: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-        cells, errors, model = unpack(block, models)
+    def fit_whole(block: pa.Table, models: pa.Table) -> pa.Table:
+        model = small_trees.model_in(models)
+        cells, errors = binned(block, model)
         for tree in range(n_trees):
             for _ in range(depth):
                 model = small_trees.grow(model, small_trees.histogram(cells, errors, model), learning_rate)
             errors = small_trees.residuals(cells, errors, model, first_tree=tree)
-        return pd.DataFrame([model])
+        return pa.Table.from_pylist([model | {"splits": model["splits"].astype(np.int32)}], stored)
+
+    def pack_block(block: pa.Table, models: pa.Table) -> pa.Table:
+        cells, errors = binned(block, small_trees.model_in(models))
+        packed = {"cells": [cells.tobytes()], "errors": [errors.tobytes()]}
+        return pa.table({station: models[station], "_block": models["_block"], **packed})
 
-    def count_block(block: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({station: models[station], "counted": [small_trees.histogram(*unpack(block, models))]})
+    def count_block(packed: pa.Table, models: pa.Table) -> pa.Table:
+        model, errors = small_trees.model_in(models), np.frombuffer(packed["errors"][0].as_py())
+        cells = np.frombuffer(packed["cells"][0].as_py(), np.int16).reshape(len(inputs), len(errors))
+        counted = small_trees.histogram(cells, small_trees.residuals(cells, errors, model), model)
+        return pa.table({station: packed[station], "counted": [counted.astype(float)]})
 
     def grow_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             models = batch.to_dict("records")
             yield pd.DataFrame([small_trees.grow(model, model.pop("counted"), learning_rate) for model in models])
 
-    blocked, blocks = _in_blocks(rows.select(STATION, TIMESTAMP, *inputs, TARGET), max_rows_per_task)
+    rows = rows.select(F.col(STATION).cast("long"), TIMESTAMP, *inputs, TARGET)
+    blocked, blocks = _in_blocks(rows, max_rows_per_task)
     large = blocks.where(F.col("_block") == 1)
     large_rows, small_rows = divide_by_station(blocked, large)
     quantiles = _quantiles_in_one_task(small_rows).unionByName(_quantiles_in_many_tasks(large_rows))
     treeless = materialize(_treeless_models(rows, quantiles, depth))
 
-    def with_models(some_rows: DataFrame, models: DataFrame):
-        # Both sides descend from the same rows; naming their columns anew tells them apart.
-        left, right = (side.toDF(*side.columns) for side in (some_rows.drop(TIMESTAMP), models.join(blocks, STATION)))
-        return left.groupBy(*_BLOCK).cogroup(right.groupBy(*_BLOCK))
-
     grown = materialize(treeless.join(large, STATION, "left_semi"))
-    with cached(large_rows.repartition(*_BLOCK)) as resident:
+    packed = _with_models(large_rows.drop(TIMESTAMP), blocks, grown).applyInArrow(pack_block, _PACKED_SCHEMA)
+    with cached(packed.repartition(*_BLOCK)) as resident:
         for _ in range(0 if grown.isEmpty() else n_trees * depth):
-            parts = with_models(resident, grown).applyInPandas(count_block, "station_id BIGINT, counted ARRAY<DOUBLE>")
+            parts = _with_models(resident, blocks, grown).applyInArrow(count_block, _COUNTED_SCHEMA)
             sums = parts.select(STATION, F.posexplode("counted")).groupBy(STATION, "pos").agg(F.sum("col").alias("sum"))
             counted = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("counted")
             ready = grown.join(sums.groupBy(STATION).agg(counted), STATION)
             grown = write_and_reread(ready.mapInPandas(grow_all, _MODEL_SCHEMA))
 
-    fitted = with_models(small_rows, treeless.join(large, STATION, "left_anti")).applyInPandas(fit_whole, _MODEL_SCHEMA)
-    fitted.unionByName(grown).write.parquet(path)
-
-
-def _walk_trees(inputs: Column) -> Column:
-    """The value of a stored model for an array of inputs."""
-    n_leaves = F.pow(2, "depth").cast("int")
-
-    def add_leaf(total: Column, tree: Column) -> Column:
-        def descend(node: Column, _level: Column) -> Column:
-            cell = F.col("splits")[tree * (n_leaves - 1) + node]
-            return 2 * node + 1 + (inputs[(cell / BINS).cast("int")] > F.col("edges")[cell]).cast("int")
-
-        reached = F.aggregate(F.array_repeat(F.lit(0), "depth"), F.lit(0), descend)
-        return total + F.col("leaves")[tree * n_leaves + reached - (n_leaves - 1)]
-
-    return F.aggregate(F.sequence(F.lit(0), (F.array_size("leaves") / n_leaves - 1).cast("int")), "base", add_leaf)
+    whole = _with_models(small_rows.drop(TIMESTAMP), blocks, treeless.join(large, STATION, "left_anti"))
+    whole.applyInArrow(fit_whole, _MODEL_SCHEMA).unionByName(grown).write.parquet(path)
 
 
 def predict_per_station(rows: DataFrame, path: str, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Score each row with its station's saved model; null without a model or with a missing input."""
     blocked, blocks = _in_blocks(rows, max_rows_per_task)
-    models = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path).join(blocks, STATION)
-    return (
-        blocked.withColumn("_inputs", F.array(*MODEL_INPUTS))
-        .join(models, list(_BLOCK), "left")
-        .select(*rows.columns, F.when(all_finite(MODEL_INPUTS), _walk_trees(F.col("_inputs"))).alias(PREDICTION))
-    )
+    models = rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
+    models = models.withColumn(STATION, F.col(STATION).try_cast(rows.schema[STATION].dataType))
+    schema = blocked.withColumn("_forecast", F.lit(None).cast("double")).schema
+    # Timestamps reach a task in the session's zone, but must leave it in UTC.
+    inputs, returned = list(MODEL_INPUTS), to_arrow_schema(schema)
+
+    def score_block(block: pa.Table, own: pa.Table) -> pa.Table:
+        values = pa.nulls(len(block))
+        if len(own):
+            values = pa.array(small_trees.forecast(small_trees.matrix(block.select(inputs)), small_trees.model_in(own)))
+        return block.append_column("_forecast", values).cast(returned)
+
+    scored = _with_models(blocked, blocks, models).applyInArrow(score_block, schema)
+    return scored.select(*rows.columns, F.when(all_finite(MODEL_INPUTS), F.col("_forecast")).alias(PREDICTION))
 
 
 def hold_out_newest(rows: DataFrame, parts: int = N_FOLDS + 1) -> DataFrame:

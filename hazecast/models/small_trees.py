@@ -5,7 +5,11 @@ level by level; a row goes right if its cell of that input lies beyond the node'
 so their sums are exact, and the trees are the same however the rows are divided among histograms.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 
 BINS = 32
 _GRID = 2.0**-20
@@ -15,41 +19,65 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.round(values / _GRID) * _GRID
 
 
+def matrix(columns: pa.Table) -> np.ndarray:
+    return np.array([column.to_numpy() for column in columns.columns], float).T
+
+
+def model_in(models: pa.Table) -> dict:
+    """The first row of a table of models."""
+    values = {name: models[name][0] for name in models.column_names}
+    return {name: own.values.to_numpy() if pa.types.is_list(own.type) else own.as_py() for name, own in values.items()}
+
+
 def to_cells(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The cells of some rows, input by input."""
     per_input = edges.reshape(-1, BINS)
-    return np.column_stack([np.searchsorted(own, inputs[:, j]) + j * BINS for j, own in enumerate(per_input)])
+    return np.array([own.searchsorted(inputs[:, j]) + j * BINS for j, own in enumerate(per_input)], np.int16)
 
 
 def _route(cells: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Each row's node in the level below the given ``splits`` of one tree."""
-    node = np.zeros(len(cells), np.int64)
-    for _ in range(len(splits).bit_length()):
-        node = 2 * node + 1 + (cells[np.arange(len(cells)), splits[node] // BINS] > splits[node])
-    return node - len(splits)
+    if not len(splits):
+        return np.zeros(cells.shape[1], np.intp)
+    goes_right = (cells.take(splits // BINS, axis=0) > splits.astype(cells.dtype)[:, None]).view(np.uint8)
+    width = (len(splits) + 1) // 2
+    reached = np.arange(0, 2 * width, 2, dtype=np.min_scalar_type(len(splits)))[:, None] + goes_right[width - 1 :]
+    while width := width // 2:
+        reached = reached[::2] + goes_right[width - 1 : 2 * width - 1] * (reached[1::2] - reached[::2])
+    return reached[0].astype(np.intp)
+
+
+def _tree_values(cells: np.ndarray, model: dict, first_tree: int = 0) -> Iterator[np.ndarray]:
+    n_nodes = 2 ** model["depth"] - 1
+    for tree, leaves in enumerate(model["leaves"].reshape(-1, n_nodes + 1)[first_tree:], first_tree):
+        yield leaves.take(_route(cells, model["splits"][tree * n_nodes : (tree + 1) * n_nodes]))
+
+
+def forecast(inputs: np.ndarray, model: dict) -> np.ndarray:
+    """The model's value for each row of inputs."""
+    return sum(_tree_values(to_cells(inputs, model["edges"]), model), np.full(len(inputs), model["base"]))
 
 
 def residuals(cells: np.ndarray, errors: np.ndarray, model: dict, first_tree: int = 0) -> np.ndarray:
     """What the model's finished trees from ``first_tree`` on leave of ``errors``."""
-    n_nodes, left = 2 ** model["depth"] - 1, _on_grid(errors)
-    for tree, leaves in list(enumerate(model["leaves"].reshape(-1, n_nodes + 1)))[first_tree:]:
-        left = left - leaves[_route(cells, model["splits"][tree * n_nodes : (tree + 1) * n_nodes])]
-    return left
+    return reduce(np.subtract, _tree_values(cells, model, first_tree), _on_grid(errors))
 
 
 def histogram(cells: np.ndarray, errors: np.ndarray, model: dict) -> np.ndarray:
     """Row counts and error sums per cell, for each node of the level that is to be split next."""
     open_tree = model["splits"][len(model["leaves"]) - len(model["leaves"]) // 2 ** model["depth"] :]
-    slots = (cells + _route(cells, open_tree)[:, None] * len(model["edges"])).ravel()
+    slots = (cells + _route(cells, open_tree) * len(model["edges"])).ravel()
     size = (len(open_tree) + 1) * len(model["edges"])
-    return np.concatenate([np.bincount(slots, None, size), np.bincount(slots, errors.repeat(cells.shape[1]), size)])
+    return np.concatenate([np.bincount(slots, None, size), np.bincount(slots, np.tile(errors, len(cells)), size)])
 
 
 def grow(model: dict, counted: np.ndarray, learning_rate: float) -> dict:
     """The model with one more level of squared-error splits, and with leaves if that finishes a tree."""
     left = counted.reshape(2, -1, len(model["edges"]) // BINS, BINS).cumsum(axis=3)
-    n_rows, total = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, -1, len(model["edges"]), 2)
-    means = total / np.maximum(n_rows, 1)
-    best = (total * means).sum(axis=2).argmax(axis=1)
-    leaves = means[np.arange(len(best)), best] if 2 * len(best) == 2 ** model["depth"] else np.empty(0)
+    sides = left.reshape(2, -1, len(model["edges"])), (left[..., -1:] - left).reshape(2, -1, len(model["edges"]))
+    means = [total / np.maximum(n_rows, 1) for n_rows, total in sides]
+    best = (sides[0][1] * means[0] + sides[1][1] * means[1]).argmax(axis=1)
+    is_last = 2 * len(best) == 2 ** model["depth"]
+    leaves = np.array([side[np.arange(len(best)), best] for side in means]).T if is_last else np.empty(0)
     grown = {"splits": best, "leaves": _on_grid(learning_rate * leaves)}
     return model | {name: np.append(model[name], added) for name, added in grown.items()}

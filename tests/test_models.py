@@ -265,3 +265,22 @@ def test_every_station_gets_its_own_model(spark, tmp_path, either_layout):
     alone = spoil_labels(rows.where("station_id = 3"), since=hour(167))
     (again,) = records(per_station.evaluate_station_models(alone, str(tmp_path / "alone"), boosting))
     assert again["train_rmse"] == pytest.approx(report[1]["train_rmse"])
+
+
+def test_a_station_model_meets_its_rows_once_per_block_and_scores_like_a_plain_walk(spark, tmp_path):
+    rows, path = learnable(spark, {1: 90}), str(tmp_path / "models")
+    per_station.fit_station_models(rows, path, per_station.StationBoosting(3, 0.3, 2))
+    (model,) = records(spark.read.parquet(path), "station_id")
+    scored = per_station.predict_per_station(rows, path, max_rows_per_task=2)
+    assert "FlatMapCoGroupsInArrow" in scored._jdf.queryExecution().optimizedPlan().toString()
+
+    def walk(row: dict, tree: int) -> float:
+        node = 0
+        while node < 3:
+            cell = model["splits"][3 * tree + node]
+            node = 2 * node + 1 + (row[MODEL_INPUTS[cell // small_trees.BINS]] > model["edges"][cell])
+        return model["leaves"][4 * tree + node - 3]
+
+    found = records(scored)
+    expected = [model["base"] + sum(walk(row, tree) for tree in range(3)) for row in found]
+    assert len(found) == 90 and [row["prediction"] for row in found] == pytest.approx(expected)
