@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from hazecast.models.forecaster import stage_for_fitting
 from hazecast.queries import common, serving, streams
+from hazecast.session import materialize
 from hazecast.storage.keyed_table import KeyedTable
+from hazecast.streaming.totals import add_totals, batch_totals
 from tests.support.failures import Stopped
-from tests.support.frames import column, frame, hour, reading_rows
+from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows
 from tests.support.jobs import stages_run
 
 
@@ -84,3 +86,10 @@ def test_a_serving_model_is_fitted_in_bounded_tasks(spark, odd_data, query):
     ):
         query(spark, odd_data)
     assert fit.call_args.args[0].rdd.getNumPartitions() == 13
+
+
+def test_totals_of_days_without_stored_rows_are_not_summed_again(spark):
+    incoming = materialize(batch_totals(frame(spark, "readings", 2 * reading_rows(1, pm25=range(5))), 3))
+    merged = add_totals(incoming.limit(0), incoming, 3, n_rows=10)
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(merged, add_totals(incoming.limit(0), incoming, 3))
