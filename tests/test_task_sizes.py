@@ -9,9 +9,10 @@ from hazecast.models.forecaster import stage_for_fitting
 from hazecast.queries import common, serving, streams
 from hazecast.session import materialize
 from hazecast.storage.keyed_table import KeyedTable
+from hazecast.streaming.context import AFFECTED, IndexedSeries
 from hazecast.streaming.totals import add_totals, batch_totals
 from tests.support.failures import Stopped
-from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows
+from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows, series_frame
 from tests.support.jobs import stages_run
 
 
@@ -93,3 +94,13 @@ def test_totals_of_days_without_stored_rows_are_not_summed_again(spark):
     merged = add_totals(incoming.limit(0), incoming, 3, n_rows=10)
     assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(merged, add_totals(incoming.limit(0), incoming, 3))
+
+
+def test_the_rows_around_a_backlog_are_found_without_a_join(spark, workspace):
+    rows = series_frame(spark, {1: range(50), 2: range(30)})
+    series = IndexedSeries(workspace, "rows", rows.schema)
+    series.table.upsert(rows)
+    everything = series.around(rows, reach=3).rows
+    assert "Join" not in everything._jdf.queryExecution().optimizedPlan().toString()
+    assert column(everything, AFFECTED) == [True] * 80
+    assert column(series.around(rows.where("station_id = 2"), reach=3).rows, "station_id") == [2] * 30
