@@ -37,6 +37,7 @@ from hazecast.llm.maxent import (
     Paths,
     Tokens,
     Trees,
+    aligned,
     buckets_of,
     plant,
     plant_buckets,
@@ -216,7 +217,9 @@ def _compress(values: np.ndarray) -> bytes:
 
 def _expand(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True), np.uint8)
-    return np.stack(planes.reshape(4, -1), axis=1).view(np.float32).ravel()
+    values = aligned((len(planes) // 4,))
+    np.stack(planes.reshape(4, -1), axis=1, out=values.view(np.uint8).reshape(-1, 4))
+    return values
 
 
 class _Shared(NamedTuple):
@@ -236,7 +239,8 @@ class _Tally:
     """A task's observed and expected counts, in runs: a large single-precision total swallows small chances."""
 
     def __init__(self, shape: tuple[int, ...]):
-        self._total, self._run = np.zeros((2, 2, *shape), np.float32)
+        self._total, self._run = np.zeros((2, *shape), np.float32), aligned((2, *shape))
+        self._run.fill(0)
         self._n_tokens = 0
 
     def room_for(self, n_tokens: int) -> np.ndarray:
@@ -251,6 +255,7 @@ class _Tally:
         self._total += self._run
         for shard, of_shard in enumerate(np.split(self._total, _SHARDS, axis=1)):
             yield pa.record_batch({"shard": [shard], "counts": [_compress(of_shard)]})
+        pa.default_memory_pool().release_unused()
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -417,6 +422,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_tokens: int
             for texts in slices(batch["text"]):
                 yield from read(maxent, texts, batch[: len(texts)]).to_batches()
                 batch = batch[len(texts) :]
+        pa.default_memory_pool().release_unused()
 
     row, text = F.monotonically_increasing_id().alias("row"), F.make_valid_utf8(whole_text()).alias("text")
     texts = docs.select("doc_id", row, text)

@@ -8,6 +8,7 @@ Each of these softmaxes is factored into a tree of softmaxes of 16. Those have a
 one row of weights per feature, found by hashing the feature with the node.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,10 +36,18 @@ SMOOTHING = 0.5
 
 _ENDING_CHARS = 2
 _TOKENS_AT_ONCE = 4096
+_CACHE_LINE = 64
 _ODD = np.uint32(0x9E3779B1)
 _ONES = np.ones(BRANCHES, np.float32)
 
 
+def aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """Unset single-precision values that start on a cache line, so that a row of 16 is one fetch and not two."""
+    size = 4 * math.prod(shape)
+    room = np.empty(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(shape)
+
+
 class Tokens(NamedTuple):
     """The distinct tokens' 64-bit ``hashes`` and ``endings`` (slots), and the texts as positions in those."""
 
@@ -90,7 +99,7 @@ class Trees:
 
     def _choices(self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
         """Per level and batch of tokens: the batch, its weight rows, the branches taken, and all branches' odds."""
-        shift = 33 - len(weights).bit_length()
+        shift, taken = 33 - len(weights).bit_length(), aligned((_TOKENS_AT_ONCE, BRANCHES))
         places, cells = np.arange(len(leaves)), self.leaf_cells.take(leaves)
         while len(below_top := np.flatnonzero(cells >= 0)):
             places, cells = places.take(below_top), cells.take(below_top)
@@ -98,9 +107,9 @@ class Trees:
             for start in range(0, len(places), _TOKENS_AT_ONCE):
                 batch, node, branch = (each[start : start + _TOKENS_AT_ONCE] for each in (places, nodes, branches))
                 rows = ((contexts.take(batch, axis=1) ^ self.node_keys.take(node)) * _ODD >> shift).astype(np.intp)
-                logits = self.prior.take(node, axis=0)
+                logits = self.prior.take(node, axis=0, out=aligned((len(node), BRANCHES)), mode="clip")
                 for of_feature in rows:
-                    logits += weights.take(of_feature, axis=0)
+                    logits += weights.take(of_feature, axis=0, out=taken[: len(node)], mode="clip")
                 yield batch, rows, branch, np.exp(logits, out=logits)
             cells = self.node_cells.take(nodes)
 
@@ -115,13 +124,15 @@ class Trees:
         self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray, observed: np.ndarray, expected: np.ndarray
     ) -> None:
         """Count how often each weight fires and should fire. The difference is the log likelihood's gradient."""
+        # Adding the floats in pairs, as complex numbers, halves the scattered writes.
+        expected_pairs = list(expected.view(np.complex64).T)
         for _, rows, branch, odds in self._choices(weights, leaves, contexts):
-            np.add.at(observed.ravel(), (rows * BRANCHES + branch).ravel(), np.float32(1))
             odds /= (odds @ _ONES)[:, None]
-            # Adding the floats in pairs, as complex numbers, halves the scattered writes.
+            pairs = list(odds.view(np.complex64).T.copy())
             for of_feature in rows:
-                for totals, chances in zip(expected.view(np.complex64).T, odds.view(np.complex64).T):
+                for totals, chances in zip(expected_pairs, pairs):
                     np.add.at(totals, of_feature, chances)
+            np.add.at(observed.ravel(), ((rows << _BRANCH_BITS) + branch.astype(np.intp)).ravel(), np.float32(1))
 
 
 def plant(groups: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> Trees:

@@ -64,6 +64,15 @@ def test_observed_less_expected_counts_are_the_gradient():
     assert slope == pytest.approx(((observed - expected) * direction).sum(), rel=0.01)
 
 
+@pytest.mark.parametrize("n_rows", [3, 2**10, 2**18])
+def test_a_row_of_weights_or_counts_lies_in_one_cache_line(n_rows):
+    weights = np.random.default_rng(2).normal(size=(n_rows, BRANCHES)).astype(np.float32)
+    received = language_model._expand(language_model._compress(weights))
+    observed, expected = language_model._Tally(weights.shape).room_for(1)
+    assert [values.ctypes.data % 64 for values in (received, observed, expected)] == [0, 0, 0]
+    assert np.array_equal(received, weights.ravel()) and not observed.any() and not expected.any()
+
+
 def test_skip_features_learn_a_distant_dependency_on_unseen_texts(spark):
     model = fit_language_model(documents(spark, numbered(map(bracketed, range(600)))), SMALL)
     unseen = [bracketed(seed, matching) for matching in (True, False) for seed in range(1_000, 1_010)]
