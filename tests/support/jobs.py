@@ -1,8 +1,11 @@
 """What Spark ran for a piece of code."""
 
+import itertools
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from unittest import mock
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,24 @@ def stages_run(spark: SparkSession) -> Iterator[list[int]]:
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     sizes += [info.numTasks for info in map(tracker.getStageInfo, sorted(stages)) if info and info.numCompletedTasks]
+
+
+@contextmanager
+def at_the_same_time(*functions: tuple[object, str]) -> Iterator[None]:
+    """Make the first call of each function, given by owner and name, wait for the others; it fails if they stay out."""
+    meeting = threading.Barrier(len(functions), timeout=120)
+
+    def waiting(original: Callable) -> Callable:
+        calls = itertools.count()
+
+        def call(*args, **kwargs):
+            if not next(calls):
+                meeting.wait()
+            return original(*args, **kwargs)
+
+        return call
+
+    with ExitStack() as patches:
+        for owner, name in functions:
+            patches.enter_context(mock.patch.object(owner, name, waiting(getattr(owner, name))))
+        yield

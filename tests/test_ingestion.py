@@ -17,6 +17,7 @@ from hazecast.storage.keyed_table import KeyedTable
 from hazecast.storage.parsed import ParsedResponses
 from tests.support.failures import Stopped, stop_at
 from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows, records, run_sql
+from tests.support.jobs import at_the_same_time
 
 
 @pytest.fixture
@@ -119,3 +120,16 @@ def test_rows_that_a_stopped_run_has_parsed_do_not_count_twice(spark, odd_data,
     assert store.rows(ALL_TIME).isEmpty()
     store.add(store.unparsed(responses), parse_weather(store.unparsed(responses)))
     assert_same_rows(store.rows(ALL_TIME), run_sql(odd_data, PARSE_WEATHER))
+
+
+def test_a_first_backfill_is_not_cached_and_a_later_one_counts_only_its_own_rows(readings, workspace):
+    with mock.patch.object(ingestion, "cached", side_effect=Stopped):
+        first = ingestion.backfill(readings, None, workspace, Chunks(hour(96), count=2, days=2))
+    later = ingestion.backfill(readings, None, workspace, Chunks(hour(140), count=1, days=2))
+    assert (first, later) == (ingestion.RunSummary(96, {0: 48, 1: 48}), ingestion.RunSummary(48, {0: 48}))
+
+
+def test_a_refresh_writes_its_snapshot_and_its_table_together(readings, workspace):
+    with at_the_same_time((ingestion, "write_snapshot"), (KeyedTable, "upsert")):
+        assert ingestion.refresh(readings, None, workspace, hour(30), days=1).n_rows == 25
+    assert_same_rows(workspace.live_features(), workspace.feature_table().read())
