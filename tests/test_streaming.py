@@ -29,6 +29,7 @@ from hazecast.streaming.serving import maintain_risk_alerts
 from hazecast.streaming.unattended import Unattended, run_unattended
 from tests.support.failures import stop_at
 from tests.support.frames import assert_same_rows, column, frame, hour, reading_rows, records, run_sql
+from tests.support.jobs import at_the_same_time
 from tests.support.odd_tables import arrow_table
 
 RESULTS = {
@@ -307,3 +308,19 @@ def test_the_forecasting_stream_queries(spark, small_data, fits_per_pass):
     unattended = streams.stream_retrain_and_forecast(spark, small_data, TINY)
     assert fits_per_pass() == [6] * 4
     assert set(column(unattended, "model_version")) == {1} and any(column(unattended, "prediction"))
+
+
+def test_the_weather_and_the_measurements_of_a_batch_are_stored_together(odd_data, workspace):
+    updater = streamed_responses(workspace, odd_data)
+    with at_the_same_time((updater, "_take_weather"), (updater, "_take_measurements")):
+        updater.start().awaitTermination()
+    assert_same_rows(updater.features.read(), run_sql(odd_data, streams_sql.STREAM_FEATURES_FROM_RESPONSES))
+
+
+def test_training_rows_are_prepared_again_only_if_no_model_has_counted_them(spark, odd_data, workspace):
+    job = Unattended(streamed_responses(workspace, odd_data))
+    workspace.runs.append(frame(spark, "version INT, n_train_rows BIGINT", [(1, 77)]))
+    workspace.models.publish(1, trained_in_batch="4")
+    for last_batch, expected in ((4, 77), (5, 0)):
+        job.forecasts.replace(frame(spark, "station_id BIGINT, forecast_id BIGINT", [(1, last_batch)]))
+        assert job.count_training_rows() == expected
