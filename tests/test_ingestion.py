@@ -133,3 +133,16 @@ def test_a_refresh_writes_its_snapshot_and_its_table_together(readings, workspac
     with at_the_same_time((ingestion, "write_snapshot"), (KeyedTable, "upsert")):
         assert ingestion.refresh(readings, None, workspace, hour(30), days=1).n_rows == 25
     assert_same_rows(workspace.live_features(), workspace.feature_table().read())
+
+
+def test_a_replayed_run_is_computed_while_the_one_before_is_stored(readings, workspace):
+    with at_the_same_time((KeyedTable, "upsert"), (ingestion, "live_features")):
+        ingestion.replay_runs(readings, None, workspace, [hour(40), hour(41)])
+    assert column(workspace.feature_table().read(), "run_as_of") == [hour(41)] * 42
+
+
+def test_no_replayed_run_is_stored_after_one_that_stopped(readings, workspace):
+    with stop_at(KeyedTable, "upsert", call=2), pytest.raises(Stopped):
+        ingestion.replay_runs(readings, None, workspace, [hour(40), hour(41), hour(42)])
+    assert column(workspace.feature_table().read(), "run_as_of") == [hour(40)] * 40
+    assert column(workspace.live_features(), "run_as_of") == [hour(41)] * 42
